@@ -51,8 +51,12 @@ def waterfall_view(
     return out.orderBy(LABEL) if sort else out
 
 
-def _expand_histogram(hist: DataFrame, group_cols: tuple[str, ...], horizon: int) -> DataFrame:
-    """Turn a capped (cohort, groups, tenure) histogram into per-month survivor counts."""
+def survivors_by_month(hist: DataFrame, group_cols: tuple[str, ...], horizon: int) -> DataFrame:
+    """Turn a capped (cohort, groups, tenure) histogram into per-month survivor counts.
+
+    Returns ``cohort_month``, the groups, ``month`` (1 .. horizon), ``retained``
+    and ``cohort_size``; every group gets every month, zero-filled.
+    """
     expanded = hist.select(
         "cohort_month",
         *group_cols,
@@ -81,7 +85,7 @@ def waterfall_long(
     group of its own.
     """
     hist = tenure_histogram(cleaned, as_of, group_cols, cap=horizon)
-    per_month = _expand_histogram(hist, group_cols, horizon)
+    per_month = survivors_by_month(hist, group_cols, horizon)
     out = per_month.select(
         cohort_label("cohort_month").alias(LABEL),
         *group_cols,
@@ -96,7 +100,7 @@ def retention_curve_percent(
 ) -> DataFrame:
     """Each cohort's waterfall as the percentage of its starters reaching month k."""
     hist = tenure_histogram(cleaned, as_of, cap=horizon)
-    per_month = _expand_histogram(hist, (), horizon)
+    per_month = survivors_by_month(hist, (), horizon)
     return per_month.select(
         cohort_label("cohort_month").alias(LABEL),
         F.col("month").cast("int").alias("month"),
@@ -110,7 +114,7 @@ def waterfall_from_histogram(hist: DataFrame, horizon: int = HORIZON) -> DataFra
     capped = hist.groupBy(
         "cohort_month", F.least("total_active_months", F.lit(horizon).cast("bigint")).alias("total_active_months")
     ).agg(F.sum("subscriptions").alias("subscriptions"))
-    per_month = _expand_histogram(capped, (), horizon)
+    per_month = survivors_by_month(capped, (), horizon)
     return per_month.select(
         cohort_label("cohort_month").alias(LABEL), F.col("month").cast("int").alias("month"), "retained"
     )

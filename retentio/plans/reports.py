@@ -14,10 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.operators import cleaning, rates, rollup, tenure, waterfall
+from retentio.operators import accounts as account_ops
+from retentio.operators import activity, cleaning, quality, rates, rollup, tenure, waterfall
+from retentio.operators import plans as plan_ops
+from retentio.operators.joins import measured_lookup
 from retentio.session import DEFAULT_AS_OF, as_of_timestamp, use_utc
 from retentio.sources.catalog import DEFAULT_DATABASE, replace_table
-from retentio.sources.tables import read_snapshot
+from retentio.sources.tables import read_accounts, read_plan_catalog, read_snapshot
 
 CLEANED_TABLE = "subscription_cleaned"
 REJECTS_TABLE = "subscription_rejects"
@@ -143,3 +146,129 @@ def future_cancellation_backlog_report(spark: SparkSession, folder: str, as_of=D
     return later.groupBy(
         F.trunc(F.to_date("cancel_time"), "month").alias("cancel_month"), "subscription_plan_type"
     ).agg(F.count(F.lit(1)).alias("scheduled"))
+
+
+QUALITY_TABLE = "snapshot_quality_history"
+
+
+def retention_by_segment_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return account_ops.retention_by_segment(read_snapshot(spark, folder), read_accounts(spark, folder), as_of)
+
+
+def retention_by_account_size_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return account_ops.retention_by_account_size(read_snapshot(spark, folder), as_of)
+
+
+def top_accounts_by_active_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return account_ops.top_accounts_by_active(read_snapshot(spark, folder), as_of)
+
+
+def account_subscription_summary_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return account_ops.account_subscription_summary(read_snapshot(spark, folder), read_accounts(spark, folder), as_of)
+
+
+def account_resubscriptions_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return account_ops.account_resubscriptions(read_snapshot(spark, folder), as_of)
+
+
+def account_concurrent_peak_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return account_ops.account_concurrent_peak(read_snapshot(spark, folder), as_of)
+
+
+def heavy_accounts_report(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return account_ops.heavy_accounts(read_snapshot(spark, folder))
+
+
+def orphan_account_references_report(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return quality.orphan_account_references(read_snapshot(spark, folder), read_accounts(spark, folder))
+
+
+def duplicate_snapshot_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return quality.duplicate_snapshot_rows(read_snapshot(spark, folder))
+
+
+def latest_subscription_version_report(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return quality.latest_subscription_version(read_snapshot(spark, folder))
+
+
+def retention_waterfall_deduplicated_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    deduplicated = quality.deduplicated_snapshot(read_snapshot(spark, folder))
+    return waterfall.waterfall_long(cleaning.clean_subscriptions(deduplicated, as_of), as_of)
+
+
+def snapshot_quality_report(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Failure counts per check; also kept, stamped with the load time, in a history table."""
+    use_utc(spark)
+    report = quality.snapshot_quality_report(
+        read_snapshot(spark, folder), read_accounts(spark, folder), read_plan_catalog(spark, folder), as_of
+    )
+    stamped = report.withColumn("loaded_at", F.current_timestamp())
+    saved = replace_table(stamped, database, QUALITY_TABLE)
+    return saved.select("check_name", "failing_rows")
+
+
+def plan_label_normalization_report(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return plan_ops.plan_label_normalization(read_snapshot(spark, folder), read_plan_catalog(spark, folder))
+
+
+def retention_rate_by_plan_code_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return plan_ops.retention_rate_by_plan_code(cleaned_rows(spark, folder, as_of), read_plan_catalog(spark, folder), as_of)
+
+
+def price_anomalies_report(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return plan_ops.price_anomalies(read_snapshot(spark, folder), read_plan_catalog(spark, folder))
+
+
+def monthly_active_subscriptions_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return activity.monthly_active_subscriptions(read_snapshot(spark, folder), as_of)
+
+
+def monthly_starts_and_cancellations_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return activity.monthly_starts_and_cancellations(read_snapshot(spark, folder), as_of)
+
+
+def monthly_churn_rate_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return activity.monthly_churn_rate(read_snapshot(spark, folder), as_of)
+
+
+def churn_rate_by_plan_month_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return activity.churn_rate_by_plan_month(read_snapshot(spark, folder), as_of)
+
+
+def _priced_rows(spark: SparkSession, folder: str, as_of) -> DataFrame:
+    """Valid rows with price, currency and the billing period of their catalog plan."""
+    use_utc(spark)
+    catalog = read_plan_catalog(spark, folder)
+    valid = cleaning.valid_rows(read_snapshot(spark, folder), as_of).select(
+        "subscription_started", "cancel_time", "subscription_plan_type", "price", "currency"
+    )
+    coded = plan_ops.with_plan_code(valid, catalog)
+    periods = catalog.select("plan_code", "billing_months")
+    return coded.join(measured_lookup(periods), "plan_code", "left")
+
+
+def monthly_recurring_revenue_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return activity.monthly_recurring_revenue(_priced_rows(spark, folder, as_of), as_of)
+
+
+def revenue_retention_by_cohort_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return activity.revenue_retention_by_cohort(_priced_rows(spark, folder, as_of), as_of)
