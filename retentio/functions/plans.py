@@ -20,6 +20,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _INNER_SEPARATORS = re.compile(r"[ \-]+")
 
@@ -36,7 +37,7 @@ def normalize_plan(text: str | None) -> str | None:
     return _INNER_SEPARATORS.sub("_", folded)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalize_plan_udf(texts: pd.Series) -> pd.Series:
     """Vectorized :func:`normalize_plan` over a batch of plan texts."""
     return texts.map(normalize_plan, na_action="ignore")

@@ -272,3 +272,273 @@ def monthly_recurring_revenue_report(spark: SparkSession, folder: str, as_of=DEF
 
 def revenue_retention_by_cohort_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return activity.revenue_retention_by_cohort(_priced_rows(spark, folder, as_of), as_of)
+
+
+# Reference SQL ---------------------------------------------------------------------------
+#
+# The same reports stated in plain SQL (DuckDB dialect) over the source tables
+# registered as views under their own names, at the default report instant.
+# Tests run them next to the Spark reports and compare the rows.
+
+AS_OF_SQL = "TIMESTAMPTZ '2026-10-01 12:00:00+00'"
+AS_OF_DATE_SQL = "DATE '2026-10-01'"
+
+VALID_ROWS_SQL = f"""
+SELECT *,
+       CAST(subscription_started AT TIME ZONE 'UTC' AS DATE) AS sd,
+       CAST(cancel_time AT TIME ZONE 'UTC' AS DATE) AS cd
+FROM subscription_snapshot
+WHERE subscription_started IS NOT NULL
+  AND subscription_started <= {AS_OF_SQL}
+  AND (cancel_time IS NULL OR cancel_time >= subscription_started)"""
+
+TENURE_SQL = f"""((year(coalesce(cd, {AS_OF_DATE_SQL})) - year(sd)) * 12
+    + month(coalesce(cd, {AS_OF_DATE_SQL})) - month(sd) + 1)"""
+
+COHORT_SQL = "CAST(date_trunc('month', sd) AS DATE)"
+
+ACTIVE_SQL = f"(cd IS NULL OR cd > {AS_OF_DATE_SQL})"
+
+CLEAN_SUBSCRIPTIONS_SQL = f"""
+SELECT sd AS subscription_start_date, cd AS cancel_date, subscription_plan_type
+FROM ({VALID_ROWS_SQL}) v"""
+
+CLEANING_REJECTS_SQL = f"""
+SELECT subscription_id, account_id, subscription_started, cancel_time, subscription_plan_type,
+       CASE WHEN subscription_started IS NULL THEN 'no_start'
+            WHEN subscription_started > {AS_OF_SQL} THEN 'future_start'
+            ELSE 'cancel_before_start' END AS reject_reason
+FROM subscription_snapshot
+WHERE subscription_started IS NULL
+   OR subscription_started > {AS_OF_SQL}
+   OR (cancel_time IS NOT NULL AND cancel_time < subscription_started)"""
+
+SUBSCRIPTION_TENURE_SQL = f"""
+SELECT {COHORT_SQL} AS cohort_month, CAST({TENURE_SQL} AS BIGINT) AS total_active_months
+FROM ({VALID_ROWS_SQL}) v"""
+
+TENURE_HISTOGRAM_SQL = f"""
+SELECT {COHORT_SQL} AS cohort_month, CAST({TENURE_SQL} AS BIGINT) AS total_active_months,
+       COUNT(*) AS subscriptions
+FROM ({VALID_ROWS_SQL}) v
+GROUP BY 1, 2"""
+
+
+def _waterfall_sql(horizon: int, by_plan: bool = False) -> str:
+    plan = ", subscription_plan_type" if by_plan else ""
+    return f"""
+WITH t AS (SELECT {COHORT_SQL} AS cohort{plan}, {TENURE_SQL} AS tenure FROM ({VALID_ROWS_SQL}) v)
+SELECT strftime(cohort, '%Y/%m') AS subscription_started{plan},
+       CAST(m.month AS INTEGER) AS month,
+       CAST(SUM(CASE WHEN tenure >= m.month THEN 1 ELSE 0 END) AS BIGINT) AS retained
+FROM t, range(1, {horizon + 1}) AS m(month)
+GROUP BY cohort{plan}, m.month
+ORDER BY 1{', 2' if by_plan else ''}, month"""
+
+
+RETENTION_WATERFALL_SQL = _waterfall_sql(63)
+RETENTION_WATERFALL_BY_PLAN_SQL = _waterfall_sql(63, by_plan=True)
+RETENTION_WATERFALL_LONG_HORIZON_SQL = _waterfall_sql(120)
+
+RETENTION_CURVE_PERCENT_SQL = f"""
+WITH t AS (SELECT {COHORT_SQL} AS cohort, {TENURE_SQL} AS tenure FROM ({VALID_ROWS_SQL}) v)
+SELECT strftime(cohort, '%Y/%m') AS subscription_started,
+       CAST(m.month AS INTEGER) AS month,
+       COUNT(*) AS cohort_size,
+       100.0 * SUM(CASE WHEN tenure >= m.month THEN 1 ELSE 0 END) / COUNT(*) AS pct
+FROM t, range(1, 64) AS m(month)
+GROUP BY cohort, m.month"""
+
+
+def _rollup_sql(blocks) -> str:
+    def block(first: int, last: int) -> str:
+        return f"CAST(SUM(GREATEST(0, LEAST(tenure, {last}) - {first} + 1)) AS BIGINT)"
+
+    cols = ",\n       ".join(f"{block(first, last)} AS {name}" for name, first, last in blocks)
+    return f"""
+WITH t AS (SELECT {COHORT_SQL} AS cohort, {TENURE_SQL} AS tenure FROM ({VALID_ROWS_SQL}) v)
+SELECT strftime(cohort, '%Y/%m') AS cohort_start_date,
+       {cols}
+FROM t
+GROUP BY cohort"""
+
+
+SIX_MONTH_ROLLUP_SQL = _rollup_sql(rollup.DEFAULT_BLOCKS)
+SIX_MONTH_ROLLUP_CONTIGUOUS_SQL = _rollup_sql(rollup.CONTIGUOUS_BLOCKS)
+
+COHORT_SIZES_SQL = f"""
+SELECT {COHORT_SQL} AS cohort_month, subscription_plan_type, COUNT(*) AS user_count
+FROM ({VALID_ROWS_SQL}) v
+GROUP BY 1, 2"""
+
+# Written as the published report wrote it: group sizes joined back to the rows.
+RETAINED_SUBSCRIPTIONS_SQL = f"""
+WITH c AS (SELECT * FROM ({VALID_ROWS_SQL}) v),
+cohorts AS (
+  SELECT {COHORT_SQL} AS cohort_month, subscription_plan_type, COUNT(*) AS user_count
+  FROM c GROUP BY 1, 2)
+SELECT k.cohort_month, k.subscription_plan_type, k.user_count, COUNT(*) AS retained_users
+FROM c JOIN cohorts k
+  ON CAST(date_trunc('month', c.sd) AS DATE) = k.cohort_month
+ AND c.subscription_plan_type = k.subscription_plan_type
+WHERE c.cd IS NULL OR c.cd > {AS_OF_DATE_SQL}
+GROUP BY 1, 2, 3"""
+
+RETENTION_RATE_SQL = f"""
+SELECT *, round((retained_users / user_count) * 100, 2) AS retention_rate
+FROM ({RETAINED_SUBSCRIPTIONS_SQL}) r"""
+
+
+def _rate_by_sql(dimension: str) -> str:
+    return f"""
+SELECT {COHORT_SQL} AS cohort_month, {dimension}, COUNT(*) AS user_count,
+       COUNT(*) FILTER (WHERE {ACTIVE_SQL}) AS retained_users,
+       round((COUNT(*) FILTER (WHERE {ACTIVE_SQL}) / COUNT(*)) * 100, 2) AS retention_rate
+FROM ({VALID_ROWS_SQL}) v
+GROUP BY 1, 2"""
+
+
+RETENTION_RATE_ALL_GROUPS_SQL = _rate_by_sql("subscription_plan_type")
+RETENTION_BY_COUNTRY_SQL = _rate_by_sql("billing_country")
+RETENTION_BY_CHANNEL_SQL = _rate_by_sql("signup_channel")
+
+COHORT_SIZE_PER_SUBSCRIPTION_SQL = f"""
+WITH c AS (SELECT * FROM ({VALID_ROWS_SQL}) v),
+cohorts AS (SELECT {COHORT_SQL} AS cohort_month, subscription_plan_type, COUNT(*) AS user_count FROM c GROUP BY 1, 2)
+SELECT c.sd AS subscription_start_date, c.cd AS cancel_date, c.subscription_plan_type, k.cohort_month, k.user_count
+FROM c JOIN cohorts k
+  ON CAST(date_trunc('month', c.sd) AS DATE) = k.cohort_month
+ AND c.subscription_plan_type = k.subscription_plan_type"""
+
+PLAN_MIX_BY_COHORT_SQL = f"""
+WITH g AS (SELECT {COHORT_SQL} AS cohort_month, subscription_plan_type, COUNT(*) AS subscriptions
+           FROM ({VALID_ROWS_SQL}) v GROUP BY 1, 2)
+SELECT cohort_month, subscription_plan_type, subscriptions,
+       round(100.0 * subscriptions / SUM(subscriptions) OVER (PARTITION BY cohort_month), 2) AS share_pct
+FROM g"""
+
+COHORT_AVERAGE_TENURE_SQL = f"""
+SELECT {COHORT_SQL} AS cohort_month, COUNT(*) AS subscriptions,
+       AVG({TENURE_SQL}) AS avg_tenure, CAST(MAX({TENURE_SQL}) AS BIGINT) AS max_tenure
+FROM ({VALID_ROWS_SQL}) v
+GROUP BY 1"""
+
+FUTURE_CANCELLATION_BACKLOG_SQL = f"""
+SELECT CAST(date_trunc('month', cd) AS DATE) AS cancel_month, subscription_plan_type, COUNT(*) AS scheduled
+FROM ({VALID_ROWS_SQL}) v
+WHERE cancel_time > {AS_OF_SQL}
+GROUP BY 1, 2"""
+
+RETENTION_BY_SEGMENT_SQL = f"""
+SELECT {COHORT_SQL} AS cohort_month, a.segment, COUNT(*) AS user_count,
+       COUNT(*) FILTER (WHERE {ACTIVE_SQL}) AS retained_users,
+       round((COUNT(*) FILTER (WHERE {ACTIVE_SQL}) / COUNT(*)) * 100, 2) AS retention_rate
+FROM ({VALID_ROWS_SQL}) v LEFT JOIN accounts a ON v.account_id = a.account_id
+GROUP BY 1, 2"""
+
+RETENTION_BY_ACCOUNT_SIZE_SQL = f"""
+WITH sizes AS (SELECT account_id, COUNT(*) AS size FROM subscription_snapshot WHERE account_id IS NOT NULL GROUP BY 1),
+banded AS (
+  SELECT v.*, CASE WHEN v.account_id IS NULL THEN 'none'
+                   WHEN s.size = 1 THEN '1'
+                   WHEN s.size <= 5 THEN '2-5'
+                   WHEN s.size <= 50 THEN '6-50'
+                   ELSE '51+' END AS size_band
+  FROM ({VALID_ROWS_SQL}) v LEFT JOIN sizes s ON v.account_id = s.account_id)
+SELECT size_band, COUNT(*) AS user_count,
+       COUNT(*) FILTER (WHERE {ACTIVE_SQL}) AS retained_users,
+       round((COUNT(*) FILTER (WHERE {ACTIVE_SQL}) / COUNT(*)) * 100, 2) AS retention_rate
+FROM banded GROUP BY 1"""
+
+TOP_ACCOUNTS_BY_ACTIVE_SQL = f"""
+WITH a AS (SELECT account_id, COUNT(*) AS active_rows FROM ({VALID_ROWS_SQL}) v
+           WHERE account_id IS NOT NULL AND {ACTIVE_SQL} GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY active_rows DESC, account_id) AS INTEGER) AS top_rank, account_id, active_rows
+FROM a ORDER BY active_rows DESC, account_id LIMIT 100"""
+
+ACCOUNT_SUBSCRIPTION_SUMMARY_SQL = f"""
+WITH per AS (
+  SELECT s.account_id, COUNT(*) AS row_count, COUNT(DISTINCT s.subscription_id) AS distinct_subscriptions,
+         COUNT(*) FILTER (WHERE s.subscription_started IS NOT NULL AND s.subscription_started <= {AS_OF_SQL}
+                          AND (s.cancel_time IS NULL OR s.cancel_time >= s.subscription_started)
+                          AND (s.cancel_time IS NULL OR CAST(s.cancel_time AT TIME ZONE 'UTC' AS DATE) > {AS_OF_DATE_SQL})) AS active_rows,
+         MIN(s.subscription_started) AS first_start
+  FROM subscription_snapshot s WHERE s.account_id IS NOT NULL GROUP BY 1)
+SELECT per.*, a.segment FROM per LEFT JOIN accounts a ON per.account_id = a.account_id"""
+
+ORPHAN_ACCOUNT_REFERENCES_SQL = """
+SELECT s.account_id, COUNT(*) AS row_count
+FROM subscription_snapshot s
+WHERE s.account_id IS NOT NULL AND s.account_id NOT IN (SELECT account_id FROM accounts)
+GROUP BY 1"""
+
+DUPLICATE_SNAPSHOT_ROWS_SQL = """
+SELECT *, COUNT(*) AS copies FROM subscription_snapshot GROUP BY ALL HAVING COUNT(*) >= 2"""
+
+LATEST_SUBSCRIPTION_VERSION_SQL = """
+SELECT subscription_id, subscription_started, cancel_time, subscription_plan_type, row_updated_at, versions
+FROM (
+  SELECT *, COUNT(*) OVER (PARTITION BY subscription_id) AS versions,
+         row_number() OVER (PARTITION BY subscription_id
+                            ORDER BY row_updated_at DESC, cancel_time DESC NULLS FIRST,
+                                     subscription_plan_type DESC NULLS FIRST,
+                                     subscription_started DESC NULLS FIRST) AS rn
+  FROM subscription_snapshot WHERE subscription_id IS NOT NULL) x
+WHERE rn = 1"""
+
+APPROX_HEAVY_ACCOUNTS_SQL = """
+SELECT account_id, COUNT(*) AS estimated_rows FROM subscription_snapshot
+WHERE account_id IS NOT NULL GROUP BY 1
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM subscription_snapshot)"""
+
+MONTHLY_STARTS_AND_CANCELLATIONS_SQL = f"""
+WITH v AS ({VALID_ROWS_SQL}),
+e AS (SELECT CAST(date_trunc('month', sd) AS DATE) AS month, 1 AS n, 0 AS c FROM v
+      UNION ALL
+      SELECT CAST(date_trunc('month', cd) AS DATE), 0, 1 FROM v WHERE cd IS NOT NULL)
+SELECT month, CAST(SUM(n) AS BIGINT) AS new_subscriptions, CAST(SUM(c) AS BIGINT) AS cancellations,
+       CAST(SUM(n) - SUM(c) AS BIGINT) AS net_change
+FROM e GROUP BY 1"""
+
+MONTHLY_ACTIVE_SUBSCRIPTIONS_SQL = f"""
+WITH v AS ({VALID_ROWS_SQL}),
+months AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM range((SELECT CAST(date_trunc('month', MIN(sd)) AS TIMESTAMP) FROM v),
+             CAST({AS_OF_DATE_SQL} AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 MONTH) AS r(m))
+SELECT months.month,
+       (SELECT COUNT(*) FROM v
+        WHERE CAST(date_trunc('month', v.sd) AS DATE) <= months.month
+          AND CAST(date_trunc('month', coalesce(v.cd, {AS_OF_DATE_SQL})) AS DATE) >= months.month) AS active_subscriptions
+FROM months"""
+
+
+def _churn_sql(by_plan: bool) -> str:
+    plan = "subscription_plan_type, " if by_plan else ""
+    plan_match = "AND v.subscription_plan_type IS NOT DISTINCT FROM grid.subscription_plan_type" if by_plan else ""
+    plans = (
+        "SELECT subscription_plan_type, MIN(sd) AS first FROM v GROUP BY 1"
+        if by_plan
+        else "SELECT MIN(sd) AS first FROM v"
+    )
+    return f"""
+WITH v AS ({VALID_ROWS_SQL}),
+p AS ({plans}),
+grid AS (
+  SELECT {'p.subscription_plan_type, ' if by_plan else ''}CAST(m AS DATE) AS month
+  FROM p, range(CAST(date_trunc('month', p.first) AS TIMESTAMP),
+                CAST({AS_OF_DATE_SQL} AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 MONTH) AS r(m)),
+counts AS (
+  SELECT {'grid.subscription_plan_type AS subscription_plan_type, ' if by_plan else ''}grid.month,
+         COUNT(v.sd) AS opening,
+         COUNT(v.sd) FILTER (WHERE v.cd < grid.month + INTERVAL 1 MONTH) AS churned
+  FROM grid LEFT JOIN v
+    ON v.sd < grid.month AND (v.cd IS NULL OR v.cd >= grid.month)
+   {plan_match}
+  GROUP BY ALL)
+SELECT month, {plan}opening, churned, churned / opening AS churn_rate
+FROM counts WHERE opening > 0"""
+
+
+MONTHLY_CHURN_RATE_SQL = _churn_sql(False)
+CHURN_RATE_BY_PLAN_MONTH_SQL = _churn_sql(True)
