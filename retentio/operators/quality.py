@@ -20,13 +20,18 @@ PLAN = "subscription_plan_type"
 
 
 def _latest_key() -> Column:
-    """Ranking struct: greatest edit time, then cancel time (NULL highest), then plan (NULL highest)."""
+    """Ranking struct: greatest edit time, then cancel time (NULL highest), then plan (NULL highest).
+
+    Rows still tied are ranked by start time, latest first with NULL lowest,
+    so the pick never depends on the order rows arrive in.
+    """
     return F.struct(
         F.col("row_updated_at").alias("k1"),
         F.col("cancel_time").isNull().alias("k2"),
         F.col("cancel_time").alias("k3"),
         F.col(PLAN).isNull().alias("k4"),
         F.col(PLAN).alias("k5"),
+        F.col("subscription_started").alias("k6"),
     )
 
 

@@ -482,7 +482,7 @@ FROM (
          row_number() OVER (PARTITION BY subscription_id
                             ORDER BY row_updated_at DESC, cancel_time DESC NULLS FIRST,
                                      subscription_plan_type DESC NULLS FIRST,
-                                     subscription_started DESC NULLS FIRST) AS rn
+                                     subscription_started DESC NULLS LAST) AS rn
   FROM subscription_snapshot WHERE subscription_id IS NOT NULL) x
 WHERE rn = 1"""
 
