@@ -48,23 +48,48 @@ def split_rows(snapshot: DataFrame, as_of: dt.datetime | None) -> tuple[DataFram
     return training, scored
 
 
-def _rate_table(fitting: DataFrame, key: str, prior: Column) -> DataFrame:
-    """Smoothed churn rate per value of ``key``, with NULL as its own value."""
-    stats = fitting.groupBy(key).agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("cnt"))
-    return stats.select(
-        F.col(key).alias(f"{key}_value"),
-        ((F.col("pos") + F.lit(SMOOTHING) * prior) / (F.col("cnt") + F.lit(SMOOTHING))).alias(f"{key}_rate"),
-    )
+def _logit(p: Column) -> Column:
+    clipped = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
+    return F.log(clipped / (F.lit(1.0) - clipped))
+
+
+RATE_KEYS = ("subscription_plan_type", "account_id")
 
 
-def add_rate_features(rows: DataFrame, fitting: DataFrame) -> DataFrame:
-    """Attach smoothed churn rates of the row's plan text and account, learned on ``fitting``."""
+def add_rate_features(rows: DataFrame, fitting: DataFrame, fold_col: str | None = None) -> DataFrame:
+    """Attach the log-odds of smoothed churn rates of the row's plan text and account.
+
+    Rates are learned on ``fitting`` (NULL is a value of its own).  When the rows
+    are the fitting rows themselves, pass ``fold_col``: each row then gets the
+    rate computed without its own fold, so its own label never leaks into its
+    features.
+    """
     prior = fitting.agg(F.avg("label")).scalar()
     out = rows
-    for key in ("subscription_plan_type", "account_id"):
-        table = _rate_table(fitting, key, prior)
-        out = out.join(table, out[key].eqNullSafe(table[f"{key}_value"]), "left").drop(f"{key}_value")
-        out = out.withColumn(f"{key}_rate", F.coalesce(F.col(f"{key}_rate"), prior))
+    for key in RATE_KEYS:
+        value = f"{key}_value"
+        totals = fitting.groupBy(F.col(key).alias(value)).agg(
+            F.sum("label").alias("pos"), F.count(F.lit(1)).alias("cnt")
+        )
+        if fold_col is None:
+            out = out.join(totals, out[key].eqNullSafe(totals[value]), "left").drop(value)
+        else:
+            per_fold = fitting.groupBy(F.col(key).alias(value), F.col(fold_col).alias("_f")).agg(
+                F.sum("label").alias("fold_pos"), F.count(F.lit(1)).alias("fold_cnt")
+            )
+            out = (
+                out.join(totals, out[key].eqNullSafe(totals[value]), "left")
+                .drop(value)
+                .join(per_fold, out[key].eqNullSafe(per_fold[value]) & (out[fold_col] == per_fold["_f"]), "left")
+                .drop(value, "_f")
+                .withColumn("pos", F.col("pos") - F.coalesce(F.col("fold_pos"), F.lit(0.0)))
+                .withColumn("cnt", F.col("cnt") - F.coalesce(F.col("fold_cnt"), F.lit(0)))
+                .drop("fold_pos", "fold_cnt")
+            )
+        rate = (F.coalesce(F.col("pos"), F.lit(0.0)) + F.lit(SMOOTHING) * prior) / (
+            F.coalesce(F.col("cnt"), F.lit(0)) + F.lit(SMOOTHING)
+        )
+        out = out.withColumn(f"{key}_rate", rate).withColumn(f"{key}_logit", _logit(rate)).drop("pos", "cnt")
     return out
 
 
@@ -84,7 +109,7 @@ def add_plain_features(rows: DataFrame) -> DataFrame:
 def _pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=f"{c}_text", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    numeric = ["subscription_plan_type_rate", "account_id_rate", "log_price", "price_missing", "price_zero", "start_month", "start_weekday"]
+    numeric = ["subscription_plan_type_logit", "account_id_logit", "log_price", "price_missing", "price_zero", "start_month", "start_weekday"]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in CATEGORICAL], outputCol="features", handleInvalid="keep")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
@@ -101,12 +126,31 @@ def score_rows(model, rows: DataFrame) -> DataFrame:
     return scored.withColumn("churn_probability", vector_to_array(F.col("probability"))[1])
 
 
+FOLDS = 5
+
+
+def assign_folds(training: DataFrame, seed: int = 7, holdout: float = 0.2) -> DataFrame:
+    """Mark a random ``holdout`` share of training rows and split the rest into folds.
+
+    The result is checkpointed, so the random split stays fixed however often
+    it is read, even when an executor is lost.
+    """
+    u = F.rand(seed)
+    marked = training.withColumn("_u", u).withColumns(
+        {
+            "_holdout": F.col("_u") >= F.lit(1 - holdout),
+            "_fold": F.least(F.floor(F.col("_u") / F.lit((1 - holdout) / FOLDS)), F.lit(FOLDS - 1)).cast("int"),
+        }
+    )
+    return marked.checkpoint(eager=True)
+
+
 def churn_risk_scores(snapshot: DataFrame, as_of: dt.datetime | None = None, seed: int = 7) -> DataFrame:
     """Train on older subscriptions (80% of them; 20% held out) and score recent active ones."""
     training, scored = split_rows(snapshot, as_of)
-    fitting = training.where(F.rand(seed) < 0.8)
-    fitting = fitting.checkpoint(eager=True)
-    model = fit_risk_model(add_rate_features(fitting, fitting))
+    marked = assign_folds(training, seed)
+    fitting = marked.where(~F.col("_holdout"))
+    model = fit_risk_model(add_rate_features(fitting, fitting, "_fold"))
     out = score_rows(model, add_rate_features(scored, fitting))
     return out.select("subscription_id", "subscription_started", "churn_probability")
 
