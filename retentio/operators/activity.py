@@ -222,3 +222,54 @@ def revenue_retention_by_cohort(priced: DataFrame, as_of: dt.datetime | None = N
             "nrr_pct"
         ),
     )
+
+
+HISTORY_FIRST_MONTH = dt.date(2020, 1, 1)
+HISTORY_LAST_MONTH = dt.date(2026, 9, 1)
+
+
+def retention_rate_history(
+    snapshot: DataFrame, first: dt.date = HISTORY_FIRST_MONTH, last: dt.date = HISTORY_LAST_MONTH
+) -> DataFrame:
+    """Each cohort's retention rate as it stood at the end of every report month.
+
+    At the end of month M a row counts when it started by then (its cohort is no
+    later than M) and its interval is valid; it is retained when it is open or
+    cancels after M.  So a cohort's size is constant from its own month on and
+    its survivors drop in each row's cancellation month: per (cohort, month)
+    change records and a running sum over the calendar give every point, without
+    copying rows into every report month.
+    """
+    first_idx, last_idx = month_index(F.lit(first)), month_index(F.lit(last))
+    rows = snapshot.where(
+        F.col("subscription_started").isNotNull()
+        & (F.col("cancel_time").isNull() | (F.col("cancel_time") >= F.col("subscription_started")))
+    ).select(
+        month_index(F.to_date("subscription_started")).alias("cohort"),
+        month_index(F.to_date("cancel_time")).alias("c"),
+    ).where(F.col("cohort") <= last_idx)
+    joins = rows.select(
+        "cohort",
+        F.greatest(F.col("cohort"), first_idx).alias("m"),
+        F.lit(1).cast("bigint").alias("user_count"),
+        F.lit(1).cast("bigint").alias("retained_users"),
+    )
+    leaves = rows.where(F.col("c").isNotNull() & (F.col("c") <= last_idx)).select(
+        "cohort",
+        F.greatest(F.col("c"), first_idx).alias("m"),
+        F.lit(0).cast("bigint").alias("user_count"),
+        F.lit(-1).cast("bigint").alias("retained_users"),
+    )
+    changes = joins.unionByName(leaves).groupBy("cohort", "m").agg(
+        F.sum("user_count").alias("user_count"), F.sum("retained_users").alias("retained_users")
+    )
+    cohorts = rows.select("cohort").distinct()
+    calendar = _calendar(cohorts, F.greatest(F.col("cohort"), first_idx), last_idx, ["cohort"])
+    levels = _levels(changes, calendar, ["cohort"], ["user_count", "retained_users"])
+    return levels.where(F.col("user_count") > 0).select(
+        month_from_index("m").alias("report_month"),
+        month_from_index("cohort").alias("cohort_month"),
+        "user_count",
+        "retained_users",
+        F.round((F.col("retained_users") / F.col("user_count")) * F.lit(100), 2).alias("retention_rate"),
+    )

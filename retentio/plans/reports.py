@@ -542,3 +542,28 @@ FROM counts WHERE opening > 0"""
 
 MONTHLY_CHURN_RATE_SQL = _churn_sql(False)
 CHURN_RATE_BY_PLAN_MONTH_SQL = _churn_sql(True)
+
+
+def retention_rate_history_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention rates at the end of every month from 2020-01 through 2026-09."""
+    use_utc(spark)
+    return activity.retention_rate_history(read_snapshot(spark, folder))
+
+
+RETENTION_RATE_HISTORY_SQL = """
+WITH months AS (
+  SELECT CAST(m AS DATE) AS report_month
+  FROM range(TIMESTAMP '2020-01-01', TIMESTAMP '2026-09-02', INTERVAL 1 MONTH) AS r(m)),
+v AS (
+  SELECT CAST(subscription_started AT TIME ZONE 'UTC' AS DATE) AS sd,
+         CAST(cancel_time AT TIME ZONE 'UTC' AS DATE) AS cd
+  FROM subscription_snapshot
+  WHERE subscription_started IS NOT NULL
+    AND (cancel_time IS NULL OR cancel_time >= subscription_started))
+SELECT months.report_month, CAST(date_trunc('month', v.sd) AS DATE) AS cohort_month,
+       COUNT(*) AS user_count,
+       COUNT(*) FILTER (WHERE v.cd IS NULL OR v.cd >= months.report_month + INTERVAL 1 MONTH) AS retained_users,
+       round((COUNT(*) FILTER (WHERE v.cd IS NULL OR v.cd >= months.report_month + INTERVAL 1 MONTH) / COUNT(*)) * 100, 2)
+         AS retention_rate
+FROM months JOIN v ON v.sd < months.report_month + INTERVAL 1 MONTH
+GROUP BY 1, 2"""
