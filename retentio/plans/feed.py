@@ -168,3 +168,40 @@ def incremental_waterfall_refresh(
     job.apply(changes.where(F.unix_micros("recorded_at") > F.lit(middle)))
     return job.result()
 
+
+
+# Reference SQL (DuckDB dialect) over the source tables registered as views under their names.
+
+DEDUP_CHANGE_FEED_SQL = """
+SELECT change_id, subscription_id, account_id, change_type, effective_at, recorded_at, plan_type, cancel_time, source
+FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS rn FROM subscription_changes) c
+WHERE rn = 1"""
+
+LATE_CHANGE_REPORT_SQL = f"""
+WITH d AS ({DEDUP_CHANGE_FEED_SQL}),
+x AS (SELECT *, epoch_us(recorded_at) - epoch_us(effective_at) AS delay_us FROM d)
+SELECT CAST(effective_at AT TIME ZONE 'UTC' AS DATE) AS effective_date, change_type,
+       COUNT(*) AS changes,
+       COUNT(*) FILTER (WHERE delay_us > 86400000000) AS late_changes,
+       CAST(floor(MAX(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM x GROUP BY 1, 2"""
+
+CHANGE_FEED_VALIDATION_SQL = f"""
+WITH d AS ({DEDUP_CHANGE_FEED_SQL}),
+known AS (
+  SELECT subscription_id FROM subscription_snapshot WHERE subscription_id IS NOT NULL
+  UNION SELECT subscription_id FROM d WHERE change_type = 'create'),
+flags AS (
+  SELECT d.*,
+         change_type NOT IN ('create', 'cancel', 'plan_change', 'reactivate', 'delete') AS unknown_type,
+         change_type IN ('create', 'plan_change') AND plan_type IS NULL AS missing_plan,
+         change_type = 'cancel' AND cancel_time IS NULL AS missing_cancel_time,
+         recorded_at < effective_at AS recorded_before_effective,
+         change_type <> 'create' AND d.subscription_id NOT IN (SELECT subscription_id FROM known) AS unknown_subscription
+  FROM d)
+SELECT 'redelivered' AS reason, (SELECT COUNT(*) - COUNT(DISTINCT change_id) FROM subscription_changes) AS changes
+UNION ALL SELECT 'unknown_type', COUNT(*) FILTER (WHERE unknown_type) FROM flags
+UNION ALL SELECT 'missing_plan', COUNT(*) FILTER (WHERE missing_plan) FROM flags
+UNION ALL SELECT 'missing_cancel_time', COUNT(*) FILTER (WHERE missing_cancel_time) FROM flags
+UNION ALL SELECT 'recorded_before_effective', COUNT(*) FILTER (WHERE recorded_before_effective) FROM flags
+UNION ALL SELECT 'unknown_subscription', COUNT(*) FILTER (WHERE unknown_subscription) FROM flags"""

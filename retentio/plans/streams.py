@@ -64,3 +64,31 @@ def stream_subscription_state(spark: SparkSession, folder: str) -> DataFrame:
     start = feed_ops.start_state(read_snapshot(spark, folder)).drop("row_updated_at")
     streams.maintain_state(_feed(spark, folder), start, out, checkpoint)
     return streams.read_state(spark, out)
+
+
+# Reference SQL (DuckDB dialect): a drained stream equals the same count over the whole table.
+
+_DEDUPED = """
+(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS rn FROM subscription_changes) c WHERE rn = 1)"""
+
+STREAM_CHANGE_INGEST_SQL = f"""
+SELECT change_id, subscription_id, account_id, change_type, effective_at, recorded_at, plan_type, cancel_time, source
+FROM {_DEDUPED} d"""
+
+STREAM_DAILY_CHANGE_COUNTS_SQL = f"""
+SELECT CAST(effective_at AT TIME ZONE 'UTC' AS DATE) AS effective_date, change_type, COUNT(*) AS changes
+FROM {_DEDUPED} d GROUP BY 1, 2"""
+
+STREAM_ARRIVALS_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', recorded_at AT TIME ZONE 'UTC') AS hour, source, COUNT(*) AS arrivals,
+       COUNT(*) FILTER (WHERE epoch_us(recorded_at) - epoch_us(effective_at) > 86400000000) AS late_arrivals
+FROM {_DEDUPED} d GROUP BY 1, 2"""
+
+STREAM_NEW_SUBSCRIPTIONS_BY_PLAN_SQL = f"""
+SELECT CAST(effective_at AT TIME ZONE 'UTC' AS DATE) AS effective_date, plan_type, COUNT(*) AS creates
+FROM {_DEDUPED} d WHERE change_type = 'create' GROUP BY 1, 2"""
+
+STREAM_ACCOUNT_DAILY_CHANGES_SQL = f"""
+SELECT account_id, CAST(effective_at AT TIME ZONE 'UTC' AS DATE) AS effective_date, COUNT(*) AS changes,
+       COUNT(*) FILTER (WHERE change_type = 'cancel') AS cancels
+FROM {_DEDUPED} d GROUP BY 1, 2"""
