@@ -350,6 +350,22 @@ FROM t, range(1, 64) AS m(month)
 GROUP BY cohort, m.month"""
 
 
+def _wide_waterfall_sql(horizon: int = 63) -> str:
+    months = ",\n       ".join(
+        f"CAST(COUNT(*) FILTER (WHERE tenure >= {k}) AS BIGINT) AS Month_{k}" for k in range(1, horizon + 1)
+    )
+    return f"""
+WITH t AS (SELECT {COHORT_SQL} AS cohort, {TENURE_SQL} AS tenure FROM ({VALID_ROWS_SQL}) v)
+SELECT strftime(cohort, '%Y/%m') AS subscription_started,
+       {months}
+FROM t
+GROUP BY cohort
+ORDER BY 1"""
+
+
+RETENTION_WATERFALL_VIEW_SQL = _wide_waterfall_sql()
+
+
 def _rollup_sql(blocks) -> str:
     def block(first: int, last: int) -> str:
         return f"CAST(SUM(GREATEST(0, LEAST(tenure, {last}) - {first} + 1)) AS BIGINT)"

@@ -58,11 +58,23 @@ def as_of_date(as_of: dt.datetime | None) -> Column:
     return F.lit(as_utc(as_of).date())
 
 
+class MissingCheckpointFolder(RuntimeError):
+    """A cluster session has no shared checkpoint folder to write tables and checkpoints to."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating one only when unset."""
+    """The shared checkpoint folder of the session.
+
+    When the setting is missing, a single-machine session (``local`` master)
+    gets a private temporary folder; a cluster session raises
+    :class:`MissingCheckpointFolder`, since a machine-local folder would not be
+    shared by the executors.
+    """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
+        if not sc.master.startswith("local"):
+            raise MissingCheckpointFolder("set spark.checkpoint.dir to a folder every executor can reach")
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.conf.set("spark.checkpoint.dir", folder)
     if not sc.getCheckpointDir():
