@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from retentio.operators import changes as feed_ops
 from retentio.operators import cleaning, waterfall
 from retentio.operators.joins import measured_lookup
-from retentio.session import DEFAULT_AS_OF, use_utc
+from retentio.operators.tenure import tenure_histogram
+from retentio.session import DEFAULT_AS_OF, fresh_folder, use_utc
 from retentio.sources.catalog import DEFAULT_DATABASE, replace_table
+from retentio.sources.state import StateStore
 from retentio.sources.tables import read_changes, read_snapshot
 
 CHANGES_TABLE = "subscription_changes_dedup"
@@ -85,72 +87,85 @@ def approx_distinct_subscriptions_by_month(spark: SparkSession, folder: str, rsd
 class IncrementalWaterfall:
     """A 63-month waterfall kept current as change batches arrive.
 
-    Three tables are kept under ``prefix``: the subscription state, the log of
-    applied changes, and the stored waterfall rows.  Each batch
+    The subscription state lives in a :class:`~retentio.sources.state.StateStore`
+    (start rows plus per-batch updates of the ids each batch touched).  The
+    waterfall is kept as the (cohort, capped tenure) histogram it derives from,
+    plus its rows.  Each batch
 
-    1. drops changes already in the log (redeliveries, also across batches),
+    1. drops changes already logged (redeliveries, also across batches),
     2. replays, for the ids it touches only, their start state and every logged
        change in effective order, so a late change lands in its proper place,
-    3. recomputes the waterfall rows of the cohorts those ids were in before or
-       are in after, and replaces only those cohorts' stored rows.
+    3. subtracts those ids' old rows from the histogram and adds their new ones,
+    4. rebuilds the waterfall rows of the cohorts whose histogram changed, and
+       replaces only those cohorts' rows.
+
+    The work per batch follows the size of the batch, not of the state: the
+    histogram holds at most 63 rows per cohort.
     """
 
-    def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE, prefix: str = "incremental", as_of=DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str = DEFAULT_DATABASE,
+        prefix: str = "incremental",
+        as_of=DEFAULT_AS_OF,
+        folder: str | None = None,
+    ):
         self.spark = use_utc(spark)
         self.database = database
         self.as_of = as_of
-        self.start_table = f"{prefix}_start"
-        self.state_table = f"{prefix}_state"
-        self.log_table = f"{prefix}_change_log"
+        self.store = StateStore(spark, folder or fresh_folder(spark, f"state/{prefix}"))
+        self.histogram_table = f"{prefix}_tenure_histogram"
         self.waterfall_table = f"{prefix}_waterfall"
 
-    def _table(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
-
-    def _waterfall(self, state: DataFrame) -> DataFrame:
+    def _histogram(self, state: DataFrame) -> DataFrame:
         cleaned = cleaning.clean_subscriptions(state, self.as_of)
-        return waterfall.waterfall_long(cleaned, self.as_of, sort=False)
+        return tenure_histogram(cleaned, self.as_of, cap=waterfall.HORIZON)
 
-    def initialize(self, snapshot: DataFrame, change_schema: DataFrame) -> None:
+    def initialize(self, snapshot: DataFrame) -> None:
         """Start from the deduplicated snapshot with an empty change log."""
-        start = replace_table(feed_ops.start_state(snapshot).drop("row_updated_at"), self.database, self.start_table)
-        state = replace_table(start.withColumn("last_change_id", F.lit(None).cast("bigint")), self.database, self.state_table)
-        replace_table(change_schema.select(*feed_ops.CHANGE_COLUMNS).limit(0), self.database, self.log_table)
-        replace_table(self._waterfall(state), self.database, self.waterfall_table)
+        self.store.initialize(feed_ops.start_state(snapshot))
+        hist = replace_table(self._histogram(self.store.read()), self.database, self.histogram_table)
+        replace_table(waterfall.waterfall_from_histogram(hist), self.database, self.waterfall_table)
 
     def apply(self, batch: DataFrame) -> None:
         """Fold one batch of (possibly redelivered, possibly late) changes in."""
-        log = self._table(self.log_table)
-        new = feed_ops.dedup_change_feed(batch).join(log.select("change_id"), "change_id", "left_anti")
-        new = replace_table(new, self.database, f"{self.log_table}_pending")
+        new = feed_ops.dedup_change_feed(batch)
+        logged = self.store.logged_ids()
+        if logged is not None:
+            new = new.join(logged, "change_id", "left_anti")
+        new = new.checkpoint(eager=True)
         if new.isEmpty():
             return
+        batch_id = self.store.next_batch_id()
         touched = measured_lookup(new.select(feed_ops.ID).distinct())
-        state = self._table(self.state_table)
-        cohort = F.trunc(F.to_date("subscription_started"), "month").alias("cohort_month")
-        old_cohorts = measured_lookup(state.join(touched, feed_ops.ID, "left_semi").select(cohort).distinct())
-
-        log = replace_table(log.unionByName(new), self.database, self.log_table)
-        start = self._table(self.start_table)
-        recomputed = feed_ops.apply_changes(
-            start.join(touched, feed_ops.ID, "left_semi"), log.join(touched, feed_ops.ID, "left_semi")
+        before = self._histogram(self.store.rows_of(touched, upto=batch_id - 1)).checkpoint(eager=True)
+        self.store.apply(new, batch_id)
+        after = self._histogram(self.store.rows_of(touched, upto=batch_id))
+        keys = ["cohort_month", "total_active_months"]
+        delta = (
+            after.unionByName(before.withColumn("subscriptions", -F.col("subscriptions")))
+            .groupBy(*keys)
+            .agg(F.sum("subscriptions").alias("subscriptions"))
+            .where(F.col("subscriptions") != 0)
+            .checkpoint(eager=True)
         )
-        recomputed = replace_table(recomputed, self.database, f"{self.state_table}_touched")
-        new_state = state.join(touched, feed_ops.ID, "left_anti").unionByName(recomputed.select(*state.columns))
-        new_state = replace_table(new_state, self.database, self.state_table)
-
-        cohorts = measured_lookup(
-            old_cohorts.unionByName(recomputed.select(cohort)).where(F.col("cohort_month").isNotNull()).distinct()
+        changed = measured_lookup(delta.select("cohort_month").distinct())
+        old = self.spark.table(f"{self.database}.{self.histogram_table}")
+        hist = (
+            old.unionByName(delta)
+            .groupBy(*keys)
+            .agg(F.sum("subscriptions").alias("subscriptions"))
+            .where(F.col("subscriptions") != 0)
         )
-        month = F.trunc(F.to_date("subscription_started"), "month")
-        in_cohorts = new_state.join(cohorts, month == cohorts["cohort_month"], "left_semi")
-        fresh_rows = self._waterfall(in_cohorts)
-        labels = cohorts.select(F.date_format(F.col("cohort_month").cast("timestamp"), "yyyy/MM").alias(waterfall.LABEL))
-        kept = self._table(self.waterfall_table).join(labels, waterfall.LABEL, "left_anti")
+        hist = replace_table(hist, self.database, self.histogram_table)
+        fresh_rows = waterfall.waterfall_from_histogram(hist.join(changed, "cohort_month", "left_semi"))
+        labels = changed.select(F.date_format(F.col("cohort_month").cast("timestamp"), "yyyy/MM").alias(waterfall.LABEL))
+        kept = self.spark.table(f"{self.database}.{self.waterfall_table}").join(labels, waterfall.LABEL, "left_anti")
         replace_table(kept.unionByName(fresh_rows), self.database, self.waterfall_table)
 
     def result(self) -> DataFrame:
-        return self._table(self.waterfall_table).orderBy(waterfall.LABEL, "month")
+        return self.spark.table(f"{self.database}.{self.waterfall_table}").orderBy(waterfall.LABEL, "month")
 
 
 def incremental_waterfall_refresh(
@@ -160,7 +175,7 @@ def incremental_waterfall_refresh(
     use_utc(spark)
     changes = read_changes(spark, folder)
     job = IncrementalWaterfall(spark, database, as_of=as_of)
-    job.initialize(read_snapshot(spark, folder), changes)
+    job.initialize(read_snapshot(spark, folder))
     middle = changes.agg(F.percentile_approx(F.unix_micros("recorded_at"), 0.5).alias("m")).first()["m"]
     if middle is None:
         return job.result()

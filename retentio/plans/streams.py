@@ -61,7 +61,7 @@ def stream_account_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_subscription_state(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _folders(spark, "subscription_state")
-    start = feed_ops.start_state(read_snapshot(spark, folder)).drop("row_updated_at")
+    start = feed_ops.start_state(read_snapshot(spark, folder))
     streams.maintain_state(_feed(spark, folder), start, out, checkpoint)
     return streams.read_state(spark, out)
 

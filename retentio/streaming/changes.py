@@ -22,13 +22,11 @@ the ids it touches in effective order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from retentio.operators import changes as feed_ops
+from retentio.sources.state import StateStore
 
 CHANGE_SCHEMA = (
     "change_id bigint, subscription_id string, account_id bigint, change_type string, "
@@ -134,63 +132,25 @@ def account_daily_changes(stream: DataFrame, table: str, checkpoint: str) -> Non
 
 # Subscription state ---------------------------------------------------------------------
 
-STATE_COLUMNS = ("subscription_id", "subscription_started", "cancel_time", "subscription_plan_type", "last_change_id")
-
 
 def maintain_state(stream: DataFrame, start_state: DataFrame, folder: str, checkpoint: str) -> None:
     """Merge each micro-batch of changes into the subscription state kept under ``folder``.
 
-    ``folder`` holds the start state (written once), a log of every change by
-    batch, and per batch the recomputed rows of the ids that batch touched
-    (deleted ids as markers).  A batch replays, for its ids only, the start
-    state and all logged changes up to and including itself.
+    The state is a :class:`~retentio.sources.state.StateStore`: the start state
+    written once, a log of every change by batch, and per batch the recomputed
+    rows of the ids it touched.  The streaming deduplication already dropped
+    redeliveries, and a replayed batch overwrites its own partitions.
     """
-    spark = stream.sparkSession
-    start_path, log_path, updates_path = f"{folder}/start", f"{folder}/log", f"{folder}/updates"
-    try:
-        spark.read.parquet(start_path).limit(1).collect()
-    except AnalysisException:
-        start_state.write.mode("overwrite").parquet(start_path)
+    store = StateStore(stream.sparkSession, folder)
+    store.initialize(start_state)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(*feed_ops.CHANGE_COLUMNS), log_path, batch_id)
-        log = spark.read.parquet(log_path).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        touched = batch.select(feed_ops.ID).distinct()
-        start = spark.read.parquet(start_path)
-        present = feed_ops.apply_changes(
-            start.join(touched, feed_ops.ID, "left_semi"), log.join(touched, feed_ops.ID, "left_semi")
-        )
-        present = present.withColumn("is_deleted", F.lit(False))
-        removed = touched.join(present, feed_ops.ID, "left_anti").select(
-            feed_ops.ID,
-            *[F.lit(None).cast(t).alias(c) for c, t in (
-                ("subscription_started", "timestamp"),
-                ("cancel_time", "timestamp"),
-                ("subscription_plan_type", "string"),
-                ("last_change_id", "bigint"),
-            )],
-            F.lit(True).alias("is_deleted"),
-        )
-        _write_batch(present.unionByName(removed), updates_path, batch_id)
+        store.apply(batch, batch_id)
 
     _run(stream.writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def read_state(spark: SparkSession, folder: str) -> DataFrame:
     """The current state: the latest update per id over the start state; deleted ids are absent."""
-    start = spark.read.parquet(f"{folder}/start").select(
-        *STATE_COLUMNS[:-1], F.lit(None).cast("bigint").alias("last_change_id")
-    )
-    try:
-        updates = spark.read.parquet(f"{folder}/updates")
-    except AnalysisException:
-        return start
-    latest = updates.groupBy(feed_ops.ID).agg(
-        F.max(F.struct(BATCH, *STATE_COLUMNS[1:], "is_deleted")).alias("u")
-    )
-    current = latest.where(~F.col("u.is_deleted")).select(feed_ops.ID, *[F.col(f"u.{c}").alias(c) for c in STATE_COLUMNS[1:]])
-    untouched = start.join(latest.select(feed_ops.ID), feed_ops.ID, "left_anti")
-    return current.unionByName(untouched)
-
+    return StateStore(spark, folder).read()
 
-StreamJob = Callable[[DataFrame, str, str], None]

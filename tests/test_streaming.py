@@ -72,7 +72,7 @@ def test_replayed_batch_is_not_counted_twice(spark, feed_parts, scratch):
 def test_state_equals_batch_replay(spark, sf0001, feed_parts, scratch):
     changes, parts, source = feed_parts
     folder, checkpoint = f"{scratch}/state", f"{scratch}/ckpt_state"
-    start = feed_ops.start_state(read_snapshot(spark, sf0001)).drop("row_updated_at")
+    start = feed_ops.start_state(read_snapshot(spark, sf0001))
     # Deliver the later part first, so earlier-effective changes arrive late.
     for i, rows in enumerate([parts[1], parts[0], parts[2], parts[3]]):
         _deliver(spark, changes.schema, rows, source, i)
