@@ -50,3 +50,22 @@ def six_month_rollup(waterfall: DataFrame, blocks=DEFAULT_BLOCKS, label: str = "
         F.col(LABEL).alias(label),
         *[block_sum(first, last).cast("bigint").alias(name) for name, first, last in blocks],
     )
+
+
+def rollup_from_histogram(hist: DataFrame, blocks=DEFAULT_BLOCKS, label: str = "cohort_start_date") -> DataFrame:
+    """The same blocks straight from a (cohort, tenure, subscriptions) histogram.
+
+    A subscription with tenure t adds 1 to every month k <= t, so it adds
+    ``max(0, min(t, last) - first + 1)`` to a block of months ``first..last``.
+    """
+    t, n = F.col("total_active_months"), F.col("subscriptions")
+
+    def months_in(first: int, last: int):
+        return F.greatest(F.least(t, F.lit(last)) - F.lit(first - 1), F.lit(0))
+
+    grouped = hist.groupBy("cohort_month").agg(
+        *[F.sum(n * months_in(first, last)).cast("bigint").alias(name) for name, first, last in blocks]
+    )
+    return grouped.select(
+        F.date_format(F.col("cohort_month").cast("timestamp"), "yyyy/MM").alias(label), *[name for name, _, _ in blocks]
+    )

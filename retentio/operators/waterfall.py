@@ -3,14 +3,14 @@
 Two shapes are offered.
 
 * :func:`waterfall_view` is the published wide view: one row per cohort label
-  with ``Month_1`` .. ``Month_H`` columns, built as one aggregation of
-  ``count_if(tenure >= k)`` columns.  With the default 63 columns both partial
-  and final aggregates stay inside whole-stage code generation.
-* :func:`waterfall_long` is the long form ``(label, month, retained)``.  It first
-  builds the (cohort, capped tenure) histogram, which is aggregated map-side and
-  holds at most ``H`` rows per cohort whatever the data size, then expands that
-  small table to months.  Any horizon costs the same, and the second
-  aggregation runs over a few thousand rows.
+  with ``Month_1`` .. ``Month_H`` columns.
+* :func:`waterfall_long` is the long form ``(label, month, retained)``.
+
+Both start from the (cohort, capped tenure) histogram: the scan of the
+subscription rows feeds one small hash aggregation (two keys, one counter),
+which is combined map-side and holds at most ``H`` rows per cohort whatever
+the data size.  The per-month columns or rows are then computed from that
+small table, so any horizon costs the scan the same.
 
 Months nobody reached are 0, never NULL, and months without starts have no row.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions.dates import cohort_label
-from retentio.operators.tenure import tenure_histogram, tenure_months, cohort_month
+from retentio.operators.tenure import tenure_histogram
 
 HORIZON = 63
 LABEL = "subscription_started"
@@ -44,9 +44,13 @@ def waterfall_view(
     Rows are sorted by label unless ``sort`` is false (a caller that aggregates
     further does not need the sort).
     """
-    tenure = tenure_months(as_of)
-    counts = [F.count_if(tenure >= F.lit(k)).alias(month_column(k)) for k in range(1, horizon + 1)]
-    wide = cleaned.groupBy(cohort_month().alias("cohort_month")).agg(*counts)
+    hist = tenure_histogram(cleaned, as_of, cap=horizon)
+    t, n = F.col("total_active_months"), F.col("subscriptions")
+    counts = [
+        F.sum(F.when(t >= F.lit(k), n).otherwise(F.lit(0))).cast("bigint").alias(month_column(k))
+        for k in range(1, horizon + 1)
+    ]
+    wide = hist.groupBy("cohort_month").agg(*counts)
     out = wide.select(cohort_label("cohort_month").alias(LABEL), *[month_column(k) for k in range(1, horizon + 1)])
     return out.orderBy(LABEL) if sort else out
 

@@ -63,19 +63,29 @@ def _date_sql(as_of: dt.datetime | None) -> str:
 
 
 def waterfall_view_sql(database: str, as_of: dt.datetime | None, horizon: int = HORIZON) -> str:
-    """SQL of the wide waterfall view over the cleaned table."""
+    """SQL of the wide waterfall view over the cleaned table.
+
+    The inner query is the (cohort, capped tenure) histogram, so the scan of the
+    cleaned table feeds one small aggregation; the month columns are sums over
+    that histogram.
+    """
     today = _date_sql(as_of)
-    months = ",\n  ".join(f"COUNT_IF(total_active_months >= {k}) AS {month_column(k)}" for k in range(1, horizon + 1))
+    months = ",\n  ".join(
+        f"CAST(SUM(CASE WHEN total_active_months >= {k} THEN subscriptions ELSE 0 END) AS BIGINT) AS {month_column(k)}"
+        for k in range(1, horizon + 1)
+    )
     return f"""
 SELECT date_format(CAST(cohort_month AS TIMESTAMP), 'yyyy/MM') AS subscription_started,
   {months}
 FROM (
   SELECT trunc(subscription_start_date, 'MM') AS cohort_month,
-         CAST((year(coalesce(cancel_date, {today})) - year(subscription_start_date)) * 12
-              + month(coalesce(cancel_date, {today})) - month(subscription_start_date) + 1 AS BIGINT)
-           AS total_active_months
+         least(CAST((year(coalesce(cancel_date, {today})) - year(subscription_start_date)) * 12
+                    + month(coalesce(cancel_date, {today})) - month(subscription_start_date) + 1 AS BIGINT),
+               {horizon}) AS total_active_months,
+         COUNT(1) AS subscriptions
   FROM {qualified(database, CLEANED_TABLE)}
-) tenure
+  GROUP BY 1, 2
+) histogram
 GROUP BY cohort_month
 ORDER BY subscription_started"""
 

@@ -81,13 +81,13 @@ def retention_curve_percent_report(spark: SparkSession, folder: str, as_of=DEFAU
 
 
 def six_month_rollup_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    wide = waterfall.waterfall_view(cleaned_rows(spark, folder, as_of), as_of, sort=False)
-    return rollup.six_month_rollup(wide)
+    hist = tenure.tenure_histogram(cleaned_rows(spark, folder, as_of), as_of, cap=waterfall.HORIZON)
+    return rollup.rollup_from_histogram(hist)
 
 
 def six_month_rollup_contiguous_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    wide = waterfall.waterfall_view(cleaned_rows(spark, folder, as_of), as_of, sort=False)
-    return rollup.six_month_rollup(wide, rollup.CONTIGUOUS_BLOCKS)
+    hist = tenure.tenure_histogram(cleaned_rows(spark, folder, as_of), as_of, cap=waterfall.HORIZON)
+    return rollup.rollup_from_histogram(hist, rollup.CONTIGUOUS_BLOCKS)
 
 
 def cohort_sizes_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
