@@ -23,7 +23,8 @@ def ts(text: str | None):
     return None if text is None else dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-# (start, cancel, plan, expected tenure or None when cleaning drops the row)
+# Made-up subscriptions for the test: (start, cancel, plan, expected tenure or None when
+# cleaning drops the row).
 ROWS = [
     ("2024-01-31 23:00:00", "2024-02-01 01:00:00", "monthly", 2),  # two hours touch two months
     ("2024-01-01 00:00:00", "2024-01-31 23:59:59", "monthly", 1),  # 31 days touch one month
