@@ -583,3 +583,58 @@ SELECT months.report_month, CAST(date_trunc('month', v.sd) AS DATE) AS cohort_mo
          AS retention_rate
 FROM months JOIN v ON v.sd < months.report_month + INTERVAL 1 MONTH
 GROUP BY 1, 2"""
+
+
+RETENTION_WATERFALL_DEDUPLICATED_SQL = f"""
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY subscription_id
+                                 ORDER BY row_updated_at DESC, cancel_time DESC NULLS FIRST,
+                                          subscription_plan_type DESC NULLS FIRST,
+                                          subscription_started DESC NULLS LAST) AS rn
+    FROM subscription_snapshot WHERE subscription_id IS NOT NULL) x
+  WHERE rn = 1
+  UNION ALL
+  SELECT * FROM subscription_snapshot WHERE subscription_id IS NULL),
+v AS (
+  SELECT CAST(subscription_started AT TIME ZONE 'UTC' AS DATE) AS sd,
+         CAST(cancel_time AT TIME ZONE 'UTC' AS DATE) AS cd
+  FROM latest
+  WHERE subscription_started IS NOT NULL AND subscription_started <= {AS_OF_SQL}
+    AND (cancel_time IS NULL OR cancel_time >= subscription_started)),
+t AS (SELECT {COHORT_SQL} AS cohort, {TENURE_SQL} AS tenure FROM v)
+SELECT strftime(cohort, '%Y/%m') AS subscription_started, CAST(m.month AS INTEGER) AS month,
+       CAST(SUM(CASE WHEN tenure >= m.month THEN 1 ELSE 0 END) AS BIGINT) AS retained
+FROM t, range(1, 64) AS m(month)
+GROUP BY cohort, m.month
+ORDER BY 1, 2"""
+
+ACCOUNT_CONCURRENT_PEAK_SQL = f"""
+WITH v AS ({VALID_ROWS_SQL}),
+accounts_seen AS (SELECT DISTINCT account_id FROM v WHERE account_id IS NOT NULL),
+events AS (
+  SELECT account_id, subscription_started AS t, 1 AS delta FROM v
+  WHERE account_id IS NOT NULL AND (cancel_time IS NULL OR cancel_time > subscription_started)
+  UNION ALL
+  SELECT account_id, cancel_time, -1 FROM v
+  WHERE account_id IS NOT NULL AND cancel_time IS NOT NULL AND cancel_time > subscription_started),
+per_instant AS (SELECT account_id, t, SUM(delta) AS delta FROM events GROUP BY 1, 2),
+levels AS (SELECT account_id, t, SUM(delta) OVER (PARTITION BY account_id ORDER BY t) AS level FROM per_instant),
+peaks AS (SELECT account_id, MAX(level) AS peak FROM levels GROUP BY 1),
+firsts AS (SELECT l.account_id, MIN(l.t) AS peak_at FROM levels l JOIN peaks p
+           ON l.account_id = p.account_id AND l.level = p.peak GROUP BY 1)
+SELECT a.account_id, CAST(coalesce(p.peak, 0) AS BIGINT) AS peak_active,
+       CASE WHEN coalesce(p.peak, 0) > 0 THEN f.peak_at END AS peak_at
+FROM accounts_seen a LEFT JOIN peaks p ON a.account_id = p.account_id
+LEFT JOIN firsts f ON a.account_id = f.account_id"""
+
+ACCOUNT_RESUBSCRIPTIONS_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER () AS pos FROM ({VALID_ROWS_SQL}) x WHERE account_id IS NOT NULL)
+SELECT r.account_id, COUNT(*) AS resubscriptions
+FROM v r
+WHERE EXISTS (
+  SELECT 1 FROM v p
+  WHERE p.account_id = r.account_id AND p.pos <> r.pos AND p.cancel_time IS NOT NULL
+    AND p.cancel_time <= r.subscription_started
+    AND r.subscription_started <= p.cancel_time + INTERVAL 90 DAY)
+GROUP BY 1"""

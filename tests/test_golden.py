@@ -95,6 +95,8 @@ def test_rollups(raw):
     }
     contiguous = {r[0]: list(r[1:]) for r in rollup.six_month_rollup(wide, rollup.CONTIGUOUS_BLOCKS).collect()}
     assert contiguous["2019/01"] == [12] * 9 + [9, 3]
+    hist = tenure.tenure_histogram(cleaning.clean_subscriptions(raw, AS_OF), AS_OF, cap=63)
+    assert {r[0]: list(r[1:]) for r in rollup.rollup_from_histogram(hist).collect()} == default
 
 
 def test_retention_rate_drops_null_plans_and_churned_groups(raw):
