@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from retentio.functions.dates import calendar_month_diff, month_start
+from retentio.operators.joins import measured_lookup
 from retentio.operators.tenure import tenure_histogram
 from retentio.operators.waterfall import survivors_by_month
 from retentio.session import as_of_date
@@ -242,7 +243,7 @@ def forecast_cohort_retention(
     last_seen = observed.where(F.col("month") == F.least(F.col("age"), F.lit(horizon))).select(
         "cohort_month", "plan_code", F.col("retained").alias("last_retained")
     )
-    curve = F.broadcast(sbg_survival_table(fits, horizon))
+    curve = measured_lookup(sbg_survival_table(fits, horizon))
     at_k = curve.select("plan_code", F.col("t").alias("k_minus_1"), F.col("log_s").alias("log_s_k"))
     at_age = curve.select("plan_code", F.col("t").alias("age_minus_1"), F.col("log_s").alias("log_s_age"))
     joined = (
