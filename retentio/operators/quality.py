@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentio.operators.joins import join_lookup
 from retentio.session import as_of_timestamp
 
 PLAN = "subscription_plan_type"
@@ -61,10 +62,25 @@ def deduplicated_snapshot(snapshot: DataFrame) -> DataFrame:
     return latest.unionByName(no_id.select(*latest.columns))
 
 
+def _row_hash(df: DataFrame) -> list[Column]:
+    """Two independent 64-bit hashes of every column; equal rows have equal hashes."""
+    cols = [F.col(c) for c in df.columns]
+    return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
+
+
 def duplicate_snapshot_rows(snapshot: DataFrame) -> DataFrame:
-    """Sets of two or more rows equal in every column (NULL equals NULL), with their size."""
+    """Sets of two or more rows equal in every column (NULL equals NULL), with their size.
+
+    Copies are found in two steps so that whole rows are not shuffled: first the
+    hashes of all rows are counted (a few bytes per row, combined map-side), then
+    only rows whose hash occurs more than once are grouped on every column.  A
+    hash collision only adds candidates, which the exact grouping sorts out.
+    """
+    hashed = snapshot.select("*", *_row_hash(snapshot))
+    repeated = hashed.groupBy("_h1", "_h2").count().where(F.col("count") >= 2).select("_h1", "_h2")
+    candidates = join_lookup(hashed, repeated, ["_h1", "_h2"], "left_semi")
     return (
-        snapshot.groupBy(*snapshot.columns)
+        candidates.groupBy(*snapshot.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -105,8 +121,9 @@ def snapshot_quality_report(
     per_id = snapshot.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id").count()
     repeated = per_id.where(F.col("count") >= 2).agg(F.lit("repeated_id").alias("check_name"), F.sum("count").alias("failing_rows"))
 
-    copies = snapshot.groupBy(*snapshot.columns).count()
-    extra = copies.agg(F.lit("extra_copies").alias("check_name"), F.sum(F.col("count") - 1).alias("failing_rows"))
+    extra = duplicate_snapshot_rows(snapshot).agg(
+        F.lit("extra_copies").alias("check_name"), F.sum(F.col("copies") - 1).alias("failing_rows")
+    )
 
     per_plan = snapshot.where(F.col(PLAN).isNotNull()).groupBy(PLAN).count()
     codes = catalog.select(F.col("plan_code").alias(PLAN)).distinct()

@@ -638,3 +638,21 @@ WHERE EXISTS (
     AND p.cancel_time <= r.subscription_started
     AND r.subscription_started <= p.cancel_time + INTERVAL 90 DAY)
 GROUP BY 1"""
+
+SNAPSHOT_QUALITY_REPORT_SQL = f"""
+SELECT 'null_id' AS check_name, COUNT(*) FILTER (WHERE subscription_id IS NULL) AS failing_rows FROM subscription_snapshot
+UNION ALL SELECT 'repeated_id', COALESCE(SUM(n), 0) FROM (
+  SELECT COUNT(*) AS n FROM subscription_snapshot WHERE subscription_id IS NOT NULL GROUP BY subscription_id HAVING COUNT(*) >= 2) r
+UNION ALL SELECT 'extra_copies', (SELECT COUNT(*) FROM subscription_snapshot)
+                                 - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM subscription_snapshot) d)
+UNION ALL SELECT 'null_start', COUNT(*) FILTER (WHERE subscription_started IS NULL) FROM subscription_snapshot
+UNION ALL SELECT 'future_start', COUNT(*) FILTER (WHERE subscription_started > {AS_OF_SQL}) FROM subscription_snapshot
+UNION ALL SELECT 'cancel_before_start', COUNT(*) FILTER (WHERE cancel_time < subscription_started) FROM subscription_snapshot
+UNION ALL SELECT 'null_plan', COUNT(*) FILTER (WHERE subscription_plan_type IS NULL) FROM subscription_snapshot
+UNION ALL SELECT 'nonstandard_plan', COUNT(*) FILTER (
+  WHERE subscription_plan_type IS NOT NULL AND subscription_plan_type NOT IN (SELECT plan_code FROM plan_catalog))
+  FROM subscription_snapshot
+UNION ALL SELECT 'null_account', COUNT(*) FILTER (WHERE account_id IS NULL) FROM subscription_snapshot
+UNION ALL SELECT 'orphan_account', COUNT(*) FILTER (
+  WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT account_id FROM accounts))
+  FROM subscription_snapshot"""
