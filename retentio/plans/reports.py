@@ -345,7 +345,7 @@ WITH t AS (SELECT {COHORT_SQL} AS cohort, {TENURE_SQL} AS tenure FROM ({VALID_RO
 SELECT strftime(cohort, '%Y/%m') AS subscription_started,
        CAST(m.month AS INTEGER) AS month,
        COUNT(*) AS cohort_size,
-       100.0 * SUM(CASE WHEN tenure >= m.month THEN 1 ELSE 0 END) / COUNT(*) AS pct
+       CAST(100.0 AS DOUBLE) * SUM(CASE WHEN tenure >= m.month THEN 1 ELSE 0 END) / COUNT(*) AS pct
 FROM t, range(1, 64) AS m(month)
 GROUP BY cohort, m.month"""
 
@@ -430,7 +430,7 @@ PLAN_MIX_BY_COHORT_SQL = f"""
 WITH g AS (SELECT {COHORT_SQL} AS cohort_month, subscription_plan_type, COUNT(*) AS subscriptions
            FROM ({VALID_ROWS_SQL}) v GROUP BY 1, 2)
 SELECT cohort_month, subscription_plan_type, subscriptions,
-       round(100.0 * subscriptions / SUM(subscriptions) OVER (PARTITION BY cohort_month), 2) AS share_pct
+       round(CAST(100.0 AS DOUBLE) * subscriptions / SUM(subscriptions) OVER (PARTITION BY cohort_month), 2) AS share_pct
 FROM g"""
 
 COHORT_AVERAGE_TENURE_SQL = f"""
