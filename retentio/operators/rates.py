@@ -1,14 +1,16 @@
 """Cohort sizes and retention rates.
 
 The published rate report counts, per (cohort month, plan), the cleaned rows and
-those still active after the report date, then divides.  The original report
-scans the cleaned table twice and joins the group sizes back; here one
-aggregation computes both counts (``count`` and ``count_if``) in a single scan
-and one shuffle of partial aggregates.  The report's two quirks are kept by
-filtering afterwards:
-
-* groups whose plan is NULL vanish (the original join never matches NULL), and
-* groups with no survivor vanish (the original filter ran before grouping).
+those still active after the report date, then divides.  Stated literally, it
+scans the cleaned table twice and joins the group sizes back to the survivors;
+here one aggregation computes both counts (``count`` and ``count_if``) in a
+single scan and one shuffle of partial aggregates.  The report's two rules are
+kept by filtering afterwards:
+
+* groups whose plan is NULL are left out (an equi-join on the plan never
+  matches NULL), and
+* groups with no survivor are left out (rows are narrowed to survivors before
+  they are grouped).
 
 :func:`retention_rate_all_groups` and :func:`retention_by` keep those groups.
 The rate divides first, in double precision, then multiplies by 100 and rounds

@@ -1,6 +1,6 @@
 """The refresh job: snapshot to raw and cleaned tables, then the three report views.
 
-One call does what the scheduled pipeline did in six tasks:
+One call runs the whole refresh:
 
 1. check the snapshot has the required columns (fail before writing anything);
 2. replace the raw table with every snapshot row;
@@ -16,8 +16,7 @@ same block list and horizon as the DataFrame operators, and tests check that
 both agree.
 
 The cleaning step uses the refresh instant.  The views use ``as_of`` when
-given; with ``as_of=None`` they read the clock when they are queried, as the
-original views did.
+given; with ``as_of=None`` they read the clock each time they are queried.
 """
 
 from __future__ import annotations
