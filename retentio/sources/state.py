@@ -12,7 +12,13 @@ A batch replays, for its ids only, their start state and every logged change up
 to and including itself, so a late change lands in its effective place.  Writing
 a batch's partitions overwrites that batch's earlier attempt, so replaying a
 batch after a failure is harmless.  Readers take, per id, the update of the
-highest batch, else the start row.
+highest batch, else the base row.
+
+Updates pile up, so :meth:`StateStore.compact` folds them into a new base: it
+writes the merged state to ``compacted/version=N`` (N being the first batch it
+does not contain) and only then appends ``N`` to a small manifest.  Readers use
+the highest version listed in the manifest, so a compaction that stopped half
+way is never read, and updates of batches before that version are skipped.
 """
 
 from __future__ import annotations
@@ -35,6 +41,8 @@ class StateStore:
         self.start_path = f"{folder}/start"
         self.log_path = f"{folder}/log"
         self.updates_path = f"{folder}/updates"
+        self.compacted_path = f"{folder}/compacted"
+        self.manifest_path = f"{folder}/manifest"
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -82,10 +90,34 @@ class StateStore:
         present.unionByName(removed).write.mode("overwrite").parquet(f"{self.updates_path}/{BATCH}={batch_id}")
         return touched
 
-    def _latest_updates(self, upto: int | None = None) -> DataFrame | None:
+    def _base_version(self, upto: int | None = None) -> int:
+        """The newest compacted version usable as of batch ``upto`` (0: the start table)."""
+        manifest = self._read(self.manifest_path)
+        if manifest is None:
+            return 0
+        if upto is not None:
+            manifest = manifest.where(F.col("version") <= upto + 1)
+        return manifest.agg(F.max("version")).first()[0] or 0
+
+    def _base(self, version: int) -> DataFrame:
+        if version == 0:
+            return self.spark.read.parquet(self.start_path).select(*STATE_COLUMNS)
+        return self.spark.read.parquet(f"{self.compacted_path}/version={version}").select(*STATE_COLUMNS)
+
+    def compact(self) -> int:
+        """Fold every update so far into a new base; returns its version."""
+        version = self.next_batch_id()
+        if version == self._base_version():
+            return version
+        self.read().write.mode("overwrite").parquet(f"{self.compacted_path}/version={version}")
+        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(self.manifest_path)
+        return version
+
+    def _latest_updates(self, upto: int | None = None, since: int = 0) -> DataFrame | None:
         updates = self._read(self.updates_path)
         if updates is None:
             return None
+        updates = updates.where(F.col(BATCH) >= since)
         if upto is not None:
             updates = updates.where(F.col(BATCH) <= upto)
         latest = updates.groupBy(feed_ops.ID).agg(F.max(F.struct(BATCH, *STATE_COLUMNS[1:], "is_deleted")).alias("u"))
@@ -93,8 +125,9 @@ class StateStore:
 
     def read(self, upto: int | None = None) -> DataFrame:
         """The current state (through batch ``upto`` when given); deleted ids are absent."""
-        start = self.spark.read.parquet(self.start_path).select(*STATE_COLUMNS)
-        latest = self._latest_updates(upto)
+        version = self._base_version(upto)
+        start = self._base(version)
+        latest = self._latest_updates(upto, since=version)
         if latest is None:
             return start
         current = latest.where(~F.col("is_deleted")).select(*STATE_COLUMNS)
@@ -103,8 +136,9 @@ class StateStore:
 
     def rows_of(self, ids: DataFrame, upto: int | None = None) -> DataFrame:
         """The current rows of the given ids as of batch ``upto``; absent or deleted ids give none."""
-        start = self.spark.read.parquet(self.start_path).select(*STATE_COLUMNS).join(ids, feed_ops.ID, "left_semi")
-        latest = self._latest_updates(upto)
+        version = self._base_version(upto)
+        start = self._base(version).join(ids, feed_ops.ID, "left_semi")
+        latest = self._latest_updates(upto, since=version)
         if latest is None:
             return start
         moved = latest.join(ids, feed_ops.ID, "left_semi")

@@ -133,12 +133,15 @@ def account_daily_changes(stream: DataFrame, table: str, checkpoint: str) -> Non
 # Subscription state ---------------------------------------------------------------------
 
 
-def maintain_state(stream: DataFrame, start_state: DataFrame, folder: str, checkpoint: str) -> None:
+def maintain_state(
+    stream: DataFrame, start_state: DataFrame, folder: str, checkpoint: str, compact_every: int = 50
+) -> None:
     """Merge each micro-batch of changes into the subscription state kept under ``folder``.
 
     The state is a :class:`~retentio.sources.state.StateStore`: the start state
     written once, a log of every change by batch, and per batch the recomputed
-    rows of the ids it touched.  The streaming deduplication already dropped
+    rows of the ids it touched; every ``compact_every`` batches the updates are
+    folded into a new base.  The streaming deduplication already dropped
     redeliveries, and a replayed batch overwrites its own partitions.
     """
     store = StateStore(stream.sparkSession, folder)
@@ -146,6 +149,8 @@ def maintain_state(stream: DataFrame, start_state: DataFrame, folder: str, check
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.apply(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            store.compact()
 
     _run(stream.writeStream.foreachBatch(on_batch), checkpoint)
 

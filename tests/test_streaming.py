@@ -76,7 +76,27 @@ def test_state_equals_batch_replay(spark, sf0001, feed_parts, scratch):
     # Deliver the later part first, so earlier-effective changes arrive late.
     for i, rows in enumerate([parts[1], parts[0], parts[2], parts[3]]):
         _deliver(spark, changes.schema, rows, source, i)
-        streams.maintain_state(streams.change_stream(spark, source), start, folder, checkpoint)
+        streams.maintain_state(streams.change_stream(spark, source), start, folder, checkpoint, compact_every=2)
     got = streams.read_state(spark, folder)
     expected = feed_ops.apply_changes(feed_ops.start_state(read_snapshot(spark, sf0001)), feed_ops.dedup_change_feed(changes))
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+
+
+def test_compaction_keeps_the_state(spark, sf0001, feed_parts, scratch):
+    from retentio.sources.state import StateStore
+
+    changes, parts, _ = feed_parts
+    store = StateStore(spark, f"{scratch}/store")
+    store.initialize(feed_ops.start_state(read_snapshot(spark, sf0001)))
+    seen = set()
+    for batch_id, rows in enumerate(parts[:3]):
+        fresh = [r for r in rows if r.change_id not in seen]
+        seen.update(r.change_id for r in rows)
+        store.apply(spark.createDataFrame(fresh, changes.schema).dropDuplicates(["change_id"]), batch_id)
+        if batch_id == 1:
+            before = sorted(store.read().collect(), key=str)
+            assert store.compact() == 2
+            assert sorted(store.read().collect(), key=str) == before
+            assert sorted(store.read(upto=0).collect(), key=str) != before or not parts[1]
+    expected = feed_ops.apply_changes(feed_ops.start_state(read_snapshot(spark, sf0001)), feed_ops.dedup_change_feed(changes))
+    assert sorted(store.read().collect(), key=str) == sorted(expected.select(*store.read().columns).collect(), key=str)
