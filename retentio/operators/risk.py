@@ -111,13 +111,17 @@ def _pipeline() -> Pipeline:
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     numeric = ["subscription_plan_type_logit", "account_id_logit", "log_price", "price_missing", "price_zero", "start_month", "start_weekday"]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in CATEGORICAL], outputCol="features", handleInvalid="keep")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
 def fit_risk_model(fitting: DataFrame):
-    """Fit the early-cancellation model on labelled rows (rate features already attached)."""
-    return _pipeline().fit(add_plain_features(fitting))
+    """Fit the early-cancellation model on labelled rows (rate features already attached).
+
+    The featurized rows are checkpointed once, since every pipeline stage and
+    every optimizer iteration reads them again.
+    """
+    return _pipeline().fit(add_plain_features(fitting).checkpoint(eager=True))
 
 
 def score_rows(model, rows: DataFrame) -> DataFrame:
