@@ -48,15 +48,27 @@ def write_version(df: DataFrame, purpose: str, partition_by: list[str] | None =
     return folder
 
 
-def point_table(spark: SparkSession, database: str, name: str, folder: str, schema_ddl: str | None = None) -> None:
-    """Create the catalog table on ``folder``, or move an existing one to it."""
+def _same_columns(left, right) -> bool:
+    return [(f.name, f.dataType) for f in left.fields] == [(f.name, f.dataType) for f in right.fields]
+
+
+def point_table(spark: SparkSession, database: str, name: str, folder: str) -> None:
+    """Create the catalog table on ``folder``, or move an existing one to it.
+
+    Moving the location keeps the table's column list, so a table whose new
+    version has different columns is dropped and created again instead; the
+    data folders are external and stay where they are.
+    """
     ensure_database(spark, database)
     full = qualified(database, name)
     if table_exists(spark, database, name):
-        spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(f"{database}.{name}")
-    else:
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{folder}'")
+        current = spark.table(f"{database}.{name}").schema
+        if _same_columns(current, spark.read.parquet(folder).schema):
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(f"{database}.{name}")
+            return
+        spark.sql(f"DROP TABLE {full}")
+    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{folder}'")
 
 
 def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:

@@ -84,3 +84,14 @@ def test_stop_then_rerun_equals_one_clean_run(spark, snapshot, stop_at):
     refresh_reports(snapshot, database, AS_OF, AS_OF)
     refresh_reports(snapshot, "refresh_stop_clean", AS_OF, AS_OF)
     assert _tables(spark, database) == _tables(spark, "refresh_stop_clean")
+
+
+def test_replacing_a_table_with_other_columns(spark):
+    from retentio.sources.catalog import replace_table
+
+    first = replace_table(spark.createDataFrame([(1, "a")], "id bigint, label string"), "catalog_tests", "shape")
+    assert first.columns == ["id", "label"]
+    second = replace_table(spark.createDataFrame([(2, True, 3.5)], "id bigint, flag boolean, score double"), "catalog_tests", "shape")
+    assert second.columns == ["id", "flag", "score"] and second.collect()[0].score == 3.5
+    third = replace_table(spark.createDataFrame([(3, False, 1.0)], "id bigint, flag boolean, score double"), "catalog_tests", "shape")
+    assert [tuple(r) for r in third.collect()] == [(3, False, 1.0)]
