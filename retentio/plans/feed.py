@@ -220,3 +220,119 @@ UNION ALL SELECT 'missing_plan', COUNT(*) FILTER (WHERE missing_plan) FROM flags
 UNION ALL SELECT 'missing_cancel_time', COUNT(*) FILTER (WHERE missing_cancel_time) FROM flags
 UNION ALL SELECT 'recorded_before_effective', COUNT(*) FILTER (WHERE recorded_before_effective) FROM flags
 UNION ALL SELECT 'unknown_subscription', COUNT(*) FILTER (WHERE unknown_subscription) FROM flags"""
+
+_START_STATE_SQL = """
+SELECT subscription_id, subscription_started AS start0, cancel_time AS cancel0,
+       subscription_plan_type AS plan0, row_updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY subscription_id
+                                   ORDER BY row_updated_at DESC, cancel_time DESC NULLS FIRST,
+                                            subscription_plan_type DESC NULLS FIRST,
+                                            subscription_started DESC NULLS LAST) AS rn
+      FROM subscription_snapshot WHERE subscription_id IS NOT NULL) x
+WHERE rn = 1"""
+
+_REPLAY_SQL = f"""
+WITH ch AS ({DEDUP_CHANGE_FEED_SQL}),
+st AS ({_START_STATE_SQL}),
+ev AS (
+  SELECT ch.*, st.start0, st.cancel0, st.plan0, st.subscription_id IS NOT NULL AS in_snapshot
+  FROM ch LEFT JOIN st ON ch.subscription_id = st.subscription_id),
+b AS (
+  SELECT *, coalesce(last_value(CASE WHEN change_type = 'create' THEN TRUE WHEN change_type = 'delete' THEN FALSE END
+                                IGNORE NULLS) OVER (PARTITION BY subscription_id ORDER BY effective_at, change_id
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                     in_snapshot) AS exists_before
+  FROM ev),
+a AS (
+  SELECT *, change_type = 'create'
+            OR (change_type IN ('cancel', 'plan_change', 'reactivate', 'delete') AND exists_before) AS applied
+  FROM b),
+r AS (
+  SELECT *,
+    coalesce(last_value(CASE WHEN change_type = 'create' THEN TRUE WHEN change_type = 'delete' THEN FALSE END
+                        IGNORE NULLS) OVER upto, in_snapshot) AS exists_after,
+    last_value(CASE WHEN applied AND change_type = 'create' THEN {{'v': effective_at}} END IGNORE NULLS) OVER upto AS s_set,
+    last_value(CASE WHEN applied AND change_type IN ('create', 'cancel', 'reactivate')
+                    THEN {{'v': CASE WHEN change_type = 'cancel' THEN cancel_time END}} END IGNORE NULLS) OVER upto AS c_set,
+    last_value(CASE WHEN applied AND change_type IN ('create', 'plan_change') THEN {{'v': plan_type}} END
+               IGNORE NULLS) OVER upto AS p_set,
+    last_value(CASE WHEN applied AND change_type IN ('create', 'plan_change') THEN {{'v': plan_type}} END
+               IGNORE NULLS) OVER before AS p_before_set,
+    last_value(CASE WHEN applied THEN change_id END IGNORE NULLS) OVER upto AS last_applied,
+    row_number() OVER (PARTITION BY subscription_id ORDER BY effective_at DESC, change_id DESC) AS from_end
+  FROM a
+  WINDOW upto AS (PARTITION BY subscription_id ORDER BY effective_at, change_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         before AS (PARTITION BY subscription_id ORDER BY effective_at, change_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+replayed AS (
+  SELECT *,
+    CASE WHEN s_set IS NULL THEN start0 ELSE s_set.v END AS start_after,
+    CASE WHEN c_set IS NULL THEN cancel0 ELSE c_set.v END AS cancel_after,
+    CASE WHEN p_set IS NULL THEN plan0 ELSE p_set.v END AS plan_after,
+    CASE WHEN p_before_set IS NULL THEN plan0 ELSE p_before_set.v END AS plan_before
+  FROM r)"""
+
+APPLY_CHANGES_TO_SNAPSHOT_SQL = _REPLAY_SQL + """
+SELECT subscription_id, start_after AT TIME ZONE 'UTC' AS subscription_started,
+       cancel_after AT TIME ZONE 'UTC' AS cancel_time, plan_after AS subscription_plan_type,
+       last_applied AS last_change_id
+FROM replayed WHERE from_end = 1 AND exists_after
+UNION ALL
+SELECT st.subscription_id, st.start0 AT TIME ZONE 'UTC', st.cancel0 AT TIME ZONE 'UTC', st.plan0, CAST(NULL AS BIGINT)
+FROM st WHERE st.subscription_id NOT IN (SELECT subscription_id FROM ch)"""
+
+PLAN_TRANSITION_MATRIX_SQL = _REPLAY_SQL + """
+SELECT plan_before AS from_plan, plan_type AS to_plan, COUNT(*) AS transitions
+FROM replayed WHERE applied AND change_type = 'plan_change'
+GROUP BY 1, 2"""
+
+SNAPSHOT_VS_FEED_DIFF_SQL = f"""
+WITH final AS ({APPLY_CHANGES_TO_SNAPSHOT_SQL}),
+st AS ({_START_STATE_SQL})
+SELECT coalesce(st.subscription_id, final.subscription_id) AS subscription_id,
+       CASE WHEN st.subscription_id IS NULL THEN 'added'
+            WHEN final.subscription_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS diff_kind
+FROM st FULL JOIN final ON st.subscription_id = final.subscription_id
+WHERE st.subscription_id IS NULL OR final.subscription_id IS NULL
+   OR st.start0 AT TIME ZONE 'UTC' IS DISTINCT FROM final.subscription_started
+   OR st.cancel0 AT TIME ZONE 'UTC' IS DISTINCT FROM final.cancel_time
+   OR st.plan0 IS DISTINCT FROM final.subscription_plan_type"""
+
+SUBSCRIPTION_HISTORY_VERSIONS_SQL = _REPLAY_SQL + """,
+versions AS (
+  SELECT subscription_id, row_updated_at AS valid_from, CAST(NULL AS BIGINT) AS seq,
+         start0 AS subscription_started, cancel0 AS cancel_time, plan0 AS subscription_plan_type,
+         FALSE AS is_deleted
+  FROM st
+  UNION ALL
+  SELECT subscription_id, effective_at, change_id,
+         CASE WHEN exists_after THEN start_after END, CASE WHEN exists_after THEN cancel_after END,
+         CASE WHEN exists_after THEN plan_after END, NOT exists_after
+  FROM replayed WHERE applied)
+SELECT subscription_id,
+       row_number() OVER w AS version,
+       valid_from AT TIME ZONE 'UTC' AS valid_from,
+       lead(valid_from) OVER w AT TIME ZONE 'UTC' AS valid_to,
+       subscription_started AT TIME ZONE 'UTC' AS subscription_started,
+       cancel_time AT TIME ZONE 'UTC' AS cancel_time,
+       subscription_plan_type, is_deleted
+FROM versions
+WINDOW w AS (PARTITION BY subscription_id ORDER BY seq IS NOT NULL, valid_from, seq)"""
+
+INCREMENTAL_WATERFALL_REFRESH_SQL = f"""
+WITH state AS ({APPLY_CHANGES_TO_SNAPSHOT_SQL}),
+v AS (
+  SELECT CAST(subscription_started AS DATE) AS sd, CAST(cancel_time AS DATE) AS cd
+  FROM state
+  WHERE subscription_started IS NOT NULL AND subscription_started <= TIMESTAMP '2026-10-01 12:00:00'
+    AND (cancel_time IS NULL OR cancel_time >= subscription_started)),
+t AS (SELECT CAST(date_trunc('month', sd) AS DATE) AS cohort,
+             (year(coalesce(cd, DATE '2026-10-01')) - year(sd)) * 12
+               + month(coalesce(cd, DATE '2026-10-01')) - month(sd) + 1 AS tenure FROM v)
+SELECT strftime(cohort, '%Y/%m') AS subscription_started, CAST(m.month AS INTEGER) AS month,
+       CAST(SUM(CASE WHEN tenure >= m.month THEN 1 ELSE 0 END) AS BIGINT) AS retained
+FROM t, range(1, 64) AS m(month)
+GROUP BY cohort, m.month
+ORDER BY 1, 2"""
