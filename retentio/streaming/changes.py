@@ -35,7 +35,7 @@ CHANGE_SCHEMA = (
 BATCH = "batch_id"
 
 
-def change_stream(spark: SparkSession, source: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def change_stream(spark: SparkSession, source: str, pattern: str = "*.parquet", files_per_batch: int = 64) -> DataFrame:
     """The change feed as a stream of deduplicated changes, in file arrival order."""
     raw = (
         spark.readStream.schema(CHANGE_SCHEMA)
