@@ -1,8 +1,9 @@
 """Runnable streaming jobs over a folder's change feed.
 
 Each job streams ``subscription_changes`` from the folder to completion
-(``availableNow``), one file per micro-batch, with its checkpoint and output in
-a fresh folder below the work root, and returns the output as read afterwards.
+(``availableNow``, up to 64 files per micro-batch), with its checkpoint and
+output in a fresh folder below the work root, and returns the output as read
+afterwards.
 Running the same job again with the same output and checkpoint folders resumes
 where it stopped.
 """
