@@ -116,7 +116,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(REPORTS)))
+        for name in sorted(REPORTS):
+            summary = (REPORTS[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name:40s} {summary}")
         return 0
 
     from pyspark.sql import SparkSession

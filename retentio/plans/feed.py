@@ -51,16 +51,19 @@ def subscription_history_versions(spark: SparkSession, folder: str, database: st
 
 
 def snapshot_vs_feed_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions the change feed added, removed or changed relative to the snapshot."""
     state, changes = _inputs(spark, folder)
     return feed_ops.snapshot_vs_feed_diff(state, changes)
 
 
 def plan_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Applied plan changes counted per pair of plan texts."""
     state, changes = _inputs(spark, folder)
     return feed_ops.plan_transition_matrix(state, changes)
 
 
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and change type, changes arriving more than a day late and the worst delay."""
     use_utc(spark)
     return feed_ops.late_change_report(read_changes(spark, folder))
 

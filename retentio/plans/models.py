@@ -17,6 +17,7 @@ def _coded_cleaned(spark: SparkSession, folder: str, as_of) -> DataFrame:
 
 
 def approx_distinct_accounts_by_cohort(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Estimated distinct paying accounts per cohort month (HyperLogLog, 1% standard error)."""
     use_utc(spark)
     valid = cleaning.valid_rows(read_snapshot(spark, folder), as_of)
     rows = valid.selectExpr("to_date(subscription_started) AS subscription_start_date", "account_id")
@@ -24,37 +25,45 @@ def approx_distinct_accounts_by_cohort(spark: SparkSession, folder: str, as_of=D
 
 
 def approx_tenure_quantiles_by_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of tenure per exact plan text."""
     return estimates.approx_tenure_quantiles_by_plan(cleaned_rows(spark, folder, as_of), as_of)
 
 
 def stratified_sample_by_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fraction: float = 0.01) -> DataFrame:
+    """An exact one-percent uniform sample of cleaned subscriptions within each plan text."""
     return estimates.stratified_sample(cleaned_rows(spark, folder, as_of), "subscription_plan_type", fraction)
 
 
 def survival_curve_by_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Product-limit survival curve of subscription lifetime per exact plan text."""
     return survival.survival_curve_by_plan(cleaned_rows(spark, folder, as_of), as_of)
 
 
 def median_lifetime_by_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Median subscription lifetime in months per exact plan text."""
     return survival.median_lifetime_by_plan(cleaned_rows(spark, folder, as_of), as_of)
 
 
 def fit_retention_model_by_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Shifted-beta-geometric churn model per catalog plan, fitted by maximum likelihood."""
     return survival.fit_retention_model(_coded_cleaned(spark, folder, as_of), as_of)
 
 
 def forecast_cohort_retention(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each cohort's survivors to month 63, observed where known and projected from the fitted models after."""
     coded = _coded_cleaned(spark, folder, as_of)
     fits = survival.fit_retention_model(coded, as_of).checkpoint(eager=True)
     return survival.forecast_cohort_retention(coded, fits, as_of)
 
 
 def churn_risk_scores(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Probability of cancelling within 90 days for recent, still active subscriptions."""
     use_utc(spark)
     return risk.churn_risk_scores(read_snapshot(spark, folder), as_of)
 
 
 def cancellation_volume_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly cancellations per plan code forecast for the twelve months after the report month."""
     use_utc(spark)
     valid = cleaning.valid_rows(read_snapshot(spark, folder), as_of).select(
         "subscription_started", "cancel_time", "subscription_plan_type"

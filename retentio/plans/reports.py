@@ -49,10 +49,12 @@ def cleaning_rejects_report(
 
 
 def subscription_tenure_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each cleaned subscription's cohort month and tenure in calendar months."""
     return tenure.subscription_tenure(cleaned_rows(spark, folder, as_of), as_of)
 
 
 def tenure_histogram_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned subscriptions counted by cohort month and exact tenure."""
     return tenure.tenure_histogram(cleaned_rows(spark, folder, as_of), as_of)
 
 
@@ -67,54 +69,66 @@ def retention_waterfall_wide_report(spark: SparkSession, folder: str, as_of=DEFA
 
 
 def retention_waterfall_by_plan_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The 63-month waterfall per cohort and exact plan text (NULL plans form one group)."""
     return waterfall.waterfall_long(
         cleaned_rows(spark, folder, as_of), as_of, group_cols=("subscription_plan_type",)
     )
 
 
 def retention_waterfall_long_horizon_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The retention waterfall over 120 months instead of 63."""
     return waterfall.waterfall_long(cleaned_rows(spark, folder, as_of), as_of, horizon=120)
 
 
 def retention_curve_percent_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each cohort's waterfall as the percentage of its starters reaching each month."""
     return waterfall.retention_curve_percent(cleaned_rows(spark, folder, as_of), as_of)
 
 
 def six_month_rollup_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Waterfall months added into the published ten blocks per cohort (months 55-60 in no block)."""
     hist = tenure.tenure_histogram(cleaned_rows(spark, folder, as_of), as_of, cap=waterfall.HORIZON)
     return rollup.rollup_from_histogram(hist)
 
 
 def six_month_rollup_contiguous_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Waterfall months added into eleven contiguous blocks per cohort."""
     hist = tenure.tenure_histogram(cleaned_rows(spark, folder, as_of), as_of, cap=waterfall.HORIZON)
     return rollup.rollup_from_histogram(hist, rollup.CONTIGUOUS_BLOCKS)
 
 
 def cohort_sizes_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned subscriptions per cohort month and exact plan text."""
     return rates.cohort_sizes(cleaned_rows(spark, folder, as_of))
 
 
 def retained_subscriptions_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Group size and survivors per cohort and plan, without NULL plans or fully churned groups."""
     return rates.retained_subscriptions(cleaned_rows(spark, folder, as_of), as_of)
 
 
 def retention_rate_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The published retention rate per cohort month and plan, in percent with two decimals."""
     return rates.retention_rate(cleaned_rows(spark, folder, as_of), as_of)
 
 
 def retention_rate_all_groups_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Retention rate per cohort and plan, keeping NULL plans and fully churned groups."""
     return rates.retention_rate_all_groups(cleaned_rows(spark, folder, as_of), as_of)
 
 
 def cohort_size_per_subscription_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each cleaned subscription with the size of its cohort-and-plan group."""
     return rates.cohort_size_per_subscription(cleaned_rows(spark, folder, as_of))
 
 
 def plan_mix_by_cohort_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per cohort, counts and percentage shares of each exact plan text."""
     return rates.plan_mix_by_cohort(cleaned_rows(spark, folder, as_of))
 
 
 def cohort_average_tenure_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per cohort, its cleaned subscriptions and their mean and longest tenure."""
     return rates.cohort_average_tenure(cleaned_rows(spark, folder, as_of), as_of)
 
 
@@ -131,10 +145,12 @@ def _valid_with(spark: SparkSession, folder: str, as_of, *extra: str) -> DataFra
 
 
 def retention_by_country_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Retention rate per cohort month and billing country, every group kept."""
     return rates.retention_by(_valid_with(spark, folder, as_of, "billing_country"), as_of, "billing_country")
 
 
 def retention_by_channel_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Retention rate per cohort month and signup channel, every group kept."""
     return rates.retention_by(_valid_with(spark, folder, as_of, "signup_channel"), as_of, "signup_channel")
 
 
@@ -152,56 +168,67 @@ QUALITY_TABLE = "snapshot_quality_history"
 
 
 def retention_by_segment_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Retention rate per cohort month and the paying account's segment."""
     use_utc(spark)
     return account_ops.retention_by_segment(read_snapshot(spark, folder), read_accounts(spark, folder), as_of)
 
 
 def retention_by_account_size_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Retention rate by the size band of the paying account."""
     use_utc(spark)
     return account_ops.retention_by_account_size(read_snapshot(spark, folder), as_of)
 
 
 def top_accounts_by_active_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The 100 paying accounts with the most active subscriptions."""
     use_utc(spark)
     return account_ops.top_accounts_by_active(read_snapshot(spark, folder), as_of)
 
 
 def account_subscription_summary_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per paying account: rows, distinct subscriptions, active rows, first start and segment."""
     use_utc(spark)
     return account_ops.account_subscription_summary(read_snapshot(spark, folder), read_accounts(spark, folder), as_of)
 
 
 def account_resubscriptions_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per account, subscriptions started within 90 days after another of its subscriptions ended."""
     use_utc(spark)
     return account_ops.account_resubscriptions(read_snapshot(spark, folder), as_of)
 
 
 def account_concurrent_peak_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per account, the most subscriptions active at one instant and when that was first reached."""
     use_utc(spark)
     return account_ops.account_concurrent_peak(read_snapshot(spark, folder), as_of)
 
 
 def heavy_accounts_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts holding at least one percent of all snapshot rows, with their row counts."""
     use_utc(spark)
     return account_ops.heavy_accounts(read_snapshot(spark, folder))
 
 
 def orphan_account_references_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Account ids used by snapshot rows that match no account."""
     use_utc(spark)
     return quality.orphan_account_references(read_snapshot(spark, folder), read_accounts(spark, folder))
 
 
 def duplicate_snapshot_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows that occur more than once with every column equal, with their number of copies."""
     use_utc(spark)
     return quality.duplicate_snapshot_rows(read_snapshot(spark, folder))
 
 
 def latest_subscription_version_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per subscription id, by the latest edit."""
     use_utc(spark)
     return quality.latest_subscription_version(read_snapshot(spark, folder))
 
 
 def retention_waterfall_deduplicated_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The 63-month waterfall after reducing the snapshot to one latest row per subscription id."""
     use_utc(spark)
     deduplicated = quality.deduplicated_snapshot(read_snapshot(spark, folder))
     return waterfall.waterfall_long(cleaning.clean_subscriptions(deduplicated, as_of), as_of)
@@ -221,35 +248,42 @@ def snapshot_quality_report(
 
 
 def plan_label_normalization_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw plan text with its row count, normalized key and catalog plan code."""
     use_utc(spark)
     return plan_ops.plan_label_normalization(read_snapshot(spark, folder), read_plan_catalog(spark, folder))
 
 
 def retention_rate_by_plan_code_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Retention rate per cohort month and catalog plan code instead of raw plan text."""
     return plan_ops.retention_rate_by_plan_code(cleaned_rows(spark, folder, as_of), read_plan_catalog(spark, folder), as_of)
 
 
 def price_anomalies_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows priced below zero or above ten times their plan's list price."""
     use_utc(spark)
     return plan_ops.price_anomalies(read_snapshot(spark, folder), read_plan_catalog(spark, folder))
 
 
 def monthly_active_subscriptions_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Subscriptions active in each calendar month up to the report month."""
     use_utc(spark)
     return activity.monthly_active_subscriptions(read_snapshot(spark, folder), as_of)
 
 
 def monthly_starts_and_cancellations_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per calendar month, starts, cancellations and the net change."""
     use_utc(spark)
     return activity.monthly_starts_and_cancellations(read_snapshot(spark, folder), as_of)
 
 
 def monthly_churn_rate_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per month, the share of subscriptions open at its start that cancel within it."""
     use_utc(spark)
     return activity.monthly_churn_rate(read_snapshot(spark, folder), as_of)
 
 
 def churn_rate_by_plan_month_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly churn rate per exact plan text."""
     use_utc(spark)
     return activity.churn_rate_by_plan_month(read_snapshot(spark, folder), as_of)
 
@@ -267,10 +301,12 @@ def _priced_rows(spark: SparkSession, folder: str, as_of) -> DataFrame:
 
 
 def monthly_recurring_revenue_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly recurring revenue per month and currency from subscriptions active at each month's start."""
     return activity.monthly_recurring_revenue(_priced_rows(spark, folder, as_of), as_of)
 
 
 def revenue_retention_by_cohort_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Net revenue retention per signup cohort and currency, month by month."""
     return activity.revenue_retention_by_cohort(_priced_rows(spark, folder, as_of), as_of)
 
 

@@ -31,36 +31,42 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_change_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed ingested as a stream, each change once."""
     out, checkpoint = _folders(spark, "change_ingest")
     streams.ingest_changes(_feed(spark, folder), out, checkpoint)
     return streams.read_ingested(spark, out)
 
 
 def stream_daily_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed changes counted per day of effect and change type."""
     out, checkpoint = _folders(spark, "daily_change_counts")
     streams.daily_change_counts(_feed(spark, folder), out, checkpoint)
     return streams.read_counts(spark, out, ["effective_date", "change_type"], ["changes"])
 
 
 def stream_arrivals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed changes per arrival hour and source, with the late ones."""
     out, checkpoint = _folders(spark, "arrivals_by_hour")
     streams.arrivals_by_hour(_feed(spark, folder), out, checkpoint)
     return streams.read_counts(spark, out, ["hour", "source"], ["arrivals", "late_arrivals"])
 
 
 def stream_new_subscriptions_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed creates per day of effect and plan text."""
     out, checkpoint = _folders(spark, "new_subscriptions_by_plan")
     streams.new_subscriptions_by_plan(_feed(spark, folder), out, checkpoint)
     return streams.read_counts(spark, out, ["effective_date", "plan_type"], ["creates"])
 
 
 def stream_account_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed changes and cancellations per account and day of effect."""
     out, checkpoint = _folders(spark, "account_daily_changes")
     streams.account_daily_changes(_feed(spark, folder), out, checkpoint)
     return streams.read_counts(spark, out, ["account_id", "effective_date"], ["changes", "cancels"])
 
 
 def stream_subscription_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The subscription state kept current from the streamed change feed."""
     out, checkpoint = _folders(spark, "subscription_state")
     start = feed_ops.start_state(read_snapshot(spark, folder))
     streams.maintain_state(_feed(spark, folder), start, out, checkpoint)
