@@ -103,7 +103,8 @@ class IncrementalWaterfall:
        replaces only those cohorts' rows.
 
     The work per batch follows the size of the batch, not of the state: the
-    histogram holds at most 63 rows per cohort.
+    histogram holds at most 63 rows per cohort, and every ``compact_every``
+    batches the state's updates are folded into a new base.
     """
 
     def __init__(
@@ -113,8 +114,10 @@ class IncrementalWaterfall:
         prefix: str = "incremental",
         as_of=DEFAULT_AS_OF,
         folder: str | None = None,
+        compact_every: int = 50,
     ):
         self.spark = use_utc(spark)
+        self.compact_every = compact_every
         self.database = database
         self.as_of = as_of
         self.store = StateStore(spark, folder or fresh_folder(spark, f"state/{prefix}"))
@@ -166,6 +169,8 @@ class IncrementalWaterfall:
         labels = changed.select(F.date_format(F.col("cohort_month").cast("timestamp"), "yyyy/MM").alias(waterfall.LABEL))
         kept = self.spark.table(f"{self.database}.{self.waterfall_table}").join(labels, waterfall.LABEL, "left_anti")
         replace_table(kept.unionByName(fresh_rows), self.database, self.waterfall_table)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.store.compact()
 
     def result(self) -> DataFrame:
         return self.spark.table(f"{self.database}.{self.waterfall_table}").orderBy(waterfall.LABEL, "month")

@@ -134,7 +134,9 @@ def test_diff_matches_fold(feed_inputs):
 def test_incremental_waterfall_equals_full_recompute(spark, feed_inputs):
     folder, snapshot, changes, _ = feed_inputs
     as_of = dt.datetime(2026, 10, 1, 12, tzinfo=UTC)
-    job = IncrementalWaterfall(spark, "incremental_test", prefix=f"t_{abs(hash(folder)) % 10_000}", as_of=as_of)
+    job = IncrementalWaterfall(
+        spark, "incremental_test", prefix=f"t_{abs(hash(folder)) % 10_000}", as_of=as_of, compact_every=2
+    )
     job.initialize(snapshot)
     ordered = changes.orderBy("recorded_at").collect()
     third = len(ordered) // 3
