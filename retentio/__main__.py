@@ -101,7 +101,9 @@ def parse_instant(text: str) -> dt.datetime:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="retentio", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser = argparse.ArgumentParser(
+        prog="retentio", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     sub = parser.add_subparsers(dest="command", required=True)
     run_refresh = sub.add_parser("refresh", help="rebuild the tables and republish the views")
     run_refresh.add_argument("--folder", required=True)

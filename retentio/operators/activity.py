@@ -55,7 +55,9 @@ def monthly_active_subscriptions(snapshot: DataFrame, as_of: dt.datetime | None
     )
     changes = (
         rows.select(F.col("s").alias("m"), F.lit(1).cast("bigint").alias("active"))
-        .unionByName(rows.where(F.col("e") < last).select((F.col("e") + 1).alias("m"), F.lit(-1).cast("bigint").alias("active")))
+        .unionByName(
+            rows.where(F.col("e") < last).select((F.col("e") + 1).alias("m"), F.lit(-1).cast("bigint").alias("active"))
+        )
         .groupBy("m")
         .agg(F.sum("active").alias("active"))
     )
@@ -68,7 +70,9 @@ def monthly_active_subscriptions(snapshot: DataFrame, as_of: dt.datetime | None
 def monthly_starts_and_cancellations(snapshot: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Per month: cleaned rows starting, cleaned rows cancelling, and the difference."""
     valid = snapshot.where(is_valid(as_of))
-    starts = valid.select(F.trunc(F.to_date("subscription_started"), "month").alias("month"), F.lit(1).alias("n"), F.lit(0).alias("c"))
+    starts = valid.select(
+        F.trunc(F.to_date("subscription_started"), "month").alias("month"), F.lit(1).alias("n"), F.lit(0).alias("c")
+    )
     cancels = valid.where(F.col("cancel_time").isNotNull()).select(
         F.trunc(F.to_date("cancel_time"), "month").alias("month"), F.lit(0).alias("n"), F.lit(1).alias("c")
     )
@@ -92,13 +96,18 @@ def _churn(snapshot: DataFrame, as_of: dt.datetime | None, group_cols: list[str]
         month_index(F.to_date("cancel_time")).alias("c"),
     )
     # Opening level changes: +1 from the month after the start, -1 from the month after the cancellation.
-    opens = rows.select(*group_cols, (F.col("s") + 1).alias("m"), F.lit(1).cast("bigint").alias("opening"), F.lit(0).cast("bigint").alias("churned"))
-    closes = rows.where(F.col("c").isNotNull()).select(
-        *group_cols, (F.col("c") + 1).alias("m"), F.lit(-1).cast("bigint").alias("opening"), F.lit(0).cast("bigint").alias("churned")
-    )
-    churns = rows.where(F.col("c").isNotNull() & (F.col("c") > F.col("s"))).select(
-        *group_cols, F.col("c").alias("m"), F.lit(0).cast("bigint").alias("opening"), F.lit(1).cast("bigint").alias("churned")
-    )
+    def record(month, opening: int, churned: int) -> list:
+        return [
+            *group_cols,
+            month.alias("m"),
+            F.lit(opening).cast("bigint").alias("opening"),
+            F.lit(churned).cast("bigint").alias("churned"),
+        ]
+
+    cancelled = F.col("c").isNotNull()
+    opens = rows.select(*record(F.col("s") + 1, 1, 0))
+    closes = rows.where(cancelled).select(*record(F.col("c") + 1, -1, 0))
+    churns = rows.where(cancelled & (F.col("c") > F.col("s"))).select(*record(F.col("c"), 0, 1))
     changes = (
         opens.unionByName(closes)
         .unionByName(churns)
@@ -108,7 +117,7 @@ def _churn(snapshot: DataFrame, as_of: dt.datetime | None, group_cols: list[str]
     )
     bounds = rows.groupBy(*group_cols).agg(F.min("s").alias("first"))
     calendar = _calendar(bounds, F.col("first"), last, group_cols)
-    zeros = calendar.select(*group_cols, "m", F.lit(0).cast("bigint").alias("opening"), F.lit(0).cast("bigint").alias("churned"))
+    zeros = calendar.select(*record(F.col("m"), 0, 0))
     per_month = changes.unionByName(zeros).groupBy(*group_cols, "m").agg(
         F.sum("opening").alias("opening"), F.sum("churned").alias("churned")
     )
@@ -155,7 +164,9 @@ def revenue_changes(rows: DataFrame, group_cols: list[str], first_month: Column,
     )
     spans = rows.select(*group_cols, "monthly", lo.alias("lo"), stop.alias("hi")).where(F.col("lo") < F.col("hi"))
     value = F.col("monthly").cast("decimal(38,12)")
-    starts = spans.select(*group_cols, F.col("lo").alias("m"), value.alias("mrr"), F.lit(1).cast("bigint").alias("subscriptions"))
+    starts = spans.select(
+        *group_cols, F.col("lo").alias("m"), value.alias("mrr"), F.lit(1).cast("bigint").alias("subscriptions")
+    )
     stops = spans.where(F.col("hi") <= last_month).select(
         *group_cols, F.col("hi").alias("m"), (-value).alias("mrr"), F.lit(-1).cast("bigint").alias("subscriptions")
     )

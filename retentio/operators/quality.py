@@ -119,7 +119,9 @@ def snapshot_quality_report(
     ).select("c.*")
 
     per_id = snapshot.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id").count()
-    repeated = per_id.where(F.col("count") >= 2).agg(F.lit("repeated_id").alias("check_name"), F.sum("count").alias("failing_rows"))
+    repeated = per_id.where(F.col("count") >= 2).agg(
+        F.lit("repeated_id").alias("check_name"), F.sum("count").alias("failing_rows")
+    )
 
     extra = duplicate_snapshot_rows(snapshot).agg(
         F.lit("extra_copies").alias("check_name"), F.sum(F.col("copies") - 1).alias("failing_rows")

@@ -108,9 +108,23 @@ def add_plain_features(rows: DataFrame) -> DataFrame:
 
 def _pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=f"{c}_text", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    numeric = ["subscription_plan_type_logit", "account_id_logit", "log_price", "price_missing", "price_zero", "start_month", "start_weekday"]
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in CATEGORICAL], outputCol="features", handleInvalid="keep")
+    encoder = OneHotEncoder(
+        inputCols=[f"{c}_idx" for c in CATEGORICAL],
+        outputCols=[f"{c}_vec" for c in CATEGORICAL],
+        handleInvalid="keep",
+    )
+    numeric = [
+        "subscription_plan_type_logit",
+        "account_id_logit",
+        "log_price",
+        "price_missing",
+        "price_zero",
+        "start_month",
+        "start_weekday",
+    ]
+    assembler = VectorAssembler(
+        inputCols=numeric + [f"{c}_vec" for c in CATEGORICAL], outputCol="features", handleInvalid="keep"
+    )
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
@@ -159,7 +173,9 @@ def churn_risk_scores(snapshot: DataFrame, as_of: dt.datetime | None = None, see
     return out.select("subscription_id", "subscription_started", "churn_probability")
 
 
-def cancellation_volume_forecast(coded: DataFrame, as_of: dt.datetime | None = None, months: int = 12, window: int = 6) -> DataFrame:
+def cancellation_volume_forecast(
+    coded: DataFrame, as_of: dt.datetime | None = None, months: int = 12, window: int = 6
+) -> DataFrame:
     """Forecast monthly cancellations per plan code for the months after the report month.
 
     The forecast for each future month is the plan's average monthly

@@ -254,9 +254,8 @@ def forecast_cohort_retention(
         .join(at_age, ["plan_code", "age_minus_1"], "left")
     )
     ratio = F.exp(F.col("log_s_k") - F.col("log_s_age"))
-    projected = F.when(F.col("log_s_k").isNull() | F.col("log_s_age").isNull(), F.col("last_retained").cast("double")).otherwise(
-        F.col("last_retained") * ratio
-    )
+    unfitted = F.col("log_s_k").isNull() | F.col("log_s_age").isNull()
+    projected = F.when(unfitted, F.col("last_retained").cast("double")).otherwise(F.col("last_retained") * ratio)
     value = F.when(F.col("month") <= F.col("age"), F.col("retained").cast("double")).otherwise(projected)
     per_cohort = joined.groupBy("cohort_month", "month").agg(
         F.sum(value).alias("retained"), F.max(F.col("month") > F.col("age")).alias("projected")
