@@ -1,36 +1,47 @@
-"""Subscription state kept as a start table plus per-batch updates, merged when read.
+"""Subscription state kept as a base table plus per-batch updates, merged when read.
 
 Rewriting the whole state table for every batch of changes costs as much as the
 state, however few subscriptions the batch touched.  This store writes
 
 * the **start** state once;
 * a **log** partition per batch with that batch's new changes;
-* an **updates** partition per batch with the recomputed rows of the ids the
-  batch touched (deleted ids as markers).
-
-A batch replays, for its ids only, their start state and every logged change up
-to and including itself, so a late change lands in its effective place.  Writing
-a batch's partitions overwrites that batch's earlier attempt, so replaying a
-batch after a failure is harmless.  Readers take, per id, the update of the
-highest batch, else the base row.
+* an **updates** partition per batch with the rows of the ids the batch touched,
+  deleted ids as markers, each with the position (effective time, change id) of
+  the id's latest logged change.
+
+A batch folds its changes in per id.  When all of an id's new changes come
+after its latest logged change, they are folded onto the id's current row.
+Otherwise a change arrived late, and the id is replayed from its start row
+through every logged change in effective order, so the late change lands in its
+place.  Writing a batch's partitions overwrites that batch's earlier attempt,
+so replaying a batch after a failure is harmless.  Readers take, per id, the
+update of the highest batch, else the base row.
 
 Updates pile up, so :meth:`StateStore.compact` folds them into a new base: it
-writes the merged state to ``compacted/version=N`` (N being the first batch it
-does not contain) and only then appends ``N`` to a small manifest.  Readers use
-the highest version listed in the manifest, so a compaction that stopped half
-way is never read, and updates of batches before that version are skipped.
+writes the merged rows (markers and positions included) to
+``compacted/version=N`` (N being the first batch it does not contain) and only
+then appends ``N`` to a small manifest.  Readers use the highest version listed
+in the manifest, so a compaction that stopped half way is never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from retentio.operators import changes as feed_ops
 
 BATCH = "batch_id"
+ID = feed_ops.ID
 STATE_COLUMNS = ("subscription_id", "subscription_started", "cancel_time", "subscription_plan_type", "last_change_id")
+#: Columns of base and update rows: the state, a deletion marker and the position
+#: (effective time, change id) of the id's latest logged change.
+ROW_COLUMNS = (*STATE_COLUMNS, "is_deleted", "last_effective_at", "last_logged_id")
+
+
+def _position(effective: str = "effective_at", change: str = "change_id") -> Column:
+    return F.struct(F.col(effective).alias("e"), F.col(change).alias("c"))
 
 
 class StateStore:
@@ -54,10 +65,16 @@ class StateStore:
         """Write the start state (id, start, cancellation, plan) unless it is already there."""
         if self._read(self.start_path) is not None:
             return
-        rows = start_state.select(
-            "subscription_id", "subscription_started", "cancel_time", "subscription_plan_type"
-        ).withColumn("last_change_id", F.lit(None).cast("bigint"))
-        rows.write.parquet(self.start_path)
+        start_state.select(
+            ID,
+            "subscription_started",
+            "cancel_time",
+            "subscription_plan_type",
+            F.lit(None).cast("bigint").alias("last_change_id"),
+            F.lit(False).alias("is_deleted"),
+            F.lit(None).cast("timestamp").alias("last_effective_at"),
+            F.lit(None).cast("bigint").alias("last_logged_id"),
+        ).write.parquet(self.start_path)
 
     def next_batch_id(self) -> int:
         updates = self._read(self.updates_path)
@@ -70,25 +87,7 @@ class StateStore:
         log = self._read(self.log_path)
         return None if log is None else log.select("change_id")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Fold one batch of deduplicated, not yet logged changes in; return the touched ids."""
-        batch.select(*feed_ops.CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{self.log_path}/{BATCH}={batch_id}")
-        log = self.spark.read.parquet(self.log_path).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        touched = self.spark.read.parquet(f"{self.log_path}/{BATCH}={batch_id}").select(feed_ops.ID).distinct()
-        start = self.spark.read.parquet(self.start_path)
-        present = feed_ops.apply_changes(
-            start.join(touched, feed_ops.ID, "left_semi"), log.join(touched, feed_ops.ID, "left_semi")
-        ).withColumn("is_deleted", F.lit(False))
-        removed = touched.join(present, feed_ops.ID, "left_anti").select(
-            feed_ops.ID,
-            F.lit(None).cast("timestamp").alias("subscription_started"),
-            F.lit(None).cast("timestamp").alias("cancel_time"),
-            F.lit(None).cast("string").alias("subscription_plan_type"),
-            F.lit(None).cast("bigint").alias("last_change_id"),
-            F.lit(True).alias("is_deleted"),
-        )
-        present.unionByName(removed).write.mode("overwrite").parquet(f"{self.updates_path}/{BATCH}={batch_id}")
-        return touched
+    # Reading -------------------------------------------------------------------------------
 
     def _base_version(self, upto: int | None = None) -> int:
         """The newest compacted version usable as of batch ``upto`` (0: the start table)."""
@@ -100,48 +99,90 @@ class StateStore:
         return manifest.agg(F.max("version")).first()[0] or 0
 
     def _base(self, version: int) -> DataFrame:
-        if version == 0:
-            return self.spark.read.parquet(self.start_path).select(*STATE_COLUMNS)
-        return self.spark.read.parquet(f"{self.compacted_path}/version={version}").select(*STATE_COLUMNS)
-
-    def compact(self) -> int:
-        """Fold every update so far into a new base; returns its version."""
-        version = self.next_batch_id()
-        if version == self._base_version():
-            return version
-        self.read().write.mode("overwrite").parquet(f"{self.compacted_path}/version={version}")
-        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(self.manifest_path)
-        return version
+        path = self.start_path if version == 0 else f"{self.compacted_path}/version={version}"
+        return self.spark.read.parquet(path).select(*ROW_COLUMNS)
 
-    def _latest_updates(self, upto: int | None = None, since: int = 0) -> DataFrame | None:
+    def _merged(self, upto: int | None = None) -> DataFrame:
+        """Every known id's row as of batch ``upto``, deletion markers and positions included."""
+        version = self._base_version(upto)
+        base = self._base(version)
         updates = self._read(self.updates_path)
         if updates is None:
-            return None
-        updates = updates.where(F.col(BATCH) >= since)
+            return base
+        updates = updates.where(F.col(BATCH) >= version)
         if upto is not None:
             updates = updates.where(F.col(BATCH) <= upto)
-        latest = updates.groupBy(feed_ops.ID).agg(F.max(F.struct(BATCH, *STATE_COLUMNS[1:], "is_deleted")).alias("u"))
-        return latest.select(feed_ops.ID, *[F.col(f"u.{c}").alias(c) for c in (*STATE_COLUMNS[1:], "is_deleted")])
+        latest = updates.groupBy(ID).agg(F.max(F.struct(BATCH, *ROW_COLUMNS[1:])).alias("u"))
+        latest = latest.select(ID, *[F.col(f"u.{c}").alias(c) for c in ROW_COLUMNS[1:]])
+        return latest.unionByName(base.join(latest.select(ID), ID, "left_anti"))
 
     def read(self, upto: int | None = None) -> DataFrame:
         """The current state (through batch ``upto`` when given); deleted ids are absent."""
-        version = self._base_version(upto)
-        start = self._base(version)
-        latest = self._latest_updates(upto, since=version)
-        if latest is None:
-            return start
-        current = latest.where(~F.col("is_deleted")).select(*STATE_COLUMNS)
-        untouched = start.join(latest.select(feed_ops.ID), feed_ops.ID, "left_anti")
-        return current.unionByName(untouched)
+        return self._merged(upto).where(~F.col("is_deleted")).select(*STATE_COLUMNS)
 
     def rows_of(self, ids: DataFrame, upto: int | None = None) -> DataFrame:
         """The current rows of the given ids as of batch ``upto``; absent or deleted ids give none."""
-        version = self._base_version(upto)
-        start = self._base(version).join(ids, feed_ops.ID, "left_semi")
-        latest = self._latest_updates(upto, since=version)
-        if latest is None:
-            return start
-        moved = latest.join(ids, feed_ops.ID, "left_semi")
-        current = moved.where(~F.col("is_deleted")).select(*STATE_COLUMNS)
-        untouched = start.join(moved.select(feed_ops.ID), feed_ops.ID, "left_anti")
-        return current.unionByName(untouched)
+        return self.read(upto).join(ids, ID, "left_semi")
+
+    # Writing -------------------------------------------------------------------------------
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Fold one batch of deduplicated, not yet logged changes in; return the touched ids."""
+        batch.select(*feed_ops.CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{self.log_path}/{BATCH}={batch_id}")
+        new = self.spark.read.parquet(f"{self.log_path}/{BATCH}={batch_id}")
+        touched = new.select(ID).distinct()
+        current = self._merged(batch_id - 1).join(touched, ID, "left_semi")
+
+        # An id is late when one of its new changes sorts before its latest logged change.
+        first_new = new.groupBy(ID).agg(F.min(_position()).alias("first_new"))
+        last_logged = _position("last_effective_at", "last_logged_id")
+        late = (
+            current.where(F.col("last_effective_at").isNotNull())
+            .join(first_new, ID)
+            .where(F.col("first_new") <= last_logged)
+            .select(ID)
+        )
+        in_order = touched.join(late, ID, "left_anti")
+
+        log = self.spark.read.parquet(self.log_path).where(F.col(BATCH) <= batch_id).drop(BATCH)
+        start = self.spark.read.parquet(self.start_path)
+        replayed = feed_ops.apply_changes(start.join(late, ID, "left_semi"), log.join(late, ID, "left_semi"))
+
+        base = current.join(in_order, ID, "left_semi").where(~F.col("is_deleted"))
+        folded = feed_ops.apply_changes(base, new.join(in_order, ID, "left_semi"))
+        folded = folded.join(base.select(ID, F.col("last_change_id").alias("previous")), ID, "left").select(
+            ID,
+            "subscription_started",
+            "cancel_time",
+            "subscription_plan_type",
+            F.coalesce("last_change_id", "previous").alias("last_change_id"),
+        )
+
+        positions = (
+            log.join(late, ID, "left_semi")
+            .unionByName(new.join(in_order, ID, "left_semi"))
+            .groupBy(ID)
+            .agg(F.max(_position()).alias("p"))
+            .select(ID, F.col("p.e").alias("last_effective_at"), F.col("p.c").alias("last_logged_id"))
+        )
+        present = replayed.unionByName(folded).withColumn("is_deleted", F.lit(False))
+        removed = touched.join(present, ID, "left_anti").select(
+            ID,
+            F.lit(None).cast("timestamp").alias("subscription_started"),
+            F.lit(None).cast("timestamp").alias("cancel_time"),
+            F.lit(None).cast("string").alias("subscription_plan_type"),
+            F.lit(None).cast("bigint").alias("last_change_id"),
+            F.lit(True).alias("is_deleted"),
+        )
+        rows = present.unionByName(removed).join(positions, ID).select(*ROW_COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{self.updates_path}/{BATCH}={batch_id}")
+        return touched
+
+    def compact(self) -> int:
+        """Fold every update so far into a new base; returns its version."""
+        version = self.next_batch_id()
+        if version == self._base_version():
+            return version
+        self._merged().write.mode("overwrite").parquet(f"{self.compacted_path}/version={version}")
+        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(self.manifest_path)
+        return version

@@ -100,3 +100,46 @@ def test_compaction_keeps_the_state(spark, sf0001, feed_parts, scratch):
             assert sorted(store.read(upto=0).collect(), key=str) != before or not parts[1]
     expected = feed_ops.apply_changes(feed_ops.start_state(read_snapshot(spark, sf0001)), feed_ops.dedup_change_feed(changes))
     assert sorted(store.read().collect(), key=str) == sorted(expected.select(*store.read().columns).collect(), key=str)
+
+
+def test_late_changes_fold_in_their_place(spark, scratch):
+    import datetime as dt
+
+    from retentio.sources.state import StateStore
+
+    def at(day: int) -> dt.datetime:
+        return dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+
+    # Made-up snapshot and feed for the test.
+    start = spark.createDataFrame(
+        [("sub_a", at(1), None, "monthly", at(1)), ("sub_b", at(1), None, "annual", at(1))],
+        "subscription_id string, subscription_started timestamp, cancel_time timestamp, "
+        "subscription_plan_type string, row_updated_at timestamp",
+    )
+    schema = (
+        "change_id bigint, subscription_id string, account_id bigint, change_type string, effective_at timestamp, "
+        "recorded_at timestamp, plan_type string, cancel_time timestamp, source string"
+    )
+    batches = [
+        [(1, "sub_a", 1, "plan_change", at(5), at(5), "annual", None, "app"),
+         (2, "sub_b", 2, "delete", at(6), at(6), None, None, "app")],
+        [(3, "sub_a", 1, "cancel", at(9), at(9), None, at(20), "app"),
+         (4, "sub_c", 3, "create", at(3), at(10), "weekly", None, "app")],
+        # Late: a create of sub_b before its delete, and a plan change of sub_a before its cancel.
+        [(5, "sub_b", 2, "create", at(2), at(11), "monthly", None, "billing"),
+         (6, "sub_a", 1, "plan_change", at(7), at(12), "family_annual", None, "billing")],
+        [(7, "sub_a", 1, "reactivate", at(15), at(15), None, None, "app")],
+    ]
+    store = StateStore(spark, f"{scratch}/late_store")
+    store.initialize(start)
+    for batch_id, rows in enumerate(batches):
+        store.apply(spark.createDataFrame(rows, schema), batch_id)
+        if batch_id == 1:
+            store.compact()
+    everything = spark.createDataFrame([r for rows in batches for r in rows], schema)
+    expected = feed_ops.apply_changes(feed_ops.start_state(start), everything)
+    got = sorted(tuple(r) for r in store.read().collect())
+    assert got == sorted(tuple(r) for r in expected.select(*store.read().columns).collect())
+    ids = {r[0]: r for r in got}
+    assert "sub_b" not in ids  # created late, but deleted after that create
+    assert ids["sub_a"][3] == "family_annual" and ids["sub_a"][2] is None and ids["sub_a"][4] == 7
