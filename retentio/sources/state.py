@@ -131,7 +131,9 @@ class StateStore:
         batch.select(*feed_ops.CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{self.log_path}/{BATCH}={batch_id}")
         new = self.spark.read.parquet(f"{self.log_path}/{BATCH}={batch_id}")
         touched = new.select(ID).distinct()
-        current = self._merged(batch_id - 1).join(touched, ID, "left_semi")
+        # The touched ids' rows and the late ids feed several branches below; both
+        # are small next to the state, so they are materialized once.
+        current = self._merged(batch_id - 1).join(touched, ID, "left_semi").checkpoint(eager=True)
 
         # An id is late when one of its new changes sorts before its latest logged change.
         first_new = new.groupBy(ID).agg(F.min(_position()).alias("first_new"))
@@ -141,6 +143,7 @@ class StateStore:
             .join(first_new, ID)
             .where(F.col("first_new") <= last_logged)
             .select(ID)
+            .checkpoint(eager=True)
         )
         in_order = touched.join(late, ID, "left_anti")
 
