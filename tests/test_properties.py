@@ -122,3 +122,15 @@ def test_random_snapshots_match_direct_computation(spark, rows):
     got_rates = {(r.cohort_month, r.subscription_plan_type): (r.user_count, r.retained_users) for r in rates.retention_rate(cleaned, as_of.replace(tzinfo=UTC)).collect()}
     want_rates = {k: tuple(v) for k, v in groups.items() if k[1] is not None and v[1] > 0}
     assert got_rates == want_rates
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from retentio.plans import reports
+
+    folder = f"{data_root}/sf0.001"
+    baseline = reports.retention_waterfall_report(spark, folder).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert reports.retention_waterfall_report(spark, folder).collect() == baseline
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
