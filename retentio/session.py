@@ -7,15 +7,13 @@ plan.
 
 Jobs that write tables (cleaned rows, quarantines, state tables) put them under a
 work folder.  On a cluster that folder lives in the shared location named by
-``spark.checkpoint.dir``; a job never invents a machine-local folder there.  Only
-when the setting is missing (a laptop or a test run) does :func:`work_root`
-create a private temporary folder and register it.
+``spark.checkpoint.dir``.  A session started without that setting cannot run them,
+and they say so before they do any work.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -59,24 +57,23 @@ def as_of_date(as_of: dt.datetime | None) -> Column:
 
 
 class MissingCheckpointFolder(RuntimeError):
-    """A cluster session has no shared checkpoint folder to write tables and checkpoints to."""
+    """The session has no shared checkpoint folder to write tables and checkpoints to."""
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    When the setting is missing, a single-machine session (``local`` master)
-    gets a private temporary folder; a cluster session raises
-    :class:`MissingCheckpointFolder`, since a machine-local folder would not be
-    shared by the executors.
+    It is the session's ``spark.checkpoint.dir``, or the folder given to
+    ``SparkContext.setCheckpointDir``.  Without either this raises
+    :class:`MissingCheckpointFolder`: a folder made up here might not be one that
+    all executors share.
     """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        if not sc.master.startswith("local"):
-            raise MissingCheckpointFolder("set spark.checkpoint.dir to a folder every executor can reach")
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        raise MissingCheckpointFolder(
+            "this job writes tables: start the session with spark.checkpoint.dir set to a folder every executor can reach"
+        )
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
