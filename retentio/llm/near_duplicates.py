@@ -15,7 +15,10 @@ are range-partitioned sorts, so no bucket of look-alikes has to fit in one task.
 
 Candidates whose signatures rule out the threshold are dropped.  The others are
 confirmed on the full shingle sets, first the best one of each node and then only
-those that still connect two groups: a link inside a group changes nothing.
+those that still connect two groups: a link inside a group changes nothing.  In a
+crowd of edited copies of one text, a copy may have no link but to the text at the
+centre, with the whole crowd in between; so the second step also compares it with
+the centres of the groups that its candidates belong to.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentio.llm.graph import connected_components
@@ -45,7 +48,7 @@ class Forest(NamedTuple):
     values: int = 128
     trees: int = 32
     key: int = 16
-    reach: int = 4
+    reach: int = 2
     floor: int = 3
     slack: float = 0.16
 
@@ -72,7 +75,7 @@ def _set_hash(shingles: np.ndarray) -> int:
 
 
 def _described(length: int, values: int):
-    """Batches of (document, text) to (document, shingle count, set hash, signature)."""
+    """Batches of (document, text, copy) to (document, copy, shingle count, set hash, signature)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         masks, factors = _hash_factors(values)
@@ -86,6 +89,7 @@ def _described(length: int, values: int):
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id").slice(texts.first, len(sizes)),
+                        "copy": batch.column("copy").slice(texts.first, len(sizes)),
                         "n_shingles": pa.array(sizes, pa.int64()),
                         "node": pa.array(nodes, pa.int64()),
                         "signature": pa.array(signatures, pa.binary()),
@@ -215,10 +219,12 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, f
     regard to the case of A-Z.  Null, empty and blank texts have no shingles and
     are groups of their own.  Rows that repeat one id and text are all kept or
     all not; a null id never gives a group its name unless the whole group lacks
-    ids, and is then not kept.  Other columns of ``docs`` are ignored.
+    ids, and is then not kept.  Other columns of ``docs`` are ignored.  Two more
+    columns serve :func:`without_near_duplicates`: ``group``, null without words, and
+    ``copy``, equal for rows with the same id and text.
     """
-    docs = docs.select("doc_id", "text")
-    described = saved(docs.mapInArrow(_described(length, forest.values), "doc_id long, n_shingles long, node long, signature binary"), "signatures")
+    docs = docs.select("doc_id", "text", _copy())
+    described = saved(docs.mapInArrow(_described(length, forest.values), "doc_id long, copy long, n_shingles long, node long, signature binary"), "signatures")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     nodes = saved(nodes, "nodes")
     candidates = saved(candidate_pairs(nodes, forest).where(F.col("agreement") >= percent / 100 - forest.slack), "candidates")
@@ -234,15 +240,40 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, f
     groups = connected_components(links)
     of = {c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("a", "b")}
     between = candidates.select("a", "b").join(of["a"], "a", "left").join(of["b"], "b", "left")
-    between = between.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
+    between = between.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
+    # The rest are compared with their candidates and with the centre of each candidate's group.
+    ends = links.select(F.col("u").alias("node")).union(links.select(F.col("v").alias("node")))
+    centres = ends.groupBy("node").count().join(groups, "node").groupBy("component").agg(F.max(F.struct("count", "node"))["node"].alias("centre"))
+    outward = between.select("a", F.col("b_group").alias("component")).union(between.select("b", "a_group"))
+    outward = outward.distinct().join(centres, "component").select(F.least("a", "centre").alias("a"), F.greatest("a", "centre").alias("b"))
+    between = between.select("a", "b").union(outward).distinct().join(best, ["a", "b"], "left_anti")
     more = confirmed_links(between, texts, length, percent)
     groups = connected_components(links.union(more)).join(nodes.select("node", "doc_id"), "node")
-    groups = groups.select("node", F.col("component"), "doc_id")
-    named = groups.join(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("node", "component_id")
+    named = groups.join(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("node", "component", "component_id")
     single = nodes.select("node", F.col("doc_id").alias("least_id"))
-    result = described.select("doc_id", "n_shingles", "node").join(single.join(named, "node", "left"), "node", "left")
+    result = described.drop("signature").join(single.join(named, "node", "left"), "node", "left")
     component = F.coalesce("component_id", "least_id", "doc_id")
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"))
+    kept = F.coalesce(F.col("doc_id") == component, F.lit(False))
+    return result.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), F.coalesce("component", "node").alias("group"), "copy")
+
+
+def _copy() -> Column:
+    """A hash that rows share when both their id and their text are equal."""
+    return F.xxhash64("doc_id", "text").alias("copy")
+
+
+def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each near-duplicate group: the one with the least id.
+
+    Rows that repeat one id and text count as one document.  Documents without
+    words belong to no group and all stay.  The columns are those of ``docs``.
+    """
+    groups = near_duplicate_groups(docs, length, percent).where("group is not null")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy"))
+    chosen = groups.groupBy("group").agg(least["copy"].alias("copy")).select("copy")
+    blank = F.coalesce("text", F.lit("")).rlike(r"^[\x20\x09-\x0D]*$")
+    first = docs.where(~blank).withColumn("copy", _copy()).join(chosen, "copy", "left_semi").dropDuplicates(["copy"])
+    return first.select(*docs.columns).union(docs.where(blank))
 
 
 def _matching(length: int):
@@ -260,4 +291,4 @@ def _matching(length: int):
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table on shingles of four words at a similarity of 0.8."""
-    return near_duplicate_groups(read_documents(spark, folder), length=4)
+    return near_duplicate_groups(read_documents(spark, folder), length=4).drop("group", "copy")
