@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm.storage import BENCHMARK, read_documents
+from retentio.llm.storage import BENCHMARK, bounded_batches, read_documents
 from retentio.llm.words import ALPHANUMERIC, Texts, texts_of, words_of
 from retentio.sources.tables import read_table
 
@@ -207,6 +207,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, length: int = 13, s
     text has no words and is clean; benchmark rows without an id or words are
     not searched; repeated rows are judged alike.
     """
+    bounded_batches(docs.sparkSession)
     phrases = _collected_phrases(benchmark, length)
     docs = docs.drop("overlap")
     kind = "struct<n_words:long,n_hit:long,items:array<string>,spans:array<struct<start:long,end:long>>,contaminated:boolean>"

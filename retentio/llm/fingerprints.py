@@ -22,7 +22,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm.storage import read_documents
+from retentio.llm.storage import bounded_batches, read_documents
 from retentio.llm.words import Texts, prefix_hashes, slice_hashes, texts_of
 
 WIDTH = 64
@@ -169,6 +169,7 @@ def compared_with_edits(docs: DataFrame) -> DataFrame:
     ``edited_fingerprint`` (hexadecimal), ``near_edited`` and ``near_next``.  Null
     counts as empty; a single document is its own successor.
     """
+    bounded_batches(docs.sparkSession)
     ranks = entropy_ranks(docs)
 
     def digests_of(texts: list[str]) -> list[np.ndarray]:

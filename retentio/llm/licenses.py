@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from retentio.llm.storage import read_documents
+from retentio.llm.storage import bounded_batches, read_documents
 from retentio.llm.words import ALPHANUMERIC, Texts, run_hashes, texts_of, words_of
 
 #: Notices and grants by SPDX identifier, in the wording that their licences prescribe or that is customary.
@@ -147,6 +147,7 @@ def license_notices(docs: DataFrame, texts: list[tuple[str, str]] | None = None,
     digits, without regard to the case of A-Z.  Documents without a notice, null and
     empty texts have no row; repeated rows are reported each.
     """
+    bounded_batches(docs.sparkSession)
     known = templates(TEMPLATES if texts is None else texts)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

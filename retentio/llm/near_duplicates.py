@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentio.llm.graph import connected_components
-from retentio.llm.storage import read_documents, saved
+from retentio.llm.storage import bounded_batches, read_documents, saved
 from retentio.llm.words import SPACED, shingle_sets, texts_of, words_of
 
 
@@ -223,6 +223,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, f
     columns serve :func:`without_near_duplicates`: ``group``, null without words, and
     ``copy``, equal for rows with the same id and text.
     """
+    bounded_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text", _copy())
     described = saved(docs.mapInArrow(_described(length, forest.values), "doc_id long, copy long, n_shingles long, node long, signature binary"), "signatures")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))

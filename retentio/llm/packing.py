@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retentio.llm.storage import read_documents, saved
+from retentio.llm.storage import bounded_batches, read_documents, saved
 from retentio.llm.words import SPACED, texts_of, words_of
 
 SEQUENCE = 2048
@@ -33,17 +33,32 @@ MIXTURE_WINDOW = 64 * SEQUENCE
 #: Tokens of one block, about.
 BLOCK = 1 << 23
 #: Word pieces remembered by each task.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+
+
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_MARK = np.zeros(256, bool)
+_MARK[[*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+
+
+def _before_marks(data: np.ndarray) -> np.ndarray:
+    """Places where a punctuation mark other than an apostrophe follows an ASCII or Latin-1 letter."""
+    letter = _LETTER[data]
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    return np.flatnonzero(letter[:-1] & _MARK[data[1:]]) + 1
 
 
 class WordTokenizer:
     """Token ids of whole texts for a vocabulary that drops white space.
 
-    Such a tokenizer treats the pieces between white space one by one, so each
-    distinct piece is encoded once and looked up afterwards.
+    Such a tokenizer treats the pieces between white space one by one, and words
+    apart from the marks that follow them, so each distinct piece is encoded once
+    and looked up afterwards.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor already use all of its cores
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_file(path).encode_batch_fast
@@ -51,7 +66,7 @@ class WordTokenizer:
         self.begins, self.lengths, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.encode(pieces, add_special_tokens=False)]
+        encoded = [e.ids for i in range(0, len(pieces), 4096) for e in self.encode(pieces[i : i + 4096], add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         begins = len(self.ids) + np.cumsum(lengths) - lengths
         self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, int(lengths.sum()))])
@@ -62,7 +77,7 @@ class WordTokenizer:
     def tokenize(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
         for texts in texts_of(column):
-            words = words_of(texts, SPACED)
+            words = words_of(texts, SPACED, _before_marks)
             distinct, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
             place = np.searchsorted(self.known, distinct)
             new = np.ones(len(distinct), bool)
@@ -164,6 +179,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1, source:
     often as they occur, and an empty table gives no rows.  ``tokenizer`` is the
     path of a vocabulary file; by default the one in ``TOKENIZER_DIR`` is used.
     """
+    bounded_batches(docs.sparkSession)
     queued = docs.select("doc_id", "text", F.coalesce(F.col(source).cast("string"), F.lit("")).alias("queue"))
     ids = saved(tokenized(queued, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id()), "tokens")
     total = ids.agg(F.sum("tokens")).first()[0] or 0

@@ -17,6 +17,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DOCUMENTS)
 
 
+def bounded_batches(spark: SparkSession) -> None:
+    """Hand rows to Python tasks in batches of a few megabytes, however long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared work folder and read it back.
 

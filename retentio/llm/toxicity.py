@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm.storage import LABELS, read_documents
+from retentio.llm.storage import LABELS, bounded_batches, read_documents
 from retentio.llm.words import WINDOW, Texts, prefix_hashes, slice_hashes, texts_of
 from retentio.sources.tables import read_table
 
@@ -110,6 +110,7 @@ def toxicity_scores(docs: DataFrame, classifier: Classifier) -> DataFrame:
     Null and empty texts have no n-grams and get the classifier's base rate.  All
     other columns stay as they are; an earlier column ``score`` is replaced.
     """
+    bounded_batches(docs.sparkSession)
     docs = docs.drop("score")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ text is cut at a word edge, so memory does not follow the longest text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at a time.
-WINDOW = 1 << 21
+WINDOW = 1 << 19
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -111,8 +111,11 @@ def slice_hashes(sums: np.ndarray, down: np.ndarray, starts: np.ndarray, ends: n
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def words_of(texts: Texts, kind: np.ndarray) -> Words:
-    """Find and hash the words of some texts, with A-Z read as a-z."""
+def words_of(texts: Texts, kind: np.ndarray, cuts: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+    """Find and hash the words of some texts, with A-Z read as a-z.
+
+    ``cuts`` may name places within words at which they are to be divided further.
+    """
     data, parts, begin = texts.data, [], 0
     while begin < len(data):
         end = min(len(data), begin + WINDOW)
@@ -127,6 +130,9 @@ def words_of(texts: Texts, kind: np.ndarray) -> Words:
         if len(edges) % 2:
             edges = np.append(edges, len(piece))
         starts, ends = edges[0::2], edges[1::2]
+        if cuts is not None:
+            within = cuts(piece)
+            starts, ends = np.sort(np.concatenate([starts, within])), np.sort(np.concatenate([ends, within]))
         sums, down = prefix_hashes(piece)
         parts.append((slice_hashes(sums, down, starts, ends), starts + begin, ends + begin))
         begin = end
