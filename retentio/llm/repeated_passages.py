@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retentio.llm.storage import read_documents, saved
+from retentio.llm.storage import bounded_batches, read_documents, saved
 from retentio.llm.words import SPACED, Words, run_hashes, texts_of, words_of
 
 #: Words that a suffix has to share with its neighbour before the two are compared.
@@ -78,38 +78,53 @@ def _suffixes(length: int):
     return keep
 
 
-def neighbours(key: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows in sorted order and, for each, the nearest row with the same key from another text."""
+def neighbours(key: np.ndarray, context: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows in sorted order and, for each, a row with the same key from another text.
+
+    Rows that also share the context have the first of them as their neighbour, so
+    that the suffixes of one passage lead to the same text.  A row without such company
+    has the nearest row with its key.
+    """
     if not len(key):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    begins = np.concatenate(([0], np.flatnonzero((key[1:] != key[:-1]) | (content[1:] != content[:-1])) + 1))
-    run = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(key))))
-    following = np.append(begins, len(key))[run + 1]
-    before = begins[run] - 1
-    after = (following < len(key)) & (key[np.minimum(following, len(key) - 1)] == key)
-    other = np.where(after, following, before)
-    found = after | ((before >= 0) & (key[before] == key))
+    size = len(key)
+    new_group = np.concatenate(([True], (key[1:] != key[:-1]) | (context[:, 1:] != context[:, :-1]).any(axis=0)))
+    new_text = new_group | np.concatenate(([True], content[1:] != content[:-1]))
+    groups, begins = np.flatnonzero(new_group), np.flatnonzero(new_text)
+    leader = groups[np.cumsum(new_group) - 1]
+    following = np.append(begins, size)[np.cumsum(new_text)]
+    before = begins[np.cumsum(new_text) - 1] - 1
+    inside = np.minimum(following, size - 1)
+    company = (following < size) & (leader[inside] == leader)
+    near = (following < size) & (key[inside] == key) & (content[inside] != content)
+    other = np.where(content != content[leader], leader, np.where(company | near, following, before))
+    found = (other >= 0) & (other < size)
+    found[found] = (key[other[found]] == key[found]) & (content[other[found]] != content[found])
     return np.flatnonzero(found), other[found]
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair each suffix with a neighbour; the suffixes at the borders of the partition have no partner yet."""
     names = ["key", "content", "position", "other", "other_position"]
-    carried = np.empty((3, 0), np.int64)
-    first = True
+
+    def border(row: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(pa.array(row[i : i + 1]) for i in (0, 4, 5)), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names)
+
+    carried = np.empty((len(ORDER), 0), np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("key", "content", "position")])
-        if first:
-            yield pa.RecordBatch.from_arrays([*(pa.array(r[:1]) for r in rows), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names)
-            first = False
+        rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ORDER])
+        if not carried.shape[1]:
+            yield border(rows[:, 0])
         rows = np.concatenate([carried, rows], axis=1)
-        one, other = neighbours(rows[0], rows[1])
-        yield pa.RecordBatch.from_arrays([*(pa.array(r[one]) for r in rows), pa.array(rows[1][other]), pa.array(rows[2][other])], names)
-        carried = rows[:, -1:]
-    if not first:
-        yield pa.RecordBatch.from_arrays([*(pa.array(r) for r in carried), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names)
+        one, other = neighbours(rows[0], rows[1:4], rows[4])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows[0][one], rows[4][one], rows[5][one], rows[4][other], rows[5][other])], names)
+        # The first row of the last group goes on to lead it.
+        group = np.flatnonzero((rows[:4] == rows[:4, -1:]).all(axis=0))[0]
+        carried = rows[:, [group, -1]]
+    if carried.shape[1]:
+        yield border(carried[:, -1])
 
 
 def _extended(length: int):
@@ -174,6 +189,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     a whole, also where the rows repeat one id.  Texts with fewer words, null and
     empty ones have no row, nor have documents without repeated passages.
     """
+    bounded_batches(docs.sparkSession)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content")).where("text is not null")
     ordered = texts.select("content", "text").mapInArrow(_suffixes(length), SUFFIX).repartitionByRange(parts, *ORDER).sortWithinPartitions(*ORDER)
