@@ -128,8 +128,11 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     sizes = [np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (one, other)]
     most = np.minimum(sizes[0][:, None], sizes[1][None, :])
     chance = sizes[0][:, None] * sizes[1][None, :] / FILTER_BITS
-    floor = chance + NOISE * (most - chance)
-    return float(np.clip((common - floor) / np.maximum(most - floor, 1e-9), 0, 1).max(axis=1).mean())
+    # The best of many filters overlaps by more than the average chance, which matters for very short texts.
+    spread = np.sqrt(chance * (1 - chance / np.maximum(most, 1)) * 2 * np.log(len(other)))
+    floor = chance + spread + NOISE * (most - chance)
+    scores = np.where(floor < most, (common - floor) / np.maximum(most - floor, 1e-9), 0)
+    return float(np.clip(scores, 0, 1).max(axis=1).mean())
 
 
 def edited(text: str, following: str) -> str:

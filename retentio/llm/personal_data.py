@@ -88,7 +88,7 @@ def _is(kind: str) -> Callable[[Column], Column]:
 
 
 def scanned(docs: DataFrame) -> DataFrame:
-    """Add the checked spans (``checked``) and the proposed ones (``proposed``) to each document."""
+    """Add the checked spans (``_checked``) and the proposed ones (``_proposed``) to each document."""
     patterns = CHECKED | PROPOSED
     text = F.coalesce("text", F.lit(""))
     found = docs.select("*", *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"_{k}") for k, p in patterns.items()])
@@ -96,7 +96,7 @@ def scanned(docs: DataFrame) -> DataFrame:
     spans = {k: _spans(k, F.col(f"_{k}"), F.col(f"_{k}_gaps")) for k in patterns}
     checked = F.concat(*[F.filter(spans[k], _check(k)) for k in CHECKED])
     places = F.transform(checked, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return split.select(*docs.columns, places.alias("checked"), F.concat(*[spans[k] for k in PROPOSED]).alias("proposed"))
+    return split.select(*docs.columns, places.alias("_checked"), F.concat(*[spans[k] for k in PROPOSED]).alias("_proposed"))
 
 
 def _features() -> dict[str, Column]:
@@ -127,17 +127,17 @@ def _features() -> dict[str, Column]:
 
 def _candidates(table: DataFrame) -> DataFrame:
     """One row per proposed span, with its features and whether it is known to be personal."""
-    rows = table.select("row", "checked", F.explode("proposed").alias("span"))
-    covers = F.exists("checked", lambda c: (c["start"] < F.col("span.end")) & (F.col("span.start") < c["end"]))
+    rows = table.select("_row", "_checked", F.explode("_proposed").alias("span"))
+    covers = F.exists("_checked", lambda c: (c["start"] < F.col("span.end")) & (F.col("span.start") < c["end"]))
     known = covers | ((F.col("span.kind") == "secret") & F.col("span.before").rlike(INTRODUCED))
     named = {k: v.cast("double").alias(k) for k, v in _features().items()}
-    rows = rows.select("row", "span.kind", "span.start", "span.end", covers.alias("covered"), known.cast("double").alias("known"), *named.values())
+    rows = rows.select("_row", "span.kind", "span.start", "span.end", covers.alias("covered"), known.cast("double").alias("known"), *named.values())
     return VectorAssembler(inputCols=list(named), outputCol="features").transform(rows).drop(*named)
 
 
 def _learnt(candidates: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
     """Trees and a threshold for each generator; nothing when the corpus has no two kinds of spans to tell apart."""
-    order = F.xxhash64("row", "start", "kind")
+    order = F.xxhash64("_row", "start", "kind")
     total = candidates.count()
     if total > MAX_TRAINING_SPANS:
         candidates = candidates.where(F.pmod(order, F.lit(1 << 30)) < int(MAX_TRAINING_SPANS / total * (1 << 30)))
@@ -159,19 +159,19 @@ def personal_data(docs: DataFrame) -> DataFrame:
     rows have the same ones, and in a corpus without examples to learn from only
     the checked kinds are reported.
     """
-    columns = [c for c in docs.columns if c not in ("personal", "checked", "proposed", "row")]
-    table = saved(scanned(docs.select(*columns)).withColumn("row", F.monotonically_increasing_id()), "scanned")
+    columns = [c for c in docs.columns if c != "personal"]
+    table = saved(scanned(docs.select(*columns)).withColumn("_row", F.monotonically_increasing_id()), "scanned")
     candidates = _candidates(table)
     learnt = _learnt(candidates)
-    checked = F.col("checked")
+    checked = F.col("_checked")
     if learnt is None:
         return table.select(*columns, checked.alias("personal"))
     trees, thresholds = learnt
     enough = F.coalesce(*[F.when(F.col("kind") == k, F.lit(t)) for k, t in thresholds.items()], F.lit(2.0))
     chosen = trees.transform(candidates.where("not covered")).where(vector_to_array("probability")[1] >= enough)
-    added = chosen.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
+    added = chosen.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
     nothing = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return table.join(added, "row", "left").select(*columns, F.concat(checked, F.coalesce("added", nothing)).alias("personal"))
+    return table.join(added, "_row", "left").select(*columns, F.concat(checked, F.coalesce("added", nothing)).alias("personal"))
 
 
 def redacted(docs: DataFrame) -> DataFrame:

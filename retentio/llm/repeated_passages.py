@@ -28,8 +28,8 @@ from retentio.llm.words import SPACED, Words, run_hashes, texts_of, words_of
 SEED = 20
 #: Words in each of the three steps of context by which suffixes with one seed are ordered.
 STEP = 5
-ORDER = ["key", "first", "second", "third", "content", "position"]
-SUFFIX = "key long, first int, second int, third int, content long, position int"
+ORDER = ["key", "first", "second", "third", "size", "content", "position"]
+SUFFIX = "key long, first int, second int, third int, size long, content long, position int"
 
 
 def selected_places(words: Words, runs: np.ndarray, length: int) -> np.ndarray:
@@ -64,6 +64,7 @@ def _suffixes(length: int):
                 steps = run_hashes(words.hashes, STEP)
                 low, high = words.offsets[owner], words.offsets[owner + 1]
                 content = pa.array(contents[texts.first + owner])
+                size = pa.array(np.diff(texts.offsets)[owner])
                 position = pa.array(places - low, pa.int32())
                 # Once by the words after the seed and once by those before it.
                 for side, begins in enumerate(([SEED, SEED + STEP, SEED + 2 * STEP], [-STEP, -2 * STEP, -3 * STEP])):
@@ -73,17 +74,18 @@ def _suffixes(length: int):
                         inside = (at >= low) & (at + STEP <= high)
                         found = steps[np.where(inside, at, 0)] if len(steps) else np.zeros(len(at), np.uint64)
                         context.append(pa.array(np.where(inside, found >> np.uint64(32), 0).astype(np.uint32).view(np.int32)))
-                    yield pa.RecordBatch.from_arrays([pa.array((runs[places] ^ np.uint64(side)).view(np.int64)), *context, content, position], ORDER)
+                    yield pa.RecordBatch.from_arrays([pa.array((runs[places] ^ np.uint64(side)).view(np.int64)), *context, size, content, position], ORDER)
 
     return keep
 
 
 def neighbours(key: np.ndarray, context: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows in sorted order and, for each, a row with the same key from another text.
+    """Rows in sorted order and, for each, a row with the same key and context from another text.
 
-    Rows that also share the context have the first of them as their neighbour, so
-    that the suffixes of one passage lead to the same text.  A row without such company
-    has the nearest row with its key.
+    That is the first such row, so that the suffixes of one passage lead to the same
+    text, the shortest.  A match of the sought length goes on beyond the seed for the
+    length of the context on one side at least, so a row without company has none in
+    this order.
     """
     if not len(key):
         return np.empty(0, np.int64), np.empty(0, np.int64)
@@ -93,13 +95,9 @@ def neighbours(key: np.ndarray, context: np.ndarray, content: np.ndarray) -> tup
     groups, begins = np.flatnonzero(new_group), np.flatnonzero(new_text)
     leader = groups[np.cumsum(new_group) - 1]
     following = np.append(begins, size)[np.cumsum(new_text)]
-    before = begins[np.cumsum(new_text) - 1] - 1
-    inside = np.minimum(following, size - 1)
-    company = (following < size) & (leader[inside] == leader)
-    near = (following < size) & (key[inside] == key) & (content[inside] != content)
-    other = np.where(content != content[leader], leader, np.where(company | near, following, before))
-    found = (other >= 0) & (other < size)
-    found[found] = (key[other[found]] == key[found]) & (content[other[found]] != content[found])
+    company = (following < size) & (leader[np.minimum(following, size - 1)] == leader)
+    other = np.where(content != content[leader], leader, np.where(company, following, -1))
+    found = other >= 0
     return np.flatnonzero(found), other[found]
 
 
@@ -108,7 +106,7 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["key", "content", "position", "other", "other_position"]
 
     def border(row: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*(pa.array(row[i : i + 1]) for i in (0, 4, 5)), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names)
+        return pa.RecordBatch.from_arrays([*(pa.array(row[i : i + 1]) for i in (0, 5, 6)), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names)
 
     carried = np.empty((len(ORDER), 0), np.int64)
     for batch in batches:
@@ -118,8 +116,8 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not carried.shape[1]:
             yield border(rows[:, 0])
         rows = np.concatenate([carried, rows], axis=1)
-        one, other = neighbours(rows[0], rows[1:4], rows[4])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows[0][one], rows[4][one], rows[5][one], rows[4][other], rows[5][other])], names)
+        one, other = neighbours(rows[0], rows[1:4], rows[5])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows[0][one], rows[5][one], rows[6][one], rows[5][other], rows[6][other])], names)
         # The first row of the last group goes on to lead it.
         group = np.flatnonzero((rows[:4] == rows[:4, -1:]).all(axis=0))[0]
         carried = rows[:, [group, -1]]
