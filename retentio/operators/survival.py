@@ -76,6 +76,9 @@ def _km_curve(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+#: Products of fractions may land this far above the value they stand for.
+ROUNDING = 1e-9
+
 KM_SCHEMA = "subscription_plan_type string, k bigint, at_risk bigint, events bigint, survival double"
 
 
@@ -90,7 +93,7 @@ def survival_curve_by_plan(cleaned: DataFrame, as_of: dt.datetime | None = None)
 def median_lifetime_by_plan(cleaned: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Smallest k with survival at or below one half per plan (NULL when never reached)."""
     curve = survival_curve_by_plan(cleaned, as_of)
-    medians = curve.groupBy(PLAN).agg(F.min(F.when(F.col("survival") <= 0.5, F.col("k"))).alias("median_months"))
+    medians = curve.groupBy(PLAN).agg(F.min(F.when(F.col("survival") <= 0.5 + ROUNDING, F.col("k"))).alias("median_months"))
     sizes = cleaned.groupBy(PLAN).agg(F.count(F.lit(1)).alias("subscriptions"))
     return sizes.join(medians, sizes[PLAN].eqNullSafe(medians[PLAN]), "left").select(
         sizes[PLAN], "subscriptions", "median_months"

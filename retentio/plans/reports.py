@@ -423,18 +423,13 @@ SELECT {COHORT_SQL} AS cohort_month, subscription_plan_type, COUNT(*) AS user_co
 FROM ({VALID_ROWS_SQL}) v
 GROUP BY 1, 2"""
 
-# Written as the published report wrote it: group sizes joined back to the rows.
 RETAINED_SUBSCRIPTIONS_SQL = f"""
-WITH c AS (SELECT * FROM ({VALID_ROWS_SQL}) v),
-cohorts AS (
-  SELECT {COHORT_SQL} AS cohort_month, subscription_plan_type, COUNT(*) AS user_count
-  FROM c GROUP BY 1, 2)
-SELECT k.cohort_month, k.subscription_plan_type, k.user_count, COUNT(*) AS retained_users
-FROM c JOIN cohorts k
-  ON CAST(date_trunc('month', c.sd) AS DATE) = k.cohort_month
- AND c.subscription_plan_type = k.subscription_plan_type
-WHERE c.cd IS NULL OR c.cd > {AS_OF_DATE_SQL}
-GROUP BY 1, 2, 3"""
+SELECT {COHORT_SQL} AS cohort_month, subscription_plan_type, COUNT(*) AS user_count,
+       COUNT(*) FILTER (WHERE {ACTIVE_SQL}) AS retained_users
+FROM ({VALID_ROWS_SQL}) v
+WHERE subscription_plan_type IS NOT NULL
+GROUP BY 1, 2
+HAVING retained_users > 0"""
 
 RETENTION_RATE_SQL = f"""
 SELECT *, round((retained_users / user_count) * 100, 2) AS retention_rate
@@ -455,12 +450,10 @@ RETENTION_BY_COUNTRY_SQL = _rate_by_sql("billing_country")
 RETENTION_BY_CHANNEL_SQL = _rate_by_sql("signup_channel")
 
 COHORT_SIZE_PER_SUBSCRIPTION_SQL = f"""
-WITH c AS (SELECT * FROM ({VALID_ROWS_SQL}) v),
-cohorts AS (SELECT {COHORT_SQL} AS cohort_month, subscription_plan_type, COUNT(*) AS user_count FROM c GROUP BY 1, 2)
-SELECT c.sd AS subscription_start_date, c.cd AS cancel_date, c.subscription_plan_type, k.cohort_month, k.user_count
-FROM c JOIN cohorts k
-  ON CAST(date_trunc('month', c.sd) AS DATE) = k.cohort_month
- AND c.subscription_plan_type = k.subscription_plan_type"""
+SELECT sd AS subscription_start_date, cd AS cancel_date, subscription_plan_type, {COHORT_SQL} AS cohort_month,
+       COUNT(*) OVER (PARTITION BY {COHORT_SQL}, subscription_plan_type) AS user_count
+FROM ({VALID_ROWS_SQL}) v
+WHERE subscription_plan_type IS NOT NULL"""
 
 PLAN_MIX_BY_COHORT_SQL = f"""
 WITH g AS (SELECT {COHORT_SQL} AS cohort_month, subscription_plan_type, COUNT(*) AS subscriptions
