@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions.dates import SECONDS_PER_DAY, add_seconds, month_from_index, month_index
@@ -173,36 +173,54 @@ def churn_risk_scores(snapshot: DataFrame, as_of: dt.datetime | None = None, see
     return out.select("subscription_id", "subscription_started", "churn_probability")
 
 
-def cancellation_volume_forecast(
-    coded: DataFrame, as_of: dt.datetime | None = None, months: int = 12, window: int = 6
-) -> DataFrame:
+def cancellation_volume_forecast(coded: DataFrame, as_of: dt.datetime | None = None, months: int = 12) -> DataFrame:
     """Forecast monthly cancellations per plan code for the months after the report month.
 
-    The forecast for each future month is the plan's average monthly
-    cancellations over the last ``window`` complete months; the cancellations
-    already scheduled for that month are reported beside it, and the forecast
-    never falls below them.  ``coded`` are valid rows with ``plan_code``; rows
-    whose plan matches no catalog code are forecast together as ``unmatched``.
+    A plan's churn rate is its share of subscriptions cancelled per month over its
+    whole history.  It applies to the subscriptions open in the last complete month,
+    which are carried forward at the average monthly growth of all plans together.
+    The cancellations already scheduled for a month are reported beside the
+    forecast, which never falls below them.  ``coded`` are valid rows with
+    ``plan_code``; rows whose plan matches no catalog code are forecast together as
+    ``unmatched``.
     """
     report = month_index(as_of_date(as_of))
-    coded = coded.withColumn("plan_code", F.coalesce(F.col("plan_code"), F.lit(UNMATCHED_PLAN)))
-    cancels = coded.where(F.col("cancel_time").isNotNull()).select(
-        "plan_code", month_index(F.to_date("cancel_time")).alias("m")
-    )
-    history = cancels.where((F.col("m") < report) & (F.col("m") >= report - window)).groupBy("plan_code").agg(
-        (F.count(F.lit(1)) / F.lit(float(window))).alias("baseline")
+    last = report - 1
+    counts = coded.groupBy(
+        F.coalesce("plan_code", F.lit(UNMATCHED_PLAN)).alias("plan_code"),
+        month_index(F.to_date("subscription_started")).alias("start"),
+        month_index(F.to_date("cancel_time")).alias("end"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+    every_plan = Window.partitionBy(F.lit(0))
+    started = F.col("start") <= last
+    ended = F.coalesce(F.col("end") <= last, F.lit(False))
+    open_months = F.least(F.coalesce("end", last), last) - F.col("start") + 1
+
+    def total(value: Column | int, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n") * value).otherwise(0))
+
+    scheduled = F.when(F.col("end").between(report + 1, report + months), F.struct(F.col("end").alias("m"), "n"))
+    plans = (
+        counts.withColumn("first", F.min("start").over(every_plan))
+        .groupBy("plan_code")
+        .agg(
+            total(1, ended).alias("cancelled"),
+            total(open_months, started).alias("open_months"),
+            total(1, started & F.coalesce(F.col("end") >= last, F.lit(True))).alias("open"),
+            (total(1, started & (F.col("start") > F.col("first"))) - total(1, ended)).alias("gained"),
+            F.collect_list(scheduled).alias("scheduled"),
+        )
     )
-    scheduled = cancels.where((F.col("m") > report) & (F.col("m") <= report + months)).groupBy("plan_code", "m").agg(
-        F.count(F.lit(1)).alias("scheduled")
+    growth = 1 + F.coalesce(F.try_divide(F.sum("gained").over(every_plan), F.sum("open_months").over(every_plan)), F.lit(0.0))
+    churn = F.coalesce(F.try_divide("cancelled", "open_months"), F.lit(0.0))
+    grid = plans.select(
+        "plan_code", "scheduled", (churn * F.col("open")).alias("level"), growth.alias("growth"), F.explode(F.sequence(report + 1, report + months)).alias("m")
     )
-    plans = coded.select("plan_code").distinct()
-    grid = plans.select("plan_code", F.explode(F.sequence(report + 1, report + months)).alias("m"))
-    out = grid.join(history, "plan_code", "left").join(scheduled, ["plan_code", "m"], "left")
-    scheduled_col = F.coalesce(F.col("scheduled"), F.lit(0)).cast("bigint")
-    baseline = F.coalesce(F.col("baseline"), F.lit(0.0))
-    return out.select(
+    due = F.aggregate(F.filter("scheduled", lambda s: s["m"] == F.col("m")), F.lit(0).cast("bigint"), lambda sum_, s: sum_ + s["n"])
+    return grid.select(
         "plan_code",
         month_from_index("m").alias("month"),
-        F.greatest(baseline, scheduled_col.cast("double")).alias("forecast_cancellations"),
-        scheduled_col.alias("scheduled_cancellations"),
+        F.greatest(F.col("level") * F.pow("growth", F.col("m") - last), due.cast("double")).alias("forecast_cancellations"),
+        due.alias("scheduled_cancellations"),
     )

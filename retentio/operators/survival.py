@@ -17,8 +17,8 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
 from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions.dates import calendar_month_diff, month_start
@@ -186,7 +186,7 @@ def fit_sbg(d: np.ndarray, n_event: np.ndarray, n_censored: np.ndarray) -> tuple
     return math.exp(best[0]), math.exp(best[1]), loglik
 
 
-FIT_SCHEMA = "plan_code string, row_count bigint, events bigint, alpha double, beta double, loglik double"
+FIT_SCHEMA = "plan_code string, row_count bigint, events bigint, alpha double, beta double, loglik double, months_at_risk bigint"
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -202,12 +202,16 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
             "alpha": [alpha],
             "beta": [beta],
             "loglik": [loglik],
+            "months_at_risk": [int((n * (d - 1) + e).sum())],
         }
     )
 
 
 def fit_retention_model(coded: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Shifted-beta-geometric fit per ``plan_code`` of cleaned rows carrying a plan code."""
+    """Shifted-beta-geometric fit per ``plan_code`` of cleaned rows carrying a plan code.
+
+    ``months_at_risk`` counts the months in which a subscription could have ended.
+    """
     hist = lifetime_histogram(coded.where(F.col("plan_code").isNotNull()), "plan_code", as_of).where(F.col("d") >= 1)
     return hist.groupBy("grp").applyInPandas(_fit_group, FIT_SCHEMA)
 
@@ -215,16 +219,28 @@ def fit_retention_model(coded: DataFrame, as_of: dt.datetime | None = None) -> D
 SURVIVAL_TABLE_SCHEMA = "plan_code string, t bigint, log_s double"
 
 
-def sbg_survival_table(fits: DataFrame, horizon: int) -> DataFrame:
-    """log S(t) for t = 0 .. ``horizon`` of every plan with a finite fit."""
+def survival_table(fits: DataFrame, horizon: int) -> DataFrame:
+    """log S(t) for t = 0 .. ``horizon`` of every plan in ``fits``.
+
+    Where churn does not slow down with age, the fit has no finite maximum and
+    approaches a constant monthly churn; such plans get that constant.  The churn of
+    all plans together counts as one more month at risk, so a plan that has lost
+    nobody yet is not taken to last for ever.
+    """
 
     def table(pdf: pd.DataFrame) -> pd.DataFrame:
-        alpha, beta = float(pdf["alpha"].iloc[0]), float(pdf["beta"].iloc[0])
         t = np.arange(0, horizon + 1)
-        return pd.DataFrame({"plan_code": pdf["plan_code"].iloc[0], "t": t, "log_s": sbg_log_survival(alpha, beta, t)})
+        plan = pdf.iloc[0]
+        if pd.isna(plan["alpha"]):
+            log_s = t * math.log1p(-min(plan["churn"], 1 - 1e-12))
+        else:
+            log_s = sbg_log_survival(plan["alpha"], plan["beta"], t)
+        return pd.DataFrame({"plan_code": plan["plan_code"], "t": t, "log_s": log_s})
 
-    finite = fits.where(F.col("alpha").isNotNull() & F.col("beta").isNotNull()).select("plan_code", "alpha", "beta")
-    return finite.groupBy("plan_code").applyInPandas(table, SURVIVAL_TABLE_SCHEMA)
+    every_plan = Window.partitionBy(F.lit(0))
+    overall = F.coalesce(F.try_divide(F.sum("events").over(every_plan), F.sum("months_at_risk").over(every_plan)), F.lit(0.0))
+    churn = (F.col("events") + overall) / (F.col("months_at_risk") + F.lit(1))
+    return fits.select("plan_code", "alpha", "beta", churn.alias("churn")).groupBy("plan_code").applyInPandas(table, SURVIVAL_TABLE_SCHEMA)
 
 
 def forecast_cohort_retention(
@@ -232,21 +248,20 @@ def forecast_cohort_retention(
 ) -> DataFrame:
     """Each cohort's survivors per month to ``horizon``, observed where known, projected beyond.
 
-    Observed months are those a cohort has lived through by the report month;
-    after them, each (cohort, plan code) group's last observed survivors are
-    carried forward with its plan's fitted conditional survival
-    ``S(k - 1) / S(age - 1)``.  Groups whose plan has no finite fit keep their
-    last observed count.  Rows are cleaned rows that carry a plan code.
+    Observed months are those a cohort has lived through by the report month, and
+    equal the retention waterfall.  After them, each (cohort, plan code) group's
+    last observed survivors are carried forward with its plan's conditional
+    survival ``S(k - 1) / S(age - 1)``.  Every row of ``coded`` needs a plan code
+    that ``fits`` covers.
     """
-    rows = coded.where(F.col("plan_code").isNotNull())
-    hist = tenure_histogram(rows, as_of, ("plan_code",), cap=horizon)
+    hist = tenure_histogram(coded, as_of, ("plan_code",), cap=horizon)
     observed = survivors_by_month(hist, ("plan_code",), horizon).withColumn(
         "age", calendar_month_diff(as_of_date(as_of), F.col("cohort_month")) + F.lit(1).cast("bigint")
     )
     last_seen = observed.where(F.col("month") == F.least(F.col("age"), F.lit(horizon))).select(
         "cohort_month", "plan_code", F.col("retained").alias("last_retained")
     )
-    curve = measured_lookup(sbg_survival_table(fits, horizon))
+    curve = measured_lookup(survival_table(fits, horizon))
     at_k = curve.select("plan_code", F.col("t").alias("k_minus_1"), F.col("log_s").alias("log_s_k"))
     at_age = curve.select("plan_code", F.col("t").alias("age_minus_1"), F.col("log_s").alias("log_s_age"))
     joined = (
@@ -256,9 +271,7 @@ def forecast_cohort_retention(
         .join(at_k, ["plan_code", "k_minus_1"], "left")
         .join(at_age, ["plan_code", "age_minus_1"], "left")
     )
-    ratio = F.exp(F.col("log_s_k") - F.col("log_s_age"))
-    unfitted = F.col("log_s_k").isNull() | F.col("log_s_age").isNull()
-    projected = F.when(unfitted, F.col("last_retained").cast("double")).otherwise(F.col("last_retained") * ratio)
+    projected = F.col("last_retained") * F.exp(F.col("log_s_k") - F.col("log_s_age"))
     value = F.when(F.col("month") <= F.col("age"), F.col("retained").cast("double")).otherwise(projected)
     per_cohort = joined.groupBy("cohort_month", "month").agg(
         F.sum(value).alias("retained"), F.max(F.col("month") > F.col("age")).alias("projected")

@@ -46,12 +46,15 @@ def median_lifetime_by_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_O
 
 def fit_retention_model_by_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Shifted-beta-geometric churn model per catalog plan, fitted by maximum likelihood."""
-    return survival.fit_retention_model(_coded_cleaned(spark, folder, as_of), as_of)
+    return survival.fit_retention_model(_coded_cleaned(spark, folder, as_of), as_of).drop("months_at_risk")
 
 
 def forecast_cohort_retention(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Each cohort's survivors to month 63, observed where known and projected from the fitted models after."""
-    coded = _coded_cleaned(spark, folder, as_of)
+    """Each cohort's survivors to month 63, observed where known and projected from the fitted models after.
+
+    Subscriptions whose plan text matches no catalog plan share one model.
+    """
+    coded = _coded_cleaned(spark, folder, as_of).fillna(risk.UNMATCHED_PLAN, ["plan_code"])
     fits = survival.fit_retention_model(coded, as_of).checkpoint(eager=True)
     return survival.forecast_cohort_retention(coded, fits, as_of)
 

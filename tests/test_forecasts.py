@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from retentio.functions.plans import normalize_plan
 from retentio.plans import feed, models, reports
@@ -107,7 +108,7 @@ def test_cohort_forecast_keeps_observed_months(spark, odd):
     folder, rows, catalog = odd
     observed = defaultdict(Counter)
     for r in rows:
-        if not _valid(r) or normalize_plan(r.subscription_plan_type) not in catalog:
+        if not _valid(r):
             continue
         start = r.subscription_started.date()
         end = r.cancel_time.date() if r.cancel_time is not None else AS_OF_DATE
@@ -144,3 +145,35 @@ def test_cancellation_forecast_reports_scheduled_cancellations(spark, odd):
         assert last < m <= last + 12
         assert r.scheduled_cancellations == scheduled[(r.plan_code, m)]
         assert r.forecast_cancellations >= r.scheduled_cancellations
+
+
+BACKTEST = dt.datetime(2024, 10, 1, 12, tzinfo=dt.timezone.utc)
+
+
+@pytest.fixture(scope="module")
+def past(spark, sf001, tmp_path_factory):
+    """The snapshot as it stood two years earlier: later starts and cancellations are not known yet."""
+    folder = tmp_path_factory.mktemp("past")
+    known = F.when(F.col("cancel_time") <= F.lit(BACKTEST), F.col("cancel_time"))
+    snapshot = read_snapshot(spark, sf001).where(F.col("subscription_started") <= F.lit(BACKTEST)).withColumn("cancel_time", known)
+    snapshot.write.parquet(f"{folder}/subscription_snapshot.parquet")
+    read_plan_catalog(spark, sf001).write.parquet(f"{folder}/plan_catalog.parquet")
+    return str(folder)
+
+
+def test_cohort_forecast_meets_what_followed(spark, sf001, past):
+    later = {(r.subscription_started, r.month): r.retained for r in reports.retention_waterfall_long_horizon_report(spark, sf001).collect()}
+    predicted = actual = 0.0
+    for r in models.forecast_cohort_retention(spark, past, BACKTEST).collect():
+        age = _month_index(BACKTEST) - _month_index(dt.date(int(r.subscription_started[:4]), int(r.subscription_started[5:]), 1)) + 1
+        if r.month == age + 12:
+            predicted += r.retained
+            actual += later[r.subscription_started, r.month]
+    assert abs(predicted - actual) <= 0.15 * actual
+
+
+def test_cancellation_forecast_meets_what_followed(spark, sf001, past):
+    actual = Counter(_month_index(r.cancel_time) for r in read_snapshot(spark, sf001).collect() if _valid(r) and r.cancel_time is not None)
+    rows = models.cancellation_volume_forecast(spark, past, BACKTEST).collect()
+    expected = sum(actual[m] for m in {_month_index(r.month) for r in rows})
+    assert abs(sum(r.forecast_cancellations for r in rows) - expected) <= 0.15 * expected
