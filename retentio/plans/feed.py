@@ -16,7 +16,7 @@ from retentio.operators.joins import measured_lookup
 from retentio.operators.tenure import tenure_histogram
 from retentio.session import DEFAULT_AS_OF, fresh_folder, use_utc
 from retentio.sources.catalog import DEFAULT_DATABASE, replace_table
-from retentio.sources.state import StateStore
+from retentio.sources.state import START, StateStore
 from retentio.sources.tables import read_changes, read_snapshot
 
 CHANGES_TABLE = "subscription_changes_dedup"
@@ -99,12 +99,14 @@ class IncrementalWaterfall:
     2. replays, for the ids it touches only, their start state and every logged
        change in effective order, so a late change lands in its proper place,
     3. subtracts those ids' old rows from the histogram and adds their new ones,
-    4. rebuilds the waterfall rows of the cohorts whose histogram changed, and
-       replaces only those cohorts' rows.
-
-    The work per batch follows the size of the batch, not of the state: the
-    histogram holds at most 63 rows per cohort, and every ``compact_every``
-    batches the state's updates are folded into a new base.
+    4. publishes the waterfall of that histogram, and only then
+    5. commits the log, the state and the histogram together.
+
+    A run that stops before the last step leaves the committed state as it was, so
+    the next run folds the same changes in again and loses or repeats none.  To go
+    on with earlier state, pass its ``folder``.  The histogram holds at most 63 rows
+    per cohort, and every ``compact_every`` batches the state's updates are folded
+    into a new base.
     """
 
     def __init__(
@@ -121,7 +123,6 @@ class IncrementalWaterfall:
         self.database = database
         self.as_of = as_of
         self.store = StateStore(spark, folder or fresh_folder(spark, f"state/{prefix}"))
-        self.histogram_table = f"{prefix}_tenure_histogram"
         self.waterfall_table = f"{prefix}_waterfall"
 
     def _histogram(self, state: DataFrame) -> DataFrame:
@@ -131,7 +132,15 @@ class IncrementalWaterfall:
     def initialize(self, snapshot: DataFrame) -> None:
         """Start from the deduplicated snapshot with an empty change log."""
         self.store.initialize(feed_ops.start_state(snapshot))
-        hist = replace_table(self._histogram(self.store.read()), self.database, self.histogram_table)
+        if not self.store.committed("histogram"):
+            self.store.commit(START, {"histogram": self.store.write(self._histogram(self.store.read(START)), "histogram")})
+        self._publish(self._committed_histogram())
+
+    def _committed_histogram(self) -> DataFrame:
+        versions = self.store.committed("histogram")
+        return self.spark.read.parquet(versions[max(versions)])
+
+    def _publish(self, hist: DataFrame) -> None:
         replace_table(waterfall.waterfall_from_histogram(hist), self.database, self.waterfall_table)
 
     def apply(self, batch: DataFrame) -> None:
@@ -145,30 +154,20 @@ class IncrementalWaterfall:
             return
         batch_id = self.store.next_batch_id()
         touched = measured_lookup(new.select(feed_ops.ID).distinct())
-        before = self._histogram(self.store.rows_of(touched, upto=batch_id - 1)).checkpoint(eager=True)
-        self.store.apply(new, batch_id)
-        after = self._histogram(self.store.rows_of(touched, upto=batch_id))
-        keys = ["cohort_month", "total_active_months"]
-        delta = (
-            after.unionByName(before.withColumn("subscriptions", -F.col("subscriptions")))
-            .groupBy(*keys)
-            .agg(F.sum("subscriptions").alias("subscriptions"))
-            .where(F.col("subscriptions") != 0)
-            .checkpoint(eager=True)
-        )
-        changed = measured_lookup(delta.select("cohort_month").distinct())
-        old = self.spark.table(f"{self.database}.{self.histogram_table}")
+        before = self._histogram(self.store.rows_of(touched, upto=batch_id - 1))
+        parts = self.store.prepare(new, batch_id)
+        after = self._histogram(self.spark.read.parquet(f"{self.store.folder}/{parts['updates']}").where("not is_deleted"))
         hist = (
-            old.unionByName(delta)
-            .groupBy(*keys)
+            self._committed_histogram()
+            .unionByName(after)
+            .unionByName(before.withColumn("subscriptions", -F.col("subscriptions")))
+            .groupBy("cohort_month", "total_active_months")
             .agg(F.sum("subscriptions").alias("subscriptions"))
             .where(F.col("subscriptions") != 0)
         )
-        hist = replace_table(hist, self.database, self.histogram_table)
-        fresh_rows = waterfall.waterfall_from_histogram(hist.join(changed, "cohort_month", "left_semi"))
-        labels = changed.select(F.date_format(F.col("cohort_month").cast("timestamp"), "yyyy/MM").alias(waterfall.LABEL))
-        kept = self.spark.table(f"{self.database}.{self.waterfall_table}").join(labels, waterfall.LABEL, "left_anti")
-        replace_table(kept.unionByName(fresh_rows), self.database, self.waterfall_table)
+        parts["histogram"] = self.store.write(hist, "histogram")
+        self._publish(self.spark.read.parquet(f"{self.store.folder}/{parts['histogram']}"))
+        self.store.commit(batch_id, parts)
         if (batch_id + 1) % self.compact_every == 0:
             self.store.compact()
 

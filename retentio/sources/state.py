@@ -3,29 +3,29 @@
 Rewriting the whole state table for every batch of changes costs as much as the
 state, however few subscriptions the batch touched.  This store writes
 
-* the **start** state once;
-* a **log** partition per batch with that batch's new changes;
-* an **updates** partition per batch with the rows of the ids the batch touched,
-  deleted ids as markers, each with the position (effective time, change id) of
-  the id's latest logged change.
+* the **start** state once, as the first base;
+* the batch's new changes, as part of the **log**;
+* the rows of the ids the batch touched as **updates**, deleted ids as markers,
+  each with the position (effective time, change id) of the id's latest logged
+  change.
 
 A batch folds its changes in per id.  When all of an id's new changes come
 after its latest logged change, they are folded onto the id's current row.
 Otherwise a change arrived late, and the id is replayed from its start row
 through every logged change in effective order, so the late change lands in its
-place.  Writing a batch's partitions overwrites that batch's earlier attempt,
-so replaying a batch after a failure is harmless.  Readers take, per id, the
-update of the highest batch, else the base row.
-
-Updates pile up, so :meth:`StateStore.compact` folds them into a new base: it
-writes the merged rows (markers and positions included) to
-``compacted/version=N`` (N being the first batch it does not contain) and only
-then appends ``N`` to a small manifest.  Readers use the highest version listed
-in the manifest, so a compaction that stopped half way is never read.
+place.  Readers take, per id, the update of the highest batch, else the base row.
+Updates pile up, so :meth:`StateStore.compact` folds them into a new base.
+
+Every write goes to a new folder, and only a row in the **commits** table, which
+is one small file and written last, makes it part of the state.  A job may
+therefore stop at any step: what it had not committed is never read, and the
+next run does that step again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -33,6 +33,8 @@ from pyspark.sql.utils import AnalysisException
 from retentio.operators import changes as feed_ops
 
 BATCH = "batch_id"
+#: The batch before the first one.
+START = -1
 ID = feed_ops.ID
 STATE_COLUMNS = ("subscription_id", "subscription_started", "cancel_time", "subscription_plan_type", "last_change_id")
 #: Columns of base and update rows: the state, a deletion marker and the position
@@ -49,23 +51,36 @@ class StateStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.start_path = f"{folder}/start"
-        self.log_path = f"{folder}/log"
-        self.updates_path = f"{folder}/updates"
-        self.compacted_path = f"{folder}/compacted"
-        self.manifest_path = f"{folder}/manifest"
+        self.folder = folder
+        self.commits_path = f"{folder}/commits"
+
+    # Commits -------------------------------------------------------------------------------
+
+    def write(self, df: DataFrame, kind: str) -> str:
+        """Write ``df`` to a new folder; it counts only once :meth:`commit` names it."""
+        name = f"{kind}/{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.folder}/{name}")
+        return name
+
+    def commit(self, batch_id: int, parts: dict[str, str]) -> None:
+        """Make the written folders (by kind) part of the state as of ``batch_id``, all at once."""
+        rows = [(batch_id, kind, name) for kind, name in parts.items()]
+        self.spark.createDataFrame(rows, f"{BATCH} int, kind string, name string").coalesce(1).write.mode("append").parquet(self.commits_path)
 
-    def _read(self, path: str) -> DataFrame | None:
+    def committed(self, kind: str) -> dict[int, str]:
+        """The committed folder of each batch for one kind of rows, in batch order."""
         try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+            commits = self.spark.read.parquet(self.commits_path)
+        except AnalysisException:  # nothing committed yet
+            return {}
+        rows = commits.where(F.col("kind") == kind).orderBy(BATCH).collect()
+        return {r[BATCH]: f"{self.folder}/{r['name']}" for r in rows}
 
     def initialize(self, start_state: DataFrame) -> None:
         """Write the start state (id, start, cancellation, plan) unless it is already there."""
-        if self._read(self.start_path) is not None:
+        if self.committed("base"):
             return
-        start_state.select(
+        start = start_state.select(
             ID,
             "subscription_started",
             "cancel_time",
@@ -74,45 +89,27 @@ class StateStore:
             F.lit(False).alias("is_deleted"),
             F.lit(None).cast("timestamp").alias("last_effective_at"),
             F.lit(None).cast("bigint").alias("last_logged_id"),
-        ).write.parquet(self.start_path)
+        )
+        self.commit(START, {"base": self.write(start, "base")})
 
     def next_batch_id(self) -> int:
-        updates = self._read(self.updates_path)
-        if updates is None:
-            return 0
-        last = updates.agg(F.max(BATCH)).first()[0]
-        return 0 if last is None else int(last) + 1
+        return max(self.committed("updates"), default=START) + 1
 
     def logged_ids(self) -> DataFrame | None:
-        log = self._read(self.log_path)
-        return None if log is None else log.select("change_id")
+        log = self.committed("log")
+        return self.spark.read.parquet(*log.values()).select("change_id") if log else None
 
     # Reading -------------------------------------------------------------------------------
 
-    def _base_version(self, upto: int | None = None) -> int:
-        """The newest compacted version usable as of batch ``upto`` (0: the start table)."""
-        manifest = self._read(self.manifest_path)
-        if manifest is None:
-            return 0
-        if upto is not None:
-            manifest = manifest.where(F.col("version") <= upto + 1)
-        return manifest.agg(F.max("version")).first()[0] or 0
-
-    def _base(self, version: int) -> DataFrame:
-        path = self.start_path if version == 0 else f"{self.compacted_path}/version={version}"
-        return self.spark.read.parquet(path).select(*ROW_COLUMNS)
-
     def _merged(self, upto: int | None = None) -> DataFrame:
         """Every known id's row as of batch ``upto``, deletion markers and positions included."""
-        version = self._base_version(upto)
-        base = self._base(version)
-        updates = self._read(self.updates_path)
-        if updates is None:
+        bases = {b: path for b, path in self.committed("base").items() if upto is None or b <= upto or b == START}
+        newest = max(bases)
+        base = self.spark.read.parquet(bases[newest]).select(*ROW_COLUMNS)
+        updates = [path for b, path in self.committed("updates").items() if b > newest and (upto is None or b <= upto)]
+        if not updates:
             return base
-        updates = updates.where(F.col(BATCH) >= version)
-        if upto is not None:
-            updates = updates.where(F.col(BATCH) <= upto)
-        latest = updates.groupBy(ID).agg(F.max(F.struct(BATCH, *ROW_COLUMNS[1:])).alias("u"))
+        latest = self.spark.read.parquet(*updates).groupBy(ID).agg(F.max(F.struct(BATCH, *ROW_COLUMNS[1:])).alias("u"))
         latest = latest.select(ID, *[F.col(f"u.{c}").alias(c) for c in ROW_COLUMNS[1:]])
         return latest.unionByName(base.join(latest.select(ID), ID, "left_anti"))
 
@@ -126,10 +123,15 @@ class StateStore:
 
     # Writing -------------------------------------------------------------------------------
 
-    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Fold one batch of deduplicated, not yet logged changes in; return the touched ids."""
-        batch.select(*feed_ops.CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{self.log_path}/{BATCH}={batch_id}")
-        new = self.spark.read.parquet(f"{self.log_path}/{BATCH}={batch_id}")
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold one batch of deduplicated, not yet logged changes in; a batch folded in before changes nothing."""
+        if batch_id not in self.committed("updates"):
+            self.commit(batch_id, self.prepare(batch, batch_id))
+
+    def prepare(self, batch: DataFrame, batch_id: int) -> dict[str, str]:
+        """Write what :meth:`apply` would commit and return it by kind, for callers that commit more along with it."""
+        logged = self.write(batch.select(*feed_ops.CHANGE_COLUMNS), "log")
+        new = self.spark.read.parquet(f"{self.folder}/{logged}")
         touched = new.select(ID).distinct()
         # The touched ids' rows and the late ids feed several branches below; both
         # are small next to the state, so they are materialized once.
@@ -147,8 +149,8 @@ class StateStore:
         )
         in_order = touched.join(late, ID, "left_anti")
 
-        log = self.spark.read.parquet(self.log_path).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        start = self.spark.read.parquet(self.start_path)
+        log = self.spark.read.parquet(*self.committed("log").values(), f"{self.folder}/{logged}")
+        start = self.spark.read.parquet(self.committed("base")[START])
         replayed = feed_ops.apply_changes(start.join(late, ID, "left_semi"), log.join(late, ID, "left_semi"))
 
         base = current.join(in_order, ID, "left_semi").where(~F.col("is_deleted"))
@@ -177,15 +179,12 @@ class StateStore:
             F.lit(None).cast("bigint").alias("last_change_id"),
             F.lit(True).alias("is_deleted"),
         )
-        rows = present.unionByName(removed).join(positions, ID).select(*ROW_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{self.updates_path}/{BATCH}={batch_id}")
-        return touched
+        rows = present.unionByName(removed).join(positions, ID).select(*ROW_COLUMNS, F.lit(batch_id).alias(BATCH))
+        return {"log": logged, "updates": self.write(rows, "updates")}
 
     def compact(self) -> int:
-        """Fold every update so far into a new base; returns its version."""
-        version = self.next_batch_id()
-        if version == self._base_version():
-            return version
-        self._merged().write.mode("overwrite").parquet(f"{self.compacted_path}/version={version}")
-        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(self.manifest_path)
-        return version
+        """Fold every update so far into a new base; returns the first batch it does not contain."""
+        following = self.next_batch_id()
+        if following - 1 not in self.committed("base"):
+            self.commit(following - 1, {"base": self.write(self._merged(), "base")})
+        return following

@@ -142,7 +142,8 @@ def maintain_state(
     written once, a log of every change by batch, and per batch the recomputed
     rows of the ids it touched; every ``compact_every`` batches the updates are
     folded into a new base.  The streaming deduplication already dropped
-    redeliveries, and a replayed batch overwrites its own partitions.
+    redeliveries, and a replayed batch that was already committed changes nothing.
+    Use one ``folder`` with one ``checkpoint``: both count the same batches.
     """
     store = StateStore(stream.sparkSession, folder)
     store.initialize(start_state)

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from retentio.operators import changes as feed_ops
+from retentio.operators import cleaning
+from retentio.session import DEFAULT_AS_OF
 from retentio.sources.tables import read_changes, read_snapshot
 from retentio.streaming import changes as streams
 
@@ -143,3 +145,62 @@ def test_late_changes_fold_in_their_place(spark, scratch):
     ids = {r[0]: r for r in got}
     assert "sub_b" not in ids  # created late, but deleted after that create
     assert ids["sub_a"][3] == "family_annual" and ids["sub_a"][2] is None and ids["sub_a"][4] == 7
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@pytest.mark.parametrize("step", range(1, 5))
+def test_incremental_waterfall_survives_a_stop_after_any_write(spark, sf0001, scratch, monkeypatch, step):
+    from retentio.operators import waterfall
+    from retentio.plans.feed import IncrementalWaterfall
+    from retentio.sources.state import StateStore
+
+    changes, snapshot = read_changes(spark, sf0001), read_snapshot(spark, sf0001)
+    name = f"stopped_{step}"
+
+    def job() -> IncrementalWaterfall:
+        return IncrementalWaterfall(spark, prefix=name, as_of=DEFAULT_AS_OF, folder=f"{scratch}/{name}")
+
+    write, commit, left = StateStore.write, StateStore.commit, [step]
+
+    def stopping_write(self, df, kind):
+        done = write(self, df, kind)
+        left[0] -= 1
+        if left[0] == 0:
+            raise Stopped
+        return done
+
+    def stopping_commit(self, batch_id, parts):
+        left[0] -= 1
+        if left[0] == 0:
+            raise Stopped
+        commit(self, batch_id, parts)
+
+    job().initialize(snapshot)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StateStore, "write", stopping_write)
+        patch.setattr(StateStore, "commit", stopping_commit)
+        job().apply(changes)
+    again = job()
+    again.initialize(snapshot)
+    again.apply(changes)
+    state = feed_ops.apply_changes(feed_ops.start_state(snapshot), feed_ops.dedup_change_feed(changes))
+    expected = waterfall.waterfall_long(cleaning.clean_subscriptions(state, DEFAULT_AS_OF), DEFAULT_AS_OF)
+    assert sorted(again.result().collect()) == sorted(expected.collect())
+
+
+def test_start_state_survives_a_stop_and_a_batch_its_replay(spark, sf0001, scratch):
+    from retentio.sources.state import StateStore
+
+    snapshot = feed_ops.start_state(read_snapshot(spark, sf0001))
+    store = StateStore(spark, f"{scratch}/partial")
+    store.write(snapshot.limit(100), "base")  # stopped before its commit
+    store.initialize(snapshot)
+    assert store.read().count() == snapshot.count()
+    changes = feed_ops.dedup_change_feed(read_changes(spark, sf0001))
+    store.apply(changes, 0)
+    once = sorted(store.read().collect(), key=str)
+    store.apply(changes, 0)
+    assert sorted(store.read().collect(), key=str) == once
