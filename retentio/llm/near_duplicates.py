@@ -14,11 +14,14 @@ nearest ones share long prefixes, elsewhere short ones are enough.  The orders
 are range-partitioned sorts, so no bucket of look-alikes has to fit in one task.
 
 Candidates whose signatures rule out the threshold are dropped.  The others are
-confirmed on the full shingle sets, first the best one of each node and then only
-those that still connect two groups: a link inside a group changes nothing.  In a
-crowd of edited copies of one text, a copy may have no link but to the text at the
-centre, with the whole crowd in between; so the second step also compares it with
-the centres of the groups that its candidates belong to.
+confirmed on the full shingle sets.  A link inside a group changes nothing, so the
+forest is read twice.  A few trees give every node its best candidate, which joins
+most of each crowd of look-alikes into a group.  Then all trees are read, and only
+neighbours from different groups are candidates, so a crowd no longer proposes links
+among its own members.  In a crowd of edited copies of one text, a copy may have no
+link but to the text at the centre, with the whole crowd in between; so a node is
+also compared with the centres of the groups that its candidates belong to, first
+with that of the largest.
 """
 
 from __future__ import annotations
@@ -43,10 +46,12 @@ class Forest(NamedTuple):
     two of three cases, so a ``slack`` of 0.16 passes all but one true link in
     100,000.  ``key`` values order a tree; nodes further apart than ``reach``
     places, or without ``floor`` common leading values, are not compared there.
+    The first reading takes ``early`` trees.
     """
 
     values: int = 128
     trees: int = 32
+    early: int = 4
     key: int = 16
     reach: int = 2
     floor: int = 3
@@ -99,12 +104,12 @@ def _described(length: int, values: int):
     return describe
 
 
-def _tree_rows(forest: Forest):
-    """Each node once for every tree, under the key that orders it there."""
+def _tree_rows(forest: Forest, trees: int):
+    """Each node once for each of the first ``trees`` trees, under the key that orders it there."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(11)
-        sequences = [random.permutation(forest.values)[: forest.key] for _ in range(forest.trees)]
+        sequences = [random.permutation(forest.values)[: forest.key] for _ in range(trees)]
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -112,7 +117,7 @@ def _tree_rows(forest: Forest):
             for tree, sequence in enumerate(sequences):
                 keys = np.empty((len(matrix), forest.key + 1), np.uint8)
                 keys[:, 0], keys[:, 1:] = tree, matrix[:, sequence]
-                yield pa.record_batch({"place": pa.array([k.tobytes() for k in keys], pa.binary()), "node": batch.column("node")})
+                yield pa.record_batch({"place": pa.array([k.tobytes() for k in keys], pa.binary()), "node": batch.column("node"), "group": batch.column("group")})
 
     return rows
 
@@ -120,58 +125,63 @@ def _tree_rows(forest: Forest):
 def _near_in_order(forest: Forest):
     """From rows in order, the pairs of near neighbours, and the rows at either end of the partition."""
 
-    def emit(left, right, ends):
+    def emit(left, right, places, nodes, groups):
         return pa.record_batch(
             {
-                "a": pa.array(np.concatenate([left, ends[1]]), pa.int64()),
-                "b": pa.array(np.concatenate([right, ends[1]]), pa.int64()),
-                "place": pa.array([None] * len(left) + ends[0], pa.binary()),
+                "a": pa.array(np.concatenate([left, nodes]), pa.int64()),
+                "b": pa.array(np.concatenate([right, nodes]), pa.int64()),
+                "place": pa.array([None] * len(left) + places, pa.binary()),
+                "group": pa.array([None] * len(left) + groups.tolist(), pa.int64()),
             }
         )
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, nodes, first = [], np.empty(0, np.int64), True
+        none = np.empty(0, np.int64)
+        places, nodes, groups, first = [], none, none, True
         for batch in batches:
             if not batch.num_rows:
                 continue
             new_places = batch.column("place").to_pylist()
             places = places + new_places
             nodes = np.concatenate([nodes, batch.column("node").to_numpy()])
-            left, right = neighbours(places, nodes, forest, len(places) - len(new_places))
-            ends = (places[: forest.reach], nodes[: forest.reach]) if first else ([], nodes[:0])
-            yield emit(left, right, ends)
-            places, nodes, first = places[-forest.reach :], nodes[-forest.reach :], False
+            groups = np.concatenate([groups, batch.column("group").to_numpy()])
+            left, right = neighbours(places, nodes, groups, forest, len(places) - len(new_places))
+            ends = forest.reach if first else 0
+            yield emit(left, right, places[:ends], nodes[:ends], groups[:ends])
+            places, nodes, groups, first = places[-forest.reach :], nodes[-forest.reach :], groups[-forest.reach :], False
         if len(places):
-            yield emit(nodes[:0], nodes[:0], (places, nodes))
+            yield emit(none, none, places, nodes, groups)
 
     return pairs
 
 
-def neighbours(places: list[bytes], nodes: np.ndarray, forest: Forest, new: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of nodes within reach in sorted order that share a long enough prefix; rows before ``new`` were paired already."""
+def neighbours(places: list[bytes], nodes: np.ndarray, groups: np.ndarray, forest: Forest, new: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of nodes from different groups, within reach in sorted order, that share a long enough prefix; rows before ``new`` were paired already."""
     matrix = np.frombuffer(b"".join(places), np.uint8).reshape(len(places), -1)
     left, right = [nodes[:0]], [nodes[:0]]
     for step in range(1, min(forest.reach, len(places) - 1) + 1):
         begin = max(0, new - step)
         alike = (matrix[begin : len(matrix) - step, : forest.floor + 1] == matrix[begin + step :, : forest.floor + 1]).all(axis=1)
+        alike &= groups[begin : len(groups) - step] != groups[begin + step :]
         a, b = nodes[begin : len(nodes) - step][alike], nodes[begin + step :][alike]
         left.append(np.minimum(a, b))
         right.append(np.maximum(a, b))
     return np.concatenate(left), np.concatenate(right)
 
 
-def candidate_pairs(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """Pairs ``a < b`` of nodes that are near neighbours in some tree and whose signatures allow a link."""
+def candidate_pairs(nodes: DataFrame, forest: Forest, trees: int) -> DataFrame:
+    """Pairs ``a < b`` of nodes from different groups that are near neighbours in one of the first ``trees`` trees."""
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = nodes.select("node", "signature").mapInArrow(_tree_rows(forest), "place binary, node long").repartitionByRange(parts, "place", "node").sortWithinPartitions("place", "node")
-    near = saved(ordered.mapInArrow(_near_in_order(forest), "a long, b long, place binary"), "forest")
+    rows = nodes.select("node", "group", "signature").mapInArrow(_tree_rows(forest, trees), "place binary, node long, group long")
+    ordered = rows.repartitionByRange(parts, "place", "node").sortWithinPartitions("place", "node")
+    near = saved(ordered.mapInArrow(_near_in_order(forest), "a long, b long, place binary, group long"), "forest")
     inside = near.where(F.col("place").isNull()).select("a", "b")
     # Neighbours on two sides of a partition border: only the rows at the borders are sorted again.
     order = Window.partitionBy(F.substring("place", 1, forest.floor + 1)).orderBy("place", "a")
-    borders = near.where(F.col("place").isNotNull()).select("place", "a").distinct()
-    following = borders.select("a", F.array(*[F.lead("a", i).over(order) for i in range(1, forest.reach + 1)]).alias("next"))
-    across = following.select("a", F.explode("next").alias("b")).where("b is not null")
-    pairs = inside.union(across.select(F.least("a", "b"), F.greatest("a", "b"))).where("a != b").distinct()
+    borders = near.where(F.col("place").isNotNull()).select("place", "a", "group").distinct()
+    following = F.array(*[F.struct(F.lead("a", i).over(order).alias("b"), F.lead("group", i).over(order).alias("group")) for i in range(1, forest.reach + 1)])
+    across = borders.select("a", "group", following.alias("next")).select("a", "group", F.explode("next").alias("next")).where("next.group != group")
+    pairs = inside.union(across.select(F.least("a", "next.b"), F.greatest("a", "next.b"))).distinct()
     left = nodes.select(F.col("node").alias("a"), F.col("signature").alias("a_signature"))
     right = nodes.select(F.col("node").alias("b"), F.col("signature").alias("b_signature"))
     return pairs.join(left, "a").join(right, "b").mapInArrow(_agreement, "a long, b long, agreement double")
@@ -210,6 +220,20 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, length: int, percent: in
     return both.select("a", "b", "a_text", "b_text").mapInArrow(_confirmed(length, percent), "u long, v long")
 
 
+def _centres(pairs: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each node of ``pairs`` the centres of the other groups that its partners belong to, with their number of links."""
+    ends = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    centres = ends.join(groups, "node").groupBy("component").agg(F.max(F.struct("links", "node")).alias("centre"))
+    sides = pairs.select(F.col("a").alias("node"), F.col("b").alias("partner")).union(pairs.select("b", "a"))
+    near = sides.join(groups.withColumnRenamed("node", "partner"), "partner").select("node", "component").distinct()
+    own = groups.withColumnRenamed("component", "own")
+    return near.join(own, "node", "left").where("own is null or own != component").join(centres, "component").select("node", "centre")
+
+
+def _pairs_with(centres: DataFrame) -> DataFrame:
+    return centres.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, forest: Forest = Forest()) -> DataFrame:
     """Group near-duplicate documents.
 
@@ -228,26 +252,33 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, f
     described = saved(docs.mapInArrow(_described(length, forest.values), "doc_id long, copy long, n_shingles long, node long, signature binary"), "signatures")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     nodes = saved(nodes, "nodes")
-    candidates = saved(candidate_pairs(nodes, forest).where(F.col("agreement") >= percent / 100 - forest.slack), "candidates")
+    enough = F.col("agreement") >= percent / 100 - forest.slack
+
+    def texts_of_nodes(wanted: DataFrame) -> DataFrame:
+        # An id may come with several texts; the set hash tells them apart.
+        wanted = wanted.distinct().join(nodes.select("node", "doc_id"), "node")
+        rows = docs.alias("d").join(wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id")).select("w.doc_id", "w.node", "d.text")
+        return saved(rows.mapInArrow(_matching(length), "node long, text string").dropDuplicates(["node"]), "texts")
 
-    # The texts of nodes with candidates. An id may come with several texts; the set hash tells them apart.
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
-    rows = docs.alias("d").join(wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id")).select("w.doc_id", "w.node", "d.text")
-    texts = saved(rows.mapInArrow(_matching(length), "node long, text string").dropDuplicates(["node"]), "texts")
+    def nodes_of(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("node"))
 
-    sides = candidates.select(F.col("a").alias("node"), "a", "b", "agreement").union(candidates.select("b", "a", "b", "agreement"))
+    early = saved(candidate_pairs(nodes.withColumn("group", F.col("node")), forest, forest.early).where(enough), "candidates")
+    texts = texts_of_nodes(nodes_of(early))
+    sides = early.select(F.col("a").alias("node"), "a", "b", "agreement").union(early.select("b", "a", "b", "agreement"))
     best = sides.groupBy("node").agg(F.max(F.struct("agreement", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    links = saved(confirmed_links(best, texts, length, percent), "links")
+    first_links = saved(confirmed_links(best, texts, length, percent), "links")
+    first_groups = connected_components(first_links)
+    largest = _centres(early, first_links, first_groups).groupBy("node").agg(F.max("centre").alias("centre"))
+    links = first_links.union(saved(confirmed_links(_pairs_with(largest), texts, length, percent), "links"))
     groups = connected_components(links)
-    of = {c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("a", "b")}
-    between = candidates.select("a", "b").join(of["a"], "a", "left").join(of["b"], "b", "left")
-    between = between.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
-    # The rest are compared with their candidates and with the centre of each candidate's group.
-    ends = links.select(F.col("u").alias("node")).union(links.select(F.col("v").alias("node")))
-    centres = ends.groupBy("node").count().join(groups, "node").groupBy("component").agg(F.max(F.struct("count", "node"))["node"].alias("centre"))
-    outward = between.select("a", F.col("b_group").alias("component")).union(between.select("b", "a_group"))
-    outward = outward.distinct().join(centres, "component").select(F.least("a", "centre").alias("a"), F.greatest("a", "centre").alias("b"))
-    between = between.select("a", "b").union(outward).distinct().join(best, ["a", "b"], "left_anti")
+
+    grouped = nodes.join(groups, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("group"))
+    late = saved(candidate_pairs(grouped, forest, forest.trees).where(enough), "candidates")
+    # A large group has grown from smaller ones, and each of their centres may be the one that a node resembles.
+    centres = _centres(late, links, groups).union(_centres(late, first_links, first_groups))
+    between = saved(late.select("a", "b").union(_pairs_with(centres)).distinct(), "pairs")
+    texts = texts.union(texts_of_nodes(nodes_of(between).join(texts, "node", "left_anti")))
     more = confirmed_links(between, texts, length, percent)
     groups = connected_components(links.union(more)).join(nodes.select("node", "doc_id"), "node")
     named = groups.join(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("node", "component", "component_id")
