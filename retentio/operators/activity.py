@@ -1,11 +1,11 @@
 """Calendar-month activity: active counts, starts and cancellations, churn, revenue.
 
 Counting "rows active in month M" by expanding every subscription into its months
-would multiply the data by its average tenure.  Instead each row contributes two
-change records, +1 where its activity begins and -1 where it stops, which are
-aggregated per month (and group) map-side.  The result is a small table of
-months, over which a running sum gives the level in every month.  Months with no
-change records are filled from a generated calendar, so there are no gaps.
+would multiply the data by its average tenure.  Instead one pass counts the rows per
+start and cancellation month, and each of these few counts becomes change records:
+plus where the activity begins and minus where it stops.  A running sum over them
+gives the level in every month, and each level is repeated until the next change, so
+there are no gaps.
 """
 
 from __future__ import annotations
@@ -26,60 +26,64 @@ def _as_of_month_index(as_of: dt.datetime | None) -> Column:
     return month_index(as_of_date(as_of))
 
 
-def _calendar(groups: DataFrame, first: Column, last: Column, group_cols: list[str]) -> DataFrame:
-    """One row per group and month index in ``[first, last]`` (inclusive)."""
-    return groups.select(*group_cols, F.explode(F.sequence(first, last)).alias("m"))
+def _record(month: Column, **values: Column | int) -> Column:
+    """A change record: what begins or ends in a month."""
+    return F.struct(month.cast("bigint").alias("m"), *[(F.lit(v).cast("bigint") if isinstance(v, int) else v).alias(name) for name, v in values.items()])
 
 
-def _levels(changes: DataFrame, calendar: DataFrame, group_cols: list[str], value_cols: list[str]) -> DataFrame:
-    """Running totals of change records over a gap-free calendar, per group."""
-    zeros = calendar.select(*group_cols, "m", *[F.lit(0).cast(changes.schema[c].dataType).alias(c) for c in value_cols])
-    per_month = (
-        changes.select(*group_cols, "m", *value_cols)
-        .unionByName(zeros)
-        .groupBy(*group_cols, "m")
-        .agg(*[F.sum(c).alias(c) for c in value_cols])
-    )
-    running = Window.partitionBy(*group_cols).orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    return per_month.select(
-        *group_cols, "m", *[F.sum(c).over(running).alias(c) for c in value_cols]
-    )
+def _levels(
+    counts: DataFrame, records: list[Column], last: Column, group_cols: list[str], running: list[str], monthly: tuple[str, ...] = ()
+) -> DataFrame:
+    """Values per group and month, from the group's first change through ``last``.
+
+    ``running`` values add up over the months; ``monthly`` ones belong to their own
+    month only.  Records without a month do not count.
+    """
+    changes = counts.select(*group_cols, F.inline(F.array(*records))).where(F.col("m") <= last)
+    per_month = changes.groupBy(*group_cols, "m").agg(*[F.sum(c).alias(c) for c in (*running, *monthly)])
+    order = Window.partitionBy(*group_cols).orderBy("m")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.lead("m").over(order) - 1, last.cast("bigint"))
+    levels = per_month.select(*group_cols, F.col("m").alias("since"), until.alias("until"), *[F.sum(c).over(so_far).alias(c) for c in running], *monthly)
+    filled = levels.select("*", F.explode(F.sequence("since", "until")).alias("m"))
+    return filled.select(*group_cols, "m", *running, *[F.when(F.col("m") == F.col("since"), F.col(c)).otherwise(0).alias(c) for c in monthly])
 
 
 def monthly_active_subscriptions(snapshot: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Cleaned rows touching each month, from the earliest cohort through the report month."""
-    last = _as_of_month_index(as_of)
-    rows = snapshot.where(is_valid(as_of)).select(
-        month_index(F.to_date("subscription_started")).alias("s"),
-        F.least(month_index(F.coalesce(F.to_date("cancel_time"), as_of_date(as_of))), last).alias("e"),
-    )
-    changes = (
-        rows.select(F.col("s").alias("m"), F.lit(1).cast("bigint").alias("active"))
-        .unionByName(
-            rows.where(F.col("e") < last).select((F.col("e") + 1).alias("m"), F.lit(-1).cast("bigint").alias("active"))
-        )
-        .groupBy("m")
-        .agg(F.sum("active").alias("active"))
-    )
-    bounds = rows.agg(F.min("s").alias("first"))
-    calendar = _calendar(bounds.where(F.col("first").isNotNull()), F.col("first"), last, [])
-    levels = _levels(changes, calendar, [], ["active"])
+    end = month_index(F.coalesce(F.to_date("cancel_time"), as_of_date(as_of)))
+    counts = (
+        snapshot.where(is_valid(as_of))
+        .groupBy(month_index(F.to_date("subscription_started")).alias("s"), end.alias("e"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    records = [_record(F.col("s"), active=F.col("n")), _record(F.col("e") + 1, active=-F.col("n"))]
+    levels = _levels(counts, records, _as_of_month_index(as_of), [], ["active"])
     return levels.select(month_from_index("m").alias("month"), F.col("active").alias("active_subscriptions"))
 
 
+def _start_and_cancel_months(snapshot: DataFrame, as_of: dt.datetime | None, group_cols: list[str]) -> DataFrame:
+    """Cleaned rows ``n`` per start month ``s`` and cancellation month ``c``."""
+    months = [month_index(F.to_date("subscription_started")).alias("s"), month_index(F.to_date("cancel_time")).alias("c")]
+    return snapshot.where(is_valid(as_of)).groupBy(*group_cols, *months).agg(F.count(F.lit(1)).alias("n"))
+
+
 def monthly_starts_and_cancellations(snapshot: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Per month: cleaned rows starting, cleaned rows cancelling, and the difference."""
-    valid = snapshot.where(is_valid(as_of))
-    starts = valid.select(
-        F.trunc(F.to_date("subscription_started"), "month").alias("month"), F.lit(1).alias("n"), F.lit(0).alias("c")
+    counts = _start_and_cancel_months(snapshot, as_of, [])
+    records = [
+        _record(F.col("s"), new_subscriptions=F.col("n"), cancellations=0),
+        _record(F.col("c"), new_subscriptions=0, cancellations=F.col("n")),
+    ]
+    per_month = counts.select(F.inline(F.array(*records))).where("m is not null").groupBy("m").agg(
+        F.sum("new_subscriptions").alias("new_subscriptions"), F.sum("cancellations").alias("cancellations")
     )
-    cancels = valid.where(F.col("cancel_time").isNotNull()).select(
-        F.trunc(F.to_date("cancel_time"), "month").alias("month"), F.lit(0).alias("n"), F.lit(1).alias("c")
-    )
-    per_month = starts.unionByName(cancels).groupBy("month").agg(
-        F.sum("n").cast("bigint").alias("new_subscriptions"), F.sum("c").cast("bigint").alias("cancellations")
+    return per_month.select(
+        month_from_index("m").alias("month"),
+        "new_subscriptions",
+        "cancellations",
+        (F.col("new_subscriptions") - F.col("cancellations")).alias("net_change"),
     )
-    return per_month.withColumn("net_change", F.col("new_subscriptions") - F.col("cancellations"))
 
 
 def _churn(snapshot: DataFrame, as_of: dt.datetime | None, group_cols: list[str]) -> DataFrame:
@@ -89,42 +93,14 @@ def _churn(snapshot: DataFrame, as_of: dt.datetime | None, group_cols: list[str]
     start of month M are those started before M minus those cancelled before M,
     and those churned in M are the cancellations in M of rows started before M.
     """
-    last = _as_of_month_index(as_of)
-    rows = snapshot.where(is_valid(as_of)).select(
-        *group_cols,
-        month_index(F.to_date("subscription_started")).alias("s"),
-        month_index(F.to_date("cancel_time")).alias("c"),
-    )
-    # Opening level changes: +1 from the month after the start, -1 from the month after the cancellation.
-    def record(month, opening: int, churned: int) -> list:
-        return [
-            *group_cols,
-            month.alias("m"),
-            F.lit(opening).cast("bigint").alias("opening"),
-            F.lit(churned).cast("bigint").alias("churned"),
-        ]
-
-    cancelled = F.col("c").isNotNull()
-    opens = rows.select(*record(F.col("s") + 1, 1, 0))
-    closes = rows.where(cancelled).select(*record(F.col("c") + 1, -1, 0))
-    churns = rows.where(cancelled & (F.col("c") > F.col("s"))).select(*record(F.col("c"), 0, 1))
-    changes = (
-        opens.unionByName(closes)
-        .unionByName(churns)
-        .where(F.col("m") <= last)
-        .groupBy(*group_cols, "m")
-        .agg(F.sum("opening").alias("opening"), F.sum("churned").alias("churned"))
-    )
-    bounds = rows.groupBy(*group_cols).agg(F.min("s").alias("first"))
-    calendar = _calendar(bounds, F.col("first"), last, group_cols)
-    zeros = calendar.select(*record(F.col("m"), 0, 0))
-    per_month = changes.unionByName(zeros).groupBy(*group_cols, "m").agg(
-        F.sum("opening").alias("opening"), F.sum("churned").alias("churned")
-    )
-    running = Window.partitionBy(*group_cols).orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    levels = per_month.select(
-        *group_cols, "m", F.sum("opening").over(running).alias("opening"), F.col("churned")
-    )
+    counts = _start_and_cancel_months(snapshot, as_of, group_cols)
+    later = F.when(F.col("c") > F.col("s"), F.col("c"))
+    records = [
+        _record(F.col("s") + 1, opening=F.col("n"), churned=0),
+        _record(F.col("c") + 1, opening=-F.col("n"), churned=0),
+        _record(later, opening=0, churned=F.col("n")),
+    ]
+    levels = _levels(counts, records, _as_of_month_index(as_of), group_cols, ["opening"], ("churned",))
     return levels.where(F.col("opening") > 0).select(
         month_from_index("m").alias("month"),
         *group_cols,
@@ -151,28 +127,25 @@ def _first_boundary_index(ts: Column) -> Column:
     return F.when(on_boundary, idx).otherwise(idx + 1)
 
 
-def revenue_changes(rows: DataFrame, group_cols: list[str], first_month: Column, last_month: Column) -> DataFrame:
-    """Change records of monthly revenue per (group, month index).
+def _revenue_levels(rows: DataFrame, group_cols: list[str], first_month: Column, last_month: Column) -> DataFrame:
+    """Monthly revenue ``mrr`` and ``subscriptions`` per group and month.
 
     ``rows`` carry ``subscription_started``, ``cancel_time`` and ``monthly``
     (revenue per month).  A row counts at a month's first instant F when it
-    started at or before F and is open or cancelled after F.
+    started at or before F and is open or cancelled after F.  Every group begins in
+    ``first_month``, if with nothing.
     """
     lo = F.greatest(_first_boundary_index(F.col("subscription_started")), first_month)
-    stop = F.when(F.col("cancel_time").isNull(), last_month + 1).otherwise(
-        F.least(_first_boundary_index(F.col("cancel_time")), last_month + 1)
-    )
-    spans = rows.select(*group_cols, "monthly", lo.alias("lo"), stop.alias("hi")).where(F.col("lo") < F.col("hi"))
-    value = F.col("monthly").cast("decimal(38,12)")
-    starts = spans.select(
-        *group_cols, F.col("lo").alias("m"), value.alias("mrr"), F.lit(1).cast("bigint").alias("subscriptions")
-    )
-    stops = spans.where(F.col("hi") <= last_month).select(
-        *group_cols, F.col("hi").alias("m"), (-value).alias("mrr"), F.lit(-1).cast("bigint").alias("subscriptions")
-    )
-    return starts.unionByName(stops).groupBy(*group_cols, "m").agg(
-        F.sum("mrr").alias("mrr"), F.sum("subscriptions").alias("subscriptions")
-    )
+    stop = F.coalesce(_first_boundary_index(F.col("cancel_time")), last_month + 1)
+    revenue = F.sum(F.col("monthly").cast("decimal(38,12)")).alias("revenue")
+    spans = rows.groupBy(*group_cols, first_month.cast("bigint").alias("first"), lo.alias("lo"), F.greatest(lo, stop).alias("hi")).agg(revenue, F.count(F.lit(1)).alias("n"))
+    nothing = F.lit(0).cast("decimal(38,12)")
+    records = [
+        _record(F.col("first"), mrr=nothing, subscriptions=0),
+        _record(F.col("lo"), mrr=F.col("revenue"), subscriptions=F.col("n")),
+        _record(F.col("hi"), mrr=-F.col("revenue"), subscriptions=-F.col("n")),
+    ]
+    return _levels(spans, records, last_month, group_cols, ["mrr", "subscriptions"])
 
 
 MRR_FIRST_MONTH = dt.date(2020, 1, 1)
@@ -190,10 +163,7 @@ def monthly_recurring_revenue(priced: DataFrame, as_of: dt.datetime | None = Non
     rows = priced.where(F.col("price").isNotNull() & (F.col("billing_months") >= 1)).withColumn(
         "monthly", F.col("price") / F.col("billing_months")
     )
-    changes = revenue_changes(rows, ["currency"], first_month, last_month)
-    currencies = rows.select("currency").distinct()
-    calendar = _calendar(currencies, first_month, last_month, ["currency"])
-    levels = _levels(changes, calendar, ["currency"], ["mrr", "subscriptions"])
+    levels = _revenue_levels(rows, ["currency"], first_month, last_month)
     return levels.where(F.col("subscriptions") > 0).select(
         month_from_index("m").alias("month"),
         "currency",
@@ -216,10 +186,7 @@ def revenue_retention_by_cohort(priced: DataFrame, as_of: dt.datetime | None = N
         .withColumn("monthly", F.col("price") / F.col("billing_months"))
         .withColumn("cohort", month_index(F.to_date("subscription_started")))
     )
-    changes = revenue_changes(rows, ["cohort", "currency"], F.col("cohort") + 1, last_month)
-    groups = rows.select("cohort", "currency").distinct().where(F.col("cohort") + 1 <= last_month)
-    calendar = _calendar(groups, F.col("cohort") + 1, last_month, ["cohort", "currency"])
-    levels = _levels(changes, calendar, ["cohort", "currency"], ["mrr", "subscriptions"])
+    levels = _revenue_levels(rows, ["cohort", "currency"], F.col("cohort") + 1, last_month)
     base = Window.partitionBy("cohort", "currency").orderBy("m")
     with_base = levels.withColumn("base_mrr", F.first("mrr").over(base))
     return with_base.select(
@@ -252,31 +219,20 @@ def retention_rate_history(
     copying rows into every report month.
     """
     first_idx, last_idx = month_index(F.lit(first)), month_index(F.lit(last))
-    rows = snapshot.where(
-        F.col("subscription_started").isNotNull()
-        & (F.col("cancel_time").isNull() | (F.col("cancel_time") >= F.col("subscription_started")))
-    ).select(
-        month_index(F.to_date("subscription_started")).alias("cohort"),
-        month_index(F.to_date("cancel_time")).alias("c"),
-    ).where(F.col("cohort") <= last_idx)
-    joins = rows.select(
-        "cohort",
-        F.greatest(F.col("cohort"), first_idx).alias("m"),
-        F.lit(1).cast("bigint").alias("user_count"),
-        F.lit(1).cast("bigint").alias("retained_users"),
-    )
-    leaves = rows.where(F.col("c").isNotNull() & (F.col("c") <= last_idx)).select(
-        "cohort",
-        F.greatest(F.col("c"), first_idx).alias("m"),
-        F.lit(0).cast("bigint").alias("user_count"),
-        F.lit(-1).cast("bigint").alias("retained_users"),
-    )
-    changes = joins.unionByName(leaves).groupBy("cohort", "m").agg(
-        F.sum("user_count").alias("user_count"), F.sum("retained_users").alias("retained_users")
-    )
-    cohorts = rows.select("cohort").distinct()
-    calendar = _calendar(cohorts, F.greatest(F.col("cohort"), first_idx), last_idx, ["cohort"])
-    levels = _levels(changes, calendar, ["cohort"], ["user_count", "retained_users"])
+    counts = (
+        snapshot.where(
+            F.col("subscription_started").isNotNull()
+            & (F.col("cancel_time").isNull() | (F.col("cancel_time") >= F.col("subscription_started")))
+        )
+        .groupBy(month_index(F.to_date("subscription_started")).alias("cohort"), month_index(F.to_date("cancel_time")).alias("c"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    left = F.when(F.col("c").isNotNull(), F.greatest(F.col("c"), first_idx))
+    records = [
+        _record(F.greatest(F.col("cohort"), first_idx), user_count=F.col("n"), retained_users=F.col("n")),
+        _record(left, user_count=0, retained_users=-F.col("n")),
+    ]
+    levels = _levels(counts, records, last_idx, ["cohort"], ["user_count", "retained_users"])
     return levels.where(F.col("user_count") > 0).select(
         month_from_index("m").alias("report_month"),
         month_from_index("cohort").alias("cohort_month"),

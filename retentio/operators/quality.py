@@ -55,9 +55,12 @@ def latest_subscription_version(snapshot: DataFrame) -> DataFrame:
     return latest_rows(snapshot, ("subscription_started", "cancel_time", PLAN, "row_updated_at"))
 
 
-def deduplicated_snapshot(snapshot: DataFrame) -> DataFrame:
-    """The snapshot reduced to one latest row per id; rows without an id are all kept."""
-    latest = latest_rows(snapshot).drop("versions")
+def deduplicated_snapshot(snapshot: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The snapshot reduced to one latest row per id; rows without an id are all kept.
+
+    ``columns`` are the columns kept beside the id (default: all).
+    """
+    latest = latest_rows(snapshot, columns).drop("versions")
     no_id = snapshot.where(F.col("subscription_id").isNull())
     return latest.unionByName(no_id.select(*latest.columns))
 

@@ -39,7 +39,7 @@ def early_cancel_label() -> Column:
 def split_rows(snapshot: DataFrame, as_of: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
     """(training rows with ``label``, rows to score) among cleaned snapshot rows."""
     cutoff = add_seconds(as_of_timestamp(as_of), -EARLY_DAYS * SECONDS_PER_DAY)
-    valid = snapshot.where(is_valid(as_of))
+    valid = snapshot.where(is_valid(as_of)).select("subscription_id", "subscription_started", "cancel_time", *RATE_KEYS, *CATEGORICAL, "price")
     training = valid.where(F.col("subscription_started") <= cutoff).withColumn("label", early_cancel_label())
     scored = valid.where(
         (F.col("subscription_started") > cutoff)

@@ -4,9 +4,9 @@ Every subscription is either an *event* (cancelled on or before the report
 date, at its tenure ``d``) or *censored* (open, or cancelled after the report
 date, observed through tenure ``d`` at the report date).  All models here only
 need the counts of (group, d, event) — a histogram aggregated map-side whose
-size is bounded by groups times months, not by rows.  The per-group arithmetic
-that follows (cumulative products, likelihood maximization) runs on that small
-table with ``applyInPandas``, one group per call.
+size is bounded by groups times months, not by rows.  The curves are running
+products over that small table; the likelihood is maximized with ``applyInPandas``,
+one group per call.
 """
 
 from __future__ import annotations
@@ -51,42 +51,35 @@ def lifetime_histogram(cleaned: DataFrame, group: Column | str, as_of: dt.dateti
     )
 
 
-def _null_group_key(hist: DataFrame) -> DataFrame:
-    """applyInPandas groups need a non-NULL key column next to the real (possibly NULL) group."""
-    return hist.withColumn("grp_is_null", F.col("grp").isNull())
-
-
-def _km_curve(pdf: pd.DataFrame) -> pd.DataFrame:
-    grp = pdf["grp"].iloc[0]
-    d = pdf["d"].to_numpy(dtype=np.int64)
-    n = pdf["n"].to_numpy(dtype=np.int64)
-    e = pdf["e"].to_numpy(dtype=np.int64)
-    top = int(d.max())
-    rows_at = np.zeros(top + 2, dtype=np.int64)
-    events_at = np.zeros(top + 2, dtype=np.int64)
-    np.add.at(rows_at, d, n)
-    np.add.at(events_at, d, e)
-    at_risk = np.cumsum(rows_at[::-1])[::-1]
-    ks = np.arange(1, top + 1)
-    risk = at_risk[ks]
-    ev = events_at[ks]
-    survival = np.cumprod(1.0 - ev / risk)
-    return pd.DataFrame(
-        {"subscription_plan_type": [grp] * len(ks), "k": ks, "at_risk": risk, "events": ev, "survival": survival}
-    )
-
-
 #: Products of fractions may land this far above the value they stand for.
 ROUNDING = 1e-9
 
-KM_SCHEMA = "subscription_plan_type string, k bigint, at_risk bigint, events bigint, survival double"
-
-
 def survival_curve_by_plan(cleaned: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Product-limit survival per exact plan text for k = 1 .. the plan's longest lifetime."""
-    hist = _null_group_key(lifetime_histogram(cleaned, PLAN, as_of).where(F.col("d") >= 1))
-    return hist.groupBy("grp", "grp_is_null").applyInPandas(
-        lambda pdf: _km_curve(pdf.drop(columns=["grp_is_null"])), KM_SCHEMA
+    hist = lifetime_histogram(cleaned, PLAN, as_of).where(F.col("d") >= 1)
+    order = Window.partitionBy("grp").orderBy("d")
+    at_risk = hist.withColumns(
+        {
+            "at_risk": F.sum("n").over(order.rowsBetween(0, Window.unboundedFollowing)),
+            "since": F.coalesce(F.lag("d").over(order), F.lit(0).cast("bigint")) + 1,
+        }
+    )
+    kept = F.product(1 - F.col("e") / F.col("at_risk"))
+    curve = at_risk.withColumns(
+        {
+            "before": F.coalesce(kept.over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)),
+            "after": kept.over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    # Months in which no lifetime ends have no histogram row; they keep the level of the row before.
+    months = curve.select("*", F.explode(F.sequence("since", "d")).alias("k"))
+    ends = F.col("k") == F.col("d")
+    return months.select(
+        F.col("grp").alias(PLAN),
+        "k",
+        "at_risk",
+        F.when(ends, F.col("e")).otherwise(0).alias("events"),
+        F.when(ends, F.col("after")).otherwise(F.col("before")).alias("survival"),
     )
 
 

@@ -230,7 +230,7 @@ def latest_subscription_version_report(spark: SparkSession, folder: str) -> Data
 def retention_waterfall_deduplicated_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The 63-month waterfall after reducing the snapshot to one latest row per subscription id."""
     use_utc(spark)
-    deduplicated = quality.deduplicated_snapshot(read_snapshot(spark, folder))
+    deduplicated = quality.deduplicated_snapshot(read_snapshot(spark, folder), ("subscription_started", "cancel_time", "subscription_plan_type"))
     return waterfall.waterfall_long(cleaning.clean_subscriptions(deduplicated, as_of), as_of)
 
 
