@@ -13,12 +13,14 @@ that prefix has to be follows from the region: among many similar documents the
 nearest ones share long prefixes, elsewhere short ones are enough.  The orders
 are range-partitioned sorts, so no bucket of look-alikes has to fit in one task.
 
-Candidates whose signatures rule out the threshold are dropped.  The others are
+Candidates whose signatures rule out the threshold are not compared.  The others are
 confirmed on the full shingle sets, first the best one of each node and then only
 those that still connect two groups: a link inside a group changes nothing.  In a
 crowd of edited copies of one text, a copy may have no link but to the text at the
-centre, with the whole crowd in between; so the second step also compares it with
-the centres of the groups that its candidates belong to.
+centre, with the whole crowd in between.  So the groups grow from their centres: a
+node is compared with the centres that its candidates are linked to, whereby it may
+lead its own candidates there, until no comparison joins two more groups.  Candidates
+lead to a centre also when they are themselves too unlike for a link.
 """
 
 from __future__ import annotations
@@ -161,7 +163,7 @@ def neighbours(places: list[bytes], nodes: np.ndarray, forest: Forest, new: int
 
 
 def candidate_pairs(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """Pairs ``a < b`` of nodes that are near neighbours in some tree and whose signatures allow a link."""
+    """Pairs ``a < b`` of nodes that are near neighbours in some tree, with the agreement of their signatures."""
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = nodes.select("node", "signature").mapInArrow(_tree_rows(forest), "place binary, node long").repartitionByRange(parts, "place", "node").sortWithinPartitions("place", "node")
     near = saved(ordered.mapInArrow(_near_in_order(forest), "a long, b long, place binary"), "forest")
@@ -171,7 +173,11 @@ def candidate_pairs(nodes: DataFrame, forest: Forest) -> DataFrame:
     borders = near.where(F.col("place").isNotNull()).select("place", "a").distinct()
     following = borders.select("a", F.array(*[F.lead("a", i).over(order) for i in range(1, forest.reach + 1)]).alias("next"))
     across = following.select("a", F.explode("next").alias("b")).where("b is not null")
-    pairs = inside.union(across.select(F.least("a", "b"), F.greatest("a", "b"))).where("a != b").distinct()
+    return estimated(inside.union(across.select(F.least("a", "b"), F.greatest("a", "b"))).where("a != b").distinct(), nodes)
+
+
+def estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the ``agreement`` of the signatures to pairs of nodes."""
     left = nodes.select(F.col("node").alias("a"), F.col("signature").alias("a_signature"))
     right = nodes.select(F.col("node").alias("b"), F.col("signature").alias("b_signature"))
     return pairs.join(left, "a").join(right, "b").mapInArrow(_agreement, "a long, b long, agreement double")
@@ -210,6 +216,43 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, length: int, percent: in
     return both.select("a", "b", "a_text", "b_text").mapInArrow(_confirmed(length, percent), "u long, v long")
 
 
+def linked_groups(nodes: DataFrame, candidates: DataFrame, texts: DataFrame, length: int, percent: int, slack: float) -> DataFrame:
+    """The ``component`` of every linked node, from comparisons that go on until none joins two more groups."""
+    likely = F.col("agreement") >= percent / 100 - slack
+    sides = candidates.where(likely).select(F.col("a").alias("node"), "a", "b", "agreement")
+    sides = sides.union(sides.select("b", "a", "b", "agreement"))
+    best = sides.groupBy("node").agg(F.max(F.struct("agreement", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+    compared = saved(best, "compared")
+    links = saved(confirmed_links(compared, texts, length, percent), "links")
+    while True:
+        groups = saved(connected_components(links), "groups")
+        of = {c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("a", "b")}
+        apart = candidates.join(of["a"], "a", "left").join(of["b"], "b", "left")
+        apart = saved(apart.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")), "apart")
+        for pairs in (estimated(_toward_centres(apart, links, groups), nodes), apart):
+            pairs = saved(pairs.where(likely).select("a", "b").join(compared, ["a", "b"], "left_anti"), "compared")
+            more = saved(confirmed_links(pairs, texts, length, percent), "links")
+            compared = compared.union(pairs)
+            if not more.isEmpty():
+                break
+        else:
+            return groups
+        links = links.union(more)
+
+
+def _toward_centres(apart: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pair each node with the centres near its candidates in other groups: that of the group, and the candidate's own most linked neighbour."""
+    ends = links.select(F.col("u").alias("node"), F.col("v").alias("other")).union(links.select("v", "u"))
+    degrees = ends.groupBy("node").count()
+    centres = degrees.join(groups, "node").groupBy("component").agg(F.max(F.struct("count", "node"))["node"].alias("centre"))
+    hubs = ends.join(degrees.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.max(F.struct("count", "other"))["other"].alias("centre"))
+    steps = apart.select(F.col("a").alias("from"), F.col("b").alias("node"), F.col("b_group").alias("component"))
+    steps = steps.union(apart.select("b", "a", "a_group")).where("component is not null")
+    outward = steps.select("from", "component").distinct().join(centres, "component").select("from", "centre")
+    outward = outward.union(steps.join(hubs, "node").select("from", "centre")).distinct()
+    return outward.select(F.least("from", "centre").alias("a"), F.greatest("from", "centre").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, forest: Forest = Forest()) -> DataFrame:
     """Group near-duplicate documents.
 
@@ -228,28 +271,15 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, f
     described = saved(docs.mapInArrow(_described(length, forest.values), "doc_id long, copy long, n_shingles long, node long, signature binary"), "signatures")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     nodes = saved(nodes, "nodes")
-    candidates = saved(candidate_pairs(nodes, forest).where(F.col("agreement") >= percent / 100 - forest.slack), "candidates")
+    # Two texts that are both linked to a third are at least this much alike.
+    candidates = saved(candidate_pairs(nodes, forest).where(F.col("agreement") >= 2 * percent / 100 - 1 - forest.slack), "candidates")
 
     # The texts of nodes with candidates. An id may come with several texts; the set hash tells them apart.
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
     rows = docs.alias("d").join(wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id")).select("w.doc_id", "w.node", "d.text")
     texts = saved(rows.mapInArrow(_matching(length), "node long, text string").dropDuplicates(["node"]), "texts")
 
-    sides = candidates.select(F.col("a").alias("node"), "a", "b", "agreement").union(candidates.select("b", "a", "b", "agreement"))
-    best = sides.groupBy("node").agg(F.max(F.struct("agreement", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    links = saved(confirmed_links(best, texts, length, percent), "links")
-    groups = connected_components(links)
-    of = {c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("a", "b")}
-    between = candidates.select("a", "b").join(of["a"], "a", "left").join(of["b"], "b", "left")
-    between = between.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
-    # The rest are compared with their candidates and with the centre of each candidate's group.
-    ends = links.select(F.col("u").alias("node")).union(links.select(F.col("v").alias("node")))
-    centres = ends.groupBy("node").count().join(groups, "node").groupBy("component").agg(F.max(F.struct("count", "node"))["node"].alias("centre"))
-    outward = between.select("a", F.col("b_group").alias("component")).union(between.select("b", "a_group"))
-    outward = outward.distinct().join(centres, "component").select(F.least("a", "centre").alias("a"), F.greatest("a", "centre").alias("b"))
-    between = between.select("a", "b").union(outward).distinct().join(best, ["a", "b"], "left_anti")
-    more = confirmed_links(between, texts, length, percent)
-    groups = connected_components(links.union(more)).join(nodes.select("node", "doc_id"), "node")
+    groups = linked_groups(nodes, candidates, texts, length, percent, forest.slack).join(nodes.select("node", "doc_id"), "node")
     named = groups.join(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("node", "component", "component_id")
     single = nodes.select("node", F.col("doc_id").alias("least_id"))
     result = described.drop("signature").join(single.join(named, "node", "left"), "node", "left")

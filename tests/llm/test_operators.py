@@ -58,6 +58,18 @@ def test_near_duplicates(odd, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_a_crowd_of_copies_joins_its_original(spark):
+    """Each copy is 0.8 like the original and less like the other copies; few orders stand for a larger crowd."""
+    base = prose(8, 400).split()
+    texts = [" ".join(base)]
+    for i in range(1, 1500):
+        changed = set(random.Random(i).sample(range(0, 400, 5), 8))
+        texts.append(" ".join(f"x{i}" if at in changed else word for at, word in enumerate(base)))
+    forest = near_duplicates.Forest(trees=4, reach=1)
+    rows = near_duplicates.near_duplicate_groups(table(spark, list(enumerate(texts))), forest=forest).collect()
+    assert {r.component_id for r in rows} == {0}
+
+
 def test_license_notices(spark, odd, empty):
     notice = "Released under the MIT License"
     docs = table(spark, [(1, f"{prose(5, 50)}. {notice}. {prose(6, 50)}"), (2, prose(7, 300)), (3, licenses.TEMPLATES[4][1].upper())])
