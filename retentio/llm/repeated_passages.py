@@ -1,15 +1,15 @@
-"""Passages that several documents share, by a sparse suffix array.
-
-A suffix array of a whole corpus would have one entry for every word.  Here only the
-suffixes that begin at content-selected places are kept: where a run of words has the
-least hash among its neighbours.  Every passage of the sought length holds such a
-place, and it is the same one wherever the passage occurs.
-
-The suffixes are sorted by the words they begin with and go on with, so those that share
-a passage stand next to each other however many they are, and each is compared with its
-nearest neighbour from another text.  A second order goes by the words before the seed,
-because a match may lie mostly to its left.  The match is then extended word by word to the left and
-to the right on the full texts.  Documents with equal texts are one text.
+"""Passages that several documents share, by the hashes of their word windows.
+
+A passage of the sought length or more is a row of windows of that length which also
+occur in another text.  Comparing every window of a corpus would take one row for each
+word, so a first step looks only at seeds, short runs of words at content-selected
+places: where a run has the least hash among its neighbours.  Every window holds such
+a place, and it is the same one wherever the window occurs.
+
+Only the windows around seeds that several texts share are then compared, each with
+all others at once by its hash.  No text is paired with another, so neither a common
+passage nor a shorter quotation of it hides what two texts share.  Documents with equal
+texts are one text.
 """
 
 from __future__ import annotations
@@ -18,22 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm.storage import bounded_batches, read_documents, saved
-from retentio.llm.words import SPACED, Words, run_hashes, texts_of, words_of
+from retentio.llm.words import SPACED, Words, mixed, run_hashes, texts_of, words_of
 
-#: Words that a suffix has to share with its neighbour before the two are compared.
+#: Words of a seed.
 SEED = 20
-#: Words in each of the three steps of context by which suffixes with one seed are ordered.
-STEP = 5
-ORDER = ["key", "first", "second", "third", "size", "content", "position"]
-SUFFIX = "key long, first int, second int, third int, size long, content long, position int"
 
 
 def selected_places(words: Words, runs: np.ndarray, length: int) -> np.ndarray:
-    """The places at which suffixes are kept: at least one in any ``length`` words of a text."""
+    """The places whose seeds are compared: at least one in any ``length`` words of a text."""
     window = length - SEED + 1
     place = np.arange(len(runs), dtype=np.uint64)
     key = (runs & ~np.uint64((1 << 24) - 1)) | (place & np.uint64((1 << 24) - 1))
@@ -52,8 +48,10 @@ def selected_places(words: Words, runs: np.ndarray, length: int) -> np.ndarray:
     return np.unique(starts + offset.astype(np.int64))
 
 
-def _suffixes(length: int):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds(length: int):
+    """The seeds of each text: hash, text and place."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = batch.column("content").to_numpy()
             for texts in texts_of(batch.column("text")):
@@ -61,121 +59,77 @@ def _suffixes(length: int):
                 runs = run_hashes(words.hashes, SEED)
                 places = selected_places(words, runs, length)
                 owner = np.searchsorted(words.offsets, places, side="right") - 1
-                steps = run_hashes(words.hashes, STEP)
-                low, high = words.offsets[owner], words.offsets[owner + 1]
-                content = pa.array(contents[texts.first + owner])
-                size = pa.array(np.diff(texts.offsets)[owner])
-                position = pa.array(places - low, pa.int32())
-                # Once by the words after the seed and once by those before it.
-                for side, begins in enumerate(([SEED, SEED + STEP, SEED + 2 * STEP], [-STEP, -2 * STEP, -3 * STEP])):
-                    context = []
-                    for begin in begins:
-                        at = places + begin
-                        inside = (at >= low) & (at + STEP <= high)
-                        found = steps[np.where(inside, at, 0)] if len(steps) else np.zeros(len(at), np.uint64)
-                        context.append(pa.array(np.where(inside, found >> np.uint64(32), 0).astype(np.uint32).view(np.int32)))
-                    yield pa.RecordBatch.from_arrays([pa.array((runs[places] ^ np.uint64(side)).view(np.int64)), *context, size, content, position], ORDER)
-
-    return keep
-
-
-def neighbours(key: np.ndarray, context: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows in sorted order and, for each, a row with the same key and context from another text.
-
-    That is the first such row, so that the suffixes of one passage lead to the same
-    text, the shortest.  A match of the sought length goes on beyond the seed for the
-    length of the context on one side at least, so a row without company has none in
-    this order.
-    """
-    if not len(key):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    size = len(key)
-    new_group = np.concatenate(([True], (key[1:] != key[:-1]) | (context[:, 1:] != context[:, :-1]).any(axis=0)))
-    new_text = new_group | np.concatenate(([True], content[1:] != content[:-1]))
-    groups, begins = np.flatnonzero(new_group), np.flatnonzero(new_text)
-    leader = groups[np.cumsum(new_group) - 1]
-    following = np.append(begins, size)[np.cumsum(new_text)]
-    company = (following < size) & (leader[np.minimum(following, size - 1)] == leader)
-    other = np.where(content != content[leader], leader, np.where(company, following, -1))
-    found = other >= 0
-    return np.flatnonzero(found), other[found]
-
-
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each suffix with a neighbour; the suffixes at the borders of the partition have no partner yet."""
-    names = ["key", "content", "position", "other", "other_position"]
-
-    def border(row: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*(pa.array(row[i : i + 1]) for i in (0, 5, 6)), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names)
-
-    carried = np.empty((len(ORDER), 0), np.int64)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ORDER])
-        if not carried.shape[1]:
-            yield border(rows[:, 0])
-        rows = np.concatenate([carried, rows], axis=1)
-        one, other = neighbours(rows[0], rows[1:4], rows[5])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows[0][one], rows[5][one], rows[6][one], rows[5][other], rows[6][other])], names)
-        # The first row of the last group goes on to lead it.
-        group = np.flatnonzero((rows[:4] == rows[:4, -1:]).all(axis=0))[0]
-        carried = rows[:, [group, -1]]
-    if carried.shape[1]:
-        yield border(carried[:, -1])
-
-
-def _extended(length: int):
-    """Extend each match on the full texts; keep what is long enough."""
-
-    def reach(one: np.ndarray, other: np.ndarray) -> int:
-        size = min(len(one), len(other))
-        step = 64
-        at = 0
-        while at < size:
-            unequal = np.flatnonzero(one[at : min(size, at + step)] != other[at : min(size, at + step)])
-            if len(unequal):
-                return at + int(unequal[0])
-            at, step = at + step, 2 * step
-        return size
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                position = pa.array(places - words.offsets[owner], pa.int32())
+                yield pa.record_batch({"seed": pa.array(runs[places].view(np.int64)), "content": pa.array(contents[texts.first + owner]), "position": position})
+
+    return find
+
+
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hash every run of ``length`` words, which may be long, from the hashes of the seeds that cover it."""
+    runs = run_hashes(hashes, SEED)
+    count = max(0, len(hashes) - length + 1)
+    total = np.zeros(count, np.uint64)
+    for begin in [*range(0, length - SEED, SEED), length - SEED]:
+        total = mixed(total * np.uint64(0x9E3779B97F4A7C15) + runs[begin : begin + count])
+    return total
+
+
+def _windows(length: int):
+    """The windows of each text that hold one of the seeds at ``positions``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left in texts_of(batch.column("text")):
-                count = len(left.offsets) - 1
-                part = batch.slice(left.first, count)
-                own = words_of(left, SPACED)
-                sides = (w.hashes[a:b] for t in texts_of(part.column("other_text")) for w in [words_of(t, SPACED)] for a, b in zip(w.offsets[:-1], w.offsets[1:]))
-                owner, starts, ends = [], [], []
-                for row, (there, distance, positions) in enumerate(zip(sides, part.column("distance").to_pylist(), part.column("positions").to_pylist())):
-                    here = own.hashes[own.offsets[row] : own.offsets[row + 1]]
-                    end = -1
-                    for p in positions:
-                        if p < end:  # within the match before
-                            continue
-                        q = p - distance
-                        start, end = p - reach(here[:p][::-1], there[:q][::-1]), p + reach(here[p:], there[q:])
-                        if end - start >= length:
-                            owner.append(row)
-                            starts.append(start)
-                            ends.append(end)
-                contents = part.column("content").take(pa.array(owner, pa.int64()))
-                yield pa.record_batch({"content": contents, "start": pa.array(starts, pa.int64()), "end": pa.array(ends, pa.int64())})
-
-    return extend
-
-
-def _merged(spans: Column) -> Column:
-    """Join spans that touch or overlap."""
-    empty = F.array().cast("array<struct<start:long,end:long>>")
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        touches = (F.size(merged) > 0) & (span["start"] <= last["end"])
-        return F.when(touches, F.array_append(F.slice(merged, 1, F.greatest(F.size(merged) - 1, F.lit(0))), joined)).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(F.array_sort(spans), empty, add)
+            contents, positions = batch.column("content").to_numpy(), batch.column("positions")
+            for texts in texts_of(batch.column("text")):
+                words = words_of(texts, SPACED)
+                hashes = window_hashes(words.hashes, length)
+                for row, (low, high) in enumerate(zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist())):
+                    seeds = np.array(positions[texts.first + row].as_py(), np.int64)
+                    count = high - low - length + 1
+                    borders = np.zeros(count + 1, np.int64)
+                    np.add.at(borders, np.maximum(seeds - length + SEED, 0), 1)
+                    np.add.at(borders, np.minimum(seeds + 1, count), -1)
+                    starts = np.flatnonzero(np.cumsum(borders[:-1]))
+                    content = pa.array(np.full(len(starts), contents[texts.first + row]))
+                    yield pa.record_batch({"window": pa.array(hashes[low + starts].view(np.int64)), "content": content, "position": pa.array(starts, pa.int32())})
+
+    return find
+
+
+def _covering(length: int):
+    """Windows that together cover each text; none for a text that is shorter."""
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = batch.column("content").to_numpy()
+            for texts in texts_of(batch.column("text")):
+                for row, size in enumerate(np.diff(words_of(texts, SPACED).offsets).tolist()):
+                    if size >= length:
+                        starts = np.append(np.arange(0, size - length, length), size - length)
+                        yield pa.record_batch({"content": pa.array(np.full(len(starts), contents[texts.first + row])), "position": pa.array(starts, pa.int32())})
+
+    return cover
+
+
+def _passages(length: int):
+    """Join the windows of each text that touch or overlap."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, positions in zip(batch.column("content"), batch.column("positions")):
+                starts = np.unique(positions.values.to_numpy())
+                apart = np.flatnonzero(np.diff(starts) > length)
+                first, last = starts[np.append(0, apart + 1)].astype(np.int64), starts[np.append(apart, len(starts) - 1)]
+                yield pa.record_batch({"content": pa.array([content.as_py()] * len(first), pa.int64()), "first_word": pa.array(first), "n_words": pa.array(last + length - first)})
+
+    return join
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one text."""
+    keys = rows.groupBy(key).agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least != most")
+    return rows.join(keys.select(key), key, "left_semi")
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -188,30 +142,17 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     empty ones have no row, nor have documents without repeated passages.
     """
     bounded_batches(docs.sparkSession)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content")).where("text is not null")
-    ordered = texts.select("content", "text").mapInArrow(_suffixes(length), SUFFIX).repartitionByRange(parts, *ORDER).sortWithinPartitions(*ORDER)
-    found = saved(ordered.mapInArrow(_matches, "key long, content long, position long, other long, other_position long"), "suffixes")
-
-    # Neighbours on two sides of a partition border.
-    window = Window.partitionBy("key").orderBy("content", "position")
-    borders = found.where("other is null").drop("other", "other_position").distinct()
-    near = [borders.select("content", "position", f("content").over(window).alias("other"), f("position").over(window).alias("other_position")) for f in (F.lead, F.lag)]
-    across = near[0].union(near[1]).where("other != content")
-    pairs = found.where("other is not null").drop("key").union(across)
-    # All matches of two texts at one distance are extended together.
-    distance = (F.col("position") - F.col("other_position")).alias("distance")
-    pairs = pairs.groupBy("content", "other", distance).agg(F.array_sort(F.collect_set("position")).alias("positions"))
-    copies = texts.groupBy("content").count().where("count > 1").select("content", F.col("content").alias("other"), F.lit(0).cast("long"), F.array(F.lit(0).cast("long")))
-    pairs = saved(pairs.union(copies), "matches")
-
-    needed = pairs.select("content").union(pairs.select("other")).distinct()
-    whole = saved(texts.join(needed, "content", "left_semi").select("content", "text").dropDuplicates(["content"]), "texts")
-    both = pairs.join(whole, "content").join(whole.select(F.col("content").alias("other"), F.col("text").alias("other_text")), "other")
-    spans = both.select("content", "distance", "positions", "text", "other_text").mapInArrow(_extended(length), "content long, start long, end long")
-    merged = spans.groupBy("content").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    rows = texts.select("doc_id", "content").join(merged, "content").select("doc_id", F.explode("spans").alias("span"))
-    return rows.select("doc_id", F.col("span.start").alias("first_word"), (F.col("span.end") - F.col("span.start")).alias("n_words"))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("content")).where("text is not null")
+    texts = saved(rows.groupBy("content").agg(F.first("text").alias("text"), F.count("*").alias("copies")), "texts")
+    seeds = saved(texts.select("content", "text").mapInArrow(_seeds(length), "seed long, content long, position int"), "seeds")
+    places = _shared(seeds, "seed").groupBy("content").agg(F.collect_list("position").alias("positions"))
+    near = texts.join(places, "content").select("content", "text", "positions")
+    windows = saved(near.mapInArrow(_windows(length), "window long, content long, position int"), "windows")
+    whole = texts.where("copies > 1").select("content", "text").mapInArrow(_covering(length), "content long, position int")
+    starts = _shared(windows, "window").select("content", "position").union(whole)
+    starts = starts.groupBy("content").agg(F.collect_list("position").alias("positions"))
+    passages = starts.mapInArrow(_passages(length), "content long, first_word long, n_words long")
+    return rows.select("doc_id", "content").join(passages, "content").select("doc_id", "first_word", "n_words")
 
 
 def passages_repeated_across_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,14 @@ def test_repeated_passages(spark, odd, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_a_short_quotation_does_not_hide_a_passage(spark):
+    shared = prose(26, 55)
+    quotation = " ".join(shared.split()[5:50])
+    docs = table(spark, [(1, f"{prose(27, 80)} {shared} {prose(28, 30)}"), (2, f"{shared} {prose(29, 90)}"), (3, quotation), (4, f"{quotation} {prose(30, 9)}")])
+    found = sorted(map(tuple, repeated_passages.repeated_passages(docs).collect()))
+    assert found == [(1, 80, 55), (2, 0, 55)]
+
+
 def test_archives_round_trip(spark, scratch):
     html = "<p>" + "é\r\n\r\nWARC/1.1\r\n" * 20
     pages = [(1, "http://a/", html), (2, None, html), (3, "http://b/\r\nX: y", None), (4, "u", "short"), (5, "u", "short"), (None, "u", html)]
