@@ -9,8 +9,10 @@ each by its format and by the text around it.
 
 The trees learn from the corpus itself.  A proposed span counts as personal in
 training when it covers a checked one, or when a name such as ``token`` introduces
-it; the trees see neither the check nor the name.  For each generator the score that
-all but a few such spans reach is the threshold for the rest.
+it; the trees see neither the check nor the name.  They are fitted on a bounded sample,
+with an equal part for each generator.  Then all such spans of the corpus are scored, and
+for each generator the score that all but a few of them reach is the threshold for the
+rest.  Spans that a name introduces are reported whatever their score.
 
 Everything runs on built-in functions and Spark's own tree learner.
 """
@@ -18,6 +20,8 @@ Everything runs on built-in functions and Spark's own tree learner.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -47,6 +51,8 @@ CONTEXT = 24
 MAX_TRAINING_SPANS = 20_000
 #: Share of the known personal spans that a threshold may miss.
 MISSED = 0.05
+#: Least threshold, and that of a generator without known personal spans.
+LEAST_SCORE = 0.5
 
 _SPAN = "struct<kind:string,start:int,end:int,found:string,before:string,after:string>"
 
@@ -137,16 +143,16 @@ def _candidates(table: DataFrame) -> DataFrame:
 
 def _learnt(candidates: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
     """Trees and a threshold for each generator; nothing when the corpus has no two kinds of spans to tell apart."""
-    order = F.xxhash64("_row", "start", "kind")
-    total = candidates.count()
-    if total > MAX_TRAINING_SPANS:
-        candidates = candidates.where(F.pmod(order, F.lit(1 << 30)) < int(MAX_TRAINING_SPANS / total * (1 << 30)))
-    sample = saved(candidates.select("kind", "known", "features", (F.pmod(order, F.lit(7)) == 0).alias("aside")), "spans").coalesce(2)
-    if len(sample.where("not aside").select("known").distinct().collect()) < 2:
+    order = F.pmod(F.xxhash64("_row", "start", "kind"), F.lit(1 << 30))
+    totals = dict(candidates.groupBy("kind").count().collect())
+    each = MAX_TRAINING_SPANS / max(1, len(totals))
+    chosen = [(F.col("kind") == kind) & (order < int(min(1, each / total) * (1 << 30))) for kind, total in totals.items()]
+    sample = saved(candidates.where(reduce(or_, chosen, F.lit(False))).select("known", "features"), "spans").coalesce(2)
+    if len(sample.select("known").distinct().collect()) < 2:
         return None
-    trees = GBTClassifier(labelCol="known", maxIter=10, maxDepth=4, stepSize=0.3, seed=5).fit(sample.where("not aside"))
-    reached = trees.transform(sample.where("aside and known = 1")).groupBy("kind").agg(F.percentile_approx(vector_to_array("probability")[1], MISSED))
-    return trees, {kind: max(0.5, score) for kind, score in reached.collect()}
+    trees = GBTClassifier(labelCol="known", maxIter=10, maxDepth=4, stepSize=0.3, seed=5).fit(sample)
+    reached = trees.transform(candidates.where("known = 1")).groupBy("kind").agg(F.percentile_approx(vector_to_array("probability")[1], MISSED))
+    return trees, {kind: max(LEAST_SCORE, score) for kind, score in reached.collect()}
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -167,8 +173,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     if learnt is None:
         return table.select(*columns, checked.alias("personal"))
     trees, thresholds = learnt
-    enough = F.coalesce(*[F.when(F.col("kind") == k, F.lit(t)) for k, t in thresholds.items()], F.lit(2.0))
-    chosen = trees.transform(candidates.where("not covered")).where(vector_to_array("probability")[1] >= enough)
+    enough = F.coalesce(*[F.when(F.col("kind") == k, F.lit(t)) for k, t in thresholds.items()], F.lit(LEAST_SCORE))
+    chosen = trees.transform(candidates.where("not covered")).where((F.col("known") == 1) | (vector_to_array("probability")[1] >= enough))
     added = chosen.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
     nothing = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     return table.join(added, "_row", "left").select(*columns, F.concat(checked, F.coalesce("added", nothing)).alias("personal"))

@@ -201,3 +201,12 @@ def test_personal_data(spark, odd, empty):
     assert "[EMAIL], 10.0.0.256 or [IP]; [CARD] and [PHONE]." in clean[1].text and clean[1].n_chars == len(clean[1].text)
     assert clean[3].text is None and personal_data.redacted(odd).columns == odd.columns
     assert personal_data.personal_data(empty).count() == 0
+
+
+def test_rare_keys_are_found_in_a_large_corpus(spark, monkeypatch):
+    """Numbers and keys are made up for the test; a small sample stands for a large corpus."""
+    monkeypatch.setattr(personal_data, "MAX_TRAINING_SPANS", 60)
+    texts = [f"call +1 555 010-{i:04} or see item {i}0000{i:04} there" for i in range(1000)]
+    texts += [f'token="{random.Random(i).getrandbits(128):032x}"' for i in range(3)]
+    found = personal_data.personal_data(table(spark, list(enumerate(texts)))).where("doc_id >= 1000").collect()
+    assert [[s.kind for s in r.personal if s.kind == "secret"] for r in found] == [["secret"]] * 3
