@@ -14,6 +14,7 @@ words of a batch, whatever the number of templates.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -132,8 +133,12 @@ def find_licenses(texts: Texts, known: list[Template], percent: int = 80) -> lis
                 found.append((text, template.license, int(words.starts[first]) - base, int(words.ends[end + SHINGLE - 2]) - base, share))
     # Of notices that overlap, such as two versions of one licence, the best match counts.
     best: list[tuple[int, str, int, int, float]] = []
+    taken: list[tuple[int, int, int]] = []  # in order and apart, so only the two next to a notice can overlap it
     for notice in sorted(found, key=lambda n: (n[0], -n[4], n[2] - n[3])):
-        if not any(n[0] == notice[0] and n[2] < notice[3] and notice[2] < n[3] for n in best[-20:]):
+        span = notice[0], notice[2], notice[3]
+        at = bisect(taken, span)
+        if not any(t[0] == span[0] and t[1] < span[2] and span[1] < t[2] for t in taken[max(0, at - 1) : at + 1]):
+            taken.insert(at, span)
             best.append(notice)
     return sorted(best)
 

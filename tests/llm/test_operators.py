@@ -7,11 +7,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from retentio.llm import archives, decontamination, fingerprints, licenses, near_duplicates, packing, personal_data, repeated_passages, sharding, toxicity
 from retentio.llm.graph import connected_components
+from retentio.llm.words import texts_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, score string"
 WORDS = [f"w{i}" for i in range(4000)]
@@ -80,6 +82,16 @@ def test_license_notices(spark, odd, empty):
     assert licenses.license_notices(odd).count() == licenses.license_notices(empty).count() == 0
 
 
+def licenses_of(text: str) -> list[str]:
+    part = next(texts_of(pa.array([text])))
+    return [name for _, name, *_ in licenses.find_licenses(part, licenses.templates(licenses.TEMPLATES))]
+
+
+def test_many_notices_in_one_text_are_each_found_once():
+    notice = "licensed under the GNU General Public License, version 3"
+    assert licenses_of(" ".join(f"{prose(i, 30)} {notice}." for i in range(60))) == ["GPL-3.0"] * 60
+
+
 def test_repeated_passages(spark, odd, empty):
     shared = prose(20, 60)
     docs = table(spark, [(1, f"{prose(21, 80)} {shared} {prose(22, 30)}"), (2, f"{shared} {prose(23, 90)}"), (3, prose(24, 200)), (4, prose(25, 40))])
