@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -58,7 +59,81 @@ TEMPLATES = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
     ),
+    (
+        "GPL-2.0",
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-2.0",
+        "it under the terms of the GNU Library General Public License as published by the Free Software Foundation; "
+        "either version 2 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-2.1",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-3.0",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 3 of the License, or (at your option) any later version.",
+    ),
+    (
+        "AGPL-3.0",
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation; "
+        "either version 3 of the License, or (at your option) any later version.",
+    ),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "EPL-1.0",
+        "are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution",
+    ),
+    (
+        "EPL-2.0",
+        "are made available under the terms of the Eclipse Public License 2.0 which is available at",
+    ),
+    (
+        "CC0-1.0",
+        "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    ),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    (
+        "BSL-1.0",
+        "Distributed under the Boost Software License, Version 1.0",
+    ),
 ]
+#: Whole licences, by files named after their identifiers.
+TEMPLATES += [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in sorted(files("retentio.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)]
 SHINGLE = 5
 BANDS = 12
 
@@ -113,16 +188,17 @@ def find_licenses(texts: Texts, known: list[Template], percent: int = 80) -> lis
     shingles = run_hashes(words.hashes, SHINGLE)
     if not len(shingles):
         return []
-    found = []
+    found, matched = [], {}
     for template, windows in zip(known, _retrieved(shingles, known)):
         width = len(template.shingles)
+        margin = max(width // 4, SHINGLE - 1)
         end = -1
         for window in windows.tolist():
             if window < end:
                 continue
             text = int(np.searchsorted(words.offsets, window + width // 2, side="right")) - 1
-            low = max(int(words.offsets[text]), window - width // 4)
-            high = min(int(words.offsets[text + 1]) - SHINGLE + 1, window + width + width // 4)
+            low = max(int(words.offsets[text]), window - margin)
+            high = min(int(words.offsets[text + 1]) - SHINGLE + 1, window + width + margin)
             if low >= high:
                 continue
             places = low + np.flatnonzero(np.isin(shingles[low:high], template.shingles))
@@ -130,11 +206,13 @@ def find_licenses(texts: Texts, known: list[Template], percent: int = 80) -> lis
             if 100 * share >= percent:
                 first, end = int(places[0]), int(places[-1]) + 1
                 base = int(texts.offsets[text])
-                found.append((text, template.license, int(words.starts[first]) - base, int(words.ends[end + SHINGLE - 2]) - base, share))
-    # Of notices that overlap, such as two versions of one licence, the best match counts.
+                notice = text, template.license, int(words.starts[first]) - base, int(words.ends[end + SHINGLE - 2]) - base, share
+                found.append(notice)
+                matched[notice] = len(np.unique(shingles[places]))
+    # Of notices that overlap, such as two versions of one licence or a licence and its first words, the one with most in common counts.
     best: list[tuple[int, str, int, int, float]] = []
     taken: list[tuple[int, int, int]] = []  # in order and apart, so only the two next to a notice can overlap it
-    for notice in sorted(found, key=lambda n: (n[0], -n[4], n[2] - n[3])):
+    for notice in sorted(found, key=lambda n: (n[0], -matched[n], -n[4], n[2] - n[3])):
         span = notice[0], notice[2], notice[3]
         at = bisect(taken, span)
         if not any(t[0] == span[0] and t[1] < span[2] and span[1] < t[2] for t in taken[max(0, at - 1) : at + 1]):

@@ -92,6 +92,17 @@ def test_many_notices_in_one_text_are_each_found_once():
     assert licenses_of(" ".join(f"{prose(i, 30)} {notice}." for i in range(60))) == ["GPL-3.0"] * 60
 
 
+def test_each_license_text_has_its_own_name():
+    for name, text in licenses.TEMPLATES:
+        assert set(licenses_of(f"{prose(31, 40)} {text} {prose(32, 40)}")) == {name}, text[:60]
+
+
+def test_versions_and_variants_of_licenses():
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    kinds = {"GPL-2.0": ("General Public License", 2), "GPL-3.0": ("General Public License", 3), "LGPL-3.0": ("Lesser General Public License", 3), "AGPL-3.0": ("Affero General Public License", 3)}
+    assert {k: licenses_of(header.format(*v)) for k, v in kinds.items()} == {k: [k] for k in kinds}
+
+
 def test_repeated_passages(spark, odd, empty):
     shared = prose(20, 60)
     docs = table(spark, [(1, f"{prose(21, 80)} {shared} {prose(22, 30)}"), (2, f"{shared} {prose(23, 90)}"), (3, prose(24, 200)), (4, prose(25, 40))])
