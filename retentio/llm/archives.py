@@ -126,26 +126,37 @@ def read_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None,
     Offsets and lengths count the bytes of the file, which for gzip are those of the
     whole member.
     """
-    if VERSION in data[:64] or GZIP not in data:
-        yield from _plain_records(data)
-        return
-    at = gap = 0
+    at = gap = version = member = 0
     while at < len(data):
-        member = _member(data, at) if data.startswith(GZIP, at) else None
-        records = list(_plain_records(member[0])) if member else []
-        if any(headers for _, _, headers, _ in records):
+        records, end = _records_at(data, at)
+        if records:
             if gap < at:
                 yield gap, at - gap, None, b""
-            for _, _, headers, payload in records:
-                yield at, member[1] - at, headers, payload
-            at = gap = member[1]
+            for headers, payload in records:
+                yield at, end - at, headers, payload
+            at = gap = end
         else:
-            following = data.find(GZIP, at + 1)
-            at = following if following >= 0 else len(data)
+            # Damage may hide which kind of archive this is, so either kind of record may follow.
+            if version <= at:
+                version = data.find(b"\n" + VERSION, at) + 1 or len(data)
+            if member <= at:
+                member = data.find(GZIP, at + 1)
+                member = member if member >= 0 else len(data)
+            at = min(version, member)
     if gap < len(data):
         yield gap, len(data) - gap, None, b""
 
 
+def _records_at(data: bytes, at: int) -> tuple[list[tuple[dict[str, str] | None, bytes]], int]:
+    """Headers and payloads of the plain record or gzip member at ``at``, and its end; none if it fails its checks."""
+    if data.startswith(GZIP, at):
+        member = _member(data, at)
+        records = [(headers, payload) for _, _, headers, payload in _plain_records(member[0])] if member else []
+        return (records, member[1]) if any(headers for headers, _ in records) else ([], at)
+    found = _parsed(data, at)
+    return ([(found[0], data[found[1] : found[2]])], found[2] + len(END)) if found else ([], at)
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(n, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[t]) for n, t in (c.split() for c in RECORD.split(", "))])
 

@@ -143,6 +143,14 @@ def test_damaged_archives_are_read_on():
     assert [(h is not None, p) for _, _, h, p in found] == [(True, b"one"), (False, b""), (True, b"three")]
 
 
+def test_a_plain_archive_without_its_head_may_hold_compressed_payloads():
+    """The records and the damage are made up for the test."""
+    payloads = [b"x" * 100, b"one", gzip.compress(b"two"), b"three"]
+    data = b"".join(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(p), p) for p in payloads)
+    found = list(archives.read_records(data[80:]))
+    assert [p for _, _, h, p in found if h] == payloads[1:]
+
+
 def test_packing_loses_no_token(odd, empty):
     from tokenizers import Tokenizer
 
