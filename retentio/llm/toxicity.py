@@ -85,11 +85,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
-    """Learn from the labelled documents that are not held out."""
+def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The chosen labelled texts in one partition; the documents are searched for them in parallel."""
     known = labels.where(~held_out() & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for kind, most in ((1, MAX_TOXIC), (0, MAX_CLEAN))]
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
+    return sample.repartition(1)
+
+
+def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Learn from the labelled documents that are not held out."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, toxic = [], []
@@ -100,7 +105,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
         found = fit(rows, np.array(toxic))
         yield pa.record_batch({"weights": pa.array([found.weights.tobytes()], pa.binary()), "intercept": pa.array([found.intercept])})
 
-    weights, intercept = sample.coalesce(1).mapInArrow(learn, "weights binary, intercept double").first()
+    weights, intercept = training_rows(docs, labels).mapInArrow(learn, "weights binary, intercept double").first()
     return Classifier(np.frombuffer(weights, np.float32), intercept)
 
 

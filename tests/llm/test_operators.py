@@ -187,6 +187,13 @@ def test_toxicity_on_held_out_texts(spark, odd, empty):
     assert toxicity.toxicity_scores(empty, toxicity.train_classifier(empty, labels)).count() == 0
 
 
+def test_training_texts_are_searched_for_in_parallel(odd):
+    """A shuffle above the join lets every partition of the documents have its own task."""
+    labels = odd.select("doc_id", F.lit(1).alias("toxic"))
+    plan = toxicity.training_rows(odd, labels)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange SinglePartition" in plan.split("Join")[0]
+
+
 def test_fingerprints(odd, empty):
     rows = {r.doc_id: r for r in fingerprints.compared_with_edits(odd).collect()}
     assert rows[2].near_next > 0.7 and rows[6].near_next < 0.1 and rows[6].near_edited > 0.3
