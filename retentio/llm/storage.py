@@ -11,6 +11,7 @@ DOCUMENTS = "documents"
 PAGES = "pages"
 BENCHMARK = "benchmark"
 LABELS = "labels"
+EMBEDDINGS = "embeddings"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,12 +24,12 @@ def bounded_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared work folder and read it back.
 
     Later steps start from the written rows, so neither a lost executor nor a
     second use of the table repeats the work behind them.
     """
     folder = fresh_folder(df.sparkSession, f"llm/{purpose}")
-    df.write.parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
