@@ -1,6 +1,7 @@
 """Command line: run the refresh job or write one report as Parquet.
 
     python -m retentio refresh --folder /data/snapshots/2026-10-01 --database retention
+    python -m retentio refresh --csv /data/snapshots/latest-csv --database retention
     python -m retentio report retention_waterfall --folder /data/snapshots/2026-10-01 --out /data/out/waterfall
     python -m retentio list
 
@@ -68,6 +69,7 @@ REPORTS = {
     "parse_sheet_times": sheets.parse_sheet_times,
     "quarantine_sheet_rows": sheets.quarantine_sheet_rows,
     "sheet_to_retention_waterfall": sheets.sheet_to_retention_waterfall,
+    "refresh_from_csv_snapshot": refresh.refresh_from_csv_snapshot,
     "upsert_sheet_rows": sheets.upsert_sheet_rows,
     "dedup_change_feed": feed.dedup_change_feed,
     "apply_changes_to_snapshot": feed.apply_changes_to_snapshot,
@@ -107,7 +109,9 @@ def main(argv: list[str] | None = None) -> int:
     )
     sub = parser.add_subparsers(dest="command", required=True)
     run_refresh = sub.add_parser("refresh", help="rebuild the tables and republish the views")
-    run_refresh.add_argument("--folder", required=True)
+    source = run_refresh.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folder", help="folder of the Parquet tables")
+    source.add_argument("--csv", help="CSV files of the snapshot, with a header row")
     run_refresh.add_argument("--database", default="retentio")
     run_refresh.add_argument("--as-of", type=parse_instant)
     run_report = sub.add_parser("report", help="write one report as Parquet")
@@ -127,6 +131,9 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"retentio-{args.command}").getOrCreate()
+    if args.command == "refresh" and args.csv:
+        refresh.refresh_from_csv(spark, args.csv, args.database, args.as_of)
+        return 0
     if args.command == "refresh":
         refresh.refresh_reports(
             refresh.read_snapshot(spark, args.folder), args.database, args.as_of, args.as_of

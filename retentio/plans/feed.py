@@ -1,13 +1,14 @@
 """Jobs over the billing change feed: deduplication, replay, history and checks.
 
-Tables written by these jobs go to the ``database`` given; each is replaced as
-a whole by a new version (see :mod:`retentio.sources.catalog`), so reruns with
-the same inputs leave them unchanged.
+Tables written by these jobs go to the ``database`` given.  The state is upserted by
+subscription, the history only ever appended to (see :mod:`retentio.sources.keyed`), and
+the others are replaced as a whole (:mod:`retentio.sources.catalog`), so reruns with the
+same inputs leave all of them unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentio.operators import changes as feed_ops
@@ -16,6 +17,7 @@ from retentio.operators.joins import measured_lookup
 from retentio.operators.tenure import tenure_histogram
 from retentio.session import DEFAULT_AS_OF, fresh_folder, use_utc
 from retentio.sources.catalog import DEFAULT_DATABASE, replace_table
+from retentio.sources.keyed import AppendedTable, UpsertedTable
 from retentio.sources.state import START, StateStore
 from retentio.sources.tables import read_changes, read_snapshot
 
@@ -39,15 +41,24 @@ def dedup_change_feed(spark: SparkSession, folder: str, database: str = DEFAULT_
 
 
 def apply_changes_to_snapshot(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Replay the feed onto the deduplicated snapshot and replace the state table with the result."""
+    """Replay the feed onto the deduplicated snapshot and upsert the state table with the result."""
     state, changes = _inputs(spark, folder)
-    return replace_table(feed_ops.apply_changes(state, changes), database, STATE_TABLE)
+    return UpsertedTable(spark, database, STATE_TABLE, [feed_ops.ID]).synchronize(feed_ops.apply_changes(state, changes))
 
 
 def subscription_history_versions(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Write every version of every subscription with its validity interval."""
+    """Append the new versions of every subscription to the history and return it with validity intervals.
+
+    A stored version is never rewritten.  So the table does not hold when a version ends,
+    which the next one decides; and where a late change alters later versions, these are
+    appended anew and supersede the earlier ones.
+    """
     state, changes = _inputs(spark, folder)
-    return replace_table(feed_ops.subscription_history_versions(state, changes), database, HISTORY_TABLE)
+    versions = feed_ops.subscription_history_versions(state, changes).drop("valid_to")
+    history = AppendedTable(spark, database, HISTORY_TABLE, [feed_ops.ID, "version"]).synchronize(versions)
+    following = F.lead("valid_from").over(Window.partitionBy(feed_ops.ID).orderBy("version"))
+    columns = history.columns
+    return history.withColumn("valid_to", following).select(*columns[:3], "valid_to", *columns[3:])
 
 
 def snapshot_vs_feed_diff(spark: SparkSession, folder: str) -> DataFrame:

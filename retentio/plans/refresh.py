@@ -7,11 +7,11 @@ One call runs the whole refresh:
 3. replace the cleaned table with the valid rows of the raw table;
 4. publish the waterfall, retention-rate and six-month rollup views.
 
-Tables are replaced by writing a new folder and then moving the catalog entry
-(:mod:`retentio.sources.catalog`), so a failed or stopped run leaves the
-previous tables readable and a rerun simply completes the work; the partial
-folder of a stopped write is never referenced.  The views are SQL over the
-catalog tables, evaluated when read.  Their text is generated here from the
+Tables are replaced by writing a new version and then moving the published name to it
+(:mod:`retentio.sources.catalog`), so a failed or stopped run leaves the previous
+tables readable, takes its own partial version away, and a rerun simply completes the
+work.  The columns of the snapshot may change from one refresh to the next.  The views
+are SQL over the catalog tables, evaluated when read.  Their text is generated here from the
 same block list and horizon as the DataFrame operators, and tests check that
 both agree.
 
@@ -23,21 +23,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retentio.operators import cleaning
 from retentio.operators.rollup import DEFAULT_BLOCKS
 from retentio.operators.waterfall import HORIZON, month_column
-from retentio.session import DEFAULT_AS_OF, as_utc, use_utc
-from retentio.sources.catalog import (
-    DEFAULT_DATABASE,
-    ensure_database,
-    point_table,
-    qualified,
-    replace_view,
-    write_version,
-)
-from retentio.sources.sheets import MalformedSnapshotError, require_columns
+from retentio.session import DEFAULT_AS_OF, as_utc, fresh_folder, use_utc
+from retentio.sources.catalog import DEFAULT_DATABASE, qualified, replace_table, replace_view, table_exists
+from retentio.sources.sheets import UNREADABLE, MalformedSnapshotError, read_typed_csv, require_columns, write_csv
 from retentio.sources.tables import read_snapshot
 
 RAW_TABLE = "subscription_raw"
@@ -119,10 +114,10 @@ FROM {qualified(database, WATERFALL_VIEW)}"""
 
 
 def _publish_table(df: DataFrame, database: str, name: str, stop: bool) -> None:
-    folder = write_version(df, f"tables/{database}/{name}")
-    if stop:
-        raise RefreshStopped(f"refresh stopped after writing {folder}, before publishing {name}")
-    point_table(df.sparkSession, database, name, folder)
+    def stopped() -> None:
+        raise RefreshStopped(f"refresh stopped after writing {name}, before publishing it")
+
+    replace_table(df, database, name, stopped if stop else None)
 
 
 def refresh_reports(
@@ -143,7 +138,6 @@ def refresh_reports(
         raise ValueError(f"unknown stop point {stop_at!r}")
     spark = use_utc(snapshot.sparkSession)
     require_columns(snapshot, REQUIRED_COLUMNS)
-    ensure_database(spark, database)
 
     _publish_table(snapshot, database, RAW_TABLE, stop_at == "raw_write")
     raw = spark.table(f"{database}.{RAW_TABLE}")
@@ -157,6 +151,63 @@ def refresh_reports(
     return replace_view(spark, database, ROLLUP_VIEW, rollup_view_sql(database))
 
 
+def refresh_from_csv(spark: SparkSession, path: str, database: str = DEFAULT_DATABASE, as_of: dt.datetime | None = None) -> DataFrame:
+    """Refresh the tables and views from the CSV files below ``path`` alone; returns the retention-rate view.
+
+    A missing required column or an unreadable cell fails the load with
+    :class:`MalformedSnapshotError` and leaves the earlier tables and views as they are.
+    ``as_of`` fixes the report instant; without it the clock counts, for the views whenever
+    they are read.
+    """
+    use_utc(spark)
+    try:
+        refresh_reports(read_typed_csv(spark, path, REQUIRED_COLUMNS), database, as_of, as_of)
+    except PySparkException as error:
+        if UNREADABLE in str(error):
+            reason = next(line for line in str(error).splitlines() if UNREADABLE in line)
+            raise MalformedSnapshotError(reason[reason.index(UNREADABLE) :]) from error
+        raise
+    return spark.table(f"{database}.{RATE_VIEW}")
+
+
+def refresh_from_csv_snapshot(
+    spark: SparkSession, folder: str, as_of: dt.datetime | None = DEFAULT_AS_OF, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Export the snapshot as CSV, refresh everything from that, and return the published retention rates."""
+    use_utc(spark)
+    path = fresh_folder(spark, "snapshots")
+    write_csv(read_snapshot(spark, folder), path)
+    return refresh_from_csv(spark, path, database, as_of)
+
+
+def refresh_with_column_report(snapshot: DataFrame, database: str = DEFAULT_DATABASE, as_of: dt.datetime | None = None) -> DataFrame:
+    """Refresh everything from ``snapshot`` and report how the columns of the raw table have changed.
+
+    One row per column of the raw table before or after: ``change`` is added, dropped,
+    retyped or kept, ``position`` the column's place now, and ``filled`` the number of its
+    values that are not null, for a dropped column in the version that still had it.
+    """
+    spark = snapshot.sparkSession
+    name = f"{database}.{RAW_TABLE}"
+    before = spark.table(name) if table_exists(spark, database, RAW_TABLE) else spark.createDataFrame([], "")
+    refresh_reports(snapshot, database, as_of, as_of)
+    after = spark.table(name)
+
+    old, new = dict(before.dtypes), dict(after.dtypes)
+    dropped = [c for c in old if c not in new]
+    filled = _filled(after, list(new)) | _filled(before, dropped)
+    rows = []
+    for column in [*new, *dropped]:
+        kinds = old.get(column), new.get(column)
+        change = "added" if kinds[0] is None else "dropped" if kinds[1] is None else "kept" if kinds[0] == kinds[1] else "retyped"
+        rows.append((column, change, *kinds, after.columns.index(column) + 1 if column in new else None, filled[column]))
+    return spark.createDataFrame(rows, "column_name string, change string, type_before string, type_after string, position int, filled bigint")
+
+
+def _filled(rows: DataFrame, columns: list[str]) -> dict[str, int]:
+    return rows.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first().asDict() if columns else {}
+
+
 def refresh_retention_reports(
     spark: SparkSession, folder: str, as_of: dt.datetime | None = DEFAULT_AS_OF, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
@@ -174,8 +225,8 @@ def rerun_refresh_after_stop(
 ) -> DataFrame:
     """Stop a refresh part way, run it again, and return the cleaned table.
 
-    The stopped run's partial output is never published, so the rerun ends
-    exactly as one uninterrupted refresh would.
+    The stopped run takes its unpublished output away, so the rerun ends exactly as one
+    uninterrupted refresh would.
     """
     use_utc(spark)
     snapshot = read_snapshot(spark, folder)
@@ -190,7 +241,10 @@ def rerun_refresh_after_stop(
 __all__ = [
     "MalformedSnapshotError",
     "RefreshStopped",
+    "refresh_from_csv",
+    "refresh_from_csv_snapshot",
     "refresh_reports",
     "refresh_retention_reports",
+    "refresh_with_column_report",
     "rerun_refresh_after_stop",
 ]

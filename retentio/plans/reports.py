@@ -20,6 +20,7 @@ from retentio.operators import plans as plan_ops
 from retentio.operators.joins import measured_lookup
 from retentio.session import DEFAULT_AS_OF, as_of_timestamp, use_utc
 from retentio.sources.catalog import DEFAULT_DATABASE, replace_table
+from retentio.sources.keyed import AppendedTable
 from retentio.sources.tables import read_accounts, read_plan_catalog, read_snapshot
 
 CLEANED_TABLE = "subscription_cleaned"
@@ -237,14 +238,17 @@ def retention_waterfall_deduplicated_report(spark: SparkSession, folder: str, as
 def snapshot_quality_report(
     spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
-    """Failure counts per check; also kept, stamped with the load time, in a history table."""
+    """Failure counts per check; also appended, once per load of a snapshot, to a history table.
+
+    A load is known by the snapshot's folder and the time at which its files were written.
+    """
     use_utc(spark)
-    report = quality.snapshot_quality_report(
-        read_snapshot(spark, folder), read_accounts(spark, folder), read_plan_catalog(spark, folder), as_of
-    )
-    stamped = report.withColumn("loaded_at", F.current_timestamp())
-    saved = replace_table(stamped, database, QUALITY_TABLE)
-    return saved.select("check_name", "failing_rows")
+    snapshot = read_snapshot(spark, folder)
+    report = quality.snapshot_quality_report(snapshot, read_accounts(spark, folder), read_plan_catalog(spark, folder), as_of)
+    loaded_at = snapshot.agg(F.max("_metadata.file_modification_time")).first()[0]
+    load = {"snapshot": F.lit(folder), "loaded_at": F.lit(loaded_at).cast("timestamp")}
+    history = AppendedTable(spark, database, QUALITY_TABLE, ["check_name", *load]).append(report.withColumns(load))
+    return history.where((F.col("snapshot") == load["snapshot"]) & (F.col("loaded_at") == load["loaded_at"])).select("check_name", "failing_rows")
 
 
 def plan_label_normalization_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,22 @@
 """Publishing tables and views in the Spark catalog.
 
-A table is replaced without a window in which readers find it missing or half
-written: the new rows go to a fresh folder first, and only after that write has
-committed does the catalog entry move to it (``ALTER TABLE .. SET LOCATION``),
-which is a single metadata change.  A failed or stopped write leaves the old
-location, and so the old rows, in place; its partial folder is never referenced.
-
-Views are published as SQL text over catalog tables, so they are evaluated when
-read and always see the current table.
+Readers know a published table by a name that never goes missing and never shows half
+of a write.  The name is a view.  Every new version of the table is written as a table of
+its own, and only once it is complete the view moves to it, which is a single change of
+the catalog.  Old and new version may have different columns.  A write that fails leaves
+the view, and so the earlier rows, as they are, and takes its partial version away.
+
+Versions lie in the database's own location, so with a persistent catalog they outlive
+the session.  They are named ``<table>__<version>``; superseded ones stay, for readers that
+still use them, until someone drops them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
 
-from retentio.session import fresh_folder
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "retentio"
 
@@ -31,60 +33,51 @@ def table_exists(spark: SparkSession, database: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{name}")
 
 
-def table_location(spark: SparkSession, database: str, name: str) -> str | None:
-    if not table_exists(spark, database, name):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, name)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
-
-
-def write_version(df: DataFrame, purpose: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet to a new folder and return that folder."""
-    folder = fresh_folder(df.sparkSession, purpose)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    return folder
+def write_version(df: DataFrame, database: str, name: str, format: str = "parquet", **options: str) -> str:
+    """Write ``df`` as a new version of a table, without publishing it, and return the version's name."""
+    ensure_database(df.sparkSession, database)
+    version = f"{name}__{uuid.uuid4().hex}"
+    try:
+        df.write.format(format).options(**options).saveAsTable(qualified(database, version))
+    except BaseException:
+        drop_version(df.sparkSession, database, version)
+        raise
+    return version
 
 
-def _same_columns(left, right) -> bool:
-    return [(f.name, f.dataType) for f in left.fields] == [(f.name, f.dataType) for f in right.fields]
+def drop_version(spark: SparkSession, database: str, version: str) -> None:
+    """Take away a version that this run wrote and did not publish."""
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
 
 
-def point_table(spark: SparkSession, database: str, name: str, folder: str) -> None:
-    """Create the catalog table on ``folder``, or move an existing one to it.
+def replace_table(
+    df: DataFrame, database: str, name: str, before_publishing: Callable[[], None] | None = None, format: str = "parquet", **options: str
+) -> DataFrame:
+    """Replace a published table with the rows and columns of ``df`` and return the table.
 
-    Moving the location keeps the table's column list, so a table whose new
-    version has different columns is dropped and created again instead; the
-    data folders are external and stay where they are.
-    """
-    ensure_database(spark, database)
-    full = qualified(database, name)
-    if table_exists(spark, database, name):
-        current = spark.table(f"{database}.{name}").schema
-        if _same_columns(current, spark.read.parquet(folder).schema):
-            spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
-            spark.catalog.refreshTable(f"{database}.{name}")
-            return
-        spark.sql(f"DROP TABLE {full}")
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{folder}'")
-
-
-def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
-    """Replace a catalog table with the rows of ``df`` and return the table.
-
-    The write goes to a new folder; the catalog moves to it only once the write
-    has committed.  Readers see the old rows until then and the new rows after.
+    Readers see the old version until the new one is complete.  ``before_publishing`` is
+    called in between; if it raises, the old version stays.
     """
     spark = df.sparkSession
-    folder = write_version(df, f"tables/{database}/{name}")
-    point_table(spark, database, name, folder)
+    version = write_version(df, database, name, format, **options)
+    try:
+        if before_publishing:
+            before_publishing()
+        _define_view(spark, database, name, f"SELECT * FROM {qualified(database, version)}")
+    except BaseException:
+        drop_version(spark, database, version)
+        raise
     return spark.table(f"{database}.{name}")
 
 
+def _define_view(spark: SparkSession, database: str, name: str, select_sql: str) -> None:
+    """Create a view, or alter the one that is there: ``CREATE OR REPLACE`` would drop it first."""
+    action = "ALTER" if table_exists(spark, database, name) else "CREATE"
+    spark.sql(f"{action} VIEW {qualified(database, name)} AS {select_sql}")
+
+
 def replace_view(spark: SparkSession, database: str, name: str, select_sql: str) -> DataFrame:
-    """Publish ``select_sql`` as a view, replacing any earlier definition."""
+    """Publish ``select_sql`` as a view, replacing any earlier definition without a gap."""
     ensure_database(spark, database)
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {select_sql}")
+    _define_view(spark, database, name, select_sql)
     return spark.table(f"{database}.{name}")

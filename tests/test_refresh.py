@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from retentio.plans.refresh import (
     STOP_POINTS,
     WATERFALL_VIEW,
     RefreshStopped,
+    refresh_from_csv,
     refresh_reports,
+    refresh_with_column_report,
 )
-from retentio.sources.sheets import MalformedSnapshotError
+from retentio.sources.catalog import replace_table, replace_view
+from retentio.sources.sheets import MalformedSnapshotError, write_csv
 from retentio.sources.tables import read_snapshot
 
 UTC = dt.timezone.utc
@@ -87,11 +91,96 @@ def test_stop_then_rerun_equals_one_clean_run(spark, snapshot, stop_at):
 
 
 def test_replacing_a_table_with_other_columns(spark):
-    from retentio.sources.catalog import replace_table
-
     first = replace_table(spark.createDataFrame([(1, "a")], "id bigint, label string"), "catalog_tests", "shape")
     assert first.columns == ["id", "label"]
     second = replace_table(spark.createDataFrame([(2, True, 3.5)], "id bigint, flag boolean, score double"), "catalog_tests", "shape")
     assert second.columns == ["id", "flag", "score"] and second.collect()[0].score == 3.5
     third = replace_table(spark.createDataFrame([(3, False, 1.0)], "id bigint, flag boolean, score double"), "catalog_tests", "shape")
     assert [tuple(r) for r in third.collect()] == [(3, False, 1.0)]
+
+
+# Refreshing from CSV ----------------------------------------------------------------------
+
+
+@pytest.fixture
+def csv(snapshot, scratch):
+    """The snapshot as CSV, with a row of awkward text made up for the test."""
+    odd = snapshot.limit(1).withColumn("notes", F.lit(' "quoted", \r\nnew line; é\t ')).withColumn("subscription_plan_type", F.lit(" Pro, plus "))
+    odd = odd.withColumn("subscription_started", F.expr("timestamp '2024-02-29 23:59:59.999999Z'")).withColumn("cancel_time", F.lit(None).cast("timestamp"))
+    rows = snapshot.unionByName(odd)
+    write_csv(rows, f"{scratch}/csv")
+    return rows, f"{scratch}/csv"
+
+
+def test_csv_refresh_equals_a_refresh_from_the_rows(spark, csv):
+    rows, path = csv
+    rates = refresh_from_csv(spark, path, "refresh_csv", AS_OF)
+    empty_as_null = [F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in rows.dtypes]
+    assert spark.table(f"refresh_csv.{RAW_TABLE}").dtypes == rows.dtypes
+    assert spark_rows(spark.table(f"refresh_csv.{RAW_TABLE}")) == spark_rows(rows.select(*empty_as_null))
+    refresh_reports(rows, "refresh_csv_rows", AS_OF, AS_OF)
+    assert spark_rows(rates) == spark_rows(spark.table(f"refresh_csv_rows.{RATE_VIEW}"))
+    # Another session finds the tables and views, and a second refresh changes nothing.
+    before, other = _tables(spark, "refresh_csv"), spark.newSession()
+    refresh_from_csv(spark, path, "refresh_csv", AS_OF)
+    assert _tables(other, "refresh_csv") == before
+
+
+def test_malformed_csv_keeps_the_earlier_tables(spark, csv, scratch):
+    rows, path = csv
+    refresh_from_csv(spark, path, "refresh_csv_bad", AS_OF)
+    before = _tables(spark, "refresh_csv_bad")
+    junk = rows.limit(5).withColumn("cancel_time", F.lit("31/02/2024"))  # made-up damage
+    write_csv(junk, f"{scratch}/junk")
+    write_csv(rows.drop("subscription_plan_type"), f"{scratch}/short")
+    with pytest.raises(MalformedSnapshotError, match="cancel_time: 31/02/2024"):
+        refresh_from_csv(spark, f"{scratch}/junk", "refresh_csv_bad", AS_OF)
+    with pytest.raises(MalformedSnapshotError, match="subscription_plan_type"):
+        refresh_from_csv(spark, f"{scratch}/short", "refresh_csv_bad", AS_OF)
+    assert _tables(spark, "refresh_csv_bad") == before
+
+
+# Changing columns ---------------------------------------------------------------------------
+
+
+def test_column_report(spark, snapshot):
+    first = snapshot.select("notes", F.col("price").cast("string").alias("price"), "subscription_plan_type", "cancel_time", "subscription_started")
+    report = {r.column_name: tuple(r)[1:] for r in refresh_with_column_report(first, "refresh_columns", AS_OF).collect()}
+    assert report["notes"] == ("added", None, "string", 1, snapshot.where("notes is not null").count())
+    rollup = spark_rows(spark.table(f"refresh_columns.{ROLLUP_VIEW}"))
+    report = {r.column_name: tuple(r)[1:] for r in refresh_with_column_report(snapshot.drop("notes"), "refresh_columns", AS_OF).collect()}
+    assert len(report) == len(snapshot.columns)
+    assert report["notes"] == ("dropped", "string", None, None, snapshot.where("notes is not null").count())
+    assert report["price"][:3] == ("retyped", "string", "double")
+    assert report["cancel_time"][:4] == ("kept", "timestamp", "timestamp", 4)
+    assert spark_rows(spark.table(f"refresh_columns.{ROLLUP_VIEW}")) == rollup
+
+
+def test_readers_always_find_the_table(spark):
+    """A reader in a loop sees one whole version after the other while the columns change."""
+    shapes = [spark.range(3), spark.range(4).selectExpr("id", "'x' as label")]
+    replace_table(shapes[0], "refresh_readers", "shape")
+    seen, done = [], threading.Event()
+
+    def read() -> None:
+        while not done.is_set():
+            try:
+                table = spark.table("refresh_readers.shape")
+                seen.append((len(table.columns), table.count()))
+            except Exception as error:  # noted for the assertion below
+                seen.append(error)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for i in range(10):
+        replace_table(shapes[i % 2], "refresh_readers", "shape")
+        replace_view(spark, "refresh_readers", "over", "SELECT count(*) AS n FROM refresh_readers.shape")
+    done.set()
+    reader.join()
+    assert set(seen) <= {(1, 3), (2, 4)} and len(seen) > 3
+
+
+def test_a_stopped_refresh_leaves_no_partial_table(spark, snapshot):
+    with pytest.raises(RefreshStopped):
+        refresh_reports(snapshot, "refresh_partial", AS_OF, AS_OF, stop_at="raw_write")
+    assert spark.catalog.listTables("refresh_partial") == []
