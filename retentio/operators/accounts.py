@@ -7,15 +7,16 @@ whole account to one task:
 * reports that join accounts aggregate the snapshot per account first, so the
   join sees one row per account id;
 * time-ordered questions (overlapping subscriptions, re-subscriptions) are
-  answered per (account, time bucket), with a small per-bucket carry table for
-  what crosses bucket boundaries.
+  answered per (account, time bucket); running totals are carried from bucket to
+  bucket in a table of one row each, and no row is copied into several buckets.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions.dates import SECONDS_PER_DAY, micros
@@ -123,62 +124,50 @@ def _bucket(ts_micros, days: int = BUCKET_DAYS):
     return F.floor(ts_micros / F.lit(days * SECONDS_PER_DAY * 1_000_000)).cast("bigint")
 
 
+def _event(t: Column, **counts: Column | int) -> Column:
+    return F.struct(t.alias("t"), *[(F.lit(n) if isinstance(n, int) else n).cast("bigint").alias(name) for name, n in counts.items()])
+
+
+def _per_instant(rows: DataFrame, events: list[Column], counts: list[str]) -> DataFrame:
+    """Add up the events of all rows per account and instant ``t``, in one scan; events without an instant don't count."""
+    events = rows.select("account_id", F.inline(F.array(*events))).where(F.col("t").isNotNull())
+    return events.groupBy("account_id", "t").agg(*[F.sum(c).alias(c) for c in counts]).withColumn("bucket", _bucket(F.col("t")))
+
+
+def _with_earlier(
+    instants: DataFrame, value: Column, total: Callable[[Column], Column], combined: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Add ``earlier``: the ``total`` of a value over the account's earlier instants.
+
+    The total runs within each time bucket, and a small table of one row per bucket
+    carries it on from the earlier ones, so no task needs a whole account.
+    """
+    valued = instants.withColumn("value", value)
+    within = Window.partitionBy("account_id", "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = valued.groupBy("account_id", "bucket").agg(total(F.col("value")).alias("value"))
+    before = Window.partitionBy("account_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select("account_id", "bucket", total(F.col("value")).over(before).alias("carried"))
+    running = valued.withColumn("running", total(F.col("value")).over(within)).join(carried, ["account_id", "bucket"])
+    return running.withColumn("earlier", combined(F.col("carried"), F.col("running"))).drop("carried", "running", "value")
+
+
 def account_concurrent_peak(snapshot: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Per account: the most subscriptions active at one instant, and when first reached.
 
     Each row is active on ``[start, cancel)``.  Starts add one and cancellations
-    subtract one; the level at an instant is the running sum after all changes
-    at that instant, so an ending row no longer counts where another begins.
-    The running sum is computed per (account, 30-day bucket) and shifted by the
-    total of earlier buckets, which a small per-bucket table supplies.
+    subtract one; the level at an instant is the sum of all changes up to and at it, so an
+    ending row no longer counts where another begins.  A zero-length row changes nothing.
     """
-    rows = snapshot.where(is_valid(as_of) & F.col("account_id").isNotNull()).select(
-        "account_id", "subscription_started", "cancel_time"
-    )
-    accounts = rows.select("account_id").distinct()
-    spans = rows.where(F.col("cancel_time").isNull() | (F.col("cancel_time") > F.col("subscription_started")))
-    starts = spans.select("account_id", micros("subscription_started").alias("t"), F.lit(1).alias("delta"))
-    ends = spans.where(F.col("cancel_time").isNotNull()).select(
-        "account_id", micros("cancel_time").alias("t"), F.lit(-1).alias("delta")
-    )
-    changes = (
-        starts.unionByName(ends)
-        .groupBy("account_id", "t")
-        .agg(F.sum("delta").alias("delta"))
-        .withColumn("bucket", _bucket(F.col("t")))
-    )
-    within = changes.withColumn(
-        "level",
-        F.sum("delta").over(
-            Window.partitionBy("account_id", "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    bucket_totals = changes.groupBy("account_id", "bucket").agg(F.sum("delta").alias("total"))
-    carry = bucket_totals.withColumn(
-        "carry",
-        F.coalesce(
-            F.sum("total").over(
-                Window.partitionBy("account_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("account_id", "bucket", "carry")
-    levels = within.join(carry, ["account_id", "bucket"]).select(
-        "account_id", "t", (F.col("level") + F.col("carry")).alias("level")
-    )
-    best = levels.groupBy("account_id").agg(
-        F.max(F.struct(F.col("level"), (-F.col("t")).alias("neg_t"))).alias("best")
-    )
-    peaks = best.select(
-        "account_id",
-        F.col("best.level").cast("bigint").alias("peak_active"),
-        F.timestamp_micros(-F.col("best.neg_t")).alias("peak_at"),
-    )
-    out = accounts.join(peaks, "account_id", "left")
-    return out.select(
+    rows = snapshot.where(is_valid(as_of) & F.col("account_id").isNotNull())
+    start, cancel = micros("subscription_started"), micros("cancel_time")
+    instants = _per_instant(rows, [_event(start, change=1), _event(cancel, change=-1)], ["change"])
+    levels = _with_earlier(instants, F.col("change"), F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    level = F.struct((F.col("earlier") + F.col("change")).alias("level"), (-F.col("t")).alias("sooner"))
+    best = levels.groupBy("account_id").agg(F.max(level).alias("best"))
+    return best.select(
         "account_id",
-        F.coalesce(F.greatest(F.col("peak_active"), F.lit(0).cast("bigint")), F.lit(0).cast("bigint")).alias("peak_active"),
-        F.when(F.col("peak_active") > 0, F.col("peak_at")).alias("peak_at"),
+        F.col("best.level").alias("peak_active"),
+        F.when(F.col("best.level") > 0, F.timestamp_micros(-F.col("best.sooner"))).alias("peak_at"),
     )
 
 
@@ -188,32 +177,18 @@ def account_resubscriptions(
     """Per account, cleaned rows starting within ``window_days`` after another row's cancellation.
 
     Row R counts when another row P of the same account has
-    ``P.cancel <= R.start <= P.cancel + window_days``.  Cancellations are copied
-    into every 30-day bucket their window reaches (at most a few copies), and
-    each start counts the cancellations in ``[start - window, start]`` of its own
-    bucket with a range frame.  A zero-length row's own cancellation lies in that
-    range and is subtracted, so a row never re-subscribes after itself.
+    ``P.cancel <= R.start <= P.cancel + window_days``.  Only the last cancellation before
+    a start matters, or one at the same instant.  A zero-length row cancels at its own
+    start, so it needs a second one there.
     """
     window_us = window_days * SECONDS_PER_DAY * 1_000_000
-    rows = snapshot.where(is_valid(as_of) & F.col("account_id").isNotNull()).select(
-        "account_id", micros("subscription_started").alias("s"), micros("cancel_time").alias("c")
-    )
-    cancels = rows.where(F.col("c").isNotNull()).select(
-        "account_id",
-        F.col("c").alias("t"),
-        F.explode(F.sequence(_bucket(F.col("c")), _bucket(F.col("c") + F.lit(window_us)))).alias("bucket"),
-        F.lit(1).alias("is_cancel"),
-        F.lit(0).alias("self_hit"),
-    )
-    starts = rows.select(
-        "account_id",
-        F.col("s").alias("t"),
-        _bucket(F.col("s")).alias("bucket"),
-        F.lit(0).alias("is_cancel"),
-        (F.col("c").isNotNull() & (F.col("c") == F.col("s"))).cast("int").alias("self_hit"),
-    )
-    events = cancels.unionByName(starts)
-    frame = Window.partitionBy("account_id", "bucket").orderBy("t").rangeBetween(-window_us, 0)
-    counted = events.withColumn("recent_cancels", F.sum("is_cancel").over(frame))
-    resubs = counted.where((F.col("is_cancel") == 0) & (F.col("recent_cancels") - F.col("self_hit") >= 1))
-    return resubs.groupBy("account_id").agg(F.count(F.lit(1)).alias("resubscriptions"))
+    rows = snapshot.where(is_valid(as_of) & F.col("account_id").isNotNull())
+    start, cancel = micros("subscription_started"), micros("cancel_time")
+    at_once = F.coalesce(start == cancel, F.lit(False)).cast("int")
+    events = [_event(start, starts=1 - at_once, at_once=at_once, cancels=0), _event(cancel, starts=0, at_once=0, cancels=1)]
+    instants = _per_instant(rows, events, ["starts", "at_once", "cancels"])
+    last = _with_earlier(instants, F.when(F.col("cancels") > 0, F.col("t")), F.max, F.greatest)
+    recent = F.coalesce(F.col("earlier") >= F.col("t") - window_us, F.lit(False))
+    found = F.when(recent | (F.col("cancels") > 0), F.col("starts")).otherwise(0) + F.when(recent | (F.col("cancels") > 1), F.col("at_once")).otherwise(0)
+    counts = last.groupBy("account_id").agg(F.sum(found).alias("resubscriptions"))
+    return counts.where(F.col("resubscriptions") > 0)
