@@ -51,6 +51,7 @@ REPORTS = {
     "monthly_churn_rate": reports.monthly_churn_rate_report,
     "churn_rate_by_plan_month": reports.churn_rate_by_plan_month_report,
     "monthly_recurring_revenue": reports.monthly_recurring_revenue_report,
+    "monthly_revenue_movements": reports.monthly_revenue_movements_report,
     "revenue_retention_by_cohort": reports.revenue_retention_by_cohort_report,
     "top_accounts_by_active": reports.top_accounts_by_active_report,
     "account_subscription_summary": reports.account_subscription_summary_report,
@@ -75,6 +76,7 @@ REPORTS = {
     "apply_changes_to_snapshot": feed.apply_changes_to_snapshot,
     "subscription_history_versions": feed.subscription_history_versions,
     "snapshot_vs_feed_diff": feed.snapshot_vs_feed_diff,
+    "retention_change_explained": feed.retention_change_explained,
     "plan_transition_matrix": feed.plan_transition_matrix,
     "late_change_report": feed.late_change_report,
     "change_feed_validation": feed.change_feed_validation,
@@ -87,6 +89,7 @@ REPORTS = {
     "median_lifetime_by_plan": models.median_lifetime_by_plan,
     "fit_retention_model_by_plan": models.fit_retention_model_by_plan,
     "forecast_cohort_retention": models.forecast_cohort_retention,
+    "churn_drivers": models.churn_drivers,
     "churn_risk_scores": models.churn_risk_scores,
     "cancellation_volume_forecast": models.cancellation_volume_forecast,
     "stream_change_ingest": streams.stream_change_ingest,

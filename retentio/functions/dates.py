@@ -48,6 +48,13 @@ def month_from_index(idx: Column | str) -> Column:
     return F.make_date(F.floor(idx / 12).cast("int"), (F.pmod(idx, F.lit(12)) + 1).cast("int"), F.lit(1))
 
 
+def first_boundary_index(ts: Column) -> Column:
+    """Index of the first month whose first instant is at or after ``ts``."""
+    idx = month_index(F.to_date(ts))
+    on_boundary = ts == F.trunc(F.to_date(ts), "month").cast("timestamp")
+    return F.when(on_boundary, idx).otherwise(idx + 1)
+
+
 def cohort_label(month: Column | str) -> Column:
     """A cohort month written as ``yyyy/MM``, which sorts in date order."""
     return F.date_format(col(month).cast("timestamp"), "yyyy/MM")

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentio.functions.dates import month_from_index, month_index
+from retentio.functions.dates import first_boundary_index, month_from_index, month_index
 from retentio.operators.cleaning import is_valid
 from retentio.session import as_of_date
 
@@ -120,13 +120,6 @@ def churn_rate_by_plan_month(snapshot: DataFrame, as_of: dt.datetime | None = No
     return _churn(snapshot, as_of, [PLAN])
 
 
-def _first_boundary_index(ts: Column) -> Column:
-    """Index of the first month whose first instant is at or after ``ts``."""
-    idx = month_index(F.to_date(ts))
-    on_boundary = ts == F.trunc(F.to_date(ts), "month").cast("timestamp")
-    return F.when(on_boundary, idx).otherwise(idx + 1)
-
-
 def _revenue_levels(rows: DataFrame, group_cols: list[str], first_month: Column, last_month: Column) -> DataFrame:
     """Monthly revenue ``mrr`` and ``subscriptions`` per group and month.
 
@@ -135,8 +128,8 @@ def _revenue_levels(rows: DataFrame, group_cols: list[str], first_month: Column,
     started at or before F and is open or cancelled after F.  Every group begins in
     ``first_month``, if with nothing.
     """
-    lo = F.greatest(_first_boundary_index(F.col("subscription_started")), first_month)
-    stop = F.coalesce(_first_boundary_index(F.col("cancel_time")), last_month + 1)
+    lo = F.greatest(first_boundary_index(F.col("subscription_started")), first_month)
+    stop = F.coalesce(first_boundary_index(F.col("cancel_time")), last_month + 1)
     revenue = F.sum(F.col("monthly").cast("decimal(38,12)")).alias("revenue")
     spans = rows.groupBy(*group_cols, first_month.cast("bigint").alias("first"), lo.alias("lo"), F.greatest(lo, stop).alias("hi")).agg(revenue, F.count(F.lit(1)).alias("n"))
     nothing = F.lit(0).cast("decimal(38,12)")

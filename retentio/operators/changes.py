@@ -21,10 +21,15 @@ account.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentio.functions.dates import month_start
+from retentio.operators.cleaning import is_valid
 from retentio.operators.quality import latest_rows
+from retentio.session import as_of_date
 
 ID = "subscription_id"
 PLAN = "subscription_plan_type"
@@ -191,6 +196,41 @@ def snapshot_vs_feed_diff(state: DataFrame, changes: DataFrame) -> DataFrame:
     return both.select(ID, kind.alias("diff_kind")).where(F.col("diff_kind").isNotNull())
 
 
+GAINS = ("added", "reactivated", "moved_in")
+LOSSES = ("deleted", "lapsed", "moved_out")
+
+
+def retention_change_explained(state: DataFrame, changes: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per cohort month and plan, the subscriptions retained before and after the changes, and why the number moved.
+
+    A subscription is retained while it is valid and still active after the report date.
+    A group gains those that are new (``added``), were there but not retained
+    (``reactivated``) or were retained in another group (``moved_in``), and loses those
+    that are gone, no longer retained or retained elsewhere.
+    """
+    active = F.col("cancel_time").isNull() | (F.to_date("cancel_time") > as_of_date(as_of))
+    group = F.struct(month_start("subscription_started").alias("cohort_month"), F.col(PLAN).alias(PLAN))
+
+    def sides(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col(ID).alias(f"{name}_id"), F.when(is_valid(as_of) & active, group).alias(name))
+
+    both = sides(state, "before").join(sides(apply_changes(state, changes), "after"), F.col("before_id") == F.col("after_id"), "full")
+    before, after = F.col("before"), F.col("after")
+    moved = before.isNotNull() & after.isNotNull() & (before != after)
+
+    def counted(side: Column, **cases: Column) -> Column:
+        """A row of counts for the group on one side."""
+        names = ("retained_before", *GAINS, *LOSSES, "retained_after")
+        return F.struct(side.alias("g"), *[F.coalesce(cases.get(n, F.lit(False)), F.lit(False)).cast("bigint").alias(n) for n in names])
+
+    fresh, gone = F.col("before_id").isNull(), F.col("after_id").isNull()
+    gains = counted(after, retained_after=F.lit(True), added=fresh, reactivated=~fresh & before.isNull(), moved_in=moved)
+    losses = counted(before, retained_before=F.lit(True), deleted=gone, lapsed=~gone & after.isNull(), moved_out=moved)
+    rows = both.select(F.inline(F.array(gains, losses))).where("g is not null")
+    names = [c for c in rows.columns if c != "g"]
+    return rows.groupBy("g").agg(*[F.sum(c).alias(c) for c in names]).select("g.*", *names)
+
+
 def plan_transition_matrix(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Applied plan changes counted per (plan before, plan after) pair of exact texts."""
     replayed = replay(state, changes)

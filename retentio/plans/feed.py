@@ -67,6 +67,12 @@ def snapshot_vs_feed_diff(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.snapshot_vs_feed_diff(state, changes)
 
 
+def retention_change_explained(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Which cohorts and plans gained or lost retained subscriptions through the feed, and by what kind of change."""
+    state, changes = _inputs(spark, folder)
+    return feed_ops.retention_change_explained(state, changes, as_of)
+
+
 def plan_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Applied plan changes counted per pair of plan texts."""
     state, changes = _inputs(spark, folder)
@@ -354,3 +360,29 @@ SELECT strftime(cohort, '%Y/%m') AS subscription_started, CAST(m.month AS INTEGE
 FROM t, range(1, 64) AS m(month)
 GROUP BY cohort, m.month
 ORDER BY 1, 2"""
+
+RETENTION_CHANGE_EXPLAINED_SQL = f"""
+WITH states AS (
+  SELECT 'before' AS side, subscription_id AS id, start0 AS s, cancel0 AS c, plan0 AS plan FROM ({_START_STATE_SQL})
+  UNION ALL
+  SELECT 'after', subscription_id, subscription_started, cancel_time, subscription_plan_type FROM ({APPLY_CHANGES_TO_SNAPSHOT_SQL})),
+flagged AS (
+  SELECT side, id, CAST(date_trunc('month', s AT TIME ZONE 'UTC') AS DATE) AS cohort_month, plan,
+         coalesce(s <= TIMESTAMPTZ '2026-10-01 12:00:00+00', FALSE) AND (c IS NULL OR
+           (c >= s AND CAST(c AT TIME ZONE 'UTC' AS DATE) > DATE '2026-10-01')) AS retained
+  FROM states),
+paired AS (
+  SELECT x.*, y.id IS NOT NULL AS elsewhere, coalesce(y.retained, FALSE) AS kept,
+         y.cohort_month IS NOT DISTINCT FROM x.cohort_month AND y.plan IS NOT DISTINCT FROM x.plan AS same
+  FROM flagged x LEFT JOIN flagged y ON x.id = y.id AND x.side <> y.side
+  WHERE x.retained)
+SELECT cohort_month, plan AS subscription_plan_type,
+       COUNT(*) FILTER (WHERE side = 'before') AS retained_before,
+       COUNT(*) FILTER (WHERE side = 'after' AND NOT elsewhere) AS added,
+       COUNT(*) FILTER (WHERE side = 'after' AND elsewhere AND NOT kept) AS reactivated,
+       COUNT(*) FILTER (WHERE side = 'after' AND kept AND NOT same) AS moved_in,
+       COUNT(*) FILTER (WHERE side = 'before' AND NOT elsewhere) AS deleted,
+       COUNT(*) FILTER (WHERE side = 'before' AND elsewhere AND NOT kept) AS lapsed,
+       COUNT(*) FILTER (WHERE side = 'before' AND kept AND NOT same) AS moved_out,
+       COUNT(*) FILTER (WHERE side = 'after') AS retained_after
+FROM paired GROUP BY 1, 2"""

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retentio.operators import cleaning, estimates, risk, survival
+from retentio.operators import cleaning, drivers, estimates, risk, survival
 from retentio.operators.plans import with_plan_code
 from retentio.plans.reports import cleaned_rows
 from retentio.session import DEFAULT_AS_OF, use_utc
-from retentio.sources.tables import read_plan_catalog, read_snapshot
+from retentio.sources.tables import read_accounts, read_plan_catalog, read_snapshot
 
 
 def _coded_cleaned(spark: SparkSession, folder: str, as_of) -> DataFrame:
@@ -65,6 +65,12 @@ def churn_risk_scores(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     return risk.churn_risk_scores(read_snapshot(spark, folder), as_of)
 
 
+def churn_drivers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How plan, signup channel, account segment and age each change the odds of cancelling, the others held equal."""
+    use_utc(spark)
+    return drivers.churn_drivers(read_snapshot(spark, folder), read_accounts(spark, folder), read_plan_catalog(spark, folder), as_of)
+
+
 def cancellation_volume_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly cancellations per plan code forecast for the twelve months after the report month."""
     use_utc(spark)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.operators import accounts as account_ops
-from retentio.operators import activity, cleaning, quality, rates, rollup, tenure, waterfall
+from retentio.operators import activity, cleaning, quality, rates, revenue, rollup, tenure, waterfall
 from retentio.operators import plans as plan_ops
 from retentio.operators.joins import measured_lookup
 from retentio.session import DEFAULT_AS_OF, as_of_timestamp, use_utc
@@ -297,7 +297,7 @@ def _priced_rows(spark: SparkSession, folder: str, as_of) -> DataFrame:
     use_utc(spark)
     catalog = read_plan_catalog(spark, folder)
     valid = cleaning.valid_rows(read_snapshot(spark, folder), as_of).select(
-        "subscription_started", "cancel_time", "subscription_plan_type", "price", "currency"
+        "account_id", "subscription_started", "cancel_time", "subscription_plan_type", "price", "currency"
     )
     coded = plan_ops.with_plan_code(valid, catalog)
     periods = catalog.select("plan_code", "billing_months")
@@ -314,6 +314,11 @@ def revenue_retention_by_cohort_report(spark: SparkSession, folder: str, as_of=D
     return activity.revenue_retention_by_cohort(_priced_rows(spark, folder, as_of), as_of)
 
 
+def monthly_revenue_movements_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What new, returning, growing, shrinking and lost accounts moved in each month's recurring revenue."""
+    return revenue.monthly_revenue_movements(_priced_rows(spark, folder, as_of), as_of)
+
+
 # Reference SQL ---------------------------------------------------------------------------
 #
 # The same reports stated in plain SQL (DuckDB dialect) over the source tables

@@ -3,7 +3,8 @@
 The feed is a folder of Parquet files that grows as messages arrive.  Every job
 here reads it with ``readStream``, drops redeliveries with a streaming
 ``dropDuplicates("change_id")`` (its state lives in the checkpoint, so a
-redelivery is dropped even when it arrives after a restart) and then writes in
+redelivery is dropped even when it arrives after a restart; between batches RocksDB
+keeps it on disk, since it holds every id ever seen) and then writes in
 one of two exactly-once ways:
 
 * **file sink** (:func:`ingest_changes`): Spark's Parquet sink records committed
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from retentio.operators import changes as feed_ops
 from retentio.sources.state import StateStore
@@ -46,9 +48,23 @@ def change_stream(spark: SparkSession, source: str, pattern: str = "*.parquet",
     return raw.dropDuplicates(["change_id"])
 
 
-def _run(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; a rerun resumes from the checkpoint."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps the ids of all changes seen on the executors' disks instead of in their heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything available now, then stop; a rerun resumes from the checkpoint.
+
+    Streams read their state store from the session when they start, so the session's own
+    choice is put back afterwards.
+    """
+    own = spark.conf.get(STATE_STORE_SETTING)
+    spark.conf.set(STATE_STORE_SETTING, STATE_STORE)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE_SETTING, own)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -57,7 +73,7 @@ def _run(writer, checkpoint: str) -> None:
 
 def ingest_changes(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Append each new change once to the Parquet table folder ``table``."""
-    _run(stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -80,7 +96,7 @@ def stream_counts(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.groupBy(*keys).agg(*counts), table, batch_id)
 
-    _run(stream.writeStream.foreachBatch(on_batch), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def read_counts(spark: SparkSession, table: str, key_names: list[str], count_names: list[str]) -> DataFrame:
@@ -153,7 +169,7 @@ def maintain_state(
         if (batch_id + 1) % compact_every == 0:
             store.compact()
 
-    _run(stream.writeStream.foreachBatch(on_batch), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def read_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,3 +204,15 @@ def test_start_state_survives_a_stop_and_a_batch_its_replay(spark, sf0001, scrat
     once = sorted(store.read().collect(), key=str)
     store.apply(changes, 0)
     assert sorted(store.read().collect(), key=str) == once
+
+
+def test_ids_seen_are_kept_by_rocksdb_and_survive_a_restart(spark, feed_parts, scratch):
+    changes, parts, source = feed_parts
+    own = spark.conf.get(streams.STATE_STORE_SETTING)
+    for i, rows in enumerate((parts[0], parts[0] + parts[1])):  # the second delivery repeats the first
+        _deliver(spark, changes.schema, rows, source, i)
+        streams.ingest_changes(streams.change_stream(spark, source), f"{scratch}/table", f"{scratch}/ckpt")
+    assert streams.read_ingested(spark, f"{scratch}/table").count() == feed_ops.dedup_change_feed(spark.createDataFrame(parts[0] + parts[1], changes.schema)).count()
+    stored = glob.glob(f"{scratch}/ckpt/state/0/*/*")
+    assert any(path.endswith(".zip") for path in stored) and not any(path.endswith(".delta") for path in stored)
+    assert spark.conf.get(streams.STATE_STORE_SETTING) == own
