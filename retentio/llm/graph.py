@@ -14,6 +14,13 @@ def _linked_to_least(pairs: DataFrame) -> DataFrame:
     return pairs.join(least, "u")
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one link, to a lesser node, or only links from greater ones."""
+    ends = F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))
+    roles = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("centre"))
+    return roles.where("up > 1 or up = 1 and centre = 0").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node that has an edge the least node it can reach.
 
@@ -26,16 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u != v").distinct().checkpoint()
-    before = None
-    while True:
+    while not _all_stars(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _linked_to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         small = _linked_to_least(large)
         small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", F.col("m").alias("v")))
         edges = small.where("u != v").distinct().checkpoint()
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())

@@ -8,9 +8,9 @@ that is copied a million times costs no more than one that is copied twice.
 Candidates come from several sorted orders of the signatures, the trees of the
 forest.  Each order compares the signature values in a sequence of its own, so
 documents that are alike stand near each other in most orders.  In every order a
-node proposes the next few nodes, provided they share a prefix with it.  How long
-that prefix has to be follows from the region: among many similar documents the
-nearest ones share long prefixes, elsewhere short ones are enough.  The orders
+node proposes those of the next few nodes that share the longest prefix with it.  So the
+depth follows from the region: among many similar documents only the nearest ones, with
+long common prefixes, are proposed, elsewhere short ones are enough.  The orders
 are range-partitioned sorts, so no bucket of look-alikes has to fit in one task.
 
 Candidates whose signatures rule out the threshold are not compared.  The others are
@@ -18,8 +18,8 @@ confirmed on the full shingle sets, first the best one of each node and then onl
 those that still connect two groups: a link inside a group changes nothing.  In a
 crowd of edited copies of one text, a copy may have no link but to the text at the
 centre, with the whole crowd in between.  So the groups grow from their centres: a
-node is compared with the centres that its candidates are linked to, whereby it may
-lead its own candidates there, until no comparison joins two more groups.  Candidates
+node is compared with one centre of each other group that its candidates belong to,
+whereby it may lead its own candidates there, until no comparison joins two more groups.  Candidates
 lead to a centre also when they are themselves too unlike for a link.
 """
 
@@ -120,7 +120,7 @@ def _tree_rows(forest: Forest):
 
 
 def _near_in_order(forest: Forest):
-    """From rows in order, the pairs of near neighbours, and the rows at either end of the partition."""
+    """From rows in order, the pairs of nearest neighbours, and the rows at either end of the partition."""
 
     def emit(left, right, ends):
         return pa.record_batch(
@@ -132,33 +132,46 @@ def _near_in_order(forest: Forest):
         )
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, nodes, first = [], np.empty(0, np.int64), True
+        reach, places, nodes, first, paired = forest.reach, [], np.empty(0, np.int64), True, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            new_places = batch.column("place").to_pylist()
-            places = places + new_places
-            nodes = np.concatenate([nodes, batch.column("node").to_numpy()])
-            left, right = neighbours(places, nodes, forest, len(places) - len(new_places))
-            ends = (places[: forest.reach], nodes[: forest.reach]) if first else ([], nodes[:0])
-            yield emit(left, right, ends)
-            places, nodes, first = places[-forest.reach :], nodes[-forest.reach :], False
+            places, nodes = places + batch.column("place").to_pylist(), np.concatenate([nodes, batch.column("node").to_numpy()])
+            if first:
+                yield emit(nodes[:0], nodes[:0], (places[:reach], nodes[:reach]))
+                first = False
+            # The last rows still lack neighbours; they are paired along with the next batch.
+            complete = max(paired, len(places) - reach)
+            yield emit(*neighbours(places, nodes, forest, paired, complete), ([], nodes[:0]))
+            keep = max(0, complete - 2 * reach)
+            places, nodes, paired = places[keep:], nodes[keep:], complete - keep
         if len(places):
-            yield emit(nodes[:0], nodes[:0], (places, nodes))
+            yield emit(*neighbours(places, nodes, forest, paired), (places[-reach:], nodes[-reach:]))
 
     return pairs
 
 
-def neighbours(places: list[bytes], nodes: np.ndarray, forest: Forest, new: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of nodes within reach in sorted order that share a long enough prefix; rows before ``new`` were paired already."""
+def neighbours(places: list[bytes], nodes: np.ndarray, forest: Forest, new: int = 0, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of nodes within reach in sorted order, where one has no neighbour with a longer common prefix than the other.
+
+    The second row of a pair lies from ``new`` up to ``end``.
+    """
     matrix = np.frombuffer(b"".join(places), np.uint8).reshape(len(places), -1)
-    left, right = [nodes[:0]], [nodes[:0]]
+    common, deepest = [], np.zeros(len(places), dtype=np.int64)
     for step in range(1, min(forest.reach, len(places) - 1) + 1):
-        begin = max(0, new - step)
-        alike = (matrix[begin : len(matrix) - step, : forest.floor + 1] == matrix[begin + step :, : forest.floor + 1]).all(axis=1)
-        a, b = nodes[begin : len(nodes) - step][alike], nodes[begin + step :][alike]
-        left.append(np.minimum(a, b))
-        right.append(np.maximum(a, b))
+        differ = matrix[:-step] != matrix[step:]
+        depth = np.where(differ.any(axis=1), differ.argmax(axis=1), matrix.shape[1])
+        np.maximum(deepest[:-step], depth, out=deepest[:-step])
+        np.maximum(deepest[step:], depth, out=deepest[step:])
+        common.append(depth)
+    left, right = [nodes[:0]], [nodes[:0]]
+    for step, depth in enumerate(common, 1):
+        near = (depth > forest.floor) & ((depth == deepest[:-step]) | (depth == deepest[step:]))  # the first byte names the tree
+        near[: max(0, new - step)] = False
+        near[max(0, (len(nodes) if end is None else end) - step) :] = False
+        one, other = nodes[:-step][near], nodes[step:][near]
+        left.append(np.minimum(one, other))
+        right.append(np.maximum(one, other))
     return np.concatenate(left), np.concatenate(right)
 
 
@@ -216,41 +229,67 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, length: int, percent: in
     return both.select("a", "b", "a_text", "b_text").mapInArrow(_confirmed(length, percent), "u long, v long")
 
 
-def linked_groups(nodes: DataFrame, candidates: DataFrame, texts: DataFrame, length: int, percent: int, slack: float) -> DataFrame:
+class Comparisons:
+    """The pairs of nodes compared so far, and the ``links`` among them."""
+
+    def __init__(self, nodes: DataFrame, texts: DataFrame, length: int, percent: int, slack: float):
+        self.nodes, self.texts, self.length, self.percent = nodes, texts, length, percent
+        self.likely = F.col("agreement") >= percent / 100 - slack
+        self.compared = self.links = None
+
+    def compare(self, pairs: DataFrame) -> DataFrame | None:
+        """Compare those pairs that may be links and were not compared before; return the new links, if any."""
+        pairs = pairs.where(self.likely).select("a", "b")
+        pairs = saved(pairs if self.compared is None else pairs.join(self.compared, ["a", "b"], "left_anti"), "compared")
+        links = saved(confirmed_links(pairs, self.texts, self.length, self.percent), "links")
+        self.compared = pairs if self.compared is None else self.compared.union(pairs)
+        self.links = links if self.links is None else self.links.union(links)
+        return None if links.isEmpty() else links
+
+    def toward_centres(self, candidates: DataFrame, every: bool) -> DataFrame:
+        """Pair each node with the centre of ``every`` candidate, or with the most linked one of them.
+
+        The centre of a candidate is the most linked node among it and what it is linked to.
+        """
+        ends = self.links.select(F.col("u").alias("node"), F.col("v").alias("other")).union(self.links.select("v", "u"))
+        degrees = ends.groupBy("node").agg(F.count("*").alias("degree"))
+        nearby = ends.join(degrees.withColumnRenamed("node", "other"), "other").select("node", "degree", "other")
+        nearby = nearby.union(degrees.select("node", "degree", F.col("node").alias("other")))
+        centres = nearby.groupBy("node").agg(F.max(F.struct("degree", "other")).alias("centre"))
+        sides = [F.struct(F.col(x).alias("from"), F.col(y).alias("node")) for x, y in ("ab", "ba")]
+        outward = candidates.select(F.inline(F.array(*sides))).join(centres, "node").select("from", "centre")
+        found = outward if every else outward.groupBy("from").agg(F.max("centre").alias("centre"))
+        found = found.select("from", "centre.other").where(F.col("from") != F.col("other"))
+        return estimated(found.select(F.least("from", "other").alias("a"), F.greatest("from", "other").alias("b")).distinct(), self.nodes)
+
+
+def linked_groups(candidates: DataFrame, comparisons: Comparisons) -> DataFrame:
     """The ``component`` of every linked node, from comparisons that go on until none joins two more groups."""
-    likely = F.col("agreement") >= percent / 100 - slack
-    sides = candidates.where(likely).select(F.col("a").alias("node"), "a", "b", "agreement")
-    sides = sides.union(sides.select("b", "a", "b", "agreement"))
-    best = sides.groupBy("node").agg(F.max(F.struct("agreement", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    compared = saved(best, "compared")
-    links = saved(confirmed_links(compared, texts, length, percent), "links")
+    sides = candidates.where(comparisons.likely).select(F.inline(F.array(*[F.struct(F.col(c).alias("node"), "agreement", "a", "b") for c in "ab"])))
+    best = sides.groupBy("node").agg(F.max(F.struct("agreement", "a", "b")).alias("best")).select("best.*").distinct()
+    comparisons.compare(best)
+    for _ in range(2):  # most of a crowd finds its centre before groups are formed
+        comparisons.compare(comparisons.toward_centres(candidates, every=False))
+    groups, apart = saved(connected_components(comparisons.links), "groups"), candidates
     while True:
-        groups = saved(connected_components(links), "groups")
-        of = {c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("a", "b")}
-        apart = candidates.join(of["a"], "a", "left").join(of["b"], "b", "left")
-        apart = saved(apart.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")), "apart")
-        for pairs in (estimated(_toward_centres(apart, links, groups), nodes), apart):
-            pairs = saved(pairs.where(likely).select("a", "b").join(compared, ["a", "b"], "left_anti"), "compared")
-            more = saved(confirmed_links(pairs, texts, length, percent), "links")
-            compared = compared.union(pairs)
-            if not more.isEmpty():
-                break
-        else:
+        of = {c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in "ab"}
+        apart = apart.join(of["a"], "a", "left").join(of["b"], "b", "left")
+        apart = saved(apart.where("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b", "agreement"), "apart")
+        links = comparisons.compare(comparisons.toward_centres(apart, every=True).union(apart).dropDuplicates(["a", "b"]))
+        if links is None:
             return groups
-        links = links.union(more)
+        groups = saved(_joined(groups, links), "groups")
 
 
-def _toward_centres(apart: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pair each node with the centres near its candidates in other groups: that of the group, and the candidate's own most linked neighbour."""
-    ends = links.select(F.col("u").alias("node"), F.col("v").alias("other")).union(links.select("v", "u"))
-    degrees = ends.groupBy("node").count()
-    centres = degrees.join(groups, "node").groupBy("component").agg(F.max(F.struct("count", "node"))["node"].alias("centre"))
-    hubs = ends.join(degrees.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.max(F.struct("count", "other"))["other"].alias("centre"))
-    steps = apart.select(F.col("a").alias("from"), F.col("b").alias("node"), F.col("b_group").alias("component"))
-    steps = steps.union(apart.select("b", "a", "a_group")).where("component is not null")
-    outward = steps.select("from", "component").distinct().join(centres, "component").select("from", "centre")
-    outward = outward.union(steps.join(hubs, "node").select("from", "centre")).distinct()
-    return outward.select(F.least("from", "centre").alias("a"), F.greatest("from", "centre").alias("b"))
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after some more links between them, which are followed from group to group and not from node to node."""
+    of = {c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("u", "v")}
+    between = links.join(of["u"], "u", "left").join(of["v"], "v", "left")
+    between = between.select(F.coalesce("u_group", "u").alias("u"), F.coalesce("v_group", "v").alias("v"))
+    merged = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    grown = groups.join(merged, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    new = merged.join(groups, merged["component"] == groups["node"], "left_anti").select(F.col("component").alias("node"), F.col("into").alias("component"))
+    return grown.union(new)
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, forest: Forest = Forest()) -> DataFrame:
@@ -269,17 +308,16 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, f
     bounded_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text", _copy())
     described = saved(docs.mapInArrow(_described(length, forest.values), "doc_id long, copy long, n_shingles long, node long, signature binary"), "signatures")
-    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("copy").alias("copy"), F.first("signature").alias("signature"))
     nodes = saved(nodes, "nodes")
     # Two texts that are both linked to a third are at least this much alike.
     candidates = saved(candidate_pairs(nodes, forest).where(F.col("agreement") >= 2 * percent / 100 - 1 - forest.slack), "candidates")
 
-    # The texts of nodes with candidates. An id may come with several texts; the set hash tells them apart.
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
-    rows = docs.alias("d").join(wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id")).select("w.doc_id", "w.node", "d.text")
-    texts = saved(rows.mapInArrow(_matching(length), "node long, text string").dropDuplicates(["node"]), "texts")
+    # One text of each node with candidates.
+    wanted = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "copy"), "node")
+    texts = saved(docs.join(wanted, "copy").select("node", "text").dropDuplicates(["node"]), "texts")
 
-    groups = linked_groups(nodes, candidates, texts, length, percent, forest.slack).join(nodes.select("node", "doc_id"), "node")
+    groups = linked_groups(candidates, Comparisons(nodes, texts, length, percent, forest.slack)).join(nodes.select("node", "doc_id"), "node")
     named = groups.join(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("node", "component", "component_id")
     single = nodes.select("node", F.col("doc_id").alias("least_id"))
     result = described.drop("signature").join(single.join(named, "node", "left"), "node", "left")
@@ -307,19 +345,6 @@ def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80)
     return first.select(*docs.columns).union(docs.where(blank))
 
 
-def _matching(length: int):
-    """Keep the texts whose shingle set has the hash of the node they were joined for."""
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in texts_of(batch.column("text")):
-                found = [_set_hash(s) if len(s) else None for s in shingle_sets(words_of(texts, SPACED), length)]
-                part = batch.slice(texts.first, len(found)).select(["node", "text"])
-                yield part.filter(pa.array([a == b for a, b in zip(found, part.column("node").to_pylist())], pa.bool_()))
-
-    return match
-
-
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table on shingles of four words at a similarity of 0.8."""
     return near_duplicate_groups(read_documents(spark, folder), length=4).drop("group", "copy")
