@@ -246,36 +246,43 @@ class Comparisons:
         self.links = links if self.links is None else self.links.union(links)
         return None if links.isEmpty() else links
 
-    def toward_centres(self, candidates: DataFrame, every: bool) -> DataFrame:
-        """Pair each node with the centre of ``every`` candidate, or with the most linked one of them.
+    def toward_centres(self, candidates: DataFrame, links: DataFrame, every: bool) -> DataFrame:
+        """Pair each node with the centres of its candidates that ``links`` reach: with ``every`` one or the most linked.
 
         The centre of a candidate is the most linked node among it and what it is linked to.
         """
-        ends = self.links.select(F.col("u").alias("node"), F.col("v").alias("other")).union(self.links.select("v", "u"))
+        ends = _both_ways(self.links, "u", "v", "node", "other")
         degrees = ends.groupBy("node").agg(F.count("*").alias("degree"))
         nearby = ends.join(degrees.withColumnRenamed("node", "other"), "other").select("node", "degree", "other")
         nearby = nearby.union(degrees.select("node", "degree", F.col("node").alias("other")))
-        centres = nearby.groupBy("node").agg(F.max(F.struct("degree", "other")).alias("centre"))
-        sides = [F.struct(F.col(x).alias("from"), F.col(y).alias("node")) for x, y in ("ab", "ba")]
-        outward = candidates.select(F.inline(F.array(*sides))).join(centres, "node").select("from", "centre")
-        found = outward if every else outward.groupBy("from").agg(F.max("centre").alias("centre"))
-        found = found.select("from", "centre.other").where(F.col("from") != F.col("other"))
-        return estimated(found.select(F.least("from", "other").alias("a"), F.greatest("from", "other").alias("b")).distinct(), self.nodes)
+        reached = _both_ways(links, "u", "v", "node", "other").select("node").distinct()
+        centres = nearby.join(reached, "node", "left_semi").groupBy("node").agg(F.max(F.struct("degree", "other")).alias("centre"))
+        sides = [candidates.join(centres, candidates[via] == centres["node"]).select(F.col(one).alias("one"), "centre") for one, via in ("ab", "ba")]
+        found = sides[0].union(sides[1])
+        found = found if every else found.groupBy("one").agg(F.max("centre").alias("centre"))
+        found = found.select("one", F.col("centre.other").alias("centre")).where("one != centre")
+        return estimated(found.select(F.least("one", "centre").alias("a"), F.greatest("one", "centre").alias("b")).distinct(), self.nodes)
+
+
+def _both_ways(pairs: DataFrame, one: str, other: str, *names: str) -> DataFrame:
+    """Every pair in both orders."""
+    return pairs.select(F.col(one).alias(names[0]), F.col(other).alias(names[1])).union(pairs.select(other, one))
 
 
 def linked_groups(candidates: DataFrame, comparisons: Comparisons) -> DataFrame:
     """The ``component`` of every linked node, from comparisons that go on until none joins two more groups."""
-    sides = candidates.where(comparisons.likely).select(F.inline(F.array(*[F.struct(F.col(c).alias("node"), "agreement", "a", "b") for c in "ab"])))
-    best = sides.groupBy("node").agg(F.max(F.struct("agreement", "a", "b")).alias("best")).select("best.*").distinct()
+    ranked = F.struct("agreement", "a", "b").alias("best")
+    sides = candidates.select(F.col("a").alias("node"), ranked).union(candidates.select("b", ranked))
+    best = saved(sides.groupBy("node").agg(F.max("best").alias("best")).select("best.*").distinct(), "best")
     comparisons.compare(best)
-    for _ in range(2):  # most of a crowd finds its centre before groups are formed
-        comparisons.compare(comparisons.toward_centres(candidates, every=False))
-    groups, apart = saved(connected_components(comparisons.links), "groups"), candidates
+    for nearby in (best, candidates):  # most of a crowd finds its centre before groups are formed
+        comparisons.compare(comparisons.toward_centres(nearby, comparisons.links, every=False))
+    groups, apart, links = saved(connected_components(comparisons.links), "groups"), candidates, comparisons.links
     while True:
         of = {c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in "ab"}
         apart = apart.join(of["a"], "a", "left").join(of["b"], "b", "left")
         apart = saved(apart.where("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b", "agreement"), "apart")
-        links = comparisons.compare(comparisons.toward_centres(apart, every=True).union(apart).dropDuplicates(["a", "b"]))
+        links = comparisons.compare(comparisons.toward_centres(apart, links, every=True).union(apart).dropDuplicates(["a", "b"]))
         if links is None:
             return groups
         groups = saved(_joined(groups, links), "groups")
@@ -341,8 +348,9 @@ def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80)
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy"))
     chosen = groups.groupBy("group").agg(least["copy"].alias("copy")).select("copy")
     blank = F.coalesce("text", F.lit("")).rlike(r"^[\x20\x09-\x0D]*$")
-    first = docs.where(~blank).withColumn("copy", _copy()).join(chosen, "copy", "left_semi").dropDuplicates(["copy"])
-    return first.select(*docs.columns).union(docs.where(blank))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), _copy(), blank.alias("blank"))
+    first = rows.where("not blank").join(chosen, "copy", "left_semi").dropDuplicates(["copy"])
+    return first.select("document.*").union(rows.where("blank").select("document.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
