@@ -9,10 +9,15 @@ The reader takes plain archives and archives of gzip members.  Every record has
 pass its checks: a version line, headers, as many bytes as announced, the closing
 blank lines and the digest.  Where one fails, the reader looks for the next version
 line or gzip member, goes on from there and reports the bytes in between as a gap.
+
+Digests are checked when they are MD5, SHA-1 or a kind of SHA-2, in hex or base32.
+That of a record's block covers all of it; that of the payload of an HTTP message
+leaves out the message's own headers.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -34,6 +39,9 @@ ARCHIVE_BYTES = 16 << 20
 VERSION = b"WARC/1."
 GZIP = b"\x1f\x8b\x08"
 END = b"\r\n\r\n"
+#: Bytes of a gzip member unpacked at a time.
+PIECE = 1 << 16
+HASHES = ("md5", "sha1", "sha256", "sha384", "sha512")
 
 RECORD = "path string, offset long, length long, kind string, record_id string, refers_to string, uri string, digest string, payload_bytes long, payload binary"
 
@@ -75,10 +83,50 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", each).text(folder)
 
 
+def _agrees(digest: str, *contents: memoryview) -> bool | None:
+    """Whether a digest such as ``sha1:...`` is that of one of ``contents``; ``None`` if it can't be read."""
+    kind, _, value = digest.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in HASHES:
+        return None
+    size = hashlib.new(kind).digest_size
+    try:
+        expected = bytes.fromhex(value) if len(value) == 2 * size else base64.b32decode(value.upper() + "=" * (-len(value) % 8))
+    except ValueError:
+        return None
+    return any(hashlib.new(kind, content).digest() == expected for content in contents) if len(expected) == size else None
+
+
+def _unchunked(body: memoryview) -> bytes:
+    """The content of an HTTP body that was sent in chunks, as far as its chunks are whole."""
+    parts, at = [], 0
+    while size := re.match(rb"([0-9A-Fa-f]{1,8})[^\r\n]{0,200}\r\n", body[at : at + 256]):
+        begin = at + size.end()
+        at = begin + int(size[1], 16) + 2
+        parts.append(body[begin : at - 2])
+    return b"".join(parts)
+
+
+def _intact(headers: dict[str, str], block: memoryview) -> bool:
+    """Whether the block of a record agrees with the digests in its headers, as far as these can be read."""
+    whole = _agrees(headers.get("warc-block-digest", ""), block)
+    if whole is not None:
+        return whole
+    if headers.get("warc-type") == "revisit" or "warc-truncated" in headers:
+        return True  # the digest is that of a payload stored elsewhere, or of one that was longer
+    contents = [block]
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        head = re.search(rb"\r?\n\r?\n", block)
+        body = block[head.end() :] if head else block[:0]
+        chunked = head and re.search(rb"(?i)\ntransfer-encoding:[^\n]*chunked", block[: head.end()])
+        contents = [body, memoryview(_unchunked(body))] if chunked else [body]
+    return _agrees(headers.get("warc-payload-digest", ""), *contents) is not False
+
+
 def _parsed(data: bytes, begin: int) -> tuple[dict[str, str], int, int] | None:
     """Headers, start and end of the payload of the record at ``begin``, if it passes its checks."""
-    head = data.find(END, begin)
-    if not data.startswith(VERSION, begin) or head < 0:
+    head = data.find(END, begin) if data.startswith(VERSION, begin) else -1
+    if head < 0:
         return None
     lines = data[begin:head].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
@@ -87,10 +135,7 @@ def _parsed(data: bytes, begin: int) -> tuple[dict[str, str], int, int] | None:
     if not re.fullmatch("[0-9]{1,18}", length) or data[start + int(length) : start + int(length) + len(END)] != END:
         return None
     end = start + int(length)
-    digest = headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") != "revisit" and digest.startswith("sha256:") and hashlib.sha256(memoryview(data)[start:end]).hexdigest() != digest[7:]:
-        return None
-    return headers, start, end
+    return (headers, start, end) if _intact(headers, memoryview(data)[start:end]) else None
 
 
 def _plain_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
@@ -112,12 +157,14 @@ def _plain_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | Non
 
 def _member(data: bytes, begin: int) -> tuple[bytes, int] | None:
     """The content and end of the gzip member at ``begin``, if it is whole."""
-    unpack = zlib.decompressobj(31)
+    unpack, content, at = zlib.decompressobj(31), [], begin
     try:
-        content = unpack.decompress(memoryview(data)[begin:])
+        while not unpack.eof and at < len(data):  # in pieces, since the unpacker copies what follows the member
+            content.append(unpack.decompress(memoryview(data)[at : at + PIECE]))
+            at = min(at + PIECE, len(data))
     except zlib.error:
         return None
-    return (content, len(data) - len(unpack.unused_data)) if unpack.eof else None
+    return (b"".join(content), at - len(unpack.unused_data)) if unpack.eof else None
 
 
 def read_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
@@ -184,7 +231,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the archives in ``folder``, and a row of kind ``gap`` for every run of unreadable bytes.
 
     An archive is read by one task and must fit in its memory.  The payload of a
-    revisit is empty; its digest and size are those of the record it refers to.
+    revisit is empty; its digest and size are those of the record it refers to.  The
+    payload of an HTTP message is given with the message's headers.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.where("length > 0").select("path", "content").mapInArrow(_read, RECORD)

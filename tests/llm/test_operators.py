@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -151,6 +154,38 @@ def test_a_plain_archive_without_its_head_may_hold_compressed_payloads():
     assert [p for _, _, h, p in found if h] == payloads[1:]
 
 
+def http_record(body: bytes, digest: str, headers: bytes = b"") -> bytes:
+    """An archived HTTP response, made up for the test."""
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + headers + b"\r\n" + body
+    return b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http; msgtype=response\r\nWARC-Payload-Digest: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (digest.encode(), len(block), block)
+
+
+@pytest.mark.parametrize("kind", ["md5", "sha1", "sha256"])
+@pytest.mark.parametrize("spelling", [bytes.hex, lambda d: base64.b32encode(d).decode().rstrip("=")])
+def test_digests_of_http_payloads(kind, spelling):
+    body = b"<p>some page</p>"
+    digest = f"{kind}:{spelling(hashlib.new(kind, body).digest())}"
+    intact, chunked = http_record(body, digest), http_record(b"6\r\n<p>som\r\na\r\ne page</p>\r\n0\r\n\r\n", digest, b"Transfer-Encoding: chunked\r\n")
+    altered = intact.replace(b"some page", b"sOme page")  # made-up damage
+    assert [h is not None for _, _, h, _ in archives.read_records(intact + altered + chunked)] == [True, False, True]
+
+
+def test_unknown_digests_are_not_held_against_a_record():
+    records = [http_record(b"page", digest) for digest in ("blake3:00ff", "sha1:not a digest", "sha1:", "")]
+    assert [h is not None for _, _, h, _ in archives.read_records(b"".join(records))] == [True] * 4
+
+
+def test_each_gzip_member_is_read_once():
+    """However many members follow, the unpacker is given one piece of the archive at a time."""
+    member = gzip.compress(http_record(random.Random(1).randbytes(9000), ""))
+    seconds = []
+    for count in (2000, 8000):
+        begin = time.process_time()
+        assert sum(h is not None for _, _, h, _ in archives.read_records(member * count)) == count
+        seconds.append(time.process_time() - begin)
+    assert seconds[1] < 8 * seconds[0]
+
+
 def test_packing_loses_no_token(odd, empty):
     from tokenizers import Tokenizer
 
