@@ -1,23 +1,24 @@
 """Packing documents into training sequences with a steady mixture of sources.
 
 Each source is a queue of documents.  A mixture window takes from every queue its
-share of the window, as deficit round-robin does: what a source falls short of
-or exceeds by rounding is carried into the next window.  The token at which a
-source stands when a window begins therefore follows from its share alone, and no
-window has to wait for the one before.
-
-The corpus is dealt into blocks of a bounded number of tokens by a hash of the
-row, so every block has nearly the mixture of the whole, however unequal the
-sources are.  A block uses up its queues; what it holds above or below the overall
-shares is thereby carried over to the others.  The blocks follow each other
-without a gap, and sequences are cut every 2048 tokens of the result, so that only
-the very last one needs padding.
+target share of the window, as deficit round-robin does: what a source falls short of
+or exceeds by rounding is carried into the next window.  When a queue is used up, the
+others go on in their own proportions.  The token at which a source stands when a
+window begins therefore follows from the targets and the totals of the queues alone,
+and no window has to wait for the one before.
+
+Every queue is dealt into blocks of a bounded number of tokens, whose places in the
+queue are running totals.  A block's documents thus know the windows they belong to,
+wherever the other blocks are processed: one schedule, with its deficits, holds for
+all partitions.  The windows follow each other without a gap, and sequences are cut
+every 2048 tokens of the result, so that only the very last one needs padding.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ SEQUENCE = 2048
 MIXTURE_WINDOW = 64 * SEQUENCE
 #: Tokens of one block, about.
 BLOCK = 1 << 23
+#: Least share of a source that has a queue of its own; smaller ones share a queue, so there are at most 1001.
+LEAST_SHARE = 1 / 1000
 #: Word pieces remembered by each task.
 REMEMBERED = 500_000
 
@@ -54,14 +57,16 @@ class WordTokenizer:
 
     Such a tokenizer treats the pieces between white space one by one, and words
     apart from the marks that follow them, so each distinct piece is encoded once
-    and looked up afterwards.
+    and looked up afterwards.  Texts that hold a special token are encoded whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor already use all of its cores
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode_batch_fast
+        tokenizer = Tokenizer.from_file(path)
+        self.encode = tokenizer.encode_batch_fast
+        self.special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         self.known = np.empty(0, np.uint64)
         self.begins, self.lengths, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
 
@@ -74,9 +79,19 @@ class WordTokenizer:
         order = np.argsort(known, kind="stable")
         self.known, self.begins, self.lengths = known[order], np.concatenate([self.begins, begins])[order], np.concatenate([self.lengths, lengths])[order]
 
+    def _with_special_tokens(self, data: bytes, offsets: list[int]) -> dict[int, np.ndarray]:
+        """The ids of those texts that hold special tokens, by their number."""
+        if not any(token in data for token in self.special):
+            return {}
+        texts = {i: data[a : b - 1] for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:]))}
+        texts = {i: text.decode() for i, text in texts.items() if any(token in text for token in self.special)}
+        return {i: np.array(self.encode([text], add_special_tokens=False)[0].ids, np.uint32) for i, text in texts.items()}
+
     def tokenize(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
         for texts in texts_of(column):
+            data = texts.data.tobytes()
+            whole = self._with_special_tokens(data, texts.offsets.tolist())
             words = words_of(texts, SPACED, _before_marks)
             distinct, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
             place = np.searchsorted(self.known, distinct)
@@ -86,7 +101,6 @@ class WordTokenizer:
                 self.known, new = self.known[:0], np.ones(len(distinct), bool)
                 self.begins, self.lengths, self.ids = self.begins[:0], self.lengths[:0], self.ids[:0]
             if new.any():
-                data = texts.data.tobytes()
                 spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
                 self._learn(distinct[new], [data[a:b].decode("utf-8", "replace") for a, b in spans])
             place = np.searchsorted(self.known, distinct)[inverse]
@@ -95,8 +109,8 @@ class WordTokenizer:
             total = int(ends[-1]) if len(ends) else 0
             ids = self.ids[np.repeat(self.begins[place] - ends + lengths, lengths) + np.arange(total)]
             borders = np.concatenate(([0], ends))[words.offsets]
-            for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
-                yield ids[a:b]
+            for i, (a, b) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist())):
+                yield whole[i] if i in whole else ids[a:b]
 
 
 def tokenized(docs: DataFrame, tokenizer: str | None, end_id: int) -> DataFrame:
@@ -112,82 +126,115 @@ def tokenized(docs: DataFrame, tokenizer: str | None, end_id: int) -> DataFrame:
                     found = np.append(found, np.uint32(end_id))
                     counts.append(len(found))
                     ids.append(found.astype("<u2" if found.max() < 1 << 16 else "<u4").tobytes())
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "queue": part.column("queue"), "tokens": pa.array(counts, pa.int64()), "ids": pa.array(ids, pa.binary())})
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "source": part.column("source"), "tokens": pa.array(counts, pa.int64()), "ids": pa.array(ids, pa.binary())})
+
+    return docs.mapInArrow(encode, "doc_id long, source string, tokens long, ids binary")
+
+
+class Schedule(NamedTuple):
+    """How far every queue has been read at any place of the packed tokens.
+
+    Between the places ``filled``, at which queues are used up, all queues are read
+    at steady rates; ``read`` has a row of tokens for each queue.
+    """
+
+    window: int
+    filled: np.ndarray
+    read: np.ndarray
 
-    return docs.mapInArrow(encode, "doc_id long, queue string, tokens long, ids binary")
+    def at_window(self, queue: int, windows: np.ndarray) -> np.ndarray:
+        """The tokens taken from a queue before each of these windows begins."""
+        return np.rint(np.interp(windows * float(self.window), self.filled, self.read[queue])).astype(np.int64)
 
 
-def mixed_layout(queues: np.ndarray, tokens: np.ndarray, window: int, sequence: int, begin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lay documents out by deficit round-robin.
+def schedule(totals: np.ndarray, shares: np.ndarray, window: int) -> Schedule:
+    """Read queues of ``totals`` tokens in proportion to ``shares``, each until it is used up."""
+    used_up = np.append(0, np.unique(totals / shares))
+    read = np.minimum(shares[:, None] * used_up, totals[:, None])
+    return Schedule(window, read.sum(axis=0), read)
 
-    ``queues`` numbers the source of each document and is in ascending order.
-    Returns, for each piece, its document, its start in the document, its length
-    and its place; places count on from ``begin``.  Pieces are cut where a window
-    takes up the next source and at every ``sequence`` places.
+
+def mixed_layout(plan: Schedule, queue: int, begin: int, tokens: np.ndarray, sequence: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lay out documents that follow each other in a queue, from its token ``begin`` on.
+
+    Returns, for each piece, its document, its start in the document, its length and
+    its place among all packed tokens.  Pieces are cut where a window takes up the
+    next queue and at every ``sequence`` places.
     """
-    totals = np.bincount(queues, weights=tokens).astype(np.int64)
-    windows = -(-int(totals.sum()) // window)
-    # How far each queue has been read when each window begins.
-    shares = totals / totals.sum()
-    read = np.minimum(np.rint(np.arange(windows + 1)[:, None] * window * shares).astype(np.int64), totals)
-    read[-1] = totals
-    sizes = np.diff(read, axis=0)
-    places = (begin + np.concatenate(([0], np.cumsum(sizes.ravel())[:-1]))).reshape(sizes.shape)
-    # All cuts on one line on which the queues stand one after the other.
-    starts = np.concatenate(([0], np.cumsum(totals)[:-1]))
-    ends = np.cumsum(tokens)
-    sections = (read[:-1] + starts).T.ravel()
-    cuts = np.unique(np.concatenate([ends - tokens, sections[sections < ends[-1]]]))
+    ends = begin + np.cumsum(tokens)
+    starts = ends - tokens
+    first, last = np.interp([begin, ends[-1] - 1], plan.read[queue], plan.filled) // plan.window
+    windows = np.arange(max(0, int(first) - 1), int(last) + 3)
+    # Each window's section of this queue: where it begins in the queue, and its place in the result.
+    sections = plan.at_window(queue, windows)
+    places = sum(plan.at_window(other, windows + (other < queue)) for other in range(len(plan.read)))
+    cuts = np.unique(np.concatenate([starts, sections[(sections > begin) & (sections < ends[-1])]]))
     lengths = np.diff(np.append(cuts, ends[-1]))
-    # The last section that begins at a cut is the one with rows; empty sections share its start.
+    # The last section that begins at a cut is the one with tokens; empty sections share its start.
     section = np.searchsorted(sections, cuts, side="right") - 1
-    place = places.T.ravel()[section] + cuts - sections[section]
+    place = places[section] + cuts - sections[section]
     # Cut again at the borders of sequences.
     more = (place + lengths - 1) // sequence - place // sequence
     repeat = np.repeat(np.arange(len(cuts)), more + 1)
     nth = np.arange(len(repeat)) - np.repeat(np.cumsum(more + 1) - more - 1, more + 1)
-    first = np.maximum(place[repeat], (place[repeat] // sequence + nth) * sequence)
-    last = np.minimum(place[repeat] + lengths[repeat], (first // sequence + 1) * sequence)
-    at = cuts[repeat] + first - place[repeat]
+    from_place = np.maximum(place[repeat], (place[repeat] // sequence + nth) * sequence)
+    to_place = np.minimum(place[repeat] + lengths[repeat], (from_place // sequence + 1) * sequence)
+    at = cuts[repeat] + from_place - place[repeat]
     document = np.searchsorted(ends, at, side="right")
-    return document, at - (ends - tokens)[document], last - first, first
+    return document, at - starts[document], to_place - from_place, from_place
 
 
-def _block_layout(window: int, sequence: int):
+def _block_layout(plan: Schedule, sequence: int):
     piece = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("place", pa.int64())])
 
     def layout(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("queue", "ascending"), ("row", "ascending")])
-        queues = np.unique(table.column("queue").to_numpy(), return_inverse=True)[1]
-        document, start, length, place = mixed_layout(queues, table.column("tokens").to_numpy(), window, sequence, table.column("begin")[0].as_py())
-        order = np.argsort(document, kind="stable")
-        borders = np.searchsorted(document[order], np.arange(len(queues) + 1))
-        pieces = pa.StructArray.from_arrays([pa.array(x[order]) for x in (start, length, place)], fields=list(piece))
+        table = table.sort_by("row")
+        document, *found = mixed_layout(plan, table.column("queue")[0].as_py(), table.column("begin")[0].as_py(), table.column("tokens").to_numpy(), sequence)
+        borders = np.searchsorted(document, np.arange(table.num_rows + 1))
+        pieces = pa.StructArray.from_arrays([pa.array(x) for x in found], fields=list(piece))
         return pa.table({"row": table.column("row"), "pieces": pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pieces)})
 
     return layout
 
 
-def pack(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1, source: str = "source", sequence: int = SEQUENCE, window: int = MIXTURE_WINDOW) -> DataFrame:
+def _queues(ids: DataFrame, targets: dict[str, float] | None) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
+    """The number of each source's queue, and the total and target share of every queue; the last is for all other sources."""
+    total = ids.agg(F.sum("tokens")).first()[0] or 0
+    sums = ids.groupBy("source").agg(F.sum("tokens").alias("tokens"))
+    own = sums.where(F.col("source").isin(list(targets)) if targets else F.col("tokens") >= total * LEAST_SHARE).orderBy("source").collect()
+    totals = np.array([r.tokens for r in own] + [total - sum(r.tokens for r in own)], np.float64)
+    shares = np.array([targets[r.source] for r in own] + [1 - sum(targets.values())]) if targets else totals / max(1, total)
+    return {r.source: i for i, r in enumerate(own)}, totals, np.maximum(shares, LEAST_SHARE)
+
+
+def pack(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1, source: str = "source", sequence: int = SEQUENCE, window: int = MIXTURE_WINDOW, targets: dict[str, float] | None = None) -> DataFrame:
     """Pack the tokens of all documents into sequences of ``sequence`` tokens.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` and ``length``
     in the document's tokens, ``ids`` (little-endian unsigned 32-bit integers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.  Every
     document ends with ``end_id``, so null and empty texts are one token long.
-    Rows without a source form a queue of their own, repeated rows are packed as
+    ``targets`` gives sources their share of every window, at least a thousandth each;
+    all others share what is left.  By default each source has its share of the corpus.
+    No token is left out: the last windows hold what is left when queues are used up.
+
+    Rows without a source count as those of a source named ``""``, repeated rows are packed as
     often as they occur, and an empty table gives no rows.  ``tokenizer`` is the
     path of a vocabulary file; by default the one in ``TOKENIZER_DIR`` is used.
     """
     bounded_batches(docs.sparkSession)
-    queued = docs.select("doc_id", "text", F.coalesce(F.col(source).cast("string"), F.lit("")).alias("queue"))
+    queued = docs.select("doc_id", "text", F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"))
     ids = saved(tokenized(queued, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id()), "tokens")
-    total = ids.agg(F.sum("tokens")).first()[0] or 0
-    blocks = max(1, -(-total // BLOCK))
-    rows = ids.select("row", "queue", "tokens", F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block"))
-    sizes = rows.groupBy("block").agg(F.sum("tokens").alias("size"))
-    begins = sizes.select("block", (F.sum("size").over(Window.orderBy("block")) - F.col("size")).alias("begin"))
-    layout = rows.join(begins, "block").groupBy("block").applyInArrow(_block_layout(window, sequence), "row long, pieces array<struct<start:long,length:long,place:long>>")
+    numbers, totals, shares = _queues(ids, targets)
+    number = F.lit(len(numbers))
+    if numbers:
+        number = F.coalesce(F.create_map(*[F.lit(x) for item in numbers.items() for x in item])[F.col("source")], number)
+    blocks = F.array(*[F.lit(max(1, -(-int(t) // BLOCK))) for t in totals])
+    rows = ids.select("row", number.alias("queue"), "tokens").withColumn("block", F.pmod(F.xxhash64("row"), blocks[F.col("queue")]))
+    sizes = rows.groupBy("queue", "block").agg(F.sum("tokens").alias("size"))
+    begins = sizes.select("queue", "block", (F.sum("size").over(Window.partitionBy("queue").orderBy("block")) - F.col("size")).alias("begin"))
+    plan = schedule(totals, shares, window)
+    layout = rows.join(begins, ["queue", "block"]).groupBy("queue", "block").applyInArrow(_block_layout(plan, sequence), "row long, pieces array<struct<start:long,length:long,place:long>>")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

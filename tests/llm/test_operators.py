@@ -203,12 +203,53 @@ def test_packing_loses_no_token(odd, empty):
     assert packing.pack(empty).count() == 0
 
 
-def test_mixture_stays_near_its_shares():
-    queues, tokens = np.repeat([0, 1], [300, 100]), np.full(400, 1000)
-    document, _, length, place = packing.mixed_layout(queues, tokens, 20_000, 2048, 0)
-    for window in range(20):
-        inside = place // 20_000 == window
-        assert abs(length[inside & (queues[document] == 0)].sum() - 15_000) <= 2048
+def test_special_tokens_keep_their_ids(spark):
+    texts = ["one <|endoftext|>two", "<|startoftext|>", "plain words", "<|endoftext| >"]
+    rows = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packing.pack(table(spark, list(enumerate(texts)))).collect()}
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert rows == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+    assert len(rows[1]) == 2
+
+
+def laid_out(totals: list[int], shares: list[float], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Queue and place of every piece, from blocks of a few documents that are laid out one by one."""
+    plan, queues, pieces = packing.schedule(np.array(totals, float), np.array(shares), window), [], []
+    for queue, total in enumerate(totals):
+        sizes = np.diff(np.unique(np.append(np.random.default_rng(queue).integers(0, total, 40), [0, total])))
+        for block in np.array_split(np.arange(len(sizes)), 5):
+            document, start, length, place = packing.mixed_layout(plan, queue, int(sizes[: block[0]].sum()), sizes[block], 2048)
+            assert np.bincount(document, weights=length).tolist() == sizes[block].tolist()
+            queues += [queue] * len(place)
+            pieces += zip(place.tolist(), length.tolist())
+    order = sorted(range(len(pieces)), key=pieces.__getitem__)
+    assert [pieces[i][0] for i in order] == np.cumsum([0] + [pieces[i][1] for i in order])[:-1].tolist()
+    tokens = np.repeat([queues[i] for i in order], [pieces[i][1] for i in order])
+    return tokens, np.arange(len(tokens)) // window
+
+
+def test_every_window_has_the_shares_of_the_corpus():
+    """Also where a source consists of a few long documents."""
+    tokens, window = laid_out([300_000, 99_000, 1_000], [0.75, 0.2475, 0.0025], 20_000)
+    for w in range(20):
+        assert np.abs(np.bincount(tokens[window == w], minlength=3) - [15_000, 4_950, 50]).max() <= 2
+
+
+def test_target_shares_hold_until_a_source_is_used_up():
+    tokens, window = laid_out([300_000, 50_000, 50_000], [0.5, 0.25, 0.25], 20_000)
+    shares = [np.bincount(tokens[window == w], minlength=3).tolist() for w in range(20)]
+    assert np.abs(np.array(shares[:10]) - [10_000, 5_000, 5_000]).max() <= 2
+    assert shares[10:] == [[20_000, 0, 0]] * 10
+
+
+def test_given_targets(spark):
+    docs = table(spark, [(i, prose(i, 200)) for i in range(60)])  # two thirds are of source "a"
+    pieces = packing.pack(docs, window=1000, targets={"a": 0.5}).withColumn("place", F.expr("sequence_id * 2048 + offset"))
+    early = pieces.where("place < 10000").groupBy((F.col("doc_id") % 3 != 0).alias("a")).agg(F.sum("length").alias("tokens"))
+    tokens = {r.a: r.tokens for r in early.collect()}
+    assert abs(tokens[True] - tokens[False]) < 2100
+    assert pieces.select("doc_id").distinct().count() == 60
 
 
 def test_toxicity_on_held_out_texts(spark, odd, empty):
