@@ -1,10 +1,12 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-The features are the distinct byte n-grams of a text, hashed into a fixed number
+The features are the distinct character n-grams of a text, hashed into a fixed number
 of slots.  Each is scaled by its naive Bayes log-count ratio, the logarithm of how
 much more often it occurs in toxic than in clean training texts, and a logistic
-regression is fitted on the scaled features.  Rare but telling n-grams thereby
-count from the start, while n-grams that both kinds of text share have no say.
+regression is fitted on the scaled features.  Only telling n-grams take part: those
+with a high ratio that occur in a fair number of training texts.  The others would
+let the regression learn its texts by heart, since every text has thousands of
+n-grams that hardly any other one has.
 
 The classifier is fitted in one task on a bounded number of labelled rows; scoring
 reads every text whole, in one pass without a shuffle.
@@ -24,36 +26,41 @@ from retentio.llm.storage import LABELS, bounded_batches, read_documents
 from retentio.llm.words import WINDOW, Texts, prefix_hashes, slice_hashes, texts_of
 from retentio.sources.tables import read_table
 
-LENGTHS = (3, 4, 5)
-SLOT_BITS = 18
+LENGTHS = (4, 6)
+SLOT_BITS = 20
+#: A telling n-gram occurs in at least this share of the training texts, and has at least this log-count ratio either way.
+LEAST_SEEN, LEAST_RATIO = 0.007, 1.5
 #: Most toxic and most clean rows that the classifier learns from; beyond that, those with the least hash of their id are taken.
 MAX_TOXIC, MAX_CLEAN = 1200, 2400
-ITERATIONS = 50
+ITERATIONS = 60
 PENALTY = 0.1
 
 
 class Classifier(NamedTuple):
+    """The weight of each slot, zero for n-grams that don't tell, and what a text without telling n-grams scores."""
+
     weights: np.ndarray
     intercept: float
 
 
-def _slots(data: np.ndarray) -> np.ndarray:
-    """The distinct n-gram slots of the bytes of one text."""
+def _slots(data: np.ndarray, telling: np.ndarray | None) -> np.ndarray:
+    """The distinct n-gram slots of one text."""
     found = []
     for begin in range(0, len(data), WINDOW):
-        piece = data[begin : begin + WINDOW + max(LENGTHS) - 1]
+        piece = data[begin : begin + WINDOW + 4 * max(LENGTHS)]
         sums, down = prefix_hashes(piece)
+        characters = np.append(np.flatnonzero((piece & 0xC0) != 0x80), len(piece))
         for length in LENGTHS:
-            if len(piece) >= length:
-                starts = np.arange(min(WINDOW, len(piece) - length + 1))
-                found.append((slice_hashes(sums, down, starts, starts + length) >> np.uint64(64 - SLOT_BITS)).astype(np.int32))
+            starts, ends = characters[:-length], characters[length:]
+            slots = (slice_hashes(sums, down, starts, ends) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+            found.append(slots if telling is None else slots[telling[slots]])
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.int32)
 
 
-def features(texts: Texts) -> Iterator[np.ndarray]:
-    """The n-gram slots of each text."""
+def features(texts: Texts, telling: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """The n-gram slots of each text, all or the ``telling`` ones."""
     for begin, end in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()):
-        yield _slots(texts.data[begin : end - 1])
+        yield _slots(texts.data[begin : end - 1], telling)
 
 
 def fit(rows: list[np.ndarray], toxic: np.ndarray) -> Classifier:
@@ -64,20 +71,32 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray) -> Classifier:
         return Classifier(np.zeros(size, np.float32), float(np.log(share / (1 - share))))
     counts = [np.bincount(np.concatenate([r for r, t in zip(rows, toxic) if t == kind]), minlength=size) for kind in (1, 0)]
     ratio = np.log((counts[0] + 1) / (toxic.sum() + 2)) - np.log((counts[1] + 1) / ((1 - toxic).sum() + 2))
-    rows = [r if len(r) else np.zeros(1, np.int32) for r in rows]
+    telling = (counts[0] + counts[1] >= max(2, LEAST_SEEN * len(toxic))) & (np.abs(ratio) >= LEAST_RATIO)
+    # Telling slots are numbered from 1; feature 0 is nothing, and gives every row an entry.
+    number, ratio = np.cumsum(telling), np.append(0, ratio[telling])
+    rows = [np.append(0, number[r[telling[r]]]) for r in rows]
     lengths = np.array([len(r) for r in rows])
     slots, begins = np.concatenate(rows), np.cumsum(lengths) - lengths
-    values = (ratio[slots] * np.repeat(1 / np.sqrt(lengths), lengths)).astype(np.float32)
-    weights, intercept = np.zeros(size), 0.0
-    mean, square = np.zeros(size), np.zeros(size)
+    values = ratio[slots] * np.repeat(1 / np.sqrt(lengths), lengths)
+    weights, intercept = np.zeros(len(ratio)), 0.0
+    mean, square = np.zeros(len(ratio)), np.zeros(len(ratio))
     for step in range(1, ITERATIONS + 1):
         score = np.add.reduceat(weights[slots] * values, begins) + intercept
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) / len(toxic)
-        slope = np.bincount(slots, weights=values * np.repeat(error, lengths), minlength=size) + PENALTY * weights / len(toxic)
+        slope = np.bincount(slots, weights=values * np.repeat(error, lengths), minlength=len(ratio)) + PENALTY * weights / len(toxic)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        weights -= 0.3 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         intercept -= error.sum()
-    return Classifier((weights * ratio).astype(np.float32), float(intercept))
+    found = np.zeros(size, np.float32)
+    found[telling] = (weights * ratio)[1:]
+    return Classifier(found, float(intercept))
+
+
+def scores(texts: Texts, classifier: Classifier) -> np.ndarray:
+    """The chance of each text to be toxic."""
+    telling = classifier.weights != 0
+    sums = [classifier.weights[slots].sum(dtype=np.float64) / (len(slots) + 1) ** 0.5 for slots in features(texts, telling)]
+    return 1 / (1 + np.exp(-np.clip(np.array(sums) + classifier.intercept, -30, 30)))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -112,7 +131,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
 def toxicity_scores(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Add the column ``score`` to the documents: 0 to 1, higher for toxic texts.
 
-    Null and empty texts have no n-grams and get the classifier's base rate.  All
+    Null and empty texts have no n-grams and get the score of a text without telling ones.  All
     other columns stay as they are; an earlier column ``score`` is replaced.
     """
     bounded_batches(docs.sparkSession)
@@ -120,12 +139,7 @@ def toxicity_scores(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [
-                classifier.weights[slots].sum(dtype=np.float64) / max(1, len(slots)) ** 0.5 + classifier.intercept
-                for texts in texts_of(batch.column("text"))
-                for slots in features(texts)
-            ]
-            chances = 1 / (1 + np.exp(-np.clip(np.array(scores, np.float64), -30, 30)))
+            chances = np.concatenate([np.empty(0), *(scores(texts, classifier) for texts in texts_of(batch.column("text")))])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chances)], [*batch.schema.names, "score"])
 
     return docs.mapInArrow(score, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), "score double"]))
