@@ -44,7 +44,11 @@ TEMPLATES = [
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
+    ("MIT", "under the terms of the MIT License"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
     (
         "GPL-3.0",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 "
@@ -54,6 +58,9 @@ TEMPLATES = [
     ("CC-BY-4.0", "licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "licensed under CC BY-NC 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     (
         "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -132,6 +139,8 @@ TEMPLATES = [
         "Distributed under the Boost Software License, Version 1.0",
     ),
 ]
+#: Machine-readable tags; those of identifiers of one word, such as MIT, are too short to be told by five-word shingles.
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in TEMPLATES}) if "-" in name]
 #: Whole licences, by files named after their identifiers.
 TEMPLATES += [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in sorted(files("retentio.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)]
 SHINGLE = 5

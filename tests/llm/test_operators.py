@@ -106,6 +106,21 @@ def test_versions_and_variants_of_licenses():
     assert {k: licenses_of(header.format(*v)) for k, v in kinds.items()} == {k: [k] for k in kinds}
 
 
+@pytest.mark.parametrize(
+    "notice, name",
+    [
+        ("Distributed under the terms of the MIT license.", "MIT"),
+        ("This work is under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("Licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+        ("Licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+    ],
+)
+def test_short_notices(notice, name):
+    assert licenses_of(f"{prose(33, 40)} {notice} {prose(34, 40)}") == [name]
+
+
 def test_repeated_passages(spark, odd, empty):
     shared = prose(20, 60)
     docs = table(spark, [(1, f"{prose(21, 80)} {shared} {prose(22, 30)}"), (2, f"{shared} {prose(23, 90)}"), (3, prose(24, 200)), (4, prose(25, 40))])
