@@ -17,6 +17,7 @@ from retentio.session import fresh_folder, use_utc
 from retentio.sources.tables import CHANGES, read_snapshot
 from retentio.streaming import changes as streams
 
+#: The feed's files: each is one delivery or, as Spark writes tables, a folder of part files.
 FEED_PATTERN = f"{CHANGES}*.parquet"
 
 
@@ -27,7 +28,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return streams.change_stream(spark, folder, FEED_PATTERN)
+    return streams.change_stream(spark, f"{folder.rstrip('/')}/{FEED_PATTERN}")
 
 
 def stream_change_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -216,3 +216,32 @@ def test_ids_seen_are_kept_by_rocksdb_and_survive_a_restart(spark, feed_parts, s
     stored = glob.glob(f"{scratch}/ckpt/state/0/*/*")
     assert any(path.endswith(".zip") for path in stored) and not any(path.endswith(".delta") for path in stored)
     assert spark.conf.get(streams.STATE_STORE_SETTING) == own
+
+
+@pytest.fixture
+def feed_in_part_files(spark, scratch):
+    """A snapshot folder whose change feed is a folder of part files, as Spark writes tables; made-up rows."""
+    from retentio.sources.tables import CHANGES, table_path
+
+    feed = spark.range(60).select(
+        F.col("id").alias("change_id"),
+        F.format_string("sub_%d", F.col("id") % 20).alias("subscription_id"),
+        (F.col("id") % 3).alias("account_id"),
+        F.when(F.col("id") % 2 == 0, "create").otherwise("cancel").alias("change_type"),
+        F.timestamp_seconds(1_760_000_000 + F.col("id") * 7_200).alias("effective_at"),
+        F.timestamp_seconds(1_760_000_000 + F.col("id") * 10_800).alias("recorded_at"),
+        F.when(F.col("id") % 4 == 0, "annual").alias("plan_type"),
+        F.lit(None).cast("timestamp").alias("cancel_time"),
+        F.lit("app").alias("source"),
+    )
+    feed.union(feed.where("change_id < 10")).repartition(3).write.parquet(table_path(scratch, CHANGES))
+    return scratch, feed
+
+
+def test_account_counts_and_ingest_read_a_feed_in_part_files(spark, feed_in_part_files):
+    from retentio.plans.streams import stream_account_daily_changes, stream_change_ingest
+
+    folder, feed = feed_in_part_files
+    expected = feed.groupBy("account_id", F.to_date("effective_at")).agg(F.count("*"), F.count_if(F.col("change_type") == "cancel"))
+    assert sorted(stream_account_daily_changes(spark, folder).collect()) == sorted(expected.collect())
+    assert sorted(stream_change_ingest(spark, folder).collect(), key=str) == sorted(feed.collect(), key=str)
