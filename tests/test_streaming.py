@@ -245,3 +245,12 @@ def test_account_counts_and_ingest_read_a_feed_in_part_files(spark, feed_in_part
     expected = feed.groupBy("account_id", F.to_date("effective_at")).agg(F.count("*"), F.count_if(F.col("change_type") == "cancel"))
     assert sorted(stream_account_daily_changes(spark, folder).collect()) == sorted(expected.collect())
     assert sorted(stream_change_ingest(spark, folder).collect(), key=str) == sorted(feed.collect(), key=str)
+
+
+def test_arrivals_by_hour_read_a_feed_in_part_files(spark, feed_in_part_files):
+    from retentio.plans.streams import stream_arrivals_by_hour
+
+    folder, feed = feed_in_part_files
+    late = F.col("recorded_at") > F.col("effective_at") + F.expr("INTERVAL 24 HOURS")
+    expected = feed.groupBy(F.date_trunc("hour", "recorded_at"), "source").agg(F.count("*"), F.count_if(late))
+    assert sorted(stream_arrivals_by_hour(spark, folder).collect()) == sorted(expected.collect())
