@@ -254,3 +254,11 @@ def test_arrivals_by_hour_read_a_feed_in_part_files(spark, feed_in_part_files):
     late = F.col("recorded_at") > F.col("effective_at") + F.expr("INTERVAL 24 HOURS")
     expected = feed.groupBy(F.date_trunc("hour", "recorded_at"), "source").agg(F.count("*"), F.count_if(late))
     assert sorted(stream_arrivals_by_hour(spark, folder).collect()) == sorted(expected.collect())
+
+
+def test_daily_change_counts_read_a_feed_in_part_files(spark, feed_in_part_files):
+    from retentio.plans.streams import stream_daily_change_counts
+
+    folder, feed = feed_in_part_files
+    expected = feed.groupBy(F.to_date("effective_at"), "change_type").count()
+    assert sorted(stream_daily_change_counts(spark, folder).collect()) == sorted(expected.collect())
