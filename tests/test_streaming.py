@@ -262,3 +262,11 @@ def test_daily_change_counts_read_a_feed_in_part_files(spark, feed_in_part_files
     folder, feed = feed_in_part_files
     expected = feed.groupBy(F.to_date("effective_at"), "change_type").count()
     assert sorted(stream_daily_change_counts(spark, folder).collect()) == sorted(expected.collect())
+
+
+def test_new_subscriptions_by_plan_read_a_feed_in_part_files(spark, feed_in_part_files):
+    from retentio.plans.streams import stream_new_subscriptions_by_plan
+
+    folder, feed = feed_in_part_files
+    expected = feed.where("change_type = 'create'").groupBy(F.to_date("effective_at"), "plan_type").count()
+    assert sorted(stream_new_subscriptions_by_plan(spark, folder).collect(), key=str) == sorted(expected.collect(), key=str)
