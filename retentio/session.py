@@ -3,7 +3,8 @@
 Every report in this library works in UTC: subscription dates, cohort months and
 the report date are all UTC calendar values.  Spark's date functions follow the
 session time zone, so each job pins it with :func:`use_utc` before it builds a
-plan.
+plan.  That also has Spark deal out the rows of a union before it joins or groups
+them (:func:`deal_out_unions`).
 
 Jobs that write tables (cleaned rows, quarantines, state tables) put them under a
 work folder.  On a cluster that folder lives in the shared location named by
@@ -27,10 +28,22 @@ DEFAULT_AS_OF = dt.datetime(2026, 10, 1, 12, 0, 0, tzinfo=UTC)
 WORK_FOLDER_SETTING = "retentio.work.dir"
 
 
+def deal_out_unions(spark: SparkSession) -> SparkSession:
+    """Have Spark shuffle the rows of a union by key before it joins or groups them.
+
+    Spark 4.1 leaves that shuffle out when all inputs of the union are dealt out by the key
+    already.  Adaptive execution may then merge the partitions of each input differently, so
+    equal keys no longer meet: larger joins fail ("Can't zip RDDs with unequal numbers of
+    partitions") or could miss rows.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return spark
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC, which every date rule here assumes."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark
+    return deal_out_unions(spark)
 
 
 def as_utc(moment: dt.datetime | None) -> dt.datetime | None:

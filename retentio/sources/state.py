@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from retentio.operators import changes as feed_ops
+from retentio.session import deal_out_unions
 
 BATCH = "batch_id"
 #: The batch before the first one.
@@ -50,7 +51,7 @@ class StateStore:
     """Merge-on-read subscription state under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = deal_out_unions(spark)
         self.folder = folder
         self.commits_path = f"{folder}/commits"
 

@@ -270,3 +270,50 @@ def test_new_subscriptions_by_plan_read_a_feed_in_part_files(spark, feed_in_part
     folder, feed = feed_in_part_files
     expected = feed.where("change_type = 'create'").groupBy(F.to_date("effective_at"), "plan_type").count()
     assert sorted(stream_new_subscriptions_by_plan(spark, folder).collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_waterfall_stays_current_when_joins_shuffle_and_partitions_merge(spark, scratch):
+    from retentio.operators import waterfall
+    from retentio.plans.feed import IncrementalWaterfall
+
+    # Made-up subscriptions and changes; the settings make small tables run as large ones do.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    own = {name: spark.conf.get(name, None) for name in settings}
+    started = F.timestamp_seconds(1_700_000_000 + F.col("id") * 3_600)
+    snapshot = spark.range(2000).select(
+        F.format_string("sub_%05d", "id").alias("subscription_id"),
+        started.alias("subscription_started"),
+        F.lit(None).cast("timestamp").alias("cancel_time"),
+        F.lit("monthly").alias("subscription_plan_type"),
+        started.alias("row_updated_at"),
+    )
+    kinds = F.array(*[F.lit(t) for t in feed_ops.KNOWN_TYPES])
+    changes = spark.range(3000).select(
+        F.col("id").alias("change_id"),
+        F.format_string("sub_%05d", F.col("id") * 7 % 2500).alias("subscription_id"),
+        F.lit(1).cast("bigint").alias("account_id"),
+        F.get(kinds, (F.col("id") % 5).cast("int")).alias("change_type"),
+        F.timestamp_seconds(1_720_000_000 + F.col("id") * 7_919 % 100_000).alias("effective_at"),
+        F.timestamp_seconds(1_720_200_000 + F.col("id")).alias("recorded_at"),
+        F.lit("annual").alias("plan_type"),
+        F.timestamp_seconds(1_740_000_000 + F.col("id")).alias("cancel_time"),
+        F.lit("app").alias("source"),
+    )
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        job = IncrementalWaterfall(spark, prefix="merged_partitions", as_of=DEFAULT_AS_OF, folder=f"{scratch}/merged")
+        job.initialize(snapshot)
+        job.apply(changes)
+        got = sorted(job.result().collect())
+    finally:
+        for name, value in own.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    state = feed_ops.apply_changes(feed_ops.start_state(snapshot), changes)
+    expected = waterfall.waterfall_long(cleaning.clean_subscriptions(state, DEFAULT_AS_OF), DEFAULT_AS_OF)
+    assert got == sorted(expected.collect())
