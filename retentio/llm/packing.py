@@ -16,8 +16,11 @@ every 2048 tokens of the result, so that only the very last one needs padding.
 
 from __future__ import annotations
 
+import functools
 import os
+import uuid
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +38,12 @@ MIXTURE_WINDOW = 64 * SEQUENCE
 BLOCK = 1 << 23
 #: Least share of a source that has a queue of its own; smaller ones share a queue, so there are at most 1001.
 LEAST_SHARE = 1 / 1000
-#: Word pieces remembered by each task.
-REMEMBERED = 500_000
+#: Word pieces remembered by each Python worker during a job.
+REMEMBERED = 1_500_000
+#: Bytes of text whose pieces are looked up at a time.
+TOKENIZED = 1 << 22
+#: Word pieces that are encoded as one text.
+JOINED = 128
 
 
 _LETTER = np.zeros(256, bool)
@@ -57,7 +64,8 @@ class WordTokenizer:
 
     Such a tokenizer treats the pieces between white space one by one, and words
     apart from the marks that follow them, so each distinct piece is encoded once
-    and looked up afterwards.  Texts that hold a special token are encoded whole.
+    and looked up afterwards.  New pieces are encoded many at a time, as the words of
+    one text.  Texts that hold a special token are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -65,19 +73,26 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        self.encode = tokenizer.encode_batch_fast
+        self.encode = tokenizer.encode_batch
         self.special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         self.known = np.empty(0, np.uint64)
         self.begins, self.lengths, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
 
+    def _encoded(self, pieces: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The number of ids of each piece, and the ids, for some pieces at a time."""
+        for begin in range(0, len(pieces), 64 * JOINED):
+            groups = [pieces[i : i + JOINED] for i in range(begin, min(len(pieces), begin + 64 * JOINED), JOINED)]
+            for group, encoded in zip(groups, self.encode([" ".join(group) for group in groups], add_special_tokens=False)):
+                ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)) + 1)
+                begins = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64, len(encoded))
+                yield np.bincount(np.searchsorted(ends, begins, side="right"), minlength=len(group)), np.array(encoded.ids, np.uint32)
+
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        encoded = [e.ids for i in range(0, len(pieces), 4096) for e in self.encode(pieces[i : i + 4096], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        lengths, ids = (np.concatenate(x) for x in zip(*self._encoded(pieces)))
         begins = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, int(lengths.sum()))])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known, self.begins, self.lengths = known[order], np.concatenate([self.begins, begins])[order], np.concatenate([self.lengths, lengths])[order]
+        self.ids = np.concatenate([self.ids, ids])
+        place = np.searchsorted(self.known, hashes)
+        self.known, self.begins, self.lengths = np.insert(self.known, place, hashes), np.insert(self.begins, place, begins), np.insert(self.lengths, place, lengths)
 
     def _with_special_tokens(self, data: bytes, offsets: list[int]) -> dict[int, np.ndarray]:
         """The ids of those texts that hold special tokens, by their number."""
@@ -89,7 +104,7 @@ class WordTokenizer:
 
     def tokenize(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        for texts in texts_of(column):
+        for texts in texts_of(column, TOKENIZED):
             data = texts.data.tobytes()
             whole = self._with_special_tokens(data, texts.offsets.tolist())
             words = words_of(texts, SPACED, _before_marks)
@@ -113,11 +128,21 @@ class WordTokenizer:
                 yield whole[i] if i in whole else ids[a:b]
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(path: str, job: str) -> WordTokenizer:
+    """The tokenizer of this process for one job: later tasks of a Python worker know the pieces that earlier ones have met.
+
+    Another job reads the vocabulary file anew, as it may have changed.
+    """
+    return WordTokenizer(path)
+
+
 def tokenized(docs: DataFrame, tokenizer: str | None, end_id: int) -> DataFrame:
     """Each document's token ids with ``end_id`` after them, as little-endian bytes: two or four for each id."""
+    job = uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        words = word_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), job)
         for batch in batches:
             for begin in range(0, batch.num_rows, 1000):
                 part = batch.slice(begin, 1000)

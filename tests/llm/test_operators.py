@@ -228,6 +228,24 @@ def test_special_tokens_keep_their_ids(spark):
     assert len(rows[1]) == 2
 
 
+def test_new_word_pieces_are_encoded_many_at_a_time():
+    """Also those with letters that are composed, decomposed or lower-cased to several characters."""
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode, calls = words.encode, []
+    words.encode = lambda texts, **options: calls.extend(texts) or encode(texts, **options)
+    texts = [" ".join(f"{prose(i, 1)}{odd}{i}" for odd in ("e\u0301", "\u0130", "\u0958", "\u1100\u1161", "'s", "...", "\U0001f600", "\u0301")) for i in range(500)]
+    found = [ids.tolist() for ids in words.tokenize(pa.array(texts))]
+    assert len(calls) < 100
+    assert found == [encode([text], add_special_tokens=False)[0].ids for text in texts]
+
+
+def test_later_tasks_know_the_word_pieces_of_earlier_ones():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    first = packing.word_tokenizer(path, "one job")
+    assert packing.word_tokenizer(path, "one job") is first
+    assert packing.word_tokenizer(path, "another job") is not first
+
+
 def laid_out(totals: list[int], shares: list[float], window: int) -> tuple[np.ndarray, np.ndarray]:
     """Queue and place of every piece, from blocks of a few documents that are laid out one by one."""
     plan, queues, pieces = packing.schedule(np.array(totals, float), np.array(shares), window), [], []
