@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from retentio.session import checkpoint_root
 
 
+def both_ways(pairs: DataFrame, one: str, other: str, *names: str) -> DataFrame:
+    """Every pair in both orders, in two columns of these names.
+
+    One pass over the pairs does it; a union would repeat all steps behind them.
+    """
+    orders = [F.struct(F.col(a).alias(names[0]), F.col(b).alias(names[1])) for a, b in ((one, other), (other, one))]
+    return pairs.select(F.inline(F.array(*orders)))
+
+
 def _linked_to_least(pairs: DataFrame) -> DataFrame:
     """Replace the neighbours of each node by links to the least of them (and the node itself)."""
     least = pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -34,10 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u != v").distinct().checkpoint()
     while not _all_stars(edges):
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _linked_to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        small = _linked_to_least(large)
-        small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", F.col("m").alias("v")))
-        edges = small.where("u != v").distinct().checkpoint()
+        large = _linked_to_least(both_ways(edges, "u", "v", "u", "v")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        ends = F.array(*[F.struct(F.col(c).alias("u"), F.col("m").alias("v")) for c in ("v", "u")])
+        edges = _linked_to_least(large).select(F.inline(ends)).where("u != v").distinct().checkpoint()
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())

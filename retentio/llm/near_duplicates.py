@@ -33,8 +33,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retentio.llm.graph import connected_components
-from retentio.llm.storage import bounded_batches, read_documents, saved
+from retentio.llm.graph import both_ways, connected_components
+from retentio.llm.storage import GrowingTable, bounded_batches, read_documents, saved
 from retentio.llm.words import SPACED, shingle_sets, texts_of, words_of
 
 
@@ -230,20 +230,18 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, length: int, percent: in
 
 
 class Comparisons:
-    """The pairs of nodes compared so far, and the ``links`` among them."""
+    """The pairs of nodes ``compared`` so far, and the ``links`` among them."""
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, length: int, percent: int, slack: float):
         self.nodes, self.texts, self.length, self.percent = nodes, texts, length, percent
         self.likely = F.col("agreement") >= percent / 100 - slack
-        self.compared = self.links = None
+        self.compared, self.links = (GrowingTable(nodes.sparkSession, purpose) for purpose in ("compared", "links"))
 
     def compare(self, pairs: DataFrame) -> DataFrame | None:
         """Compare those pairs that may be links and were not compared before; return the new links, if any."""
         pairs = pairs.where(self.likely).select("a", "b")
-        pairs = saved(pairs if self.compared is None else pairs.join(self.compared, ["a", "b"], "left_anti"), "compared")
-        links = saved(confirmed_links(pairs, self.texts, self.length, self.percent), "links")
-        self.compared = pairs if self.compared is None else self.compared.union(pairs)
-        self.links = links if self.links is None else self.links.union(links)
+        pairs = self.compared.add(pairs.join(self.compared.read(), ["a", "b"], "left_anti") if self.compared.parts else pairs)
+        links = self.links.add(confirmed_links(pairs, self.texts, self.length, self.percent))
         return None if links.isEmpty() else links
 
     def toward_centres(self, candidates: DataFrame, links: DataFrame, every: bool) -> DataFrame:
@@ -251,33 +249,26 @@ class Comparisons:
 
         The centre of a candidate is the most linked node among it and what it is linked to.
         """
-        ends = _both_ways(self.links, "u", "v", "node", "other")
-        degrees = ends.groupBy("node").agg(F.count("*").alias("degree"))
-        nearby = ends.join(degrees.withColumnRenamed("node", "other"), "other").select("node", "degree", "other")
-        nearby = nearby.union(degrees.select("node", "degree", F.col("node").alias("other")))
-        reached = _both_ways(links, "u", "v", "node", "other").select("node").distinct()
-        centres = nearby.join(reached, "node", "left_semi").groupBy("node").agg(F.max(F.struct("degree", "other")).alias("centre"))
-        sides = [candidates.join(centres, candidates[via] == centres["node"]).select(F.col(one).alias("one"), "centre") for one, via in ("ab", "ba")]
-        found = sides[0].union(sides[1])
+        ends = both_ways(self.links.read(), "u", "v", "node", "other")
+        degrees = ends.groupBy(F.col("node").alias("other")).agg(F.count("*").alias("degree"))
+        reached = both_ways(links, "u", "v", "node", "other").select("node").distinct()
+        linked = ends.join(reached, "node", "left_semi").join(degrees, "other").groupBy("node")
+        linked = linked.agg(F.max(F.struct("degree", "other")).alias("most"), F.count("*").alias("own"))
+        centres = linked.select("node", F.greatest("most", F.struct(F.col("own").alias("degree"), F.col("node").alias("other"))).alias("centre"))
+        found = both_ways(candidates, "a", "b", "one", "node").join(centres, "node").select("one", "centre")
         found = found if every else found.groupBy("one").agg(F.max("centre").alias("centre"))
         found = found.select("one", F.col("centre.other").alias("centre")).where("one != centre")
         return estimated(found.select(F.least("one", "centre").alias("a"), F.greatest("one", "centre").alias("b")).distinct(), self.nodes)
 
 
-def _both_ways(pairs: DataFrame, one: str, other: str, *names: str) -> DataFrame:
-    """Every pair in both orders."""
-    return pairs.select(F.col(one).alias(names[0]), F.col(other).alias(names[1])).union(pairs.select(other, one))
-
-
 def linked_groups(candidates: DataFrame, comparisons: Comparisons) -> DataFrame:
     """The ``component`` of every linked node, from comparisons that go on until none joins two more groups."""
-    ranked = F.struct("agreement", "a", "b").alias("best")
-    sides = candidates.select(F.col("a").alias("node"), ranked).union(candidates.select("b", ranked))
+    sides = candidates.select(F.explode(F.array("a", "b")).alias("node"), F.struct("agreement", "a", "b").alias("best"))
     best = saved(sides.groupBy("node").agg(F.max("best").alias("best")).select("best.*").distinct(), "best")
     comparisons.compare(best)
     for nearby in (best, candidates):  # most of a crowd finds its centre before groups are formed
-        comparisons.compare(comparisons.toward_centres(nearby, comparisons.links, every=False))
-    groups, apart, links = saved(connected_components(comparisons.links), "groups"), candidates, comparisons.links
+        comparisons.compare(comparisons.toward_centres(nearby, comparisons.links.read(), every=False))
+    groups, apart, links = saved(connected_components(comparisons.links.read()), "groups"), candidates, comparisons.links.read()
     while True:
         of = {c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in "ab"}
         apart = apart.join(of["a"], "a", "left").join(of["b"], "b", "left")

@@ -33,3 +33,20 @@ def saved(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, f"llm/{purpose}")
     df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+class GrowingTable:
+    """A table that is written in several parts, and read in one scan however many there are."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.folder, self.parts, self.schema = spark, fresh_folder(spark, f"llm/{purpose}"), 0, None
+
+    def add(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as one more part and read that part back."""
+        part, self.parts, self.schema = f"{self.folder}/part={self.parts}", self.parts + 1, df.schema
+        df.write.parquet(part)
+        return self.spark.read.schema(df.schema).parquet(part)
+
+    def read(self) -> DataFrame:
+        """The rows of all parts so far."""
+        return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.schema.names)

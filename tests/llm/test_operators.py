@@ -201,6 +201,21 @@ def test_each_gzip_member_is_read_once():
     assert seconds[1] < 8 * seconds[0]
 
 
+def test_plans_do_not_grow_with_the_comparisons_made(spark):
+    """Each scan in a plan costs memory of the driver, and large groups take many comparisons."""
+    texts = spark.createDataFrame([(i, prose(1, 50)) for i in range(8)], "node long, text string")
+    nodes = texts.select("node", F.lit(bytes(128)).alias("signature"))
+    comparisons, scans = near_duplicates.Comparisons(nodes, texts, 5, 80, 0.16), []
+    for i in range(1, 5):
+        pairs = spark.createDataFrame([(0, i, 1.0)], "a long, b long, agreement double")
+        links = comparisons.compare(pairs)
+        plan = comparisons.toward_centres(pairs, links, every=True)
+        scans.append(plan._jdf.queryExecution().optimizedPlan().toString().count("parquet"))
+    assert scans[0] == scans[-1] > 0
+    again = spark.createDataFrame([(i, 7, 1.0) for i in range(5)], "a long, b long, agreement double")
+    assert {(r.a, r.b) for r in comparisons.toward_centres(again, links, every=True).collect()} == {(0, 7)}
+
+
 def test_packing_loses_no_token(odd, empty):
     from tokenizers import Tokenizer
 
