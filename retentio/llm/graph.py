@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from retentio.session import checkpoint_root
 
 
-def both_ways(pairs: DataFrame, one: str, other: str, *names: str) -> DataFrame:
-    """Every pair in both orders, in two columns of these names.
+def both_ways(pairs: DataFrame, one: str, other: str, *names: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every pair in both orders, in two columns of these names, and the columns to ``keep``.
 
     One pass over the pairs does it; a union would repeat all steps behind them.
     """
     orders = [F.struct(F.col(a).alias(names[0]), F.col(b).alias(names[1])) for a, b in ((one, other), (other, one))]
-    return pairs.select(F.inline(F.array(*orders)))
+    return pairs.select(F.inline(F.array(*orders)), *keep)
 
 
 def _linked_to_least(pairs: DataFrame) -> DataFrame:

@@ -244,10 +244,11 @@ class Comparisons:
         links = self.links.add(confirmed_links(pairs, self.texts, self.length, self.percent))
         return None if links.isEmpty() else links
 
-    def toward_centres(self, candidates: DataFrame, links: DataFrame, every: bool) -> DataFrame:
-        """Pair each node with the centres of its candidates that ``links`` reach: with ``every`` one or the most linked.
+    def toward_centres(self, candidates: DataFrame, links: DataFrame, every: bool, groups: DataFrame | None = None) -> DataFrame:
+        """Pair each node ``b`` with the centres of its candidates ``a`` that ``links`` reach: with ``every`` one or the most linked.
 
         The centre of a candidate is the most linked node among it and what it is linked to.
+        With ``groups``, nodes are paired with centres of other groups only.
         """
         ends = both_ways(self.links.read(), "u", "v", "node", "other")
         degrees = ends.groupBy(F.col("node").alias("other")).agg(F.count("*").alias("degree"))
@@ -255,28 +256,39 @@ class Comparisons:
         linked = ends.join(reached, "node", "left_semi").join(degrees, "other").groupBy("node")
         linked = linked.agg(F.max(F.struct("degree", "other")).alias("most"), F.count("*").alias("own"))
         centres = linked.select("node", F.greatest("most", F.struct(F.col("own").alias("degree"), F.col("node").alias("other"))).alias("centre"))
-        found = both_ways(candidates, "a", "b", "one", "node").join(centres, "node").select("one", "centre")
+        found = candidates.select(F.col("a").alias("node"), F.col("b").alias("one")).join(centres, "node").select("one", "centre")
         found = found if every else found.groupBy("one").agg(F.max("centre").alias("centre"))
         found = found.select("one", F.col("centre.other").alias("centre")).where("one != centre")
-        return estimated(found.select(F.least("one", "centre").alias("a"), F.greatest("one", "centre").alias("b")).distinct(), self.nodes)
+        pairs = found.select(F.least("one", "centre").alias("a"), F.greatest("one", "centre").alias("b")).distinct()
+        return estimated(pairs if groups is None else _apart(pairs, groups), self.nodes)
 
 
 def linked_groups(candidates: DataFrame, comparisons: Comparisons) -> DataFrame:
-    """The ``component`` of every linked node, from comparisons that go on until none joins two more groups."""
-    sides = candidates.select(F.explode(F.array("a", "b")).alias("node"), F.struct("agreement", "a", "b").alias("best"))
-    best = saved(sides.groupBy("node").agg(F.max("best").alias("best")).select("best.*").distinct(), "best")
+    """The ``component`` of every linked node, from comparisons that go on until none joins two more groups.
+
+    ``candidates`` has every pair in both orders.
+    """
+    pair = F.struct("agreement", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    best = saved(candidates.groupBy(F.col("a").alias("node")).agg(F.max(pair).alias("best")).select("best.*").distinct(), "best")
     comparisons.compare(best)
-    for nearby in (best, candidates):  # most of a crowd finds its centre before groups are formed
+    for nearby in (both_ways(best, "a", "b", "a", "b"), candidates):  # most of a crowd finds its centre before groups are formed
         comparisons.compare(comparisons.toward_centres(nearby, comparisons.links.read(), every=False))
-    groups, apart, links = saved(connected_components(comparisons.links.read()), "groups"), candidates, comparisons.links.read()
-    while True:
-        of = {c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in "ab"}
-        apart = apart.join(of["a"], "a", "left").join(of["b"], "b", "left")
-        apart = saved(apart.where("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b", "agreement"), "apart")
-        links = comparisons.compare(comparisons.toward_centres(apart, links, every=True).union(apart).dropDuplicates(["a", "b"]))
-        if links is None:
-            return groups
+    links = comparisons.links.read()
+    groups = saved(connected_components(links), "groups")
+    pairs = comparisons.toward_centres(candidates, links, every=True, groups=groups).union(_apart(candidates.where("a < b"), groups))
+    while (links := comparisons.compare(pairs.dropDuplicates(["a", "b"]))) is not None:
         groups = saved(_joined(groups, links), "groups")
+        # The candidates themselves are compared by now, so only new links can lead to more.
+        pairs = comparisons.toward_centres(candidates, links, every=True, groups=groups)
+    return groups
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose nodes are not in one group."""
+    names = pairs.columns
+    for c in "ab":
+        pairs = pairs.join(groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")), c, "left")
+    return pairs.where("coalesce(a_group, a) != coalesce(b_group, b)").select(*names)
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -309,10 +321,11 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, f
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("copy").alias("copy"), F.first("signature").alias("signature"))
     nodes = saved(nodes, "nodes")
     # Two texts that are both linked to a third are at least this much alike.
-    candidates = saved(candidate_pairs(nodes, forest).where(F.col("agreement") >= 2 * percent / 100 - 1 - forest.slack), "candidates")
+    candidates = candidate_pairs(nodes, forest).where(F.col("agreement") >= 2 * percent / 100 - 1 - forest.slack)
+    candidates = saved(both_ways(candidates, "a", "b", "a", "b", keep=("agreement",)), "candidates")  # turned around once for all rounds
 
     # One text of each node with candidates.
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "copy"), "node")
+    wanted = candidates.select(F.col("a").alias("node")).distinct().join(nodes.select("node", "copy"), "node")
     texts = saved(docs.join(wanted, "copy").select("node", "text").dropDuplicates(["node"]), "texts")
 
     groups = linked_groups(candidates, Comparisons(nodes, texts, length, percent, forest.slack)).join(nodes.select("node", "doc_id"), "node")

@@ -75,6 +75,26 @@ def test_a_crowd_of_copies_joins_its_original(spark):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_unlike_candidates_do_not_return_in_later_rounds(spark):
+    """Texts 2, 1, 3 and 4 overlap in a chain, whose middle is linked last; 5 and 6 are candidates but no link."""
+    words, rounds = prose(4, 260).split(), []
+    texts = {node: " ".join(words[20 * i : 20 * i + 200]) for i, node in enumerate((2, 1, 3, 4))} | {5: prose(5, 200), 6: prose(6, 200)}
+    texts = near_duplicates.saved(spark.createDataFrame(list(texts.items()), "node long, text string"), "texts")
+
+    class Noted(near_duplicates.Comparisons):
+        def compare(self, pairs):
+            rounds.append({(r.a, r.b) for r in pairs.collect()})
+            return super().compare(pairs)
+
+    pairs = [(1, 2, 1.0), (3, 4, 1.0), (1, 3, 0.9), (5, 6, 0.9)]
+    candidates = spark.createDataFrame(pairs + [(b, a, agreement) for a, b, agreement in pairs], "a long, b long, agreement double")
+    candidates = near_duplicates.saved(candidates, "candidates")
+    comparisons = Noted(texts.select("node", F.lit(bytes(128)).alias("signature")), texts, 5, 80, 0.16)
+    groups = near_duplicates.linked_groups(candidates, comparisons)
+    assert {(r.node, r.component) for r in groups.collect()} == {(node, 1) for node in (1, 2, 3, 4)}
+    assert (1, 3) in rounds[-2] and not rounds[-1]
+
+
 def test_license_notices(spark, odd, empty):
     notice = "Released under the MIT License"
     docs = table(spark, [(1, f"{prose(5, 50)}. {notice}. {prose(6, 50)}"), (2, prose(7, 300)), (3, licenses.TEMPLATES[4][1].upper())])
