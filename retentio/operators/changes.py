stream_subscription_state: fold each batch of changes in with one pass

Symptom: Merging one batch into the subscription state read the batch, the change log and the touched rows again and again, and replayed the same changes twice.
Evidence: On 1.15 million snapshot rows and 520,000 changes the job read 9,858,052 rows in 32 Parquet scans and 42 shuffles; two stages of 3.5 million rows each were the same replay, run once for the kept rows and once to find the deleted ones.
Fix: One replay per batch now gives kept rows, deletion marks and log positions together. It reads the batch's changes once, and the earlier log and start state only for ids that a late change touches. The small table of commits is read without a sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1550 -> 1370 s, shuffle 5.91 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 2.51 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 383 MB; at 6 GB of input CPU 9651 -> 5877 s, shuffle 86.13 -> 39.90 GB, spill 0.00 -> 0.00 GB, read 76.27 -> 33.71 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 537 -> 389 MB; with hot keys, at 1 GB of input CPU 2073 -> 1330 s, shuffle 5.90 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.51 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 537 -> 383 MB.

@@ -70,13 +70,16 @@ def replay(state: DataFrame, changes: DataFrame) -> DataFrame:
 
     Adds ``applied``, ``exists_after``, the fields after the change
     (``start_after``, ``cancel_after``, ``plan_after``), the plan just before it
-    (``plan_before``) and ``in_snapshot``.  ``state`` is the start state.
+    (``plan_before``) and ``in_snapshot``.  ``state`` is the start state, or one
+    that earlier changes led to: its ``last_change_id`` is then added as ``last_change0``.
     """
+    earlier = [F.col("last_change_id").alias("last_change0")] if "last_change_id" in state.columns else []
     init = state.select(
         ID,
         F.col("subscription_started").alias("start0"),
         F.col("cancel_time").alias("cancel0"),
         F.col(PLAN).alias("plan0"),
+        *earlier,
         F.lit(True).alias("in_snapshot"),
     )
     ev = changes.select("change_id", ID, "change_type", "effective_at", "plan_type", F.col("cancel_time").alias("new_cancel"))
@@ -113,14 +116,19 @@ def replay(state: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(state: DataFrame, changes: DataFrame, changed_only: bool = False) -> DataFrame:
     """The state after all changes: one row per id present at the end.
 
     Columns: id, start, cancellation, plan and ``last_change_id`` (the last
-    applied change, NULL when none applied).  ``changes`` must already be
-    deduplicated.
+    applied change; when none applied, that of ``state``, which a start state does
+    not have).  ``changes`` must already be deduplicated.
+
+    With ``changed_only`` there is one row for each id in ``changes`` and no other.
+    Deleted ids are then kept, marked ``is_deleted`` and without values, and every row
+    has the position (``last_effective_at``, ``last_logged_id``) of its id's latest change.
     """
     replayed = replay(state, changes)
+    earlier = ["last_change0"] if "last_change0" in replayed.columns else []
     final = replayed.groupBy(ID).agg(
         F.max(
             F.struct(
@@ -130,21 +138,29 @@ def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
                 F.col("start_after").alias("start"),
                 F.col("cancel_after").alias("cancel"),
                 F.col("plan_after").alias("plan"),
+                *earlier,
             )
         ).alias("last"),
         F.max(F.when(F.col("applied"), F.struct("effective_at", "change_id"))).alias("last_applied"),
     )
-    from_changes = final.where(F.col("last.exists")).select(
+    exists = F.col("last.exists")
+    changed = final.select(
         ID,
-        F.col("last.start").alias("subscription_started"),
-        F.col("last.cancel").alias("cancel_time"),
-        F.col("last.plan").alias(PLAN),
-        F.col("last_applied.change_id").alias("last_change_id"),
+        F.when(exists, F.col("last.start")).alias("subscription_started"),
+        F.when(exists, F.col("last.cancel")).alias("cancel_time"),
+        F.when(exists, F.col("last.plan")).alias(PLAN),
+        F.when(exists, F.coalesce("last_applied.change_id", *[f"last.{c}" for c in earlier])).alias("last_change_id"),
+        (~exists).alias("is_deleted"),
+        F.col("last.effective_at").alias("last_effective_at"),
+        F.col("last.change_id").alias("last_logged_id"),
     )
+    if changed_only:
+        return changed
+    last_change = F.col("last_change_id") if earlier else F.lit(None).cast("bigint")
     untouched = state.join(changes.select(ID).distinct(), ID, "left_anti").select(
-        ID, "subscription_started", "cancel_time", PLAN, F.lit(None).cast("bigint").alias("last_change_id")
+        ID, "subscription_started", "cancel_time", PLAN, last_change.alias("last_change_id")
     )
-    return from_changes.unionByName(untouched)
+    return changed.where(~F.col("is_deleted")).select(*untouched.columns).unionByName(untouched)
 
 
 def subscription_history_versions(state: DataFrame, changes: DataFrame) -> DataFrame:

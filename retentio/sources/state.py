@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from retentio.operators import changes as feed_ops
+from retentio.operators.joins import measured_lookup
 from retentio.session import deal_out_unions
 
 BATCH = "batch_id"
@@ -41,6 +42,7 @@ STATE_COLUMNS = ("subscription_id", "subscription_started", "cancel_time", "subs
 #: Columns of base and update rows: the state, a deletion marker and the position
 #: (effective time, change id) of the id's latest logged change.
 ROW_COLUMNS = (*STATE_COLUMNS, "is_deleted", "last_effective_at", "last_logged_id")
+COMMIT_COLUMNS = f"{BATCH} int, kind string, name string"
 
 
 def _position(effective: str = "effective_at", change: str = "change_id") -> Column:
@@ -66,16 +68,16 @@ class StateStore:
     def commit(self, batch_id: int, parts: dict[str, str]) -> None:
         """Make the written folders (by kind) part of the state as of ``batch_id``, all at once."""
         rows = [(batch_id, kind, name) for kind, name in parts.items()]
-        self.spark.createDataFrame(rows, f"{BATCH} int, kind string, name string").coalesce(1).write.mode("append").parquet(self.commits_path)
+        self.spark.createDataFrame(rows, COMMIT_COLUMNS).coalesce(1).write.mode("append").parquet(self.commits_path)
 
     def committed(self, kind: str) -> dict[int, str]:
         """The committed folder of each batch for one kind of rows, in batch order."""
         try:
-            commits = self.spark.read.parquet(self.commits_path)
+            commits = self.spark.read.schema(COMMIT_COLUMNS).parquet(self.commits_path)
         except AnalysisException:  # nothing committed yet
             return {}
-        rows = commits.where(F.col("kind") == kind).orderBy(BATCH).collect()
-        return {r[BATCH]: f"{self.folder}/{r['name']}" for r in rows}
+        rows = commits.where(F.col("kind") == kind).collect()
+        return {r[BATCH]: f"{self.folder}/{r['name']}" for r in sorted(rows)}
 
     def initialize(self, start_state: DataFrame) -> None:
         """Write the start state (id, start, cancellation, plan) unless it is already there."""
@@ -132,56 +134,28 @@ class StateStore:
     def prepare(self, batch: DataFrame, batch_id: int) -> dict[str, str]:
         """Write what :meth:`apply` would commit and return it by kind, for callers that commit more along with it."""
         logged = self.write(batch.select(*feed_ops.CHANGE_COLUMNS), "log")
-        new = self.spark.read.parquet(f"{self.folder}/{logged}")
-        touched = new.select(ID).distinct()
-        # The touched ids' rows and the late ids feed several branches below; both
-        # are small next to the state, so they are materialized once.
-        current = self._merged(batch_id - 1).join(touched, ID, "left_semi").checkpoint(eager=True)
-
-        # An id is late when one of its new changes sorts before its latest logged change.
+        new = self.spark.read.parquet(f"{self.folder}/{logged}").where(F.col(ID).isNotNull())
+        # Small next to the state, and read more than once below.
+        current = self._merged(batch_id - 1).join(new.select(ID).distinct(), ID, "left_semi").checkpoint(eager=True)
+
+        state, changes = current.where(~F.col("is_deleted")).select(*STATE_COLUMNS), new
+        earlier = self.committed("log")
+        if earlier:
+            late = measured_lookup(self._late_ids(current, new))
+            start = self.spark.read.parquet(self.committed("base")[START]).select(*STATE_COLUMNS)
+            log = self.spark.read.parquet(*earlier.values())
+            state = state.join(late, ID, "left_anti").unionByName(start.join(late, ID, "left_semi"))
+            changes = new.unionByName(log.join(late, ID, "left_semi"))
+        rows = feed_ops.apply_changes(state, changes, changed_only=True)
+        return {"log": logged, "updates": self.write(rows.select(*ROW_COLUMNS, F.lit(batch_id).alias(BATCH)), "updates")}
+
+    @staticmethod
+    def _late_ids(current: DataFrame, new: DataFrame) -> DataFrame:
+        """The ids with a new change that sorts before their latest logged change."""
         first_new = new.groupBy(ID).agg(F.min(_position()).alias("first_new"))
         last_logged = _position("last_effective_at", "last_logged_id")
-        late = (
-            current.where(F.col("last_effective_at").isNotNull())
-            .join(first_new, ID)
-            .where(F.col("first_new") <= last_logged)
-            .select(ID)
-            .checkpoint(eager=True)
-        )
-        in_order = touched.join(late, ID, "left_anti")
-
-        log = self.spark.read.parquet(*self.committed("log").values(), f"{self.folder}/{logged}")
-        start = self.spark.read.parquet(self.committed("base")[START])
-        replayed = feed_ops.apply_changes(start.join(late, ID, "left_semi"), log.join(late, ID, "left_semi"))
-
-        base = current.join(in_order, ID, "left_semi").where(~F.col("is_deleted"))
-        folded = feed_ops.apply_changes(base, new.join(in_order, ID, "left_semi"))
-        folded = folded.join(base.select(ID, F.col("last_change_id").alias("previous")), ID, "left").select(
-            ID,
-            "subscription_started",
-            "cancel_time",
-            "subscription_plan_type",
-            F.coalesce("last_change_id", "previous").alias("last_change_id"),
-        )
-
-        positions = (
-            log.join(late, ID, "left_semi")
-            .unionByName(new.join(in_order, ID, "left_semi"))
-            .groupBy(ID)
-            .agg(F.max(_position()).alias("p"))
-            .select(ID, F.col("p.e").alias("last_effective_at"), F.col("p.c").alias("last_logged_id"))
-        )
-        present = replayed.unionByName(folded).withColumn("is_deleted", F.lit(False))
-        removed = touched.join(present, ID, "left_anti").select(
-            ID,
-            F.lit(None).cast("timestamp").alias("subscription_started"),
-            F.lit(None).cast("timestamp").alias("cancel_time"),
-            F.lit(None).cast("string").alias("subscription_plan_type"),
-            F.lit(None).cast("bigint").alias("last_change_id"),
-            F.lit(True).alias("is_deleted"),
-        )
-        rows = present.unionByName(removed).join(positions, ID).select(*ROW_COLUMNS, F.lit(batch_id).alias(BATCH))
-        return {"log": logged, "updates": self.write(rows, "updates")}
+        logged = current.where(F.col("last_effective_at").isNotNull())
+        return logged.join(first_new, ID).where(F.col("first_new") <= last_logged).select(ID)
 
     def compact(self) -> int:
         """Fold every update so far into a new base; returns the first batch it does not contain."""

@@ -147,6 +147,61 @@ def test_late_changes_fold_in_their_place(spark, scratch):
     assert ids["sub_a"][3] == "family_annual" and ids["sub_a"][2] is None and ids["sub_a"][4] == 7
 
 
+def test_each_batch_of_changes_is_read_once_to_fold_it_in(spark, sf0001, feed_parts, scratch, monkeypatch):
+    from retentio.sources.state import StateStore
+
+    changes, parts, _ = feed_parts
+    write, reads = StateStore.write, []
+
+    def watching_write(self, df, kind):
+        if kind == "updates":
+            reads.append(df._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+        return write(self, df, kind)
+
+    monkeypatch.setattr(StateStore, "write", watching_write)
+    store = StateStore(spark, f"{scratch}/reads")
+    store.initialize(feed_ops.start_state(read_snapshot(spark, sf0001)))
+    for batch_id, rows in enumerate(parts[:2]):
+        store.apply(spark.createDataFrame(rows, changes.schema).dropDuplicates(["change_id"]), batch_id)
+    # The first batch reads its own changes; a later one also the start state and the earlier log, for late ids.
+    assert reads == [1, 3]
+
+
+def test_changes_that_do_not_apply_leave_the_row_and_its_last_change(spark, scratch):
+    import datetime as dt
+
+    from retentio.sources.state import StateStore
+
+    def at(day: int) -> dt.datetime:
+        return dt.datetime(2026, 1, day)
+
+    # Made-up snapshot and feed for the test: null ids, types and times, an unknown type, an unknown subscription.
+    start = spark.createDataFrame(
+        [("sub_a", at(1), None, None), ("sub_b", None, None, "annual"), ("sub_c", at(1), at(2), "weekly")],
+        "subscription_id string, subscription_started timestamp, cancel_time timestamp, subscription_plan_type string",
+    )
+    batches = [
+        [(1, "sub_a", None, "plan_change", at(5), at(5), "annual", None, None),
+         (2, None, None, "create", at(5), at(5), "annual", None, None),
+         (3, "sub_b", None, None, at(5), at(5), "weekly", None, None),
+         (4, "sub_d", None, "cancel", at(5), at(5), None, at(6), None),
+         (5, "sub_c", None, "reactivate", None, at(5), None, None, None)],
+        [(6, "sub_a", None, "pause", at(7), at(7), "monthly", None, None),
+         (7, None, None, "delete", at(7), at(7), None, None, None),
+         (8, "sub_b", None, "delete", at(7), at(7), None, None, None),
+         (9, "sub_c", None, "plan_change", None, at(7), None, None, None)],
+    ]
+    store = StateStore(spark, f"{scratch}/odd_changes")
+    store.initialize(start)
+    for batch_id, rows in enumerate(batches):
+        store.apply(spark.createDataFrame(rows, streams.CHANGE_SCHEMA), batch_id)
+    store.apply(spark.createDataFrame([], streams.CHANGE_SCHEMA), 2)
+    assert sorted(tuple(r) for r in store.read().collect()) == [
+        ("sub_a", at(1), None, "annual", 1),
+        ("sub_c", at(1), None, None, 9),
+    ]
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
