incremental_waterfall_refresh: read the subscription state once for each batch

Symptom: For every batch of changes the waterfall read the whole subscription state twice, once for its own counts and once to fold the changes in, and wrote the batch's changes out twice.
Evidence: On 1.15 million snapshot rows and 520,000 changes the job read 12,426,776 rows, and the second batch shuffled all 1.1 million state rows to merge in the 205,000 that had updates.
Fix: The rows of the ids that a batch touches are now read once and serve both uses. Other ids are dropped before base and updates are merged, so only touched rows are shuffled. The batch's changes are written to the log only, and read from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2106 -> 1064 s, shuffle 5.97 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 2.80 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 512 -> 304 MB; at 6 GB of input CPU 7803 -> 2808 s, shuffle 37.77 -> 16.85 GB, spill 0.00 -> 0.00 GB, read 30.58 -> 16.70 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 923 -> 430 MB; with hot keys, at 1 GB of input CPU 2097 -> 894 s, shuffle 5.96 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.79 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 512 -> 304 MB.

@@ -166,14 +166,16 @@ class IncrementalWaterfall:
         logged = self.store.logged_ids()
         if logged is not None:
             new = new.join(logged, "change_id", "left_anti")
-        new = new.checkpoint(eager=True)
+        log = self.store.log(new)
+        new = self.store.written(log)
         if new.isEmpty():
             return
         batch_id = self.store.next_batch_id()
         touched = measured_lookup(new.select(feed_ops.ID).distinct())
-        before = self._histogram(self.store.rows_of(touched, upto=batch_id - 1))
-        parts = self.store.prepare(new, batch_id)
-        after = self._histogram(self.spark.read.parquet(f"{self.store.folder}/{parts['updates']}").where("not is_deleted"))
+        current = self.store.rows_of(touched, upto=batch_id - 1)
+        parts = self.store.prepare(log, current, batch_id)
+        before = self._histogram(current.where("not is_deleted"))
+        after = self._histogram(self.store.written(parts["updates"]).where("not is_deleted"))
         hist = (
             self._committed_histogram()
             .unionByName(after)
@@ -183,7 +185,7 @@ class IncrementalWaterfall:
             .where(F.col("subscriptions") != 0)
         )
         parts["histogram"] = self.store.write(hist, "histogram")
-        self._publish(self.spark.read.parquet(f"{self.store.folder}/{parts['histogram']}"))
+        self._publish(self.store.written(parts["histogram"]))
         self.store.commit(batch_id, parts)
         if (batch_id + 1) % self.compact_every == 0:
             self.store.compact()

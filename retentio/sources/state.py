@@ -65,6 +65,10 @@ class StateStore:
         df.write.parquet(f"{self.folder}/{name}")
         return name
 
+    def written(self, name: str) -> DataFrame:
+        """The rows that :meth:`write` put into the folder of that name."""
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
     def commit(self, batch_id: int, parts: dict[str, str]) -> None:
         """Make the written folders (by kind) part of the state as of ``batch_id``, all at once."""
         rows = [(batch_id, kind, name) for kind, name in parts.items()]
@@ -104,15 +108,23 @@ class StateStore:
 
     # Reading -------------------------------------------------------------------------------
 
-    def _merged(self, upto: int | None = None) -> DataFrame:
-        """Every known id's row as of batch ``upto``, deletion markers and positions included."""
+    def _merged(self, upto: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """Every known id's row as of batch ``upto``, deletion markers and positions included.
+
+        Given ``ids``, other ids are dropped before base and updates are merged.
+        """
+
+        def rows(*paths: str) -> DataFrame:
+            found = self.spark.read.parquet(*paths)
+            return found if ids is None else found.join(ids, ID, "left_semi")
+
         bases = {b: path for b, path in self.committed("base").items() if upto is None or b <= upto or b == START}
         newest = max(bases)
-        base = self.spark.read.parquet(bases[newest]).select(*ROW_COLUMNS)
+        base = rows(bases[newest]).select(*ROW_COLUMNS)
         updates = [path for b, path in self.committed("updates").items() if b > newest and (upto is None or b <= upto)]
         if not updates:
             return base
-        latest = self.spark.read.parquet(*updates).groupBy(ID).agg(F.max(F.struct(BATCH, *ROW_COLUMNS[1:])).alias("u"))
+        latest = rows(*updates).groupBy(ID).agg(F.max(F.struct(BATCH, *ROW_COLUMNS[1:])).alias("u"))
         latest = latest.select(ID, *[F.col(f"u.{c}").alias(c) for c in ROW_COLUMNS[1:]])
         return latest.unionByName(base.join(latest.select(ID), ID, "left_anti"))
 
@@ -121,23 +133,32 @@ class StateStore:
         return self._merged(upto).where(~F.col("is_deleted")).select(*STATE_COLUMNS)
 
     def rows_of(self, ids: DataFrame, upto: int | None = None) -> DataFrame:
-        """The current rows of the given ids as of batch ``upto``; absent or deleted ids give none."""
-        return self.read(upto).join(ids, ID, "left_semi")
+        """The rows of the given ids as of batch ``upto``, deletion markers and positions included.
+
+        They are materialized: small next to the state, and read more than once per batch.
+        """
+        return self._merged(upto, ids).checkpoint(eager=True)
 
     # Writing -------------------------------------------------------------------------------
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of deduplicated, not yet logged changes in; a batch folded in before changes nothing."""
-        if batch_id not in self.committed("updates"):
-            self.commit(batch_id, self.prepare(batch, batch_id))
+        if batch_id in self.committed("updates"):
+            return
+        logged = self.log(batch)
+        touched = self.written(logged).select(ID).distinct()
+        self.commit(batch_id, self.prepare(logged, self.rows_of(touched, upto=batch_id - 1), batch_id))
+
+    def log(self, changes: DataFrame) -> str:
+        """Write the changes of a batch, so that everything else can read them from there, and return the folder's name."""
+        return self.write(changes.select(*feed_ops.CHANGE_COLUMNS), "log")
 
-    def prepare(self, batch: DataFrame, batch_id: int) -> dict[str, str]:
-        """Write what :meth:`apply` would commit and return it by kind, for callers that commit more along with it."""
-        logged = self.write(batch.select(*feed_ops.CHANGE_COLUMNS), "log")
-        new = self.spark.read.parquet(f"{self.folder}/{logged}").where(F.col(ID).isNotNull())
-        # Small next to the state, and read more than once below.
-        current = self._merged(batch_id - 1).join(new.select(ID).distinct(), ID, "left_semi").checkpoint(eager=True)
+    def prepare(self, logged: str, current: DataFrame, batch_id: int) -> dict[str, str]:
+        """Write what :meth:`apply` would commit and return it by kind, for callers that commit more along with it.
 
+        ``logged`` names the batch's changes and ``current`` has the rows of the ids they touch (:meth:`rows_of`).
+        """
+        new = self.written(logged).where(F.col(ID).isNotNull())
         state, changes = current.where(~F.col("is_deleted")).select(*STATE_COLUMNS), new
         earlier = self.committed("log")
         if earlier:

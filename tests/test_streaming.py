@@ -246,6 +246,25 @@ def test_incremental_waterfall_survives_a_stop_after_any_write(spark, sf0001, sc
     assert sorted(again.result().collect()) == sorted(expected.collect())
 
 
+def test_incremental_waterfall_reads_the_state_once_for_each_batch(spark, sf0001, feed_parts, scratch, monkeypatch):
+    from retentio.plans.feed import IncrementalWaterfall
+    from retentio.sources.state import StateStore
+
+    changes, parts, _ = feed_parts
+    job = IncrementalWaterfall(spark, prefix="read_once", as_of=DEFAULT_AS_OF, folder=f"{scratch}/read_once")
+    job.initialize(read_snapshot(spark, sf0001))
+    merged, batches = StateStore._merged, []
+
+    def watching_merged(self, *args, **options):
+        batches.append(self.next_batch_id())
+        return merged(self, *args, **options)
+
+    monkeypatch.setattr(StateStore, "_merged", watching_merged)
+    for rows in (parts[0], parts[1], parts[0]):  # the last one only repeats the first
+        job.apply(spark.createDataFrame(rows, changes.schema))
+    assert batches == [0, 1]
+
+
 def test_start_state_survives_a_stop_and_a_batch_its_replay(spark, sf0001, scratch):
     from retentio.sources.state import StateStore
 
