@@ -87,16 +87,22 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 def stream_counts(
     stream: DataFrame,
     keys: list[Column],
-    counts: list[Column],
+    counts: dict[str, Column],
     table: str,
     checkpoint: str,
 ) -> None:
-    """Per micro-batch, count new changes per key and write them as that batch's partition."""
+    """Per micro-batch and key, count the new changes that meet each condition and write that as the batch's partition.
+
+    Keys and conditions are part of the stream, since Spark does not look into the batch
+    function: only the columns they need are read and shuffled to drop redeliveries.
+    """
+    flagged = stream.select(*keys, *[condition.alias(name) for name, condition in counts.items()])
+    key_names = flagged.columns[: len(keys)]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.groupBy(*keys).agg(*counts), table, batch_id)
+        _write_batch(batch.groupBy(*key_names).agg(*[F.count_if(name).alias(name) for name in counts]), table, batch_id)
 
-    _run(stream.sparkSession, stream.writeStream.foreachBatch(on_batch), checkpoint)
+    _run(stream.sparkSession, flagged.writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def read_counts(spark: SparkSession, table: str, key_names: list[str], count_names: list[str]) -> DataFrame:
@@ -109,7 +115,7 @@ def daily_change_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
     stream_counts(
         stream,
         [F.to_date("effective_at").alias("effective_date"), F.col("change_type")],
-        [F.count(F.lit(1)).alias("changes")],
+        {"changes": F.lit(True)},
         table,
         checkpoint,
     )
@@ -120,7 +126,7 @@ def arrivals_by_hour(stream: DataFrame, table: str, checkpoint: str) -> None:
     stream_counts(
         stream,
         [F.date_trunc("hour", "recorded_at").alias("hour"), F.col("source")],
-        [F.count(F.lit(1)).alias("arrivals"), F.count_if(late).alias("late_arrivals")],
+        {"arrivals": F.lit(True), "late_arrivals": late},
         table,
         checkpoint,
     )
@@ -130,7 +136,7 @@ def new_subscriptions_by_plan(stream: DataFrame, table: str, checkpoint: str) ->
     stream_counts(
         stream.where(F.col("change_type") == feed_ops.CREATE),
         [F.to_date("effective_at").alias("effective_date"), F.col("plan_type")],
-        [F.count(F.lit(1)).alias("creates")],
+        {"creates": F.lit(True)},
         table,
         checkpoint,
     )
@@ -140,7 +146,7 @@ def account_daily_changes(stream: DataFrame, table: str, checkpoint: str) -> Non
     stream_counts(
         stream,
         [F.col("account_id"), F.to_date("effective_at").alias("effective_date")],
-        [F.count(F.lit(1)).alias("changes"), F.count_if(F.col("change_type") == feed_ops.CANCEL).alias("cancels")],
+        {"changes": F.lit(True), "cancels": F.col("change_type") == feed_ops.CANCEL},
         table,
         checkpoint,
     )

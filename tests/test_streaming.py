@@ -71,6 +71,27 @@ def test_replayed_batch_is_not_counted_twice(spark, feed_parts, scratch):
     assert sorted(streams.read_counts(spark, table, ["hour", "source"], ["arrivals", "late_arrivals"]).collect()) == once
 
 
+def test_counts_shuffle_only_the_columns_they_need(spark, scratch, monkeypatch):
+    # Made-up changes: with null fields, one of them redelivered.
+    rows = [(1, None, None, None, None, None, None, None, None), (2, "sub_a", 1, "create", None, None, None, None, "app")]
+    spark.createDataFrame([*rows, rows[1]], streams.CHANGE_SCHEMA).write.parquet(f"{scratch}/feed")
+    queries = []
+
+    def run(session, writer, checkpoint):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        queries.append(query._jsq.streamingQuery().lastExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(streams, "_run", run)
+    streams.daily_change_counts(streams.change_stream(spark, f"{scratch}/feed"), f"{scratch}/daily", f"{scratch}/ckpt")
+    got = streams.read_counts(spark, f"{scratch}/daily", ["effective_date", "change_type"], ["changes"])
+    assert sorted(map(tuple, got.collect()), key=str) == [(None, "create", 1), (None, None, 1)]
+    (plan,) = queries
+    below = plan[plan.index("Deduplicate") :].splitlines()[1]
+    assert "change_id" in below and "effective_at" in below and "change_type" in below
+    assert not any(c in below for c in ("subscription_id", "account_id", "recorded_at", "plan_type", "cancel_time", "source#")), plan
+
+
 def test_state_equals_batch_replay(spark, sf0001, feed_parts, scratch):
     changes, parts, source = feed_parts
     folder, checkpoint = f"{scratch}/state", f"{scratch}/ckpt_state"
